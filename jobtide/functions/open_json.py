@@ -4,6 +4,7 @@ Spark can read any object as a map of strings, but that confuses ``12`` with ``"
 ``200000407.0`` as ``2.00000407E8``. So scalars are *marked* before parsing: the string ``"abc"``
 becomes ``":abc"`` and the number ``1.50`` becomes ``"1.50:"``. The parsers here return maps of
 marked names to marked values; ``kind`` and the ``as_*`` functions turn those back into data.
+Where an object uses a name twice, the first value counts.
 """
 
 from pyspark.sql import Column
@@ -15,57 +16,68 @@ from jobtide.functions.json_text import parse_document, quote
 
 _OBJECT = T.MapType(T.StringType(), T.StringType())
 
+_STRING_MARK = ":"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-_SCALAR = rf'(?s)"({_STRING_BODY})(?:"|\\?\z)|({_NUMBER})(?!\s*+:)'
+_SCALAR = rf'(?s)"({_STRING_BODY})(?:"|\\?\z)|(?<!\d)({_NUMBER})(?!\s*+:)'
 _MARKED_SCALAR = rf'(")\:({_STRING_BODY}")|"([^":]*+):"'
 
 
 def parse_object(text: Column) -> Column:
     """The members of a document that is one JSON object; null for any other text."""
-    return _last_of_repeated_names(parse_document(_mark(text), _OBJECT))
+    return parse_document(_mark(text), _OBJECT)
 
 
 def parse_object_array(text: Column) -> Column:
     """The objects of a document that is one JSON array of objects; null for any other text."""
     return let(
-        parse_document(_mark(text), T.ArrayType(T.StringType())),
-        lambda items: F.when(F.forall(items, _is_object), _objects_among(items)),
+        parse_document(_mark(text), T.ArrayType(_OBJECT)),
+        lambda objects: F.when(F.forall(objects, F.isnotnull), objects),
     )
 
 
 def parse_objects_under(text: Column, name: str) -> Column:
     """The objects in the array that a document holds under ``name``.
 
-    Empty if it has no such array, and null unless the document is one JSON object.
+    Empty if it has no such array, and null unless the document is one JSON object. An array of
+    nothing but objects is read in one go, any other document item by item.
     """
-    field = ":" + name
-    schema = T.StructType([T.StructField(field, T.ArrayType(T.StringType()))])
-    return let(
-        parse_document(_mark(text), schema),
-        lambda document: F.when(
-            document.isNotNull(), F.coalesce(_objects_among(document[field]), F.array())
-        ),
+    field = _STRING_MARK + name
+
+    def holding(item: T.DataType) -> Column:
+        return parse_document(_mark(text), T.StructType().add(field, T.ArrayType(item)))
+
+    def objects_among_items(document: Column) -> Column:
+        objects = F.filter(document[field], lambda item: item.startswith("{"))
+        parsed = F.transform(objects, lambda item: F.from_json(item, _OBJECT))
+        return F.when(document.isNotNull(), F.coalesce(parsed, F.array()))
+
+    return F.coalesce(
+        F.array_compact(holding(_OBJECT)[field]), let(holding(T.StringType()), objects_among_items)
     )
 
 
 def member(members: Column, name: str) -> Column:
     """The marked value of one member; null if it is absent or JSON null."""
-    return F.try_element_at(members, F.lit(":" + name))
+    return F.try_element_at(members, F.lit(_STRING_MARK + name))
+
+
+def names(members: Column) -> Column:
+    """The distinct marked names of an object, in order."""
+    return F.array_distinct(F.map_keys(members))
 
 
-def with_text_member(members: Column, name: str, text: Column) -> Column:
-    """The object with a string member set, replacing any member of that name."""
-    others = F.map_filter(members, lambda key, _: key != ":" + name)
-    return F.map_concat(others, F.create_map(F.lit(":" + name), F.concat(F.lit(":"), text)))
+def marked(text: Column) -> Column:
+    """A text as a marked name or string value."""
+    return F.concat(F.lit(_STRING_MARK), text)
 
 
 def kind(value: Column) -> Column:
     """One of null, string, integer, decimal (fraction or exponent), object, array and boolean."""
     return (
         F.when(value.isNull(), "null")
-        .when(value.startswith(":"), "string")
-        .when(value.endswith(":"), F.when(value.rlike("[.eE]"), "decimal").otherwise("integer"))
+        .when(_is_string(value), "string")
+        .when(_is_number(value), F.when(value.rlike("[.eE]"), "decimal").otherwise("integer"))
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
         .otherwise("boolean")
@@ -78,31 +90,36 @@ def census(members: Column) -> Column:
     Counting the items gives the uses of each field and the number of objects in one pass.
     """
     described = F.transform(
-        F.map_entries(members),
-        lambda entry: F.struct(
-            as_text(entry["key"]).alias("field"), kind(entry["value"]).alias("kind")
-        ),
+        names(members),
+        lambda name: F.struct(_content(name).alias("field"), kind(members[name]).alias("kind")),
     )
     return F.array_append(described, F.lit(None).cast("struct<field:string,kind:string>"))
 
 
 def as_text(value: Column) -> Column:
     """A name or string by its content, a number as written, anything else as compact JSON."""
-    return F.when(value.startswith(":"), _content(value)).otherwise(_literal(value))
+    return F.when(_is_string(value), _content(value)).otherwise(_literal(value))
 
 
 def as_json(value: Column) -> Column:
     """A name or value as JSON text."""
     return (
         F.when(value.isNull(), "null")
-        .when(value.startswith(":"), quote(_content(value)))
+        .when(_is_string(value), quote(_content(value)))
         .otherwise(_literal(value))
     )
 
 
 def as_number(value: Column, data_type: str) -> Column:
     """A JSON number cast to ``data_type``; null for other values and where the cast fails."""
-    return F.when(value.endswith(":"), F.substring_index(value, ":", 1).try_cast(data_type))
+    return F.when(_is_number(value), F.substring_index(value, ":", 1).try_cast(data_type))
+
+
+def as_text_map(members: Column) -> Column:
+    """A whole object as a map of its names to its values as text."""
+    distinct = names(members)
+    values = F.transform(distinct, lambda name: as_text(members[name]))
+    return F.map_from_arrays(F.transform(distinct, _content), values)
 
 
 def object_as_json(members: Column) -> Column:
@@ -118,36 +135,19 @@ def _mark(text: Column) -> Column:
     return F.regexp_replace(text, _SCALAR, '"$2:$1"')
 
 
-def _content(string: Column) -> Column:
-    return F.substr(string, F.lit(2))
-
-
-def _literal(value: Column) -> Column:
-    unmarked = F.regexp_replace(value, _MARKED_SCALAR, "$1$2$3")
-    return F.when(value.endswith(":"), F.substring_index(value, ":", 1)).otherwise(unmarked)
-
+def _is_string(value: Column) -> Column:
+    return value.startswith(_STRING_MARK)
 
-def _is_object(value: Column) -> Column:
-    return value.isNotNull() & value.startswith("{")
 
+def _is_number(value: Column) -> Column:
+    """Also true of a string that ends in a colon, whose number part is then empty."""
+    return value.endswith(":")
 
-def _objects_among(values: Column) -> Column:
-    return F.transform(
-        F.filter(values, _is_object),
-        lambda value: _last_of_repeated_names(F.from_json(value, _OBJECT)),
-    )
 
+def _content(string: Column) -> Column:
+    return F.substr(string, F.lit(2))
 
-def _last_of_repeated_names(parsed: Column) -> Column:
-    """``from_json`` keeps every use of a name, and map functions fail on such a map."""
-
-    def resolve(members: Column) -> Column:
-        names, newest_first = F.map_keys(members), F.reverse(F.map_entries(members))
-        kept = F.filter(
-            newest_first,
-            lambda entry, i: F.array_position(F.reverse(names), entry["key"]) == i + 1,
-        )
-        unique = F.array_size(F.array_distinct(names)) == F.array_size(names)
-        return F.when(unique, members).otherwise(F.map_from_entries(F.reverse(kept)))
 
-    return let(parsed, resolve)
+def _literal(value: Column) -> Column:
+    unmarked = F.regexp_replace(value, _MARKED_SCALAR, "$1$2$3")
+    return F.when(_is_number(value), F.substring_index(value, ":", 1)).otherwise(unmarked)

@@ -22,7 +22,7 @@ def fold(text: Column) -> Column:
 def ngrams(folded: Column, n: int) -> Column:
     """Every run of ``n`` consecutive words of a folded text, in order, repeats included."""
     words = " ".join(["[^ ]++"] * n)
-    return F.regexp_extract_all(folded, F.lit(f"(?=({words}))[^ ]++ ?"), 1)
+    return F.regexp_extract_all(folded, F.lit(rf"\G(?=({words}))[^ ]++ ?"), 1)
 
 
 def contains_phrase(folded: Column, phrase: Column) -> Column:

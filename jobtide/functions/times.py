@@ -5,15 +5,17 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jobtide.functions.binding import let
+
 MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
-# ISO 8601: a calendar date with optional time and fraction, then an optional offset.
+# ISO 8601: a calendar date with optional time and fraction. A time may have an offset.
 _ISO_LOCAL = r"\d{4}-\d\d-\d\d(?:[T ]\d\d(?::\d\d(?::\d\d(?:[.,]\d++)?)?)?)?+"
-_ISO_OFFSET = r"Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?"
+_ISO_OFFSET = r"(?<!-\d\d)(?:Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)"
 _ISO_TIME = rf"\A(?!0000)({_ISO_LOCAL})({_ISO_OFFSET})?\z"
 
 
@@ -98,12 +100,15 @@ def parse_iso(text: Column, zone: str = "UTC") -> Column:
 
     Text without an offset is read on the clocks of ``zone``.
     """
-    local = F.replace(F.regexp_extract(text, _ISO_TIME, 1), F.lit(","), F.lit("."))
-    offset = F.regexp_extract(text, _ISO_TIME, 2)
-    clock_zone = F.when(offset == "", zone).otherwise("UTC")
-    clock = F.convert_timezone(clock_zone, F.lit("UTC"), local.try_cast("timestamp_ntz"))
-    micros = F.timestamp_diff("MICROSECOND", _epoch_clock(), clock)
-    return F.unix_millis(F.timestamp_micros(micros)) - _offset_ms(offset)
+
+    def convert(parts: Column) -> Column:
+        local = F.replace(parts[0], F.lit(","), F.lit(".")).try_cast("timestamp_ntz")
+        clock_zone = F.when(parts[1] == "", zone).otherwise("UTC")
+        clock = F.convert_timezone(clock_zone, F.lit("UTC"), local)
+        micros = F.timestamp_diff("MICROSECOND", _epoch_clock(), clock)
+        return F.unix_millis(F.timestamp_micros(micros)) - _offset_ms(parts[1])
+
+    return let(F.array(*[F.regexp_extract(text, _ISO_TIME, group) for group in (1, 2)]), convert)
 
 
 def iso_to_epoch_ms(text: Column, zone: str = "UTC", now: datetime | None = None) -> Column:

@@ -90,17 +90,19 @@ def _filler_pairs(titles: DataFrame, min_titles: int) -> DataFrame:
 def _runs_without_filler(titles: DataFrame, filler: DataFrame) -> DataFrame:
     titles = titles.withColumn("title_id", _title_id())
     pairs = titles.select("title_id", F.posexplode(_word_pairs()).alias("place", "pair"))
-    places = (
-        join_groups(pairs, filler, ["pair"], "left_semi")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "is_filler")))
+    flags = (
+        join_groups(pairs, filler.withColumn("is_filler", F.lit(True)), ["pair"], "left")
         .groupBy("title_id")
-        .agg(F.collect_list("place").alias("filler"))
+        .agg(in_order["is_filler"].alias("is_filler"))
     )
+    is_filler = F.col("is_filler")
     kept = F.transform(
-        F.split("title", " "),
-        lambda word, i: F.when(F.arrays_overlap("filler", F.array(i, i + 1)), _GAP).otherwise(word),
+        ngrams(F.col("title"), 1),
+        lambda word, i: F.when(is_filler[i] | is_filler[i + 1], _GAP).otherwise(word),
     )
     runs = F.regexp_extract_all(F.array_join(kept, " "), F.lit(r"\w++(?: \w++)*+"), 0)
-    return titles.join(places, "title_id", "left").select(
+    return titles.join(flags, "title_id").select(
         "title_id", F.explode(F.array_distinct(runs)).alias("run")
     )
 

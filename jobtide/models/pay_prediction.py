@@ -30,7 +30,7 @@ _PLAUSIBLE_FACTOR = 12
 _PRIOR_LISTINGS = 3.0
 
 _FEATURE_BITS = (16, 22)
-_MAX_ITERATIONS = 40
+_MAX_ITERATIONS = 20
 
 
 def predict_pay(postings: DataFrame, train_before: datetime) -> Predictions:

@@ -30,16 +30,17 @@ def fit_bands(postings: DataFrame, tiers: Tiers = DEFAULT_TIERS, max_passes: int
 
     tier = (pay >= tiers.mid_level).cast("int") + (pay >= tiers.senior).cast("int")
     state = ranked.groupBy("category").agg(_band_sizes(tier).alias("sizes"))
+    bands = _describe_bands().alias("bands")
+    new_sizes = _band_sizes(_nearest_band()).alias("new_sizes")
     for _ in range(max_passes):
-        bands = per_category(state, _describe_bands().alias("bands"))
-        moved = per_category(bands, _band_sizes(_nearest_band()).alias("new_sizes"))
+        moved = per_category(per_category(state, bands), new_sizes)
         outcome = Observation()
         moved = moved.observe(outcome, F.count_if(sizes != F.col("new_sizes")).alias("changed"))
         state = materialize(moved.select("category", F.col("new_sizes").alias("sizes")))
         if not outcome.get["changed"]:
             break
-    bands = per_category(state, _describe_bands().alias("bands"))
-    return bands.select("category", F.inline("bands")).where(F.col("listings") > 0)
+    fitted = per_category(state, bands)
+    return fitted.select("category", F.inline("bands")).where(F.col("listings") > 0)
 
 
 def _band_sizes(band: Column) -> Column:

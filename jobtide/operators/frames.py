@@ -29,10 +29,14 @@ def join_groups(
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before costly work; a large one is left as it is."""
+def spread(scan: DataFrame, tasks_per_core: float = 0.5) -> DataFrame:
+    """Deal a small input out evenly to all cores before costly work.
+
+    An input that already comes in more than ``tasks_per_core`` tasks is left as it is.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    is_small = scan.rdd.getNumPartitions() <= cores * tasks_per_core
+    return scan.repartition(cores) if is_small else scan
 
 
 @contextmanager

@@ -95,8 +95,7 @@ def parse_json_files(files: DataFrame) -> DataFrame:
 
 def json_records(parsed: DataFrame) -> DataFrame:
     """One row per object of the parsed JSON files, with the ``cells`` its CSV twin would have."""
-    named = F.transform_keys("object", lambda name, _: open_json.as_text(name))
-    cells = F.transform_values(named, lambda _, value: open_json.as_text(value))
+    cells = open_json.as_text_map(F.col("object"))
     return parsed.withColumn("object", F.explode("objects")).select(
         "folder_id", "file_name", cells.alias("cells")
     )

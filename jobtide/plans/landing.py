@@ -56,7 +56,7 @@ def land_pages(pages: DataFrame, folder: str, landing: Landing = Landing()) -> L
         write_chunk_files(chunk_texts(ads), chunk_folder)
         skipped = write_table(skipped_pages(parsed), f"{folder}/skipped_pages")
     written = Observation()
-    sizes = _file_sizes(layout, landing.chunk_size).observe(written, F.count("*").alias("files"))
+    sizes = file_sizes(layout, landing.chunk_size).observe(written, F.count("*").alias("files"))
     files = write_table(sizes, f"{folder}/files")
     log.info("landed %d files in %s", written.get["files"], chunk_folder)
     return LandingReport(chunk_folder, files, written.get["files"], skipped)
@@ -98,6 +98,22 @@ def page_layout(wanted: DataFrame, budget: int) -> DataFrame:
     return layout.where(F.col("taken") > 0)
 
 
+def file_sizes(layout: DataFrame, chunk_size: int) -> DataFrame:
+    """The name and ``n_rows`` of every file that a page layout fills."""
+    landed, chunk_no = F.col("landed"), F.col("chunk_no")
+    return (
+        layout.groupBy("crawl_id")
+        .agg(F.sum("taken").alias("landed"))
+        .withColumn("chunk_no", F.explode(F.sequence(F.lit(1), F.ceil(landed / chunk_size))))
+        .withColumn("extension", F.explode(F.lit([".csv", ".json"])))
+        .select(
+            "crawl_id",
+            F.concat(chunks.chunk_name(chunk_no), "extension").alias("file_name"),
+            F.least(F.lit(chunk_size), landed - (chunk_no - 1) * chunk_size).alias("n_rows"),
+        )
+    )
+
+
 def number_ads(wanted: DataFrame, layout: DataFrame, chunk_size: int) -> DataFrame:
     """One row per landed ``ad``, with its ``ad_no`` within the crawl and its ``chunk``."""
     taken = F.slice("ads", 1, F.col("taken").cast("int"))
@@ -110,36 +126,48 @@ def number_ads(wanted: DataFrame, layout: DataFrame, chunk_size: int) -> DataFra
 
 
 def stamp_ads(ads: DataFrame, landing: Landing) -> DataFrame:
-    """Give each ad its listing time as ISO text."""
-    ad = F.col("ad")
-    listed = times.epoch_ms_to_iso(list_time_ms(ad), landing.zone, landing.now)
-    return ads.withColumn("ad", open_json.with_text_member(ad, TIME_FIELD, listed))
+    """Add each ad's listing time as ISO text."""
+    listed = times.epoch_ms_to_iso(list_time_ms(F.col("ad")), landing.zone, landing.now)
+    return ads.withColumn(TIME_FIELD, listed)
 
 
-def chunk_texts(ads: DataFrame) -> DataFrame:
-    """The ``file_name`` and ``text`` of each chunk's two files.
+def chunk_tables(stamped: DataFrame) -> DataFrame:
+    """Each chunk as a ``header`` and ``rows`` of marked values, null where an ad lacks a field.
 
-    A chunk's columns are the fields of its ads in order of first appearance. A group here is one
-    chunk, so the chunk size bounds it.
+    The columns are the fields of the chunk's ads in order of first appearance, and the time. A
+    group here is one chunk, so the chunk size bounds it.
     """
     in_order = F.array_sort(
-        F.collect_list(F.struct("ad_no", "ad")),
+        F.collect_list(F.struct("ad_no", "ad", TIME_FIELD)),
         lambda first, second: (first["ad_no"] - second["ad_no"]).cast("int"),
     )
-    header, rows = F.col("header"), F.col("rows")
-    tables = (
-        ads.groupBy("crawl_id", "chunk")
-        .agg(in_order["ad"].alias("ads"))
-        .withColumn("header", F.array_distinct(F.flatten(F.transform("ads", F.map_keys))))
-        .withColumn("rows", F.transform("ads", lambda ad: F.transform(header, lambda key: ad[key])))
+    time_name = open_json.marked(F.lit(TIME_FIELD))
+    names = F.flatten(F.transform("items", lambda item: F.map_keys(item["ad"])))
+
+    def row(item: Column) -> Column:
+        time = open_json.marked(item[TIME_FIELD])
+        return F.transform(
+            "header", lambda name: F.when(name == time_name, time).otherwise(item["ad"][name])
+        )
+
+    return (
+        stamped.groupBy("crawl_id", "chunk")
+        .agg(in_order.alias("items"))
+        .withColumn("header", F.array_union(names, F.array(time_name)))
+        .select("crawl_id", "chunk", "header", F.transform("items", row).alias("rows"))
     )
+
+
+def chunk_texts(stamped: DataFrame) -> DataFrame:
+    """The ``file_name`` and ``text`` of each chunk's two files."""
+    header, rows = F.col("header"), F.col("rows")
     texts = F.create_map(
         F.concat("chunk", F.lit(".csv")),
         _csv_text(header, rows),
         F.concat("chunk", F.lit(".json")),
         _json_text(header, rows),
     )
-    return tables.select("crawl_id", F.explode(texts).alias("file_name", "text"))
+    return chunk_tables(stamped).select("crawl_id", F.explode(texts).alias("file_name", "text"))
 
 
 def read_landed_ads(spark: SparkSession, chunk_folder: str, chunk_size: int) -> DataFrame:
@@ -196,18 +224,3 @@ def _json_text(header: Column, rows: Column) -> Column:
         lambda labels: F.transform(rows, lambda values: members(labels, values)),
     )
     return F.concat(F.lit("[{"), F.array_join(objects, "},{"), F.lit("}]"))
-
-
-def _file_sizes(layout: DataFrame, chunk_size: int) -> DataFrame:
-    landed, chunk_no = F.col("landed"), F.col("chunk_no")
-    return (
-        layout.groupBy("crawl_id")
-        .agg(F.sum("taken").alias("landed"))
-        .withColumn("chunk_no", F.explode(F.sequence(F.lit(1), F.ceil(landed / chunk_size))))
-        .withColumn("extension", F.explode(F.lit([".csv", ".json"])))
-        .select(
-            "crawl_id",
-            F.concat(chunks.chunk_name(chunk_no), "extension").alias("file_name"),
-            F.least(F.lit(chunk_size), landed - (chunk_no - 1) * chunk_size).alias("n_rows"),
-        )
-    )

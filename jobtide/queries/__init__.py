@@ -7,3 +7,24 @@ that the query calls.
 
 The folder ``sql`` states most results a second time in DuckDB's SQL, for tests to compare with.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query by name."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__, f"{__name__}."):
+        if not entry.ispkg:
+            functions = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
+            found.update(
+                (name, function)
+                for name, function in functions
+                if function.__module__ == entry.name and not name.startswith("_")
+            )
+    return found

@@ -1,10 +1,7 @@
 -- with page_ads
--- The ads that are landed, with their number, chunk and ISO time.
+-- The ads that are landed, with their number and chunk.
 landed AS (
-    SELECT *, printf('jobs_%03d', (ad_no + 999) // 1000) AS chunk,
-           strftime(epoch_ms(
-               CASE WHEN list_time_ms BETWEEN -62135596800000 AND 253402300799999
-                    THEN list_time_ms ELSE 1706659200000 END), '%Y-%m-%dT%H:%M:%S') AS stamp
+    SELECT *, printf('jobs_%03d', (ad_no + 999) // 1000) AS chunk
     FROM (
         SELECT *, row_number() OVER (PARTITION BY crawl_id ORDER BY page, position) AS ad_no
         FROM page_ads LEFT JOIN stops USING (crawl_id)

@@ -10,7 +10,10 @@ page_ads AS (
                OR (json_type(ad, 'category') = 'DOUBLE' AND (ad ->> 'category') = '13010.0'),
                false) AS in_category,
            CASE WHEN json_type(ad, 'list_time') IN ('BIGINT', 'UBIGINT')
-                THEN nullif(try_cast(ad ->> 'list_time' AS BIGINT), 0) END AS list_time_ms
+                THEN nullif(try_cast(ad ->> 'list_time' AS BIGINT), 0) END AS list_time_ms,
+           strftime(epoch_ms(
+               CASE WHEN list_time_ms BETWEEN -62135596800000 AND 253402300799999
+                    THEN list_time_ms ELSE 1706659200000 END), '%Y-%m-%dT%H:%M:%S') AS stamp
     FROM (
         SELECT crawl_id, page, fetched_at,
                unnest(items) AS ad, generate_subscripts(items, 1) AS item_no

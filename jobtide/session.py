@@ -22,6 +22,10 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Writing many small files costs far more than their bytes suggest, so Spark should not merge the
+# tasks that do it into one.
+MANY_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 def build_session(
     app_name: str = "jobtide",

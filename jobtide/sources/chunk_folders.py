@@ -8,10 +8,13 @@ own output files, so it writes each chunk as the only file of a folder such as
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.operators.frames import spread
+from jobtide.session import MANY_FILES, settings, unless_set
 from jobtide.sources import storage
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _FOLDER_AND_NAME = r"\A(.*?)/(?:file_name=([^/]+)/[^/]+|([^/]+))\z"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _OPTIONS = {
     "recursiveFileLookup": "true",
     "pathGlobFilter": "{jobs_*,part-*}",
@@ -23,13 +26,19 @@ _OPTIONS = {
 def write_chunk_files(files: DataFrame, folder: str) -> None:
     """Write each row's ``text`` as one file under its ``crawl_id`` and ``file_name``."""
     rows = files.select("crawl_id", "file_name", "text")
-    rows.write.partitionBy("crawl_id", "file_name").text(folder)
+    with settings(rows.sparkSession, MANY_FILES):
+        rows.write.partitionBy("crawl_id", "file_name").text(folder)
 
 
 def read_chunk_files(spark: SparkSession, folder: str) -> DataFrame:
     """The chunk files anywhere under a folder; none if it does not exist."""
     paths = [folder] if storage.exists(spark, folder) else []
-    return _named(spark.read.load(paths, "binaryFile", _BINARY_FILE, **_OPTIONS))
+    # By default Spark lists each of the many small folders in a task of its own.
+    listing_tasks = {_LISTING_TASKS: 2 * spark.sparkContext.defaultParallelism}
+    with settings(spark, unless_set(spark, listing_tasks)):
+        files = spark.read.load(paths, "binaryFile", _BINARY_FILE, **_OPTIONS)
+    # Spark packs the largest files into one task, which a single wave of tasks would wait for.
+    return spread(_named(files), tasks_per_core=1)
 
 
 def stream_chunk_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions import times
 from jobtide.schemas import INDEXED_DIMENSIONS, SERVING, TIME_FIELD
-from jobtide.session import settings
+from jobtide.session import MANY_FILES, settings
 from jobtide.sources import storage
 
 TABLE_NAME = "job_postings"
@@ -199,7 +199,8 @@ class ServingTable:
     def _insert(self, rows: DataFrame) -> None:
         load = rows.select(*SERVING.names, "listing_date", "load_id")
         ordered = load.sortWithinPartitions("listing_date", "load_id", *INDEXED_DIMENSIONS)
-        ordered.write.insertInto(self.name, overwrite=True)
+        with settings(load.sparkSession, MANY_FILES):
+            ordered.write.insertInto(self.name, overwrite=True)
         self.spark.catalog.refreshTable(self.name)
 
     def _load_note(self, load_id: str) -> str:
