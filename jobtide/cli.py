@@ -15,11 +15,11 @@ from jobtide import flow, schemas
 from jobtide.operators.frames import spread
 from jobtide.plans import dashboard, maintenance, topic_audit
 from jobtide.plans.changed_ads import ChangedAds
-from jobtide.plans.ingest import ingest_folder, recover_from_json
+from jobtide.plans.ingest import ingest_folder, recover_from_json, with_unread_files
 from jobtide.plans.landing import Landing, land_pages
 from jobtide.queries import all_queries
 from jobtide.session import build_session
-from jobtide.sources.chunk_folders import read_chunk_files, stream_chunk_files
+from jobtide.sources.chunk_folders import ChunkFolder
 from jobtide.sources.serving_table import TABLE_NAME, ServingTable
 from jobtide.sources.topics import open_topic
 from jobtide.streaming.cleansing import run_cleansing, start_validating
@@ -48,15 +48,16 @@ def ingest(spark: SparkSession, args: Args) -> DataFrame:
 def watch(spark: SparkSession, args: Args) -> DataFrame:
     """Publish the CSV chunks under a folder as they appear, each only once."""
     outcomes = outcome_table(spark, f"{args.progress}/outcomes")
-    files = stream_chunk_files(spark, args.folder)
+    files = ChunkFolder(spark, args.folder)
+    listing = files.listing()
     options = {"zone": args.zone, "now": args.now, "interval": args.interval}
-    await_all(start_ingesting(files, args.destination, outcomes, args.progress, **options))
-    return outcomes.read()
+    await_all(start_ingesting(files.stream(), args.destination, outcomes, args.progress, **options))
+    return with_unread_files(outcomes.read(), listing)
 
 
 def recover(spark: SparkSession, args: Args) -> DataFrame:
     """Publish the JSON twins of missing or broken CSV chunks, and list the chunks that are lost."""
-    files = read_chunk_files(spark, args.folder)
+    files = ChunkFolder(spark, args.folder).read()
     return recover_from_json(files, args.destination, args.zone, args.now)
 
 

@@ -23,7 +23,7 @@ def pages_to_table(
     table = ServingTable.in_folder(spark, f"{folder}/serving")
 
     landed = land_pages(pages, f"{folder}/landing", landing)
-    outcomes = ingest_folder(spark, landed.chunk_folder, raw, landing.zone, landing.now)
+    outcomes = ingest_folder(spark, landed.chunk_folder.path, raw, landing.zone, landing.now)
     write_table(outcomes, f"{folder}/file_outcomes")
     counts = throughput_table(spark, f"{folder}/throughput")
     run_cleansing(spark, raw, cleansed, f"{folder}/progress", tiers=tiers, report=counts.upsert)

@@ -149,5 +149,17 @@ def _content(string: Column) -> Column:
 
 
 def _literal(value: Column) -> Column:
-    unmarked = F.regexp_replace(value, _MARKED_SCALAR, "$1$2$3")
+    unmarked = F.regexp_replace(_with_plain_emoji(value), _MARKED_SCALAR, "$1$2$3")
     return F.when(_is_number(value), F.substring_index(value, ":", 1)).otherwise(unmarked)
+
+
+def _with_plain_emoji(nested: Column) -> Column:
+    """Undo the escaping of surrogate pairs that Spark applies when it copies a nested value."""
+
+    def decoded(piece: Column) -> Column:
+        character = F.get_json_object(F.format_string('"%s"', piece), "$")
+        return F.when(piece.startswith("\\uD"), character).otherwise(piece)
+
+    pieces = F.regexp_extract_all(nested, F.lit(r"(?:\\uD...){2}|\\.|[^\\]++"), 0)
+    plain = F.array_join(F.transform(pieces, decoded), "")
+    return F.when(nested.contains("\\uD"), plain).otherwise(nested)

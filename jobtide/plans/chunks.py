@@ -14,6 +14,7 @@ from jobtide.operators.frames import with_computed
 
 OK = "ok"
 MISSING = "missing"
+EMPTY = "empty"
 
 _PREFIX = "jobs_"
 
@@ -51,7 +52,7 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
     status = (
         F.when(content.isNull(), MISSING)
         .when(lines.isNull(), "not_utf8")
-        .when(F.size(lines) == 0, "empty")
+        .when(F.size(lines) == 0, EMPTY)
         .when(F.col("table.cut_off") | too_long, "malformed")
         .otherwise(OK)
     )

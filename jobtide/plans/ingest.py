@@ -10,7 +10,7 @@ from jobtide.functions.json_text import merge_objects
 from jobtide.operators.frames import cached
 from jobtide.plans import chunks
 from jobtide.schemas import CODE_FIELDS, POSTING_FIELDS, SALARY_FIELDS, TEXT_FIELDS, TIME_FIELD
-from jobtide.sources.chunk_folders import read_chunk_files
+from jobtide.sources.chunk_folders import ChunkFolder
 from jobtide.sources.storage import materialize
 from jobtide.sources.topics import Topic
 
@@ -30,14 +30,20 @@ def ingest_folder(
     zone: str = "UTC",
     now: datetime | None = None,
 ) -> DataFrame:
-    """Publish the CSV chunks anywhere under a folder, and return each file's outcome.
-
-    A file that vanishes or cannot be read after it was listed is reported as missing.
-    """
-    files = read_chunk_files(spark, folder).where(chunks.is_chunk_file("csv"))
-    listed = materialize(files.select(*_FILE))
-    outcomes = ingest_files(files, destination, zone, now)
-    return listed.join(outcomes, _FILE, "left").fillna({"status": chunks.MISSING, "records": 0})
+    """Publish the CSV chunks anywhere under a folder, and return each file's outcome."""
+    files = ChunkFolder(spark, folder)
+    listing = materialize(files.listing())
+    return with_unread_files(ingest_files(files.read(), destination, zone, now), listing)
+
+
+def with_unread_files(outcomes: DataFrame, listing: DataFrame) -> DataFrame:
+    """Add the listed CSV chunks that gave no content: empty ones, and those missing since."""
+    unread = F.when(F.col("is_empty"), chunks.EMPTY).otherwise(chunks.MISSING)
+    return outcomes.join(listing.where(chunks.is_chunk_file("csv")), _FILE, "full").select(
+        *_FILE,
+        F.coalesce("status", unread).alias("status"),
+        F.zeroifnull("records").alias("records"),
+    )
 
 
 def ingest_files(

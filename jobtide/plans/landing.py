@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions import csv_text, open_json, times
@@ -14,7 +14,7 @@ from jobtide.operators.scans import scan, sum_before
 from jobtide.plans import chunks
 from jobtide.plans.pages import JOB_CATEGORY, in_category, list_time_ms, parse_pages, skipped_pages
 from jobtide.schemas import TIME_FIELD
-from jobtide.sources.chunk_folders import read_chunk_files, write_chunk_files
+from jobtide.sources.chunk_folders import ChunkFolder
 from jobtide.sources.storage import materialize, write_table
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ class Landing:
 class LandingReport:
     """What a landing wrote (``n_rows`` of each file) and which pages it had to skip."""
 
-    chunk_folder: str
+    chunk_folder: ChunkFolder
     files: DataFrame
     file_count: int
     skipped_pages: DataFrame
@@ -49,16 +49,16 @@ class LandingReport:
 
 def land_pages(pages: DataFrame, folder: str, landing: Landing = Landing()) -> LandingReport:
     """Write every crawl's chunks under ``folder/chunks``, and the two reports beside them."""
-    chunk_folder = f"{folder}/chunks"
+    chunk_folder = ChunkFolder(pages.sparkSession, f"{folder}/chunks")
     with cached(wanted_ads(parse_pages(pages), landing.category)) as parsed:
         layout = materialize(page_layout(parsed, landing.budget))
         ads = stamp_ads(number_ads(parsed, layout, landing.chunk_size), landing)
-        write_chunk_files(chunk_texts(ads), chunk_folder)
+        chunk_folder.write(chunk_texts(ads))
         skipped = write_table(skipped_pages(parsed), f"{folder}/skipped_pages")
     written = Observation()
     sizes = file_sizes(layout, landing.chunk_size).observe(written, F.count("*").alias("files"))
     files = write_table(sizes, f"{folder}/files")
-    log.info("landed %d files in %s", written.get["files"], chunk_folder)
+    log.info("landed %d files in %s", written.get["files"], chunk_folder.path)
     return LandingReport(chunk_folder, files, written.get["files"], skipped)
 
 
@@ -170,9 +170,9 @@ def chunk_texts(stamped: DataFrame) -> DataFrame:
     return chunk_tables(stamped).select("crawl_id", F.explode(texts).alias("file_name", "text"))
 
 
-def read_landed_ads(spark: SparkSession, chunk_folder: str, chunk_size: int) -> DataFrame:
+def read_landed_ads(chunk_folder: ChunkFolder, chunk_size: int) -> DataFrame:
     """The ads in landed JSON files, with the ``crawl_id``, ``ad_no`` and ``chunk`` they had."""
-    files = chunks.parse_json_files(read_chunk_files(spark, chunk_folder))
+    files = chunks.parse_json_files(chunk_folder.read())
     chunk_no = F.regexp_extract("file_name", r"\d+", 0).cast("long")
     numbered = files.select(
         landed_crawl_id(),

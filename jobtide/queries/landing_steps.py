@@ -7,7 +7,6 @@ from jobtide.functions import open_json
 from jobtide.plans import chunks, landing, pages
 from jobtide.queries.crawls import LANDING
 from jobtide.schemas import POSTING_FIELDS, TIME_FIELD
-from jobtide.sources.chunk_folders import read_chunk_files
 from jobtide.sources.storage import materialize, new_folder
 from jobtide.sources.tables import PAGES
 
@@ -97,4 +96,4 @@ def _page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     report = landing.land_pages(PAGES.read(spark, data_dir), new_folder(spark, "landing"), LANDING)
-    return read_chunk_files(spark, report.chunk_folder)
+    return report.chunk_folder.read()

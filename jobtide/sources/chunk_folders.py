@@ -5,7 +5,11 @@ own output files, so it writes each chunk as the only file of a folder such as
 ``crawl_id=7/file_name=jobs_001.csv``. In both, ``folder_id`` is the path above the chunk's name.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from functools import cached_property
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.operators.frames import spread
@@ -23,34 +27,56 @@ _OPTIONS = {
 }
 
 
-def write_chunk_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``text`` as one file under its ``crawl_id`` and ``file_name``."""
-    rows = files.select("crawl_id", "file_name", "text")
-    with settings(rows.sparkSession, MANY_FILES):
-        rows.write.partitionBy("crawl_id", "file_name").text(folder)
+@dataclass(frozen=True)
+class ChunkFolder:
+    """The chunk files anywhere under a path, as they were when it was first read."""
+
+    spark: SparkSession
+    path: str
+
+    def write(self, files: DataFrame) -> None:
+        """Write each row's ``text`` as one file under its ``crawl_id`` and ``file_name``."""
+        rows = files.select("crawl_id", "file_name", "text")
+        with settings(self.spark, MANY_FILES):
+            rows.write.partitionBy("crawl_id", "file_name").text(self.path)
+
+    def read(self) -> DataFrame:
+        """The files with their content. Spark passes over those of zero bytes."""
+        # Spark packs the largest files into one task, which a single wave of tasks would wait for.
+        return spread(_as_chunk_files(self._scan), tasks_per_core=1)
+
+    def stream(self) -> DataFrame:
+        """The present and future files. Each must be complete when it appears."""
+        storage.make_folder(self.spark, self.path)
+        files = self.spark.readStream.load(self.path, "binaryFile", _BINARY_FILE, **_OPTIONS)
+        return _as_chunk_files(files)
 
+    def listing(self) -> DataFrame:
+        """The name of every file, from the index that Spark keeps anyway, and ``is_empty``."""
+        uris = pa.table({"uri": pa.array(self._scan.inputFiles(), pa.string())})
+        decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+        paths = self.spark.createDataFrame(uris).select(
+            F.replace(decoded, F.lit(":///"), F.lit(":/")).alias("path")
+        )
+        sized = paths.join(self._scan.select("path", "length"), "path", "left")
+        return sized.select(*_folder_and_name(), F.col("length").isNull().alias("is_empty"))
 
-def read_chunk_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The chunk files anywhere under a folder; none if it does not exist."""
-    paths = [folder] if storage.exists(spark, folder) else []
-    # By default Spark lists each of the many small folders in a task of its own.
-    listing_tasks = {_LISTING_TASKS: 2 * spark.sparkContext.defaultParallelism}
-    with settings(spark, unless_set(spark, listing_tasks)):
-        files = spark.read.load(paths, "binaryFile", _BINARY_FILE, **_OPTIONS)
-    # Spark packs the largest files into one task, which a single wave of tasks would wait for.
-    return spread(_named(files), tasks_per_core=1)
+    @cached_property
+    def _scan(self) -> DataFrame:
+        paths = [self.path] if storage.exists(self.spark, self.path) else []
+        # By default Spark lists each of the many small folders in a task of its own.
+        listing_tasks = {_LISTING_TASKS: 2 * self.spark.sparkContext.defaultParallelism}
+        with settings(self.spark, unless_set(self.spark, listing_tasks)):
+            return self.spark.read.load(paths, "binaryFile", _BINARY_FILE, **_OPTIONS)
 
 
-def stream_chunk_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The present and future chunk files anywhere under a folder."""
-    storage.make_folder(spark, folder)
-    return _named(spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **_OPTIONS))
+def _as_chunk_files(files: DataFrame) -> DataFrame:
+    modified_at = F.col("modificationTime").alias("modified_at")
+    return files.select(*_folder_and_name(), modified_at, "content")
 
 
-def _named(files: DataFrame) -> DataFrame:
-    return files.select(
+def _folder_and_name() -> tuple[Column, Column]:
+    return (
         F.regexp_extract("path", _FOLDER_AND_NAME, 1).alias("folder_id"),
         F.regexp_replace("path", _FOLDER_AND_NAME, "$2$3").alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
     )

@@ -67,7 +67,7 @@ class ServingTable:
     @cached_property
     def location(self) -> str:
         """The folder that holds the table's files."""
-        return storage.uri_as_path(self.spark, self._detail("Location"))
+        return self._detail("Location")
 
     @property
     def progress_folder(self) -> str:

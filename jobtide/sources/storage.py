@@ -102,11 +102,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(resolved).toString()
 
 
-def uri_as_path(spark: SparkSession, uri: str) -> str:
-    """A percent-encoded location, as the catalog shows it, as a path that Spark can open."""
-    return _resolve(spark, getattr(spark._jvm, "java.net.URI")(uri))[1].toString()
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if it does not exist."""
     files, path = _resolve(spark, folder)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pathlib import Path
 
 from jobtide.plans import ingest
-from jobtide.sources.chunk_folders import stream_chunk_files
+from jobtide.sources.chunk_folders import ChunkFolder
 from jobtide.sources.topics import FolderTopic
 from jobtide.streaming.loading import outcome_table, start_ingesting
 from jobtide.streaming.runner import await_all
@@ -27,7 +27,7 @@ def test_a_folder_is_published_by_column_name_despite_bad_files(spark, tmp_path)
     folder = write_files(
         tmp_path / "chunk files",
         {
-            "a/jobs_001.csv": '﻿list_id,min_salary,note,region\r\n7.0,12000000.0,"x,""y""",NA',
+            "a/jobs_001.csv": '\ufefflist_id,min_salary,note,region\r\n7.0,12000000.0,"x,""y""",NA',
             "b/c/jobs_001.csv": "timestamp_iso,subject,Region,gap\n2024-01-15T15:30:00, Cần ,1.0\n",
             "b/jobs_002.csv": "",
             "b/jobs_003.csv": 'list_id\n"8',
@@ -96,7 +96,8 @@ def test_watching_a_folder_publishes_each_file_once(spark, tmp_path):
     outcomes = outcome_table(spark, str(tmp_path / "outcomes"))
     text = "list_id\n1\n"
     for arrivals in ({"a/jobs_1.csv": text}, {"b/jobs_1.csv": text, "b/jobs_2.csv": ""}, {}):
-        files = stream_chunk_files(spark, write_files(tmp_path / "in", arrivals))
-        await_all(start_ingesting(files, topic, outcomes, str(tmp_path / "progress")))
+        files = ChunkFolder(spark, write_files(tmp_path / "in", arrivals))
+        await_all(start_ingesting(files.stream(), topic, outcomes, str(tmp_path / "progress")))
     assert rows_of(topic.read(spark), "msg_key") == [(b"1",), (b"1",)]
-    assert rows_of(outcomes.read(), "status") == [("empty",), ("ok",), ("ok",)]
+    reported = ingest.with_unread_files(outcomes.read(), files.listing())
+    assert rows_of(reported, "status") == [("empty",), ("ok",), ("ok",)]

@@ -36,9 +36,9 @@ def test_chunks_follow_page_order_the_stop_and_the_budget(spark, folder):
 
     chunks = {(1, 1): [1, 2], (1, 2): [3, 4], (1, 3): [5], (2, 1): [1, 1]}
     for (crawl_id, number), ids in chunks.items():
-        written = json.loads(landed_bytes(report.chunk_folder, crawl_id, f"jobs_00{number}.json"))
+        written = json.loads(landed_bytes(report.chunk_folder.path, crawl_id, f"jobs_00{number}.json"))
         assert [item["ad_id"] for item in written] == ids
-    assert report.file_count == len(list(Path(report.chunk_folder).rglob("part-*"))) == 8
+    assert report.file_count == len(list(Path(report.chunk_folder.path).rglob("part-*"))) == 8
     assert rows_of(report.files) == [
         (crawl_id, f"jobs_00{number}.{kind}", len(ids))
         for (crawl_id, number), ids in chunks.items()
@@ -64,9 +64,9 @@ def test_both_files_hold_every_field_exactly(spark, folder):
     stamps = ["1970-01-01T07:00:01", "2024-01-31T07:00:00", "2024-01-31T07:00:00"]
     objects = [dict.fromkeys(header) | a | {"timestamp_iso": s} for a, s in zip(ads, stamps)]
     compact = json.dumps(objects, ensure_ascii=False, separators=(",", ":"))
-    assert landed_bytes(report.chunk_folder, 1, "jobs_001.json").decode() == compact + "\n"
+    assert landed_bytes(report.chunk_folder.path, 1, "jobs_001.json").decode() == compact + "\n"
 
-    data = landed_bytes(report.chunk_folder, 1, "jobs_001.csv")
+    data = landed_bytes(report.chunk_folder.path, 1, "jobs_001.csv")
     assert data.startswith(b"\xef\xbb\xbfcategory,")
     assert list(csv.reader(io.StringIO(data.decode("utf-8-sig"), newline=""))) == [
         header,

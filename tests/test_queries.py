@@ -27,7 +27,7 @@ def stated(data_dir: str, query: str):
     return duckdb_over(data_dir).sql(duckdb_sql(query)).to_arrow_table()
 
 
-@pytest.mark.parametrize("name", filter(has_duckdb_sql, QUERIES))
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_duckdb_sql(name)])
 def test_query_matches_its_sql(spark, data_dir, name):
     result, expected = QUERIES[name](spark, data_dir), stated(data_dir, name)
     assert not re.search(SLOW_OPERATORS, plan_of(result))
