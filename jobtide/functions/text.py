@@ -6,6 +6,8 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jobtide.functions.binding import let
+
 # Every character that decomposes to an ASCII letter lies below this code point.
 _END_OF_LATIN_LETTERS = 0x2200
 
@@ -15,8 +17,15 @@ def fold(text: Column) -> Column:
 
     Words are the runs of a-z and 0-9 that remain, so ``"Kế-toán  (ĐÊM)"`` gives ``"ke toan dem"``.
     """
-    plain = F.regexp_replace(F.translate(text, *_plain_letters()), r"\p{M}++", "")
-    return F.trim(F.regexp_replace(plain, "[^a-z0-9]{2,}+|[^a-z0-9 ]", " "))
+
+    def tidy(plain: Column) -> Column:
+        # Most texts are finished by the translation, and the two patterns cost twice as much.
+        is_tidy = (F.octet_length(plain) == F.length(plain)) & ~plain.contains("  ")
+        words = F.regexp_replace(F.regexp_replace(plain, r"\p{M}", ""), "[^a-z0-9]+", " ")
+        return F.when(is_tidy, plain).otherwise(words)
+
+    translated = F.translate(text, *_translation())
+    return F.trim(let(F.replace(translated, F.lit("  "), F.lit(" ")), tidy))
 
 
 def ngrams(folded: Column, n: int) -> Column:
@@ -32,11 +41,11 @@ def contains_phrase(folded: Column, phrase: Column) -> Column:
 
 
 @cache
-def _plain_letters() -> tuple[str, str]:
+def _translation() -> tuple[str, str]:
     """Arguments for ``translate``, which stands in for the Unicode decomposition Spark lacks."""
     plain = {"Đ": "d", "đ": "d"}
-    for letter in map(chr, range(_END_OF_LATIN_LETTERS)):
-        base = unicodedata.normalize("NFD", letter)[0].lower()
-        if base != letter and base.isascii() and base.isalpha():
-            plain[letter] = base
+    for character in map(chr, range(_END_OF_LATIN_LETTERS)):
+        base = unicodedata.normalize("NFD", character)[0].lower()
+        if base.isascii():
+            plain[character] = base if base.isalnum() else " "
     return "".join(plain), "".join(plain.values())

@@ -1,5 +1,7 @@
 """What the predictive models share: a split by time, and the terms of a title."""
 
+import json
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -9,6 +11,9 @@ from pyspark.sql import functions as F
 from jobtide.functions import times
 from jobtide.functions.binding import let
 from jobtide.functions.text import fold, ngrams
+from jobtide.sources.storage import remember
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -19,9 +24,16 @@ class Predictions:
     """
 
     rows: DataFrame
+    measure: str
     score: float | None
     baseline_score: float | None
 
+    def report(self, folder: str) -> None:
+        """Log the scores, and write them to ``scores.json`` in a new folder."""
+        scores = {"measure": self.measure, "model": self.score, "baseline": self.baseline_score}
+        log.info("scores on the test rows: %s", scores)
+        remember(self.rows.sparkSession, f"{folder}/scores.json", json.dumps(scores))
+
 
 def split(listings: DataFrame, label: str, train_before: datetime) -> tuple[DataFrame, DataFrame]:
     """The labelled listings received before a time, and all others with their ``row_kind``.

@@ -5,19 +5,23 @@ used alike in all categories, while the words of an occupation are not. So:
 
 1. A word pair is filler if its spread over the categories is close to that of all titles.
 2. The runs of words that no filler pair touches are the title's candidate occupations.
-3. A run that many distinct titles share is a family. A title joins the strongest family that one
-   of its runs contains, and a family is named by its commonest spelling.
+3. A run that many distinct titles share is a family. A title joins the strongest family that it
+   contains, and a family is named by its commonest spelling.
 
 This needs no word lists and no preset number of families.
 """
 
+import operator
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.cells import strip_float_suffix
 from jobtide.functions.text import fold, ngrams
-from jobtide.operators.frames import join_groups
-from jobtide.plans.listings import current_listings
+from jobtide.operators.frames import fan_out, join_groups
+from jobtide.operators.quantiles import exact_quantiles
+from jobtide.plans.listings import current_listings, priced_listings
 from jobtide.sources.storage import materialize
 
 NO_FAMILY = "(other)"
@@ -26,6 +30,7 @@ NO_FAMILY = "(other)"
 _FILLER_DIVERGENCE = 0.3
 _MAX_FAMILY_WORDS = 6
 _GAP = "|"
+_RUN = r"\w++(?: \w++)*+"
 
 
 def job_families(postings: DataFrame, min_titles: int = 5) -> DataFrame:
@@ -33,8 +38,9 @@ def job_families(postings: DataFrame, min_titles: int = 5) -> DataFrame:
 
     ``min_titles`` is the number of distinct titles it takes to make a family or a filler pair.
     """
+    title = fold(F.col("subject"))
     listings = materialize(
-        current_listings(postings, "subject", "category").withColumn("title", fold(F.col("subject")))
+        current_listings(postings, "subject", "category").withColumn("title", title)
     )
     filed = listings.select("title", strip_float_suffix(F.col("category")).alias("category"))
     filler = _filler_pairs(filed.dropna().distinct(), min_titles)
@@ -61,34 +67,49 @@ def job_families(postings: DataFrame, min_titles: int = 5) -> DataFrame:
     )
 
 
+def family_pay(postings: DataFrame) -> DataFrame:
+    """The exact quartiles of pay among the priced listings of each job family."""
+    priced = priced_listings(postings).join(job_families(postings), "list_id")
+    fractions = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    quartiles = exact_quantiles(priced, ["job_family"], "pay", fractions)
+    return quartiles.withColumnRenamed("total", "listings")
+
+
 def _title_id() -> Column:
     """Stands in for a title on the rows of its words, which would otherwise each repeat it."""
     return F.unhex(F.md5("title"))
 
 
 def _word_pairs() -> Column:
-    """Pair ``i`` ends at word ``i``. The ends of the title count as words, to expose lone filler."""
+    """Pair ``i`` ends at word ``i``. The title's ends count as words, to expose one-word filler."""
     return ngrams(F.concat(F.lit("^ "), "title", F.lit(" $")), 2)
 
 
 def _filler_pairs(titles: DataFrame, min_titles: int) -> DataFrame:
     categories = materialize(titles.groupBy("category").agg(F.count("*").alias("filed")))
     total, kinds = categories.agg(F.sum("filed"), F.count("*")).first()
-    uses = titles.select("category", F.explode(F.array_distinct(_word_pairs())).alias("pair"))
+    pairs = F.explode(F.array_distinct(_word_pairs()))
+    uses = fan_out(titles).select("category", pairs.alias("pair"))
     count, support = F.col("count"), F.sum("count")
     divergence = F.sum(count * F.ln(count / F.col("filed"))) / support + F.ln(total / support)
-    by_chance = (kinds - 1) / (2 * support)
+    # Few titles diverge by chance alone; half of what is expected from that is forgiven.
+    allowance = (kinds - 1) / (4 * support)
     return (
         join_groups(uses.groupBy("pair", "category").count(), categories, ["category"])
         .groupBy("pair")
-        .agg(support.alias("support"), (divergence - by_chance / 2).alias("divergence"))
+        .agg(support.alias("support"), (divergence - allowance).alias("divergence"))
         .where((F.col("support") >= min_titles) & (F.col("divergence") < _FILLER_DIVERGENCE))
         .select("pair")
     )
 
 
 def _runs_without_filler(titles: DataFrame, filler: DataFrame) -> DataFrame:
-    titles = titles.withColumn("title_id", _title_id())
+    """Each title's ``runs`` of untouched words, and ``wide_runs`` that keep their neighbours.
+
+    Families are looked for in the wide runs, since the pair at an occupation's edge can pass for
+    filler by chance.
+    """
+    titles = fan_out(titles).withColumn("title_id", _title_id())
     pairs = titles.select("title_id", F.posexplode(_word_pairs()).alias("place", "pair"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "is_filler")))
     flags = (
@@ -96,26 +117,31 @@ def _runs_without_filler(titles: DataFrame, filler: DataFrame) -> DataFrame:
         .groupBy("title_id")
         .agg(in_order["is_filler"].alias("is_filler"))
     )
-    is_filler = F.col("is_filler")
-    kept = F.transform(
-        ngrams(F.col("title"), 1),
-        lambda word, i: F.when(is_filler[i] | is_filler[i + 1], _GAP).otherwise(word),
-    )
-    runs = F.regexp_extract_all(F.array_join(kept, " "), F.lit(r"\w++(?: \w++)*+"), 0)
+
+    def runs(drops: Callable[[Column, Column], Column]) -> Column:
+        is_filler = F.col("is_filler")
+        kept = F.transform(
+            ngrams(F.col("title"), 1),
+            lambda word, i: F.when(drops(is_filler[i], is_filler[i + 1]), _GAP).otherwise(word),
+        )
+        return F.array_distinct(F.regexp_extract_all(F.array_join(kept, " "), F.lit(_RUN), 0))
+
     return titles.join(flags, "title_id").select(
-        "title_id", F.explode(F.array_distinct(runs)).alias("run")
+        "title_id", runs(operator.or_).alias("runs"), runs(operator.and_).alias("wide_runs")
     )
 
 
-def _strongest_families(runs: DataFrame, min_titles: int) -> DataFrame:
-    run, words = F.col("run"), F.size(F.split("family", " "))
+def _strongest_families(titles: DataFrame, min_titles: int) -> DataFrame:
+    words = F.size(F.split("family", " "))
     families = (
-        runs.groupBy(run.alias("family"))
+        titles.select(F.explode("runs").alias("family"))
+        .groupBy("family")
         .count()
         .where((F.col("count") >= min_titles) & (words <= _MAX_FAMILY_WORDS))
         .select("family", (F.col("count") * words * words).alias("strength"))
     )
-    phrases = F.concat(*[ngrams(run, n + 1) for n in range(_MAX_FAMILY_WORDS)])
+    phrases = F.concat(*[ngrams(F.col("run"), n + 1) for n in range(_MAX_FAMILY_WORDS)])
+    runs = titles.select("title_id", F.explode("wide_runs").alias("run"))
     contained = runs.select("title_id", F.explode(phrases).alias("family"))
     return (
         join_groups(contained, families, ["family"])

@@ -4,7 +4,7 @@ A region's raw mean mixes the place with whoever hires there. Fitting the three
 on the logarithm of pay, lets regions be compared net of their employers.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.salary import is_finite
@@ -17,12 +17,7 @@ _FACTORS = ("company_name", "region", "category")
 
 def fit_pay_effects(postings: DataFrame, effects_folder: str) -> DataFrame:
     """Write the effects, and return observed and fitted pay per employer, region and category."""
-    listings = priced_listings(postings, *_FACTORS).dropna().where(is_finite(F.col("pay")))
-    cells = materialize(
-        listings.groupBy(*_FACTORS).agg(
-            F.count("*").alias("weight"), F.avg(F.ln("pay")).alias("value")
-        )
-    )
+    cells = _cells(postings)
     effects = write_table(fit_effects(cells, _FACTORS[0], _FACTORS[1:]), effects_folder)
     return with_fitted(cells, effects, _FACTORS).select(
         *_FACTORS,
@@ -30,3 +25,36 @@ def fit_pay_effects(postings: DataFrame, effects_folder: str) -> DataFrame:
         F.exp("value").alias("observed_pay"),
         F.exp("fitted").alias("fitted_pay"),
     )
+
+
+def region_index(postings: DataFrame) -> DataFrame:
+    """Each region's pay relative to the whole market: as observed, and net of who hires there.
+
+    ``net_index`` compares the same employers and categories across regions, so it means something
+    only for regions that share employers with the rest.
+    """
+    cells, listings = _cells(postings), F.col("listings")
+    effects = fit_effects(cells, _FACTORS[0], _FACTORS[1:]).where(F.col("factor") == "region")
+    observed = F.sum(F.col("weight") * F.col("value")) / F.sum("weight")
+    regions = materialize(
+        cells.groupBy("region")
+        .agg(F.sum("weight").alias("listings"), observed.alias("observed"))
+        .join(effects.select(F.col("level").alias("region"), "effect"), "region")
+    )
+
+    def index(logarithm: Column) -> Column:
+        market = regions.agg(F.sum(listings * logarithm) / F.sum(listings)).scalar()
+        return F.exp(logarithm - market)
+
+    return regions.select(
+        "region",
+        listings,
+        index(F.col("observed")).alias("observed_index"),
+        index(F.col("effect")).alias("net_index"),
+    )
+
+
+def _cells(postings: DataFrame) -> DataFrame:
+    listings = priced_listings(postings, *_FACTORS).dropna().where(is_finite(F.col("pay")))
+    measures = F.count("*").alias("weight"), F.avg(F.ln("pay")).alias("value")
+    return materialize(listings.groupBy(*_FACTORS).agg(*measures))

@@ -4,7 +4,6 @@ The model is a ridge regression of the logarithm of pay on hashed indicators of
 the employer, the region and the category. Hashing fixes its size however many employers there are.
 """
 
-import logging
 import math
 from datetime import datetime
 
@@ -21,8 +20,6 @@ from jobtide.operators.quantiles import exact_quantiles
 from jobtide.plans.listings import current_listings
 from jobtide.sources.storage import materialize
 
-log = logging.getLogger(__name__)
-
 # Pay further than this factor from the median is taken for an hourly rate or for extra zeros.
 _PLAUSIBLE_FACTOR = 12
 
@@ -56,8 +53,7 @@ def predict_pay(postings: DataFrame, train_before: datetime) -> Predictions:
     )
     errors = [F.abs(F.ln(guess) - F.ln("actual_pay")) for guess in ("predicted_pay", F.lit(median))]
     score, baseline = rows.agg(*[F.percentile_approx(error, 0.5) for error in errors]).first()
-    log.info("median absolute log error of pay: %s, baseline: %s", score, baseline)
-    return Predictions(rows, score, baseline)
+    return Predictions(rows, "median absolute log error", score, baseline)
 
 
 def _terms() -> Column:

@@ -5,7 +5,6 @@ most often came with, and a title follows the surest of its terms. It has one ro
 is learned by grouping and applied by a join, however many terms and categories there are.
 """
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -16,8 +15,6 @@ from jobtide.operators.frames import join_groups
 from jobtide.plans.listings import current_listings
 from jobtide.sources.storage import materialize
 
-log = logging.getLogger(__name__)
-
 # A term is treated as if this many more listings had contradicted it, so rare terms are doubted.
 _DOUBT = 2
 
@@ -39,8 +36,9 @@ def classify_titles(postings: DataFrame, train_before: datetime) -> Predictions:
     rules = _rules(training.withColumn("term", F.explode(title_terms())))
     useful = rules.where(F.col("rule.confidence") > share)
     surest = F.coalesce(F.max("rule"), default_rule)
+    terms = others.withColumn("term", F.explode_outer(title_terms()))
     rows = materialize(
-        join_groups(others.withColumn("term", F.explode_outer(title_terms())), useful, ["term"], "left")
+        join_groups(terms, useful, ["term"], "left")
         .groupBy("list_id", "row_kind", "category")
         .agg(
             surest["category"].alias("predicted_category"), surest["confidence"].alias("confidence")
@@ -48,8 +46,7 @@ def classify_titles(postings: DataFrame, train_before: datetime) -> Predictions:
     )
     hits = [F.col("category") == guess for guess in (F.col("predicted_category"), commonest)]
     score, baseline = rows.agg(*[F.avg(hit.cast("int")) for hit in hits]).first()
-    log.info("category accuracy: %s, baseline: %s", score, baseline)
-    return Predictions(rows, score, baseline)
+    return Predictions(rows, "accuracy", score, baseline)
 
 
 def _rules(uses: DataFrame) -> DataFrame:

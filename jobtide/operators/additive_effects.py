@@ -54,8 +54,8 @@ def with_fitted(cells: DataFrame, effects: DataFrame, factors: Sequence[str]) ->
     """Add ``fitted``, the sum of the effects of each cell's levels."""
     fitted = cells.withColumn("fitted", F.lit(0.0))
     for factor in factors:
-        own = effects.where(F.col("factor") == factor).select(F.col("level").alias(factor), "effect")
-        fitted = join_groups(fitted, own, [factor])
+        own = effects.where(F.col("factor") == factor)
+        fitted = join_groups(fitted, own.select(F.col("level").alias(factor), "effect"), [factor])
         fitted = fitted.withColumn("fitted", F.col("fitted") + F.col("effect")).drop("effect")
     return fitted
 

@@ -39,6 +39,16 @@ def spread(scan: DataFrame, tasks_per_core: float = 0.5) -> DataFrame:
     return scan.repartition(cores) if is_small else scan
 
 
+def fan_out(rows: DataFrame) -> DataFrame:
+    """Shuffle rows evenly before a step that multiplies them.
+
+    Adaptive execution sizes tasks by their input, and would leave all that work to a few.
+    """
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several actions read. Their lineage stays, so lost blocks are recomputed."""

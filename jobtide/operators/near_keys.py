@@ -1,37 +1,58 @@
-"""Grouping texts that are one typing error apart, without comparing all pairs."""
+"""Grouping texts that are one typing error apart, without comparing all pairs.
+
+Each key is written once with a wildcard in place of each character, and once with a wildcard in
+each gap. Two keys share such a *pattern* exactly if they differ by one inserted, deleted or
+replaced character. A pattern fits at most one key per character of the alphabet, and one more.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.operators.components import connected_components
+from jobtide.operators.frames import fan_out, join_groups
+
+_WILDCARD = "?"
+_PIECE_LENGTH = 128
 
 
 def with_typo_group(rows: DataFrame, key: str) -> DataFrame:
-    """Add ``typo_group``, which is equal for keys connected by single-character edits.
+    """Add ``typo_group``, which is equal for folded keys connected by single-character edits."""
+    patterns = _patterns(fan_out(rows.select(F.col(key).alias("text")).distinct()))
+    links = patterns.withColumn("right", F.min("left").over(Window.partitionBy("pattern")))
+    nodes = rows.withColumn("node", _digest(F.col(key)))
+    labelled = join_groups(nodes, connected_components(links), ["node"], "left")
+    return labelled.select(*rows.columns, F.coalesce("component", "node").alias("typo_group"))
+
+
+def _patterns(keys: DataFrame) -> DataFrame:
+    """The digests of each key, as ``left``, and of each of its patterns.
 
-    The keys must be folded text. Each key is written once with a wildcard in place of each
-    character, and once with a wildcard in each gap. Two keys share such a pattern exactly if they
-    differ by one inserted, deleted or replaced character. A pattern fits at most one key for each
-    character of the alphabet and one more, and each of those is linked only to the least.
+    A pattern is cut into pieces, and all that surrounds the wildcard's piece is digested once per
+    piece. That spares a long key from being copied and digested once per character.
     """
-    text = F.col(key)
-    step = F.col("step")
-    before = F.substring(text, 1, F.shiftright(step, 1))
-    after = F.substr(text, F.shiftright(step + 1, 1) + 1)
-    patterns = (
-        rows.select(key)
-        .distinct()
-        .withColumn("left", _digest(text))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
-        .select("left", _digest(F.concat(before, F.lit("?"), after)).alias("pattern"))
+    text, piece, start, place = map(F.col, ("text", "piece", "start", "place"))
+    # 1 where the wildcard is inserted, which makes the pattern longer than the key; else 0.
+    inserted = F.col("inserted")
+    starts = F.sequence(F.lit(0), F.length(text) + inserted - 1, F.lit(_PIECE_LENGTH))
+    pieces = (
+        keys.withColumn("inserted", F.explode(F.lit([0, 1])))
+        .where(F.length(text) + inserted > 0)
+        .withColumn("start", F.explode(starts))
+        .select(
+            _digest(text).alias("left"),
+            inserted,
+            F.substr(text, start + 1, _PIECE_LENGTH - inserted).alias("piece"),
+            F.md5(_with_wildcard(text, start, _PIECE_LENGTH - inserted)).alias("surroundings"),
+        )
     )
-    links = patterns.withColumn("right", F.min("left").over(Window.partitionBy("pattern")))
-    labelled = rows.withColumn("node", _digest(text)).join(
-        connected_components(links), "node", "left"
-    )
-    return labelled.select(*rows.columns, F.coalesce("component", "node").alias("typo_group"))
+    places = F.sequence(F.lit(0), F.length(piece) + inserted - 1)
+    pattern = _digest(F.concat("surroundings", _with_wildcard(piece, place, 1 - inserted)))
+    return pieces.withColumn("place", F.explode(places)).select("left", pattern.alias("pattern"))
+
+
+def _with_wildcard(text: Column, offset: Column, replaced: Column) -> Column:
+    return F.overlay(text, F.lit(_WILDCARD), offset + 1, replaced)
 
 
 def _digest(text: Column) -> Column:
-    """128 bits in place of a text, so that shuffled bytes grow only linearly with its length."""
     return F.unhex(F.md5(text))

@@ -62,7 +62,8 @@ class ChangedAds:
 
 def _first_sightings(pages: DataFrame) -> DataFrame:
     ads = all_ads(pages).select("crawl_id", "page", "position", ad_text("list_id"), "ad")
-    firsts = first_per_key(ads.dropna(subset="list_id"), ["crawl_id", "list_id"], ["page", "position"])
+    listed = ads.dropna(subset="list_id")
+    firsts = first_per_key(listed, ["crawl_id", "list_id"], ["page", "position"])
     return firsts.select("crawl_id", "list_id", *map(ad_text, WATCHED_FIELDS), "ad")
 
 

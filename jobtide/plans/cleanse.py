@@ -92,10 +92,10 @@ def fault(payload: Column) -> Column:
         low, high, time = (numbers[f].isNull() & texts[f].isNotNull() for f in _NUMERIC_FIELDS)
         return F.when(low | high, "bad_salary").when(time, "bad_time")
 
-    def judge(numbers: Column) -> Column:
+    def diagnose(numbers: Column) -> Column:
         low, high, time = (numbers[name].isNull() for name in _NUMERIC_FIELDS)
         reread = let(parse_document(text, _AS_TEXTS), lambda texts: mistyped(numbers, texts))
         return F.when(numbers.isNull(), "malformed").when(low | high | time, reread)
 
     blank = payload.isNull() | text.rlike(r"\A[ \t\r\n]*\z")
-    return F.when(blank, "empty").otherwise(let(parse_document(text, _AS_NUMBERS), judge))
+    return F.when(blank, "empty").otherwise(let(parse_document(text, _AS_NUMBERS), diagnose))

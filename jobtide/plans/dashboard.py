@@ -83,22 +83,50 @@ def cube(cleansed: DataFrame, dimensions: Sequence[str] = INDEXED_DIMENSIONS) ->
 
     ``rolled_up`` has one bit per dimension, the first one highest, set where that dimension is
     summed over. It tells a total from a real null.
+
+    Spark's own ``cube`` would shuffle every listing once per subset to count them. Here the few
+    cells of a listing are brought together first, and are then counted where they lie.
     """
-    totals = cleansed.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.count("*").alias("postings"),
-        F.count_distinct("list_id").alias("listings"),
-        F.avg("average_salary").alias("mean_salary"),
-        F.min("average_salary").alias("lowest_salary"),
-        F.max("average_salary").alias("highest_salary"),
+    rolled_up = F.col("rolled_up")
+    totals = [
+        F.sum("postings").alias("postings"),
+        F.sum("salary_sum").alias("salary_sum"),
+        F.min("lowest_salary").alias("lowest_salary"),
+        F.max("highest_salary").alias("highest_salary"),
+    ]
+    measures = "salary_sum", "lowest_salary", "highest_salary"
+    salaries = dict.fromkeys(measures, F.col("average_salary"))
+    in_subset = {
+        name: F.when(F.bit_get(rolled_up, F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(dimensions))
+    }
+    return (
+        cleansed.withColumns({"postings": F.lit(1), **salaries})
+        .groupBy("list_id", *dimensions)
+        .agg(*totals)
+        .repartition("list_id")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(dimensions))))))
+        .withColumns(in_subset)
+        .groupBy("list_id", rolled_up, *dimensions)
+        .agg(*totals)
+        .groupBy(rolled_up, *dimensions)
+        .agg(F.count("list_id").alias("listings"), *totals)
+        .select(
+            rolled_up,
+            *dimensions,
+            "postings",
+            "listings",
+            (F.col("salary_sum") / F.col("postings")).alias("mean_salary"),
+            "lowest_salary",
+            "highest_salary",
+        )
     )
-    return totals.select("rolled_up", *totals.drop("rolled_up").columns)
 
 
 def salary_histogram(
     cleansed: DataFrame, width: int = 1_000_000, top: int = 100_000_000
 ) -> DataFrame:
-    """Postings per category and salary bucket. Negative salaries share one, as do all from ``top``."""
+    """Postings per category and salary bucket. All below 0 share one, as do all from ``top``."""
     average, postings = F.col("average_salary"), F.col("postings")
     clipped = F.greatest(F.least(average, F.lit(top)), F.lit(-width))
     buckets = (

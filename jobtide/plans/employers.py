@@ -49,15 +49,16 @@ def profiles(postings: DataFrame) -> DataFrame:
     commonest = F.min_by("category", F.struct(-F.col("count"), "category"))
     categories = named.dropna(subset="category").groupBy(_EMPLOYER, "category").count()
     main = categories.groupBy(_EMPLOYER).agg(commonest.alias("main_category"))
+    period_and_pay = "first_listed_ms", "last_listed_ms", "disclosed_share", "mean_pay"
     return (
         activity.join(listings, _EMPLOYER)
         .join(main, _EMPLOYER, "left")
-        .select(_EMPLOYER, "postings", "listings", "regions", "main_category", *activity.columns[3:])
+        .select(_EMPLOYER, "postings", "listings", "regions", "main_category", *period_and_pay)
     )
 
 
 def concentration(postings: DataFrame) -> DataFrame:
-    """Per market: the share of the largest and the four largest employers, and Herfindahl's index."""
+    """Per market: the shares of the largest one and four employers, and Herfindahl's index."""
     own, listings = F.col("count"), F.col("listings")
     employers = (
         current_listings(postings, *_MARKET, _EMPLOYER)
@@ -90,11 +91,12 @@ def cohort_retention(postings: DataFrame) -> DataFrame:
     listed, week = F.col(TIME_FIELD), F.col("week")
     plausible = F.col(_EMPLOYER).isNotNull() & times.within_years(listed, _FIRST_PLAUSIBLE_YEAR)
     active = postings.where(plausible).select(_EMPLOYER, times.week_start(listed).alias("week"))
+    weeks_since = (F.datediff(week, "cohort_week") / 7).cast("int")
     # After ``distinct`` an employer has at most one row per calendar week.
     cohorts = (
         active.distinct()
         .withColumn("cohort_week", F.min(week).over(Window.partitionBy(_EMPLOYER)))
-        .groupBy("cohort_week", (F.datediff(week, "cohort_week") / 7).cast("int").alias("weeks_since"))
+        .groupBy("cohort_week", weeks_since.alias("weeks_since"))
         .agg(F.count("*").alias("active_employers"))
     )
     size = F.max("active_employers").over(Window.partitionBy("cohort_week"))

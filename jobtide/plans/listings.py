@@ -79,9 +79,9 @@ def version_history(postings: DataFrame, hot_rows: int = scans.HOT_KEY_ROWS) ->
 def duplicate_vacancies(postings: DataFrame) -> DataFrame:
     """Groups of current listings with the same folded employer, folded title and region."""
     listings = current_listings(postings, "ad_id", "company_name", "subject", "region", TIME_FIELD)
-    keys = fold(F.col("company_name")).alias("company_key"), fold(F.col("subject")).alias("title_key")
+    keys = {"company_key": fold(F.col("company_name")), "title_key": fold(F.col("subject"))}
     return (
-        listings.select("*", *keys)
+        listings.withColumns(keys)
         .groupBy("company_key", "title_key", "region")
         .agg(
             F.count("*").alias("listings"),

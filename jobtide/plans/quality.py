@@ -34,7 +34,8 @@ def daily_faults(postings: DataFrame) -> DataFrame:
         F.count("*").alias("postings"), *[F.count_if(test).alias(n) for n, test in faults.items()]
     )
     repeated = (F.col("postings") - F.col("records")).alias("repeated")
-    return counts.join(records, "received_date").select("received_date", "postings", repeated, *faults)
+    report = counts.join(records, "received_date")
+    return report.select("received_date", "postings", repeated, *faults)
 
 
 def arrival_lags(postings: DataFrame, retention_days: int = RETENTION_DAYS) -> DataFrame:

@@ -43,7 +43,7 @@ def distinct_counts(postings: DataFrame) -> DataFrame:
 
 
 def daily_employer_sketches(postings: DataFrame) -> DataFrame:
-    """Per region and listing date: the postings that name an employer, and a sketch of the names."""
+    """Per region and listing date: the postings that name an employer, and a sketch of those."""
     listed = F.col(TIME_FIELD)
     return (
         postings.where(F.col("company_name").isNotNull() & times.within_years(listed))
@@ -61,7 +61,9 @@ def rolling_employers(
         daily_sketches.withColumn("end_day", F.explode(F.sequence(day, day + (days - 1))))
         .where(F.col("end_day").between(times.epoch_day(first_day), times.epoch_day(last_day)))
         .groupBy("region", times.date_of_day(F.col("end_day")).alias("end_date"))
-        .agg(F.sum("postings").alias("postings"), _estimate("employers").alias("employers_estimate"))
+        .agg(
+            F.sum("postings").alias("postings"), _estimate("employers").alias("employers_estimate")
+        )
     )
 
 
@@ -83,7 +85,9 @@ def salary_quantiles(
     return rows.select("region", "percentile", "postings", "salary_estimate")
 
 
-def frequent_employers(postings: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:
+def frequent_employers(
+    postings: DataFrame, share: float = 0.005, error: float = 0.001
+) -> DataFrame:
     """The employers with more than ``share`` of the named postings, found in one pass.
 
     None with less than ``share - error`` is reported, and no count is off by more than ``error``
@@ -100,11 +104,12 @@ def frequent_employers(postings: DataFrame, share: float = 0.005, error: float =
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(
-            F.call_function("approx_top_k_accumulate", F.col("company_name"), tracked).alias("sketch"),
+            F.call_function("approx_top_k_accumulate", "company_name", tracked).alias("sketch"),
             F.count("*").alias("total_postings"),
         )
     )
-    merged = partial.agg(
+    # Without a grouping key, an empty partition would send an untyped sketch, which Spark rejects.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", sketch, tracked).alias("sketch"),
         F.sum(total).alias("total_postings"),
     )

@@ -23,7 +23,7 @@ def as_text(messages: DataFrame) -> DataFrame:
 
 
 def key_audit(messages: DataFrame) -> DataFrame:
-    """Per day: how many message keys match the listing in their payload, and how the rest differ."""
+    """Per day: how many keys match the listing in their payload, and how the rest differ."""
     key = F.col("msg_key")
 
     def compare(list_id: Column) -> Column:

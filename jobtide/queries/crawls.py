@@ -31,7 +31,7 @@ def land_changed_ads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry pages through files, both topics and the serving table to a region and tier overview."""
+    """Carry pages through files, both topics and the serving table to an overview by region."""
     table = flow.pages_to_table(PAGES.read(spark, data_dir), new_folder(spark, "flow"), LANDING)
     return dashboard.region_tier_overview(table.read(), retention_cutoff_ms(NOW))
 

@@ -17,12 +17,17 @@ from jobtide.streaming import monitors
 
 def serving_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """An ad-hoc SQL statement over ``job_postings``: who advertises the most senior jobs?"""
-    return dashboard.run_sql(cleanse(POSTINGS.read(spark, data_dir)), dashboard.TOP_SENIOR_EMPLOYERS)
+    postings = cleanse(POSTINGS.read(spark, data_dir))
+    return dashboard.run_sql(postings, dashboard.TOP_SENIOR_EMPLOYERS)
 
 
 def filter_by_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mid-level and senior postings of the main category in the two largest regions."""
-    allowed = {"region": ["12", "13"], "category": [JOB_CATEGORY], "salary_tier": [MID_LEVEL, SENIOR]}
+    allowed = {
+        "region": ["12", "13"],
+        "category": [JOB_CATEGORY],
+        "salary_tier": [MID_LEVEL, SENIOR],
+    }
     return dashboard.filter_dimensions(cleanse(POSTINGS.read(spark, data_dir)), allowed).select(
         "record_no",
         "list_id",
@@ -36,7 +41,8 @@ def filter_by_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings and the three salary metrics by region and tier."""
-    summary = dashboard.summarise(cleanse(POSTINGS.read(spark, data_dir)), ["region", "salary_tier"])
+    postings = cleanse(POSTINGS.read(spark, data_dir))
+    summary = dashboard.summarise(postings, ["region", "salary_tier"])
     return summary.drop("lowest_salary", "highest_salary")
 
 

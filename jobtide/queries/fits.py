@@ -28,14 +28,23 @@ def fit_pay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay_effects.fit_pay_effects(POSTINGS.read(spark, data_dir), effects_folder)
 
 
+def region_pay_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's pay against the market's, as observed and net of employers and categories."""
+    return pay_effects.region_index(POSTINGS.read(spark, data_dir))
+
+
 def predict_missing_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated pay for the listings that hide it, and for held-out listings that state it."""
-    return pay_prediction.predict_pay(POSTINGS.read(spark, data_dir), END_OF_TRAINING).rows
+    predictions = pay_prediction.predict_pay(POSTINGS.read(spark, data_dir), END_OF_TRAINING)
+    predictions.report(new_folder(spark, "pay-model"))
+    return predictions.rows
 
 
 def classify_title_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category told from the title, for listings that lack one and for held-out listings."""
-    return title_category.classify_titles(POSTINGS.read(spark, data_dir), END_OF_TRAINING).rows
+    predictions = title_category.classify_titles(POSTINGS.read(spark, data_dir), END_OF_TRAINING)
+    predictions.report(new_folder(spark, "category-model"))
+    return predictions.rows
 
 
 def forecast_daily_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +57,8 @@ def forecast_daily_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_job_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current listing's job family, found from the free-text titles."""
     return job_families.job_families(POSTINGS.read(spark, data_dir))
+
+
+def job_family_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact quartiles of pay in each job family."""
+    return job_families.family_pay(POSTINGS.read(spark, data_dir))

@@ -33,7 +33,8 @@ def resume_cleanse_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     progress, in_old_year = f"{folder}/progress", F.col("sent_at") < times.instant(NEW_YEAR)
     for run, arrived in (("1", in_old_year), ("2", ~in_old_year)):
         raw.publish(MESSAGES.read(spark, data_dir).where(arrived))
-        await_all(cleansing.start_cleansing(raw.stream(spark, progress), cleansed, progress, run=run))
+        messages = raw.stream(spark, progress)
+        await_all(cleansing.start_cleansing(messages, cleansed, progress, run=run))
     run_no = F.col("headers")["run"].cast("int").alias("run_no")
     return decode_cleansed(cleansed.read(spark)).select(
         "msg_offset", run_no, "list_id", TIME_FIELD, "average_salary", "salary_tier"

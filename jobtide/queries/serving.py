@@ -19,7 +19,7 @@ from jobtide.streaming.runner import await_all
 
 
 def load_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the raw topic into the cleansed topic and that into the table, and return the table."""
+    """Stream the raw topic to the cleansed topic and that into the table, and return the table."""
     folder = new_folder(spark, "load")
     cleansed = FolderTopic(f"{folder}/cleansed_topic")
     table = ServingTable.in_folder(spark, f"{folder}/serving")
@@ -66,7 +66,8 @@ def backfill_missed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_float_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the log with ids and codes like ``12.0`` repaired, and return the damaged records."""
-    return maintenance.repair_float_codes(POSTINGS.read(spark, data_dir), new_folder(spark, "repair"))
+    postings = POSTINGS.read(spark, data_dir)
+    return maintenance.repair_float_codes(postings, new_folder(spark, "repaired-postings"))
 
 
 def upsert_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def upsert_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     postings, received = POSTINGS.read(spark, data_dir), F.col("received_at")
     new_year, mid_january = times.instant(NEW_YEAR), times.instant(MID_JANUARY)
     listings.merge(postings.where(received < new_year), "december")
-    listings.merge(postings.where((received >= new_year) & (received < mid_january)), "early-january")
+    listings.merge(postings.where(received >= new_year).where(received < mid_january), "new-year")
     listings.merge(postings.where(received >= mid_january), "late-january")
     return listings.read()
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.operators.frames import join_groups
+from jobtide.operators.frames import cached, join_groups
 from jobtide.operators.ranking import last_per_key
 from jobtide.sources import storage
 
@@ -33,8 +33,7 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """All rows so far."""
-        storage.make_folder(self.spark, self.folder)
-        return self.spark.read.schema(self.schema).parquet(self.folder, recursiveFileLookup=True)
+        return storage.read_batches(self.spark, self.folder, self.schema)
 
 
 @dataclass(frozen=True)
@@ -73,22 +72,22 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Insert or replace rows. ``rows`` must hold each key at most once."""
         names = {version["batch"]: version.string for version in self._versions()}
-        kind = "changes"
-        if self._snapshot_is_due():
-            rows = storage.materialize(rows)
+        if batch in names or not self._snapshot_is_due():
+            name = names.get(batch, f"v{len(names):012}-changes-{batch}")
+            storage.write_once(rows, self.folder, name)
+            return
+        with cached(rows):
             others = join_groups(self.read(), rows.select(*self.keys), self.keys, "left_anti")
-            kind, rows = "snapshot", rows.unionByName(others)
-        storage.write_once(rows, self.folder, names.get(batch, f"v{len(names):012}-{kind}-{batch}"))
+            name = f"v{len(names):012}-snapshot-{batch}"
+            storage.write_once(rows.unionByName(others), self.folder, name)
 
     def merge(self, rows: DataFrame, batch: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Fold rows into the table. ``combine`` reduces rows of the same key to one."""
-        if self.has_batch(batch):
-            return
-        merged = combine(rows)
-        if self._versions():
-            arrived = storage.materialize(merged)
-            merged = combine(arrived.unionByName(self.lookup(arrived)))
-        self.upsert(merged, batch)
+        if not self._versions():
+            self.upsert(combine(rows), batch)
+        elif not self.has_batch(batch):
+            with cached(combine(rows)) as arrived:
+                self.upsert(combine(arrived.unionByName(self.lookup(arrived))), batch)
 
     def _versions(self) -> list[re.Match]:
         matches = map(_VERSION.fullmatch, storage.child_names(self.spark, self.folder))

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -77,6 +78,12 @@ def write_once(rows: DataFrame, folder: str, name: str) -> None:
         raise OSError(f"could not rename {draft_folder} to {name}")
 
 
+def read_batches(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """All Parquet rows anywhere under a path; none if nothing has been written there yet."""
+    paths = [folder] if exists(spark, folder) else []
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     files, resolved = _resolve(spark, path)

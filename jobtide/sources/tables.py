@@ -27,18 +27,12 @@ class InputTable:
         rows = spark.read.schema(self.schema).parquet(self.path(data_dir))
         return spread(rows) if self.needs_parsing else rows
 
-    def stream(
-        self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
-    ) -> DataFrame:
-        """The table as a stream of its present and future files, oldest first."""
+    def stream(self, spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
+        """The table's present and future files, oldest first. ``options`` go to the file source."""
         path = self.path(data_dir)
+        reader = spark.readStream.schema(self.schema).options(**options)
         # Looking for partition folders fails on a single file; a recursive lookup skips that.
-        reader = spark.readStream.schema(self.schema).option(
-            "recursiveFileLookup", storage.is_file(spark, path)
-        )
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(path)
+        return reader.parquet(path, recursiveFileLookup=storage.is_file(spark, path))
 
 
 PAGES = InputTable("listing_pages", schemas.PAGE, needs_parsing=True)

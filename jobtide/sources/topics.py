@@ -44,8 +44,7 @@ class FolderTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        storage.make_folder(spark, self.path)
-        return spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
+        return storage.read_batches(spark, self.path, MESSAGE)
 
     def stream(self, spark: SparkSession, progress: str, start: Start = "earliest") -> DataFrame:
         storage.make_folder(spark, self.path)

@@ -3,7 +3,7 @@
 A session window would need a watermark, which drops late postings, or would repeat all sessions
 in every batch. Instead the stream totals each employer's postings per *slot* of time. A slot is as
 long as the allowed gap, so its postings all belong to one burst, and a late posting only updates
-its slot. Bursts are runs of slots, however many postings those hold.
+its slot. Bursts are runs of slots, of which even the largest employer has only 48 a day by default.
 """
 
 from dataclasses import dataclass

@@ -73,8 +73,9 @@ def start_validating(
     )
 
     def route(batch: DataFrame, name: str) -> None:
-        with cached(spread(batch).withColumn("reason", fault(F.col("msg_value")))) as judged:
-            quarantine.publish(judged.where(reason.isNotNull()).withColumn("headers", headers), name)
-            destination.publish(cleansed_messages(judged.where(reason.isNull()), tiers), name)
+        with cached(spread(batch).withColumn("reason", fault(F.col("msg_value")))) as checked:
+            rejected = checked.where(reason.isNotNull())
+            quarantine.publish(rejected.withColumn("headers", headers), name)
+            destination.publish(cleansed_messages(checked.where(reason.isNull()), tiers), name)
 
     return start_stream(messages, route, progress, interval)

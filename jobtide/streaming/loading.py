@@ -1,4 +1,4 @@
-"""The streams at both ends: chunk files into the raw topic, and cleansed messages into the table."""
+"""The streams at both ends: chunk files to the raw topic, and cleansed messages to the table."""
 
 from datetime import datetime
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobtide.functions.json_text import utf8_text
+from jobtide.operators.frames import cached
 from jobtide.sources.batch_tables import AppendTable, KeyedTable
 from jobtide.streaming.runner import start_stream
 
@@ -51,7 +52,12 @@ class ArrivalWatch:
             .where(F.col("list_id").rlike(r"\A\d+\z"))
             .withColumn("slot_us", F.col("time_us") - F.pmod("time_us", self._wait_us))
         )
-        return start_stream(events, self._update, f"{self.folder}/progress", interval)
+
+        def update(batch: DataFrame, name: str) -> None:
+            with cached(batch):
+                self._update(batch, name)
+
+        return start_stream(events, update, f"{self.folder}/progress", interval)
 
     def unanswered(self) -> DataFrame:
         """The messages that no record has answered so far. A late record still clears them."""
@@ -67,12 +73,12 @@ class ArrivalWatch:
         # As a literal, this bound lets Parquet skip the arrivals of earlier batches.
         first_slot = sent.agg(F.min("slot_us")).first()[0]
         recent = self._arrivals.read().where(F.col("slot_us") >= F.lit(first_slot))
-        opened = self._judged(sent, _extremes(recent, "first_us", "last_us"))
-        cleared = self._judged(self._waiting(), new_arrivals)
+        opened = self._checked(sent, _extremes(recent, "first_us", "last_us"))
+        cleared = self._checked(self._waiting(), new_arrivals)
         changes = opened.where(~F.col("answered")).unionByName(cleared.where("answered"))
         self._reported.upsert(changes, name)
 
-    def _judged(self, sent: DataFrame, arrivals: DataFrame) -> DataFrame:
+    def _checked(self, sent: DataFrame, arrivals: DataFrame) -> DataFrame:
         time = F.col("time_us")
         from_next_slot = arrivals.withColumn("slot_us", F.col("slot_us") - self._wait_us)
         answered = (F.col("last_us") >= time) | (F.col("first_us") <= time + self._wait_us)

@@ -6,7 +6,6 @@ from datetime import date, datetime
 from fractions import Fraction
 
 import pytest
-from pyspark.sql import functions as F
 
 from jobtide.functions import cells, salary, text, times
 from jobtide.plans.cleanse import cleanse
@@ -31,7 +30,9 @@ def test_codes_lose_one_float_suffix(spark):
 
 
 def test_numbers_must_be_plain_and_finite(spark):
-    rejected = dict.fromkeys(["1,000", "5 triệu", "inf", "NaN", "1e999", " 5", "5\n", "5d", "0x1p3"])
+    rejected = dict.fromkeys(
+        ["1,000", "5 triệu", "inf", "NaN", "1e999", " 5", "5\n", "5d", "0x1p3"]
+    )
     accepted = {"12000000.0": 12e6, "-.5": -0.5, "+7.": 7.0, "1.2E7": 12e6}
     assert_maps(spark, cells.parse_number, rejected | accepted)
 
@@ -45,7 +46,8 @@ def test_float_codes_are_repaired_exactly(spark):
     codes = [f"{digits(20)}.{digits(3)}" for _ in range(500)]
     codes += [f"{digits(2)}.{digits(45)}E{digits(2)}" for _ in range(1500)]
     whole = {c: Fraction(c) for c in codes if Fraction(c).denominator == 1}
-    cases = {c: c for c in [*codes, None, "007", "-1.0", "1.0e3", "1.0\n", "1.", "1.0E" + "9" * 400]}
+    others = [None, "007", "-1.0", "1.0e3", "1.0\n", "1.", "1.0E" + "9" * 400]
+    cases = {c: c for c in codes + others}
     cases |= {c: str(number) for c, number in whole.items() if number < 10**18}
     cases |= {"2.0001234E8": "200012340", "0.0E" + "9" * 400: "0", "9" * 18 + ".0": "9" * 18}
     assert_maps(spark, cells.repair_code, cases)
@@ -89,7 +91,11 @@ def test_iso_text_becomes_epoch_times(spark):
 def test_stamping_and_parsing_floor_to_the_second(spark, zone):
     moments = random.Random(4).sample(range(10**12, 2 * 10**12), 300)
     cases = {ms: ms - ms % 1000 for ms in moments}
-    assert_maps(spark, lambda ms: times.parse_iso(times.epoch_ms_to_iso(ms, zone), zone), cases, "long")
+
+    def there_and_back(ms):
+        return times.parse_iso(times.epoch_ms_to_iso(ms, zone), zone)
+
+    assert_maps(spark, there_and_back, cases, "long")
 
 
 def test_stamps_follow_the_given_zone(spark):

@@ -66,7 +66,8 @@ def test_a_file_that_vanishes_after_listing_is_reported(spark, tmp_path, monkeyp
 
     monkeypatch.setattr(ingest, "ingest_files", after_losing_one)
     outcomes = ingest.ingest_folder(spark, folder, FolderTopic(str(tmp_path / "topic")))
-    assert rows_of(outcomes, "file_name", "status") == [("jobs_1.csv", "missing"), ("jobs_2.csv", "ok")]
+    statuses = dict(rows_of(outcomes, "file_name", "status"))
+    assert statuses == {"jobs_1.csv": "missing", "jobs_2.csv": "ok"}
 
 
 def test_recovery_gives_what_the_csv_would_have_and_names_the_lost_chunks(spark, folder):

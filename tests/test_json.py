@@ -1,4 +1,4 @@
-"""JSON handling against Python's own parser. All documents are made up, many corrupted on purpose."""
+"""JSON handling against Python's parser. All documents are made up, many corrupted on purpose."""
 
 import json
 import random
@@ -85,7 +85,9 @@ def test_a_fixed_schema_accepts_exactly_the_single_valid_objects(spark, document
 
 
 def test_open_objects_come_back_as_they_were_written(spark, documents):
-    written = evaluate(spark, lambda t: open_json.object_as_json(open_json.parse_object(t)), documents)
+    written = evaluate(
+        spark, lambda text: open_json.object_as_json(open_json.parse_object(text)), documents
+    )
     for text, result in zip(documents, written):
         value = plain_parse(text)
         assert_same_json(result, value if isinstance(value, dict) else None)
@@ -96,11 +98,14 @@ def test_an_array_must_hold_nothing_but_objects(spark, documents):
     for text, result in zip(documents, written):
         value = plain_parse(text)
         valid = isinstance(value, list) and all(isinstance(item, dict) for item in value)
-        assert_same_json(None if result is None else f"[{','.join(result)}]", value if valid else None)
+        array = None if result is None else f"[{','.join(result)}]"
+        assert_same_json(array, value if valid else None)
 
 
 def test_objects_under_a_name_skip_all_other_items(spark, documents):
-    found = evaluate(spark, lambda t: as_json_list(open_json.parse_objects_under(t, "ads")), documents)
+    found = evaluate(
+        spark, lambda text: as_json_list(open_json.parse_objects_under(text, "ads")), documents
+    )
     for text, result in zip(documents, found):
         value = plain_parse(text)
         assert (result is not None) == isinstance(value, dict), text
@@ -144,5 +149,6 @@ def test_a_repeated_name_counts_once_and_raises_nothing(spark):
 
 
 def test_merging_objects_copes_with_an_empty_one(spark):
-    merged = evaluate(spark, lambda t: json_text.merge_objects(F.lit('{"a":"}"}'), t), ["{}", '{"{":1}'])
+    first = F.lit('{"a":"}"}')
+    merged = evaluate(spark, lambda other: json_text.merge_objects(first, other), ["{}", '{"{":1}'])
     assert merged == ['{"a":"}"}', '{"a":"}","{":1}']

@@ -36,7 +36,8 @@ def test_chunks_follow_page_order_the_stop_and_the_budget(spark, folder):
 
     chunks = {(1, 1): [1, 2], (1, 2): [3, 4], (1, 3): [5], (2, 1): [1, 1]}
     for (crawl_id, number), ids in chunks.items():
-        written = json.loads(landed_bytes(report.chunk_folder.path, crawl_id, f"jobs_00{number}.json"))
+        name = f"jobs_00{number}.json"
+        written = json.loads(landed_bytes(report.chunk_folder.path, crawl_id, name))
         assert [item["ad_id"] for item in written] == ids
     assert report.file_count == len(list(Path(report.chunk_folder.path).rglob("part-*"))) == 8
     assert rows_of(report.files) == [
@@ -82,7 +83,8 @@ def test_sizes_must_be_positive():
 
 
 def test_fields_without_a_column_are_kept_in_a_map(spark):
-    pages = pages_of(spark, [page(1, 1, [{"a": 1, "A": 2, "page": 3}, {"a": 4, "page": 5, "z": 6}])])
+    ads = [{"a": 1, "A": 2, "page": 3}, {"a": 4, "page": 5, "z": 6}]
+    pages = pages_of(spark, [page(1, 1, ads)])
     table = tabulate(all_ads(pages).select("page", "ad"), max_columns=3)
     assert table.columns == ["page", "a", "other_fields"]
     assert sorted(table.collect()) == [

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from jobtide.functions import times
 from jobtide.models.demand_forecast import forecast_postings
-from jobtide.models.job_families import NO_FAMILY, job_families
-from jobtide.models.pay_effects import fit_pay_effects
+from jobtide.models.job_families import NO_FAMILY, family_pay, job_families
+from jobtide.models.pay_effects import fit_pay_effects, region_index
 from jobtide.models.pay_prediction import predict_pay
 from jobtide.models.salary_bands import fit_bands
 from jobtide.models.title_category import classify_titles
@@ -86,11 +86,25 @@ def test_pay_effects_leave_no_residual_in_any_employer_region_or_category(spark,
     effects = {row[:2]: row[2] for row in rows_of(spark.read.parquet(f"{folder}/effects"))}
     residuals = Counter()
     for *cell, listings, observed, fitted in result:
-        assert sum(effects[level] for level in zip(factors, cell)) == pytest.approx(math.log(fitted))
+        total_effect = sum(effects[level] for level in zip(factors, cell))
+        assert total_effect == pytest.approx(math.log(fitted))
         residuals.update(dict.fromkeys(zip(factors, cell), listings * math.log(observed / fitted)))
     assert max(map(abs, residuals.values())) < 1e-7
 
 
+def test_a_region_that_only_hosts_better_employers_has_no_net_advantage(spark):
+    jobs = [("rich", "city", 40e6)] * 3 + [("rich", "town", 40e6), ("poor", "city", 10e6)]
+    jobs += [("poor", "town", 10e6)] * 3 + [(None, "town", 1e9), ("poor", "town", None)]
+    rows = [
+        posting(n, company_name=name, region=region, **paying(pay))
+        for n, (name, region, pay) in enumerate(jobs)
+    ]
+    assert_same_rows(
+        rows_of(region_index(postings_of(spark, rows))),
+        [("city", 4, math.sqrt(2), 1.0), ("town", 4, math.sqrt(0.5), 1.0)],
+    )
+
+
 def test_spellings_merge_through_chains_of_typos(spark):
     names = ["Công ty ABC"] * 2 + ["CONG TY  ABC", "Cong ty ABD", "Cong ty AXD", "Cong ty ABD"]
     names += ["Cong ty XYZ", "!!!", None]
@@ -104,7 +118,9 @@ def test_predicted_pay_beats_the_median_and_ignores_test_salaries(postings):
     model = predict_pay(postings, END_OF_TRAINING)
     rows = rows_of(model.rows)
     listings = plain_listings(postings.toArrow().to_pylist())
-    training = {r["list_id"]: r["pay"] for r in listings if r["pay"] and r["received_at"] < END_OF_TRAINING}
+    training = {
+        r["list_id"]: r["pay"] for r in listings if r["pay"] and r["received_at"] < END_OF_TRAINING
+    }
     assert {row[0]: row[1:3] for row in rows} == {
         r["list_id"]: ("test" if r["pay"] else "missing", r["pay"])
         for r in listings
@@ -118,7 +134,7 @@ def test_predicted_pay_beats_the_median_and_ignores_test_salaries(postings):
     assert error < 0.5 * baseline
     assert (model.score, model.baseline_score) == pytest.approx((error, baseline), rel=0.01)
 
-    tripled = with_other_test_labels(postings, max_salary=F.col("max_salary") * F.lit(3).cast("float"))
+    tripled = with_other_test_labels(postings, max_salary=(F.col("max_salary") * 3).cast("float"))
     again = rows_of(predict_pay(tripled, END_OF_TRAINING).rows, "list_id", "predicted_pay")
     assert_same_rows(again, [(row[0], row[3]) for row in rows], tolerance=1e-6)
 
@@ -126,7 +142,8 @@ def test_predicted_pay_beats_the_median_and_ignores_test_salaries(postings):
 def test_pay_is_predicted_even_from_one_listing_or_none(spark):
     rows = postings_of(spark, [posting(1, **paying(7e6)), posting(2, min_salary=None)])
     assert rows_of(predict_pay(rows, NOW).rows) == [("2", "missing", None, 7e6)]
-    assert rows_of(predict_pay(rows, NOW - timedelta(days=99)).rows, "predicted_pay") == [(1e7,)] * 2
+    untrained = predict_pay(rows, NOW - timedelta(days=99))
+    assert rows_of(untrained.rows, "predicted_pay") == [(1e7,)] * 2
 
 
 def test_titles_tell_the_category_without_seeing_test_categories(postings):
@@ -186,7 +203,8 @@ def test_job_families_recover_the_occupations_behind_the_filler(spark):
         place = chance.choice(["", "tại Quận Một", "tại Huế", "tại Vinh"])
         style = chance.choice([str, str, str, str.upper])
         subject = style(f"{opening} {occupation} {terms} {place}")
-        rows.append(posting(number, subject=subject, category=occupations[occupation]))
+        pay = paying(1e6 * chance.randint(5, 30))
+        rows.append(posting(number, subject=subject, category=occupations[occupation], **pay))
         expected.append(occupation)
     rows += [posting(-1 - n, subject=subject) for n, subject in enumerate([None, "🔥", "thợ lặn"])]
     rows.append(posting(-9, subject="lời dài " * 20_000 + "KE TOAN TRUONG", category=None))
@@ -196,3 +214,11 @@ def test_job_families_recover_the_occupations_behind_the_filler(spark):
     assert rows_of(result, "list_id", "job_family", "family_listings") == sorted(
         (row["list_id"], family, expected.count(family)) for row, family in zip(rows, expected)
     )
+
+    pays = defaultdict(list)
+    for row, family in zip(rows, expected):
+        pays[family].append((row["min_salary"] + row["max_salary"]) / 2)
+    assert_same_rows(
+        rows_of(family_pay(postings_of(spark, rows))),
+        [(f, len(p), *statistics.quantiles(p, method="inclusive")) for f, p in pays.items()],
+    )

@@ -36,7 +36,8 @@ def test_one_row_per_key_is_taken_whole_and_null_sorts_lowest(spark):
 def test_scans_do_not_depend_on_which_keys_are_split(spark, hot_rows):
     chance = random.Random(5)
     keys = ["hot"] * 10 + [None, *"abcdefg"]
-    rows = [(chance.choice(keys), t, chance.randrange(9)) for t in chance.sample(range(-900, 900), 600)]
+    moments = chance.sample(range(-900, 900), 600)
+    rows = [(chance.choice(keys), time, chance.randrange(9)) for time in moments]
     table, value = frame(spark, rows, "key STRING, time INT, value INT"), F.col("value")
     scanned = scans.scan(
         table,
@@ -108,7 +109,10 @@ def test_typo_groups_match_comparing_all_pairs(spark):
 
     chance = random.Random(8)
     keys = {"".join(chance.choices("abc ", k=chance.randint(4, 7))) for _ in range(300)}
-    keys |= {"x", "y", "zw", "wz", "q" * 2000 + "1", "q" * 2000 + "2", "q" * 2000 + "345"}
+    keys |= {"", "x", "y", "zw", "wz", "q" * 2000 + "1", "q" * 2000 + "2", "q" * 2000 + "345"}
+    for place, length, edit in itertools.product((0, 127, 128), (128, 129, 257), ("", "x", "xy")):
+        long = "".join(chance.choices("abc", k=length))
+        keys |= {long, long[:place] + edit + long[place + 1 :]}
     links = [pair for pair in itertools.combinations(keys, 2) if one_edit_apart(*pair)]
     grouped = with_typo_group(frame(spark, [(key,) for key in keys], "key STRING"), "key")
     assert groups_by_label(rows_of(grouped)) == plain_components(keys, links)
@@ -118,7 +122,8 @@ def test_span_counts_over_more_steps_than_one_bit_set_holds(spark):
     chance, spans = random.Random(9), []
     for _ in range(150):
         first, length = chance.randrange(150), chance.choice([-1, 0, 5, 61, 62, 130])
-        spans.append((chance.choice(["a", None]), chance.choice([None, *"uvwxyz"]), first, first + length))
+        key, name = chance.choice(["a", None]), chance.choice([None, *"uvwxyz"])
+        spans.append((key, name, first, first + length))
     covered = [(key, step, name) for key, name, a, b in spans for step in range(a, b + 1)]
     distinct = Counter((key, step) for key, step, name in set(covered) if name)
     expected = [(*at, rows, distinct[at]) for at, rows in Counter(c[:2] for c in covered).items()]

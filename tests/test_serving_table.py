@@ -95,7 +95,8 @@ def test_files_that_the_catalog_did_not_write_are_readable_but_never_removed(spa
     listed_at(spark, [START_MS]).to(SERVING).write.parquet(earlier)
     table = ServingTable.in_folder(spark, folder)
     assert table.read().count() == 1
-    for removal in (ServingTable.recreate, maintenance.compact, lambda t: maintenance.expire(t, START)):
+    removals = ServingTable.recreate, maintenance.compact, lambda t: maintenance.expire(t, START)
+    for removal in removals:
         with pytest.raises(ValueError, match="not managed"):
             removal(table)
     assert stored_times(folder) == {START_MS: 1}

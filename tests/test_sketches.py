@@ -20,11 +20,12 @@ def assert_close_count(estimate: int, values) -> None:
 
 def test_distinct_counts(spark, sample_dir, sample_postings):
     groups = defaultdict(list)
-    for region, category, *row in rows_of(sample_postings, "region", "category", "list_id", "company_name"):
+    columns = "region", "category", "list_id", "company_name"
+    for region, category, *row in rows_of(sample_postings, *columns):
         for group in (("region", region), ("category", category), ("all", None)):
             groups[group].append(row)
     result = rows_of(dashboards.approx_distinct_counts(spark, sample_dir))
-    assert {row[:2]: row[2] for row in result} == {group: len(rows) for group, rows in groups.items()}
+    assert {row[:2]: row[2] for row in result} == {key: len(rows) for key, rows in groups.items()}
     for dimension, code, _, *estimates in result:
         for estimate, values in zip(estimates, zip(*groups[dimension, code])):
             assert_close_count(estimate, values)
@@ -43,7 +44,7 @@ def test_rolling_employers(spark, sample_dir, sample_postings):
         for end in range(max(day, 0), min(day + 6, (LAST_DAY - FIRST_DAY).days) + 1):
             weeks[region, FIRST_DAY + timedelta(days=end)].append(name)
     result = rows_of(dashboards.approx_rolling_employers(spark, sample_dir))
-    assert {row[:2]: row[2] for row in result} == {week: len(names) for week, names in weeks.items()}
+    assert {row[:2]: row[2] for row in result} == {key: len(names) for key, names in weeks.items()}
     for region, end_date, _, estimate in result:
         assert_close_count(estimate, weeks[region, end_date])
 

@@ -93,7 +93,8 @@ def test_every_message_is_either_quarantined_or_cleansed_once(spark, folder, del
         query = cleansing.start_validating(deliver(MESSAGES, batch), *topics, f"{folder}/progress")
         finish_but_forget(query, folder)
     assert rows_of(topics[0].read(spark), "msg_offset") == [(1,), (4,)]
-    assert rows_of(topics[1].read(spark), "msg_offset", "msg_key", "msg_value", "headers.reason") == [
+    quarantined = topics[1].read(spark)
+    assert rows_of(quarantined, "msg_offset", "msg_key", "msg_value", "headers.reason") == [
         (2, b"key", b"\xff", "malformed"),
         (3, None, batches[1][0]["msg_value"], "bad_salary"),
     ]
@@ -125,7 +126,10 @@ def test_postings_up_to_a_week_late_update_their_windows(folder, deliver):
     batches = [
         [posting(1, **paying(10)), posting(2, timestamp_iso=START_MS + HOUR_MS + 1)],
         [posting(3, region="new", timestamp_iso=START_MS + 7 * DAY_MS, **week_later)],
-        [posting(4, **paying(20), **week_later), posting(5, timestamp_iso=START_MS - 1, **week_later)],
+        [
+            posting(4, **paying(20), **week_later),
+            posting(5, timestamp_iso=START_MS - 1, **week_later),
+        ],
     ]
     for batch in batches:
         demand = monitors.region_demand(deliver(POSTINGS, batch))
@@ -143,7 +147,7 @@ def test_resends_are_recognised_after_restarts(spark, folder, deliver):
         [posting(3, **same, min_salary=float("nan")), posting(4, **same, min_salary=5.0)],
     ]
     for batch, expected in zip(batches, ([(0,)], [(0,), (5,)])):
-        query = start_dropping_resends(deliver(POSTINGS, batch), output.append, f"{folder}/progress")
+        query = start_dropping_resends(deliver(POSTINGS, batch), output.append, f"{folder}/state")
         finish_but_forget(query, folder)
         assert rows_of(output.read(), "min_salary") == expected
 
@@ -166,9 +170,12 @@ def test_pay_changes_follow_the_last_accepted_version_across_restarts(spark, fol
         [(2, 30, 200), (4, 30, 900), (5, 40, None), (6, 35, 200), (7, 36, 50)],
     ]
     for batch in batches:
-        rows = [posting(n, list_id="1", timestamp_iso=time, **paying(pay)) for n, time, pay in batch]
+        rows = [posting(n, list_id="1", timestamp_iso=ms, **paying(pay)) for n, ms, pay in batch]
         finish_but_forget(detector.start(deliver(POSTINGS, rows)), folder)
-    assert rows_of(detector.changes()) == [(2, "1", 30, 100, 200, "up"), (7, "1", 36, 200, 50, "down")]
+    assert rows_of(detector.changes()) == [
+        (2, "1", 30, 100, 200, "up"),
+        (7, "1", 36, 200, 50, "down"),
+    ]
 
 
 def test_messages_and_records_may_arrive_in_any_order(spark, folder, deliver):
