@@ -89,11 +89,15 @@ def census(members: Column) -> Column:
 
     Counting the items gives the uses of each field and the number of objects in one pass.
     """
-    described = F.transform(
-        names(members),
-        lambda name: F.struct(_content(name).alias("field"), kind(members[name]).alias("kind")),
-    )
-    return F.array_append(described, F.lit(None).cast("struct<field:string,kind:string>"))
+
+    def describe(bound: Column) -> Column:
+        return F.transform(
+            names(bound),
+            lambda name: F.struct(_content(name).alias("field"), kind(bound[name]).alias("kind")),
+        )
+
+    itself = F.lit(None).cast("struct<field:string,kind:string>")
+    return F.array_append(let(members, describe), itself)
 
 
 def as_text(value: Column) -> Column:
@@ -116,7 +120,7 @@ def as_number(value: Column, data_type: str) -> Column:
 
 
 def as_text_map(members: Column) -> Column:
-    """A whole object as a map of its names to its values as text."""
+    """An object, already held in a column, as a map of its names to its values as text."""
     distinct = names(members)
     values = F.transform(distinct, lambda name: as_text(members[name]))
     return F.map_from_arrays(F.transform(distinct, _content), values)

@@ -26,7 +26,8 @@ _PLAUSIBLE_FACTOR = 12
 # The penalty weighs as much as this many listings, so rare employers are pulled to the market.
 _PRIOR_LISTINGS = 3.0
 
-_FEATURE_BITS = (16, 22)
+# About one hashed feature per training listing, within these powers of two.
+_FEATURE_BITS = (14, 22)
 _MAX_ITERATIONS = 20
 
 
@@ -41,10 +42,11 @@ def predict_pay(postings: DataFrame, train_before: datetime) -> Predictions:
     training, others = split(listings, "pay", train_before)
     training = training.where(is_finite(F.col("pay")))
 
-    size, median = exact_quantiles(training, [], "pay", {"median": 0.5}).first()
+    # With nothing to learn from, the start of the middle tier is the only estimate there is.
+    median = exact_quantiles(training, [], "pay", {"median": 0.5}).first()["median"]
     median = median or DEFAULT_TIERS.mid_level
     rows = materialize(
-        _with_log_ratio(others, training, size or 0, median).select(
+        _with_log_ratio(others, training, median).select(
             "list_id",
             "row_kind",
             F.col("pay").alias("actual_pay"),
@@ -66,7 +68,7 @@ def _terms() -> Column:
     return F.concat(title_terms(), F.array(*labelled))
 
 
-def _with_log_ratio(others: DataFrame, training: DataFrame, size: int, median: float) -> DataFrame:
+def _with_log_ratio(others: DataFrame, training: DataFrame, median: float) -> DataFrame:
     """Add the predicted logarithm of pay over the median."""
     limit = math.log(_PLAUSIBLE_FACTOR)
     examples = training.withColumn("label", F.ln(F.col("pay") / median))
@@ -76,7 +78,7 @@ def _with_log_ratio(others: DataFrame, training: DataFrame, size: int, median: f
         return others.withColumn("log_ratio", F.lit(0.0))
 
     fewest, most = _FEATURE_BITS
-    features = 2 ** min(max(size.bit_length(), fewest), most)
+    features = 2 ** min(max(count.bit_length() - 1, fewest), most)
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True)
     model = LinearRegression(
         regParam=_PRIOR_LISTINGS * deviation / count,

@@ -36,17 +36,22 @@ def fit_effects(
     if not 0 < len(levels) <= max_dense_levels:
         return _conjugate_gradients(cells, [many, *few])
 
-    known = F.array(*[_level(factor, F.lit(level)) for factor, level in sorted(levels)])
-    places = F.transform(_levels(few), lambda level: F.array_position(known, level).cast("int") - 1)
-    placed = cells.withColumn("places", places)
-    solution = F.lit(_solve_reduced_system(placed, many, len(levels)))
-
-    explained = F.aggregate("places", F.lit(0.0), lambda total, place: total + solution[place])
+    # Levels are numbered by their place in one list, in which those of a factor stand together.
+    levels.sort()
+    factors, names = (list(column) for column in zip(*levels))
+    places = [
+        F.array_position(F.lit([name for of, name in levels if of == factor]), F.col(factor))
+        + (factors.index(factor) - 1)
+        for factor in few
+    ]
+    placed = cells.withColumn("places", F.array(*places).cast("array<int>"))
+    solution = F.lit(_solve_reduced_system(placed, many, len(few), len(levels)))
+
+    explained = sum(solution[F.col("places")[i]] for i in range(len(few)))
     rest = F.sum(F.col("weight") * (F.col("value") - explained)) / F.sum("weight")
     large = placed.groupBy(F.lit(many).alias("factor"), F.col(many).alias("level")).agg(rest)
-    small = cells.sparkSession.range(len(levels), numPartitions=1).select(
-        *[known[F.col("id")][name] for name in _LEVEL], solution[F.col("id")]
-    )
+    solved = F.inline(F.arrays_zip(F.lit(factors), F.lit(names), solution))
+    small = cells.sparkSession.range(1, numPartitions=1).select(solved)
     return large.union(small).toDF(*_LEVEL, "effect")
 
 
@@ -60,7 +65,8 @@ def with_fitted(cells: DataFrame, effects: DataFrame, factors: Sequence[str]) ->
     return fitted
 
 
-def _solve_reduced_system(placed: DataFrame, many: str, size: int) -> np.ndarray:
+def _solve_reduced_system(placed: DataFrame, many: str, factors: int, size: int) -> np.ndarray:
+    """The normal equations of the ``size`` small levels, less what group means explain, solved."""
     weight, place = F.col("weight"), F.col("place")
     axis = F.sequence(F.lit(0), F.lit(size - 1))
     uses = placed.withColumn("place", F.explode("places"))
@@ -72,11 +78,11 @@ def _solve_reduced_system(placed: DataFrame, many: str, size: int) -> np.ndarray
         .groupBy(many)
         .agg(
             F.map_from_entries(F.collect_list(F.struct(place, weight))).alias("profile"),
-            F.sum(weight).alias("profile_weight"),
+            (F.sum(weight) / factors).alias("group_weight"),
             (F.sum("total") / F.sum(weight)).alias("mean"),
         )
     )
-    dense = F.transform(axis, lambda i: F.zeroifnull(F.col("profile")[i]) / F.col("profile_weight"))
+    dense = F.transform(axis, lambda i: F.zeroifnull(F.col("profile")[i]) / F.col("group_weight"))
     absorbed = (
         profiles.withColumn("shares", array_to_vector(dense))
         .select("shares", "mean", F.explode("profile").alias("place", "weight"))
@@ -89,11 +95,12 @@ def _solve_reduced_system(placed: DataFrame, many: str, size: int) -> np.ndarray
     for places, combined_weight, total in combinations.collect():
         matrix[np.ix_(places, places)] += combined_weight
         target[places] += total
-    scale, factors = matrix.diagonal() ** -0.5, matrix.sum() / matrix.trace()
+    scale = matrix.diagonal() ** -0.5
     for row, shares, total in absorbed.collect():
-        matrix[row] -= factors * shares.toArray()
+        matrix[row] -= shares.toArray()
         target[row] -= total
 
+    # The system is singular, since a constant can move from one factor to another.
     eigenvalues, vectors = np.linalg.eigh(matrix * np.outer(scale, scale))
     identified = eigenvalues > _ZERO_EIGENVALUE
     basis = vectors[:, identified] * scale[:, None]

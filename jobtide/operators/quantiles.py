@@ -29,9 +29,9 @@ def ranked_values(
     counts = (
         rows.where(number.isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("occurrences"))
     )
-    ranked = scan(
-        counts, keys, value, block, below=sum_before(occurrences), above=sum_after(occurrences)
-    )
+    # With a block that cannot be null, both parts of the scan reuse one shuffle of the counts.
+    running = {"below": sum_before(occurrences), "above": sum_after(occurrences)}
+    ranked = scan(counts, keys, value, F.zeroifnull(block), **running)
     return ranked.withColumn("total", F.col("below") + occurrences + F.col("above")).drop("above")
 
 

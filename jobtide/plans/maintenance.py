@@ -11,6 +11,7 @@ from jobtide.functions.salary import DEFAULT_TIERS, Tiers
 from jobtide.operators.ranking import first_per_key
 from jobtide.plans.cleanse import cleanse, decode
 from jobtide.schemas import CODE_FIELDS, SERVING, TIME_FIELD
+from jobtide.session import many_small_files
 from jobtide.sources.serving_table import ServingTable
 from jobtide.sources.storage import materialize, write_table
 
@@ -58,8 +59,9 @@ def compact(table: ServingTable, rows_per_file: int = ROWS_PER_FILE) -> None:
     in one shuffle, and a hot date is spread over as many tasks as it has files.
     """
     partitions = table.settle()
-    stored = table.read_partitions(partitions)
-    files = materialize(stored.groupBy("listing_date", _file()).agg(F.count("*").alias("postings")))
+    with many_small_files(table.spark):
+        by_file = table.read_partitions(partitions).groupBy("listing_date", _file())
+        files = materialize(by_file.agg(F.count("*").alias("postings")))
     fewest = F.ceil(F.sum("postings") / rows_per_file)
     tidy = (F.count("*") == fewest) & (F.max("postings") <= rows_per_file)
     dates = files.groupBy("listing_date").agg(tidy.alias("tidy")).where(~F.col("tidy"))

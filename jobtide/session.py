@@ -4,7 +4,7 @@ Results do not depend on these settings, so any other session will do as well.
 """
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,10 +22,6 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Writing many small files costs far more than their bytes suggest, so Spark should not merge the
-# tasks that do it into one.
-MANY_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
-
 
 def build_session(
     app_name: str = "jobtide",
@@ -61,3 +57,17 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for work whose cost follows the number of files rather than their bytes.
+
+    Left alone, Spark merges the writing of them all into one task, and lists each folder in a task
+    of its own.
+    """
+    listing_tasks = 2 * spark.sparkContext.defaultParallelism
+    defaults = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+    }
+    return settings(spark, unless_set(spark, defaults))

@@ -13,12 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.operators.frames import spread
-from jobtide.session import MANY_FILES, settings, unless_set
+from jobtide.session import many_small_files
 from jobtide.sources import storage
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _FOLDER_AND_NAME = r"\A(.*?)/(?:file_name=([^/]+)/[^/]+|([^/]+))\z"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _OPTIONS = {
     "recursiveFileLookup": "true",
     "pathGlobFilter": "{jobs_*,part-*}",
@@ -37,7 +36,7 @@ class ChunkFolder:
     def write(self, files: DataFrame) -> None:
         """Write each row's ``text`` as one file under its ``crawl_id`` and ``file_name``."""
         rows = files.select("crawl_id", "file_name", "text")
-        with settings(self.spark, MANY_FILES):
+        with many_small_files(self.spark):
             rows.write.partitionBy("crawl_id", "file_name").text(self.path)
 
     def read(self) -> DataFrame:
@@ -64,9 +63,7 @@ class ChunkFolder:
     @cached_property
     def _scan(self) -> DataFrame:
         paths = [self.path] if storage.exists(self.spark, self.path) else []
-        # By default Spark lists each of the many small folders in a task of its own.
-        listing_tasks = {_LISTING_TASKS: 2 * self.spark.sparkContext.defaultParallelism}
-        with settings(self.spark, unless_set(self.spark, listing_tasks)):
+        with many_small_files(self.spark):
             return self.spark.read.load(paths, "binaryFile", _BINARY_FILE, **_OPTIONS)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions import times
 from jobtide.schemas import INDEXED_DIMENSIONS, SERVING, TIME_FIELD
-from jobtide.session import MANY_FILES, settings
+from jobtide.session import many_small_files, settings
 from jobtide.sources import storage
 
 TABLE_NAME = "job_postings"
@@ -159,8 +159,9 @@ class ServingTable:
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of some partitions, with the partition columns."""
-        label = F.concat_ws("/", F.col("listing_date").cast("string"), "load_id")
-        return self.spark.table(self.name).where(label.isin([str(part) for part in partitions]))
+        labels = ", ".join(f"'{partition}'" for partition in partitions) or "NULL"
+        label = "concat_ws('/', CAST(listing_date AS STRING), load_id)"
+        return self.spark.table(self.name).where(f"{label} IN ({labels})")
 
     def replace_partitions(
         self, partitions: Collection[Partition], rows: DataFrame, rows_per_file: int | None = None
@@ -199,7 +200,7 @@ class ServingTable:
     def _insert(self, rows: DataFrame) -> None:
         load = rows.select(*SERVING.names, "listing_date", "load_id")
         ordered = load.sortWithinPartitions("listing_date", "load_id", *INDEXED_DIMENSIONS)
-        with settings(load.sparkSession, MANY_FILES):
+        with many_small_files(load.sparkSession):
             ordered.write.insertInto(self.name, overwrite=True)
         self.spark.catalog.refreshTable(self.name)
 

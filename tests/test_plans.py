@@ -11,7 +11,11 @@ from jobtide.plans.chunks import csv_records, parse_csv_files
 from jobtide.plans.ingest import to_messages
 from jobtide.queries import dashboards, market
 from jobtide.session import settings
+from jobtide.sources.serving_table import ServingTable
 from jobtide.sources.tables import CHUNK_FILES, MESSAGES
+from jobtide.sources.topics import FolderTopic
+from jobtide.streaming.loading import start_serving
+from jobtide.streaming.runner import await_all
 from tests.support import plan_of, rows_of
 
 WHOLE_PLAN = {"spark.sql.maxMetadataStringLength": 10_000}
@@ -57,6 +61,25 @@ def test_joining_rows_to_their_group_splits_a_hot_group(spark):
         assert "skew=true" in plan_of(joined)
 
 
+def test_quantiles_count_their_values_only_once(spark, sample_dir):
+    terms = market.title_term_salaries(spark, sample_dir)
+    terms.toArrow()
+    assert re.search(r"ReusedExchange \[term#\d+, pay#", plan_of(terms))
+
+
+def test_a_stream_splits_a_hot_date_over_several_files(spark, folder):
+    topic, table = FolderTopic(f"{folder}/topic"), ServingTable.in_folder(spark, f"{folder}/table")
+    value = F.to_json(F.struct(F.col("id").alias("list_id"), F.lit(1).alias("timestamp_iso")))
+    topic.publish(spark.range(40_000, numPartitions=8).select(value.alias("msg_value")))
+    as_if_large = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.files.minPartitionNum": 8,
+    }
+    with settings(spark, as_if_large):
+        await_all(start_serving(topic, table))
+    assert len(table.read().inputFiles()) > 2
+
+
 def test_history_is_the_same_whether_or_not_listings_are_split(sample_postings):
     whole = listings.version_history(sample_postings)
     assert "Join" not in plan_of(whole)
