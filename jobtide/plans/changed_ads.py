@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions import open_json
+from jobtide.operators.frames import join_groups
 from jobtide.operators.ranking import first_per_key, last_per_key
 from jobtide.operators.scans import blocks_for_hot_keys, max_before, scan
 from jobtide.plans.pages import ad_text, all_ads
@@ -37,7 +38,7 @@ class ChangedAds:
         stored = self._last_seen.lookup(sightings)
         stored_crawls = stored.select("list_id", F.col("crawl_id").alias("stored_crawl"))
         unseen = (
-            sightings.join(stored_crawls, "list_id", "left")
+            join_groups(sightings, stored_crawls, ["list_id"], "left")
             .where(F.col("stored_crawl").isNull() | (F.col("crawl_id") > F.col("stored_crawl")))
             .drop("stored_crawl")
         )

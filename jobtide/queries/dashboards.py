@@ -91,7 +91,7 @@ def volume_spike_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sliding_region_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rolling 24-hour count and mean salary per region, which late postings still update."""
-    demand = monitors.region_demand(POSTINGS.stream(spark, data_dir))
+    demand = monitors.region_demand(POSTINGS.stream(spark, data_dir, at_once=True))
     return monitors.run_totals(demand, ["window_start", "region"], new_folder(spark, "demand"))
 
 

@@ -114,7 +114,7 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_salary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for every rise or fall of a listing's advertised pay."""
     detector = PayChangeDetector(spark, new_folder(spark, "pay-changes"))
-    await_all(detector.start(POSTINGS.stream(spark, data_dir)))
+    await_all(detector.start(POSTINGS.stream(spark, data_dir, at_once=True)))
     return detector.changes()
 
 

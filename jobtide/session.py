@@ -8,6 +8,8 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+BATCH_BYTES_PER_CORE = 512 * 2**20
+
 _START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -71,3 +73,14 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
     }
     return settings(spark, unless_set(spark, defaults))
+
+
+def bounded_batches(spark: SparkSession, options: Mapping[str, object]) -> dict[str, object]:
+    """A file stream's options with a limit on the bytes per batch, unless they set a limit.
+
+    A large backlog is then worked off in steps, each of which is saved as progress.
+    """
+    if any(name.lower().endswith("pertrigger") for name in options):
+        return dict(options)
+    limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return {**options, "maxBytesPerTrigger": limit}

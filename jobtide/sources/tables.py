@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from jobtide import schemas
 from jobtide.operators.frames import spread
+from jobtide.session import bounded_batches
 from jobtide.sources import storage
 
 
@@ -27,9 +28,14 @@ class InputTable:
         rows = spark.read.schema(self.schema).parquet(self.path(data_dir))
         return spread(rows) if self.needs_parsing else rows
 
-    def stream(self, spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
-        """The table's present and future files, oldest first. ``options`` go to the file source."""
+    def stream(self, spark: SparkSession, data_dir: str, at_once: bool = False) -> DataFrame:
+        """The table's present and future files, oldest first.
+
+        ``at_once`` takes all waiting files in one batch. A job that relies on the order of its
+        batches needs that unless the files were written in the order of their rows.
+        """
         path = self.path(data_dir)
+        options = {} if at_once else bounded_batches(spark, {})
         reader = spark.readStream.schema(self.schema).options(**options)
         # Looking for partition folders fails on a single file; a recursive lookup skips that.
         return reader.parquet(path, recursiveFileLookup=storage.is_file(spark, path))

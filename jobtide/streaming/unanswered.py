@@ -4,7 +4,7 @@ An outer join of the two streams would pair every message of a listing with ever
 and its watermark would drop late records and hold back the newest messages. Instead, arrivals are
 reduced to the first and last of each listing per *slot* of time, a slot being as long as the wait.
 A message is answered if the last arrival in its own slot is not before it, or if the first in the
-next slot is within the wait. That takes two lookups per message.
+next slot is within the wait. That takes one lookup per message.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobtide.functions.json_text import utf8_text
-from jobtide.operators.frames import cached
+from jobtide.operators.frames import cached, join_groups
 from jobtide.sources.batch_tables import AppendTable, KeyedTable
 from jobtide.streaming.runner import start_stream
 
@@ -67,13 +67,15 @@ class ArrivalWatch:
     def _update(self, events: DataFrame, name: str) -> None:
         sent = events.where("is_message").drop("is_message")
         received = events.where(~F.col("is_message"))
-        new_arrivals = _extremes(received, "time_us", "time_us")
+        new_arrivals = received.groupBy(*_SLOT).agg(
+            F.min("time_us").alias("first_us"), F.max("time_us").alias("last_us")
+        )
         self._arrivals.append(new_arrivals, name)
 
         # As a literal, this bound lets Parquet skip the arrivals of earlier batches.
         first_slot = sent.agg(F.min("slot_us")).first()[0]
         recent = self._arrivals.read().where(F.col("slot_us") >= F.lit(first_slot))
-        opened = self._checked(sent, _extremes(recent, "first_us", "last_us"))
+        opened = self._checked(sent, recent)
         cleared = self._checked(self._waiting(), new_arrivals)
         changes = opened.where(~F.col("answered")).unionByName(cleared.where("answered"))
         self._reported.upsert(changes, name)
@@ -81,11 +83,15 @@ class ArrivalWatch:
     def _checked(self, sent: DataFrame, arrivals: DataFrame) -> DataFrame:
         time = F.col("time_us")
         from_next_slot = arrivals.withColumn("slot_us", F.col("slot_us") - self._wait_us)
-        answered = (F.col("last_us") >= time) | (F.col("first_us") <= time + self._wait_us)
-        return (
-            sent.join(arrivals.drop("first_us"), _SLOT, "left")
-            .join(from_next_slot.drop("last_us"), _SLOT, "left")
-            .select("msg_offset", *_SLOT, time, answered.eqNullSafe(True).alias("answered"))
+        nearest = (
+            arrivals.drop("first_us")
+            .unionByName(from_next_slot.drop("last_us"), allowMissingColumns=True)
+            .groupBy(*_SLOT)
+            .agg(F.max("last_us").alias("last_here"), F.min("first_us").alias("first_next"))
+        )
+        answered = (F.col("last_here") >= time) | (F.col("first_next") <= time + self._wait_us)
+        return join_groups(sent, nearest, _SLOT, "left").select(
+            "msg_offset", *_SLOT, time, answered.eqNullSafe(True).alias("answered")
         )
 
     def _waiting(self) -> DataFrame:
@@ -103,7 +109,3 @@ class ArrivalWatch:
     def _reported(self) -> KeyedTable:
         keys = ["msg_offset", "list_id", "time_us"]
         return KeyedTable(self.spark, f"{self.folder}/reported", _REPORTED, keys)
-
-
-def _extremes(rows: DataFrame, first: str, last: str) -> DataFrame:
-    return rows.groupBy(*_SLOT).agg(F.min(first).alias("first_us"), F.max(last).alias("last_us"))

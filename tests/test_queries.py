@@ -3,14 +3,18 @@
 import inspect
 import json
 import re
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from jobtide import session
 from jobtide.queries import all_queries, cleansing_steps, ingest_steps, landing_steps
 from jobtide.queries.sql import duckdb_sql, has_duckdb_sql
 from jobtide.schemas import CLEANSED_FIELDS, POSTING_FIELDS
 from tests import awkward
-from tests.support import assert_same_rows, duckdb_over, plan_of, rows_of
+from tests.support import INPUT_TABLES, assert_same_rows, duckdb_over, plan_of, rows_of
 
 QUERIES = all_queries()
 SLOW_OPERATORS = "Python|InPandas|InArrow|CartesianProduct|NestedLoopJoin"
@@ -23,15 +27,50 @@ def data_dir(sample_dir, tmp_path_factory) -> str:
     return folder
 
 
+@pytest.fixture(scope="module")
+def split_dir(data_dir, tmp_path_factory) -> str:
+    """The same tables, with their rows dealt out to three files each."""
+    folder = str(tmp_path_factory.mktemp("split"))
+    for table in INPUT_TABLES:
+        rows = pq.read_table(table.path(data_dir))
+        Path(table.path(folder)).mkdir()
+        for part in range(3):
+            dealt = rows.take(list(range(part, len(rows), 3)))
+            pq.write_table(dealt, f"{table.path(folder)}/{part}.parquet")
+    return folder
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir, split_dir):
+    """The plan and rows of each selected query. They run side by side, as each uses few cores."""
+
+    def run(name: str, folder: str):
+        result = QUERIES[name](spark.newSession(), folder)
+        return plan_of(result), result.toArrow()
+
+    selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    folders = {"whole": data_dir, "split": split_dir}
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        # Every file of a split table then becomes a batch of its own.
+        patch.setattr(session, "BATCH_BYTES_PER_CORE", 1)
+        yield {(name, tables): pool.submit(run, name, folders[tables]) for name, tables in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 def stated(data_dir: str, query: str):
     return duckdb_over(data_dir).sql(duckdb_sql(query)).to_arrow_table()
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_duckdb_sql(name)])
-def test_query_matches_its_sql(spark, data_dir, name):
-    result, expected = QUERIES[name](spark, data_dir), stated(data_dir, name)
-    assert not re.search(SLOW_OPERATORS, plan_of(result))
-    assert result.columns == expected.column_names
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [(name, "whole") for name in QUERIES if has_duckdb_sql(name)]
+    + [(name, "split") for name in QUERIES if re.search("stream|quarantine|load", name)],
+)
+def test_query_matches_its_sql(outcomes, data_dir, name, tables):
+    (plan, result), expected = outcomes[name, tables].result(), stated(data_dir, name)
+    assert not re.search(SLOW_OPERATORS, plan)
+    assert result.column_names == expected.column_names
     assert expected.num_rows > 0
     assert_same_rows(rows_of(result), rows_of(expected))
 
