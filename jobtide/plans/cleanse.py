@@ -54,22 +54,14 @@ def status_counts() -> list[Column]:
     ]
 
 
-def cleansed_messages(
-    messages: DataFrame, tiers: Tiers = DEFAULT_TIERS, run: str | None = None
-) -> DataFrame:
-    """One unkeyed message of the 13 cleansed fields, nulls omitted, for each raw message.
+def cleansed_messages(messages: DataFrame, tiers: Tiers = DEFAULT_TIERS) -> DataFrame:
+    """For each raw message, an unkeyed one of the 13 cleansed fields, nulls omitted.
 
-    Its headers name the ``source_offset`` it came from and the ``run`` that wrote it.
+    It keeps the ``msg_offset`` of the message it came from.
     """
-    offset = F.col("msg_offset")
-    headers = F.create_map(
-        F.lit("source_offset"), offset.cast("string"), F.lit("run"), F.lit(run).cast("string")
-    )
-    return with_status_flags(cleanse(decode(messages), tiers)).select(
-        offset,
-        F.to_json(F.struct(*CLEANSED_FIELDS), {"ignoreNullFields": "true"}).alias("msg_value"),
-        headers.alias("headers"),
-    )
+    value = F.to_json(F.struct(*CLEANSED_FIELDS), {"ignoreNullFields": "true"})
+    cleansed = with_status_flags(cleanse(decode(messages), tiers))
+    return cleansed.select("msg_offset", value.alias("msg_value"))
 
 
 def decode_cleansed(messages: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from jobtide.functions import salary
 from jobtide.functions.text import fold
 from jobtide.operators import scans
 from jobtide.operators.components import connected_components
-from jobtide.operators.frames import join_groups
+from jobtide.operators.frames import join_groups, with_computed
 from jobtide.operators.ranking import last_per_key
 from jobtide.plans.cleanse import fill_salaries
 from jobtide.schemas import SALARY_FIELDS, TIME_FIELD
@@ -79,9 +79,9 @@ def version_history(postings: DataFrame, hot_rows: int = scans.HOT_KEY_ROWS) ->
 def duplicate_vacancies(postings: DataFrame) -> DataFrame:
     """Groups of current listings with the same folded employer, folded title and region."""
     listings = current_listings(postings, "ad_id", "company_name", "subject", "region", TIME_FIELD)
-    keys = {"company_key": fold(F.col("company_name")), "title_key": fold(F.col("subject"))}
+    listings = with_computed(listings, "company_key", fold(F.col("company_name")))
     return (
-        listings.withColumns(keys)
+        with_computed(listings, "title_key", fold(F.col("subject")))
         .groupBy("company_key", "title_key", "region")
         .agg(
             F.count("*").alias("listings"),

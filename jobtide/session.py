@@ -8,7 +8,7 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
-BATCH_BYTES_PER_CORE = 512 * 2**20
+_BATCH_BYTES_PER_CORE = 512 * 2**20
 
 _START_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -82,5 +82,5 @@ def bounded_batches(spark: SparkSession, options: Mapping[str, object]) -> dict[
     """
     if any(name.lower().endswith("pertrigger") for name in options):
         return dict(options)
-    limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    limit = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     return {**options, "maxBytesPerTrigger": limit}

@@ -3,8 +3,8 @@
 It is partitioned by ``listing_date``, so that time filters and expiry touch few files, and within
 each date by ``load_id``, so that a load which is repeated replaces itself.
 
-Rows leave storage only through ``DROP TABLE`` and ``DROP PARTITION``. Spark refuses to create a
-managed table over existing files, so these can remove only what was written through the table.
+Rows leave storage only through Spark's table commands, and only from a managed table that this
+module created. Spark refuses to create one over existing files, so no other data can be reached.
 """
 
 import hashlib
@@ -24,6 +24,7 @@ from jobtide.sources import storage
 
 TABLE_NAME = "job_postings"
 
+_COMMENT = "jobtide serving table"
 _REWRITE = "rewrite-"
 _PART_OF_LOAD = "~"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -67,7 +68,7 @@ class ServingTable:
     @cached_property
     def location(self) -> str:
         """The folder that holds the table's files."""
-        return self._detail("Location")
+        return self._details()["Location"]
 
     @property
     def progress_folder(self) -> str:
@@ -85,7 +86,7 @@ class ServingTable:
     def drop(self) -> None:
         """Drop the table with its rows and its saved load progress, if it exists."""
         if self.exists():
-            self._require_managed()
+            self._require_own()
             self.spark.sql(f"DROP TABLE {self.name}")
 
     def recreate(self) -> None:
@@ -142,7 +143,7 @@ class ServingTable:
         A named load that has not finished is left out: it may yet be repeated, and would then add
         its rows a second time.
         """
-        self._require_managed()
+        self._require_own()
         present = set(self.partitions())
         replaced = set()
         for load_id in {part.load_id for part in present if part.load_id.startswith(_REWRITE)}:
@@ -195,6 +196,7 @@ class ServingTable:
             USING parquet
             OPTIONS (partitionOverwriteMode 'dynamic')
             PARTITIONED BY (listing_date, load_id)
+            COMMENT '{_COMMENT}'
         """
 
     def _insert(self, rows: DataFrame) -> None:
@@ -207,12 +209,15 @@ class ServingTable:
     def _load_note(self, load_id: str) -> str:
         return f"{self.location}/_loads/{storage.checked_name(load_id)}"
 
-    def _detail(self, name: str) -> str:
+    def _details(self) -> dict[str, str]:
         lines = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        return next(line.data_type for line in lines if line.col_name == name)
+        return {line.col_name: line.data_type for line in lines}
 
-    def _require_managed(self) -> None:
-        if self._detail("Type") != "MANAGED":
+    def _require_own(self) -> None:
+        details = self._details()
+        if details.get("Comment") != _COMMENT:
+            raise ValueError(f"{self.name} is not a serving table")
+        if details["Type"] != "MANAGED":
             raise ValueError(
                 f"{self.name} is not managed by this session's catalog, so Spark would keep its "
                 "files; use a persistent metastore to maintain a table across sessions"

@@ -19,6 +19,8 @@ from jobtide.sources import storage
 
 Start = Literal["earliest", "latest"]
 
+_HEADER = "struct<key:string,value:binary>"
+
 
 class Topic(Protocol):
     """What the jobs need from a message log."""
@@ -118,11 +120,15 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
-    """Messages as records for the Kafka connector."""
+    """Messages as records for the Kafka connector.
+
+    The broker numbers them anew, so a given ``msg_offset`` travels as the header ``source_offset``.
+    """
+    offset = F.struct(F.lit("source_offset"), F.col("msg_offset").cast("string")).cast(_HEADER)
+    given = F.coalesce(F.map_entries("headers").cast(f"array<{_HEADER}>"), F.array())
+    headers = F.when(F.col("msg_offset").isNull(), given).otherwise(F.array_prepend(given, offset))
     return _completed(messages).select(
-        F.col("msg_key").alias("key"),
-        F.col("msg_value").alias("value"),
-        F.map_entries(F.col("headers").cast("map<string,binary>")).alias("headers"),
+        F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), headers.alias("headers")
     )
 
 

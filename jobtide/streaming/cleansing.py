@@ -46,10 +46,14 @@ def start_cleansing(
     run: str | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Publish one cleansed message for each raw one, broken ones too, labelled with ``run``."""
+    """Publish one cleansed message for each raw one, broken ones too.
+
+    ``run`` goes into a header of that name, to tell which start of the job wrote a message.
+    """
+    headers = {"headers": F.create_map(F.lit("run"), F.lit(run))} if run else {}
 
     def publish(batch: DataFrame, name: str) -> None:
-        destination.publish(cleansed_messages(spread(batch), tiers, run), name)
+        destination.publish(cleansed_messages(spread(batch), tiers).withColumns(headers), name)
 
     return start_stream(messages.select("msg_offset", "msg_value"), publish, progress, interval)
 
@@ -65,12 +69,10 @@ def start_validating(
 ) -> StreamingQuery:
     """Cleanse the sound messages, and divert the others unchanged to a quarantine topic.
 
-    A quarantined message has the headers ``reason`` and ``source_offset``.
+    A quarantined message keeps its offset, key and bytes, and gets the header ``reason``.
     """
     reason = F.col("reason")
-    headers = F.create_map(
-        F.lit("reason"), reason, F.lit("source_offset"), F.col("msg_offset").cast("string")
-    )
+    headers = F.create_map(F.lit("reason"), reason)
 
     def route(batch: DataFrame, name: str) -> None:
         with cached(spread(batch).withColumn("reason", fault(F.col("msg_value")))) as checked:

@@ -9,7 +9,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from jobtide import session
 from jobtide.queries import all_queries, cleansing_steps, ingest_steps, landing_steps
 from jobtide.queries.sql import duckdb_sql, has_duckdb_sql
 from jobtide.schemas import CLEANSED_FIELDS, POSTING_FIELDS
@@ -52,8 +51,8 @@ def outcomes(request, spark, data_dir, split_dir):
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
     folders = {"whole": data_dir, "split": split_dir}
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
-        # Every file of a split table then becomes a batch of its own.
-        patch.setattr(session, "BATCH_BYTES_PER_CORE", 1)
+        one_file_per_batch = {"maxFilesPerTrigger": 1}
+        patch.setattr("jobtide.sources.tables.bounded_batches", lambda *_: one_file_per_batch)
         yield {(name, tables): pool.submit(run, name, folders[tables]) for name, tables in cases}
         pool.shutdown(cancel_futures=True)
 
@@ -65,7 +64,7 @@ def stated(data_dir: str, query: str):
 @pytest.mark.parametrize(
     ("name", "tables"),
     [(name, "whole") for name in QUERIES if has_duckdb_sql(name)]
-    + [(name, "split") for name in QUERIES if re.search("stream|quarantine|load", name)],
+    + [(name, "split") for name in QUERIES if re.match("stream|quarantine|load", name)],
 )
 def test_query_matches_its_sql(outcomes, data_dir, name, tables):
     (plan, result), expected = outcomes[name, tables].result(), stated(data_dir, name)

@@ -90,6 +90,14 @@ def test_dropping_twice_is_no_error(table):
     assert not table.exists()
 
 
+def test_a_table_of_other_origin_is_never_dropped(spark, table):
+    other = f"{table.name}_of_others"
+    spark.range(1).write.saveAsTable(other)
+    with pytest.raises(ValueError, match="not a serving table"):
+        ServingTable(spark, other).drop()
+    assert spark.table(other).count() == 1
+
+
 def test_files_that_the_catalog_did_not_write_are_readable_but_never_removed(spark, folder):
     earlier = f"{folder}/job_postings/listing_date=2024-01-10/load_id=earlier"
     listed_at(spark, [START_MS]).to(SERVING).write.parquet(earlier)

@@ -113,9 +113,11 @@ def test_messages_survive_the_shape_of_kafka_records(spark):
     ]
     delivered = records.withColumns(
         {
-            "offset": F.lit(4),
+            "offset": F.lit(9),
             "timestamp": F.current_timestamp(),
             "headers": F.concat("headers", "headers"),
         }
     )
-    assert from_kafka(delivered).drop("sent_at").collect() == sent.drop("sent_at").collect()
+    headers = {"source_offset": "4", "run": "é", "none": None}
+    assert from_kafka(delivered).drop("sent_at").collect() == [(9, b"k", b"\xff", headers)]
+    assert to_kafka(sent.select("msg_value")).collect() == [(None, b"\xff", [])]
