@@ -1,12 +1,12 @@
 """The whole chain in one call: pages, chunk files, raw topic, cleansed topic, serving table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobtide.functions.salary import DEFAULT_TIERS, Tiers
-from jobtide.plans.ingest import ingest_folder
+from jobtide.plans.ingest import ingest_files
 from jobtide.plans.landing import Landing, land_pages
 from jobtide.sources.serving_table import ServingTable
-from jobtide.sources.storage import write_table
 from jobtide.sources.topics import FolderTopic
 from jobtide.streaming.cleansing import run_cleansing
 from jobtide.streaming.loading import start_serving
@@ -23,8 +23,12 @@ def pages_to_table(
     table = ServingTable.in_folder(spark, f"{folder}/serving")
 
     landed = land_pages(pages, f"{folder}/landing", landing)
-    outcomes = ingest_folder(spark, landed.chunk_folder.path, raw, landing.zone, landing.now)
-    write_table(outcomes, f"{folder}/file_outcomes")
+    outcomes = ingest_files(landed.chunk_folder.read(), raw, landing.zone, landing.now)
+    # Ingestion passes over bad files, but those just written must all be sound.
+    ingested = outcomes.agg(F.zeroifnull(F.sum("records"))).first()[0]
+    if ingested != landed.ad_count:
+        raise OSError(f"only {ingested} of {landed.ad_count} landed ads could be read back")
+
     counts = throughput_table(spark, f"{folder}/throughput")
     run_cleansing(spark, raw, cleansed, f"{folder}/progress", tiers=tiers, report=counts.upsert)
     await_all(start_serving(cleansed, table))

@@ -17,6 +17,8 @@ from jobtide.functions.json_text import parse_document, quote
 _OBJECT = T.MapType(T.StringType(), T.StringType())
 
 _STRING_MARK = ":"
+
+# Each pattern matches either a string or a number, and the other's groups stay empty.
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _SCALAR = rf'(?s)"({_STRING_BODY})(?:"|\\?\z)|(?<!\d)({_NUMBER})(?!\s*+:)'
@@ -158,12 +160,6 @@ def _literal(value: Column) -> Column:
 
 
 def _with_plain_emoji(nested: Column) -> Column:
-    """Undo the escaping of surrogate pairs that Spark applies when it copies a nested value."""
-
-    def decoded(piece: Column) -> Column:
-        character = F.get_json_object(F.format_string('"%s"', piece), "$")
-        return F.when(piece.startswith("\\uD"), character).otherwise(piece)
-
-    pieces = F.regexp_extract_all(nested, F.lit(r"(?:\\uD...){2}|\\.|[^\\]++"), 0)
-    plain = F.array_join(F.transform(pieces, decoded), "")
-    return F.when(nested.contains("\\uD"), plain).otherwise(nested)
+    """Spark escapes surrogate pairs when it copies a nested value, but not in a variant's JSON."""
+    rewritten = F.when(nested.contains("\\uD"), F.to_json(F.try_parse_json(nested)))
+    return F.coalesce(rewritten, nested)

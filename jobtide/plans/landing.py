@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions import csv_text, open_json, times
@@ -44,6 +44,7 @@ class LandingReport:
     chunk_folder: ChunkFolder
     files: DataFrame
     file_count: int
+    ad_count: int
     skipped_pages: DataFrame
 
 
@@ -55,11 +56,11 @@ def land_pages(pages: DataFrame, folder: str, landing: Landing = Landing()) -> L
         ads = stamp_ads(number_ads(parsed, layout, landing.chunk_size), landing)
         chunk_folder.write(chunk_texts(ads))
         skipped = write_table(skipped_pages(parsed), f"{folder}/skipped_pages")
-    written = Observation()
-    sizes = file_sizes(layout, landing.chunk_size).observe(written, F.count("*").alias("files"))
-    files = write_table(sizes, f"{folder}/files")
-    log.info("landed %d files in %s", written.get["files"], chunk_folder.path)
-    return LandingReport(chunk_folder, files, written.get["files"], skipped)
+    files = write_table(file_sizes(layout, landing.chunk_size), f"{folder}/files")
+    ads_in_csv = F.sum(F.when(chunks.is_chunk_file("csv"), F.col("n_rows")))
+    file_count, ad_count = files.agg(F.count("*"), F.zeroifnull(ads_in_csv)).first()
+    log.info("landed %d ads in %d files under %s", ad_count, file_count, chunk_folder.path)
+    return LandingReport(chunk_folder, files, file_count, ad_count, skipped)
 
 
 def wanted_ads(parsed: DataFrame, category: str) -> DataFrame:

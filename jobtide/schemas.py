@@ -2,6 +2,7 @@
 
 from pyspark.sql import types as T
 
+# The field names of a posting, as the listing and the topics spell them.
 TEXT_FIELDS = ("ad_id", "list_id", "subject", "company_name", "region", "category")
 CODE_FIELDS = ("ad_id", "list_id", "region", "category")
 SALARY_FIELDS = ("min_salary", "max_salary")

@@ -22,10 +22,6 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.log.level": "ERROR",
             "spark.driver.memory": "4g",
-            # Short jobs end before the optimising compiler pays off.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            ),
         },
     )
     yield session

@@ -8,10 +8,12 @@ from pathlib import Path
 
 import pytest
 
+from jobtide.flow import pages_to_table
 from jobtide.plans.changed_ads import ChangedAds
 from jobtide.plans.landing import Landing, land_pages
 from jobtide.plans.pages import all_ads, tabulate
 from jobtide.sources.batch_tables import KeyedTable
+from jobtide.sources.chunk_folders import ChunkFolder
 from tests.support import ad, page, pages_of, rows_of
 
 
@@ -77,6 +79,13 @@ def test_both_files_hold_every_field_exactly(spark, folder):
     ]
 
 
+def test_the_whole_chain_stops_if_a_landed_file_cannot_be_read_back(spark, folder, monkeypatch):
+    read, second_chunk = ChunkFolder.read, "file_name = 'jobs_002.csv'"
+    monkeypatch.setattr(ChunkFolder, "read", lambda self: read(self).where(second_chunk))
+    with pytest.raises(OSError, match="only 1 of 2"):
+        pages_to_table(pages_of(spark, [page(1, 1, [ad(1), ad(2)])]), folder, Landing(chunk_size=1))
+
+
 def test_sizes_must_be_positive():
     with pytest.raises(ValueError):
         Landing(chunk_size=0)
