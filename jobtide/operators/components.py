@@ -16,14 +16,15 @@ from jobtide.sources.storage import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """Map every ``node`` that is linked to another one to a label of its ``component``.
 
-    ``links`` has the two ends of each link in ``left`` and ``right``. The label is some node of
+    ``links`` has the two ends of each link in ``one`` and ``other``. The label is some node of
     the component, the same one in every run.
     """
     renamings = []
     links = _stored(links)
     while True:
-        renamings.append(_new_names(links, seed=len(renamings)))
-        links = _stored(_renamed(_renamed(links, "left", renamings[-1]), "right", renamings[-1]))
+        names = _new_names(links, seed=len(renamings))
+        renamings.append(names)
+        links = _stored(_renamed(_renamed(links, "one", names), "other", names))
         if links.isEmpty():
             break
 
@@ -34,21 +35,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _stored(links: DataFrame) -> DataFrame:
-    ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-    return materialize(links.where(F.col("left") != F.col("right")).select(*ends).distinct())
+    ordered = links.selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
+    return materialize(ordered.where("one < other").distinct())
 
 
 def _new_names(links: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("name"))
-        for end in ("left", "right")
-    ]
-    offers = links.select(
-        F.explode(F.array("left", "right")).alias("node"), F.least(*ends).alias("offer")
-    )
-    return offers.groupBy("node").agg(F.min("offer")["name"].alias("component"))
+    lots = [f"struct(xxhash64({seed}, {end}) AS lot, {end} AS name)" for end in ("one", "other")]
+    offer = f"least({', '.join(lots)}) AS offer"
+    offers = links.selectExpr("explode(array(one, other)) AS node", offer)
+    return offers.groupBy("node").agg(F.expr("min(offer).name AS component"))
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     named = join_groups(rows, names.toDF(column, "_name"), [column], "left")
-    return named.withColumn(column, F.coalesce("_name", column)).select(*rows.columns)
+    return named.withColumn(column, F.coalesce("_name", column)).drop("_name")

@@ -25,7 +25,7 @@ def join_groups(
     partitioning of the aggregation, which leaves adaptive execution free to split a hot key.
     """
     renamed = {key: f"_right_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    same_group = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 

@@ -18,14 +18,14 @@ _PIECE_LENGTH = 128
 def with_typo_group(rows: DataFrame, key: str) -> DataFrame:
     """Add ``typo_group``, which is equal for folded keys connected by single-character edits."""
     patterns = _patterns(fan_out(rows.select(F.col(key).alias("text")).distinct()))
-    links = patterns.withColumn("right", F.min("left").over(Window.partitionBy("pattern")))
+    links = patterns.withColumn("other", F.min("one").over(Window.partitionBy("pattern")))
     nodes = rows.withColumn("node", _digest(F.col(key)))
     labelled = join_groups(nodes, connected_components(links), ["node"], "left")
     return labelled.select(*rows.columns, F.coalesce("component", "node").alias("typo_group"))
 
 
 def _patterns(keys: DataFrame) -> DataFrame:
-    """The digests of each key, as ``left``, and of each of its patterns.
+    """The digests of each key, as ``one``, and of each of its patterns.
 
     A pattern is cut into pieces, and all that surrounds the wildcard's piece is digested once per
     piece. That spares a long key from being copied and digested once per character.
@@ -39,7 +39,7 @@ def _patterns(keys: DataFrame) -> DataFrame:
         .where(F.length(text) + inserted > 0)
         .withColumn("start", F.explode(starts))
         .select(
-            _digest(text).alias("left"),
+            _digest(text).alias("one"),
             inserted,
             F.substr(text, start + 1, _PIECE_LENGTH - inserted).alias("piece"),
             F.md5(_with_wildcard(text, start, _PIECE_LENGTH - inserted)).alias("surroundings"),
@@ -47,7 +47,7 @@ def _patterns(keys: DataFrame) -> DataFrame:
     )
     places = F.sequence(F.lit(0), F.length(piece) + inserted - 1)
     pattern = _digest(F.concat("surroundings", _with_wildcard(piece, place, 1 - inserted)))
-    return pieces.withColumn("place", F.explode(places)).select("left", pattern.alias("pattern"))
+    return pieces.withColumn("place", F.explode(places)).select("one", pattern.alias("pattern"))
 
 
 def _with_wildcard(text: Column, offset: Column, replaced: Column) -> Column:

@@ -99,4 +99,6 @@ def field_inventory(pages: DataFrame) -> DataFrame:
         )
     )
     absent = (total - F.col("filled_ads") - F.col("null_ads")).alias("absent_ads")
-    return fields.select(*fields.columns[:3], absent, *fields.columns[3:])
+    return fields.select(
+        field, "filled_ads", "null_ads", absent, "json_types", "first_seen", "last_seen"
+    )

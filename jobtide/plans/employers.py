@@ -142,4 +142,4 @@ def alias_groups(postings: DataFrame) -> DataFrame:
         F.count("*").alias("spellings"),
         F.sum("count").alias("group_postings"),
     )
-    return join_groups(grouped, groups, ["typo_group"]).select(_EMPLOYER, *groups.columns[1:])
+    return join_groups(grouped, groups, ["typo_group"]).drop("count", "key", "typo_group")

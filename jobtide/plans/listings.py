@@ -100,12 +100,12 @@ def repost_chains(postings: DataFrame) -> DataFrame:
     """
     uses = materialize(postings.dropna(subset="list_id").select("list_id", "ad_id").distinct())
     named = uses.dropna(subset="ad_id")
-    ads = named.groupBy("ad_id").agg(F.min("list_id").alias("right"), F.count("*").alias("uses"))
+    ads = named.groupBy("ad_id").agg(F.min("list_id").alias("other"), F.count("*").alias("uses"))
     links = join_groups(named, ads.where(F.col("uses") > 1), ["ad_id"])
-    labels = connected_components(links.withColumnRenamed("list_id", "left"))
+    labels = connected_components(links.withColumnRenamed("list_id", "one"))
 
     # Each ad is credited to one of its listings, so that a chain's credits add up to its ads.
-    credits = uses.select("list_id", F.lit(0).alias("ads")).union(ads.select("right", F.lit(1)))
+    credits = uses.select("list_id", F.lit(0).alias("ads")).union(ads.select("other", F.lit(1)))
     members = materialize(
         credits.groupBy("list_id")
         .agg(F.sum("ads").alias("ads"))

@@ -40,10 +40,10 @@ def expire(table: ServingTable, as_of: datetime, days: int = RETENTION_DAYS) ->
     stays = (F.col(TIME_FIELD) >= cutoff_ms).eqNullSafe(True)
     expired, mixed = [], []
     for partition in table.settle():
-        start_ms = partition.listing_date and times.epoch_ms(partition.listing_date)
-        if start_ms is not None and start_ms + times.DAY_MS <= cutoff_ms:
+        day = partition.listing_date
+        if day and times.epoch_ms(day) + times.DAY_MS <= cutoff_ms:
             expired.append(partition)
-        elif start_ms is None or start_ms < cutoff_ms:
+        elif not day or times.epoch_ms(day) < cutoff_ms:
             mixed.append(partition)
     table.drop_partitions(expired)
     rows = table.read_partitions(mixed)

@@ -34,10 +34,8 @@ def outliers(postings: DataFrame, factor: float = 4) -> DataFrame:
     medians = exact_quantiles(listings, ["category"], "pay", {"median_pay": 0.5})
     pay, median = F.col("pay"), F.col("median_pay")
     side = F.when(pay > median * factor, "high").when(pay * factor < median, "low")
-    compared = join_groups(listings, medians, ["category"])
-    return compared.select("list_id", "category", pay, median, side.alias("side")).dropna(
-        subset="side"
-    )
+    compared = join_groups(listings, medians, ["category"]).withColumn("side", side)
+    return compared.dropna(subset="side").select("list_id", "category", pay, median, "side")
 
 
 def range_coverage(postings: DataFrame, step: int = 1_000_000, steps: int = 100) -> DataFrame:

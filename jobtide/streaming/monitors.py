@@ -54,7 +54,7 @@ def failure_rates(messages: DataFrame, alert_above: float = 0.1) -> DataFrame:
     rate = F.col("failure_records") / F.col("processed_records")
     return counts.select(
         F.col("window.start").alias("hour_start"),
-        *counts.columns[1:],
+        *counts.drop("window").columns,
         rate.alias("failure_rate"),
         (rate > alert_above).alias("alert"),
     )
@@ -86,4 +86,4 @@ def region_demand(
 
 def _with_window_bounds(totals: DataFrame) -> DataFrame:
     bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
-    return totals.select(*bounds, *totals.columns[1:])
+    return totals.select(*bounds, *totals.drop("window").columns)

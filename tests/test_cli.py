@@ -1,6 +1,7 @@
 """The command line, stage by stage."""
 
 import shlex
+from datetime import date
 
 import pytest
 
@@ -8,6 +9,11 @@ from jobtide.cli import main
 from tests.support import START_MS, ad, page, pages_of, rows_of
 
 
+def run(script: str, folder: str) -> None:
+    for line in script.strip().splitlines():
+        main([word.replace("@", folder) for word in shlex.split(line)])
+
+
 def test_the_commands_carry_pages_to_an_answer(spark, folder):
     ads = [ad(1, min_salary=2e7, max_salary=4e7), ad(2), ad(3, list_time=START_MS - 10**9)]
     pages_of(spark, [page(1, 1, ads)]).write.parquet(f"{folder}/pages")
@@ -23,13 +29,29 @@ def test_the_commands_carry_pages_to_an_answer(spark, folder):
         replay @/raw --output @/replayed
         drop
     """
-    for line in script.strip().splitlines():
-        main([word.replace("@", folder) for word in shlex.split(line)])
+    run(script, folder)
     answer = spark.read.parquet(f"{folder}/answer")
     assert rows_of(answer) == [("1", "Senior", START_MS), ("2", "Entry", START_MS)]
     assert rows_of(spark.read.parquet(f"{folder}/replayed"), "key_text") == [("1",), ("2",), ("3",)]
 
 
+def test_the_commands_for_arriving_and_broken_files(spark, tmp_path):
+    # Made-up chunks: one sound, and one cut off that has a JSON twin.
+    files = {"jobs_1.csv": "ad_id\n1", "jobs_2.csv": 'ad_id\n"2', "jobs_2.json": '[{"ad_id":2}]'}
+    (tmp_path / "in").mkdir()
+    for name, text in files.items():
+        (tmp_path / "in" / name).write_text(text)
+    script = """
+        watch @/in @/raw --progress @/watching --now 2024-01-31
+        recover @/in @/raw --now 2024-01-31
+        validate @/raw @/cleansed @/quarantine --progress @/validating
+        serve @/cleansed?maxFilesPerTrigger=4 --table @/serving
+        compact --table @/serving --output @/sizes
+    """
+    run(script, str(tmp_path))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/sizes")) == [(date(2024, 1, 31), 2, 0, 1)]
+
+
 def test_queries_are_listed_and_run_by_name(spark, sample_dir, capsys):
     main(["queries"])
     assert "region_tier_summary" in capsys.readouterr().out

@@ -54,8 +54,9 @@ def plain_bands(pays: list[float], max_passes: int) -> list[tuple]:
     return [(band, len(m), statistics.median_low(m), min(m), max(m)) for band, m in bands.items()]
 
 
+@pytest.mark.parametrize("max_gathered_values", [1_000, 10])
 @pytest.mark.parametrize("max_passes", [1, 30])
-def test_salary_bands_match_moving_every_listing(spark, max_passes):
+def test_salary_bands_match_moving_every_listing(spark, max_passes, max_gathered_values):
     chance = random.Random(11)
     categories = {
         "skewed": [1e5 * int(chance.lognormvariate(4.5, 0.6)) for _ in range(300)],
@@ -65,8 +66,9 @@ def test_salary_bands_match_moving_every_listing(spark, max_passes):
     }
     pairs = [(category, pay) for category, pays in categories.items() for pay in [*pays, None, 0.0]]
     rows = [posting(n, category=category, **paying(pay)) for n, (category, pay) in enumerate(pairs)]
+    limits = {"max_passes": max_passes, "max_gathered_values": max_gathered_values}
     assert_same_rows(
-        rows_of(fit_bands(postings_of(spark, rows + rows[:9]), max_passes=max_passes)),
+        rows_of(fit_bands(postings_of(spark, rows + rows[:9]), **limits)),
         [(c, *band) for c, pays in categories.items() for band in plain_bands(pays, max_passes)],
     )
 

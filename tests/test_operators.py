@@ -92,12 +92,12 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     links = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1300)]
     links += [tuple(chance.sample(range(2000, 2400), 2)) for _ in range(200)]
     noise = [(5, 5), (9000, 9000), (None, 3), (1, 0)]
-    labels = connected_components(frame(spark, links + noise, "left INT, right INT"))
+    labels = connected_components(frame(spark, links + noise, "one INT, other INT"))
     assert groups_by_label(rows_of(labels)) == plain_components(itertools.chain(*links), links)
 
 
 def test_components_of_no_links(spark):
-    assert rows_of(connected_components(frame(spark, [], "left INT, right INT"))) == []
+    assert rows_of(connected_components(frame(spark, [], "one INT, other INT"))) == []
 
 
 def test_typo_groups_match_comparing_all_pairs(spark):
