@@ -152,10 +152,7 @@ _ARGUMENTS = {
     "--progress": {"required": True, "help": "shared folder where the stream saves its progress"},
     "--start": {"choices": ["earliest", "latest"], "default": "earliest", "help": "first position"},
     "--interval": {"help": "run until stopped, with a batch this often, such as '5 seconds'"},
-    "--table": {
-        "default": f"default.{TABLE_NAME}",
-        "help": "the serving table's name, or the path of its database",
-    },
+    "--table": {"default": TABLE_NAME, "help": "the serving table's name, or its database's path"},
     "--days": {"type": int, "default": maintenance.RETENTION_DAYS, "help": "days of retention"},
     "--rows-per-file": {"type": int, "default": maintenance.ROWS_PER_FILE, "help": "most rows"},
     "--output": {"help": "write the whole result to this new folder instead of printing some"},

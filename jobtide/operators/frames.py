@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.session import expected_cores
+
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly expression, such as a parse, that later filters look at.
@@ -34,7 +36,7 @@ def spread(scan: DataFrame, tasks_per_core: float = 0.5) -> DataFrame:
 
     An input that already comes in more than ``tasks_per_core`` tasks is left as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    cores = expected_cores(scan.sparkSession)
     is_small = scan.rdd.getNumPartitions() <= cores * tasks_per_core
     return scan.repartition(cores) if is_small else scan
 
@@ -46,14 +48,30 @@ def fan_out(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism))
+    return rows.repartition(max(tasks, expected_cores(spark)))
+
+
+def split_long_arrays(rows: DataFrame, name: str, max_items: int = 2_000) -> DataFrame:
+    """Turn a row with a long array into several with slices of it, dealt out to all tasks.
+
+    Other rows are not shuffled. ``rows`` is read twice, so it should be cached.
+    """
+    size = F.zeroifnull(F.array_size(name))
+    starts = F.sequence(F.lit(1), size, F.lit(max_items))
+    slices = F.explode(F.transform(starts, lambda start: F.slice(name, start, max_items)))
+    long = rows.where(size > max_items).withColumn(name, slices)
+    return rows.where(size <= max_items).unionByName(fan_out(long))
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several actions read. Their lineage stays, so lost blocks are recomputed."""
+    """Keep rows that several steps read. Their lineage stays, so lost blocks are recomputed.
+
+    They are computed at once, or two branches of one plan would race to fill the cache.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

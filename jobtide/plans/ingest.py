@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions import cells, times
 from jobtide.functions.json_text import merge_objects
-from jobtide.operators.frames import cached
+from jobtide.operators.frames import cached, split_long_arrays
 from jobtide.plans import chunks
 from jobtide.schemas import CODE_FIELDS, POSTING_FIELDS, SALARY_FIELDS, TEXT_FIELDS, TIME_FIELD
 from jobtide.sources.chunk_folders import ChunkFolder
@@ -51,7 +51,7 @@ def ingest_files(
 ) -> DataFrame:
     """Publish every record of the sound CSV chunks, and return each file's outcome."""
     with cached(chunks.parse_csv_files(files)) as parsed:
-        destination.publish(to_messages(chunks.csv_records(parsed), zone, now))
+        destination.publish(csv_messages(parsed, zone, now))
         return materialize(chunks.file_outcomes(parsed))
 
 
@@ -67,7 +67,8 @@ def recover_from_json(
     is_sound = F.col("status") == chunks.OK
     needed = files.join(csv.where(is_sound), _CHUNK, "left_anti")
     with cached(chunks.parse_json_files(needed)) as twins:
-        destination.publish(to_messages(chunks.json_records(twins), zone, now))
+        records = chunks.json_records(split_long_arrays(twins, "objects"))
+        destination.publish(to_messages(records, zone, now))
         twin_status = F.when(F.col("objects").isNull(), "unreadable").otherwise(chunks.OK)
         both = twins.select(*_CHUNK, twin_status.alias("json_status")).join(
             csv.where(~is_sound).withColumnRenamed("status", "csv_status"), _CHUNK, "full"
@@ -103,6 +104,11 @@ def to_messages(records: DataFrame, zone: str = "UTC", now: datetime | None = No
     )
 
 
+def csv_messages(parsed: DataFrame, zone: str = "UTC", now: datetime | None = None) -> DataFrame:
+    """The messages of parsed and cached CSV files. An oversized file's are made on many cores."""
+    return to_messages(chunks.csv_records(split_long_arrays(parsed, "rows")), zone, now)
+
+
 def published_records(messages: DataFrame) -> DataFrame:
     """Messages that ingestion published, read back as their file, key and posting fields."""
     return messages.select(

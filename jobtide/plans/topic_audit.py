@@ -2,12 +2,13 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobtide.functions import open_json, times
 from jobtide.functions.binding import let
-from jobtide.functions.json_text import utf8_text
+from jobtide.functions.json_text import parse_document, utf8_text
 from jobtide.plans import chunks, ingest
-from jobtide.schemas import POSTING_FIELDS
+from jobtide.schemas import POSTING, POSTING_FIELDS
 from jobtide.sources.storage import materialize
 
 
@@ -97,9 +98,17 @@ def _payload() -> Column:
 
 
 def _payload_list_id() -> Column:
-    return let(
+    """The payload's ``list_id`` if it is a string or an integer.
+
+    Plain digits can only have been one of the two, so the costlier lossless parse is rarely needed.
+    """
+    exact = let(
         open_json.member(_payload(), "list_id"),
         lambda value: F.when(
             open_json.kind(value).isin("string", "integer"), open_json.as_text(value)
         ),
     )
+    return let(
+        parse_document(utf8_text(F.col("msg_value")), StructType([POSTING["list_id"]]))["list_id"],
+        lambda text: F.when(text.rlike(r"\A[1-9]\d*\z"), text).when(text.isNotNull(), exact),
+    )

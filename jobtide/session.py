@@ -9,6 +9,7 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import SparkSession
 
 _BATCH_BYTES_PER_CORE = 512 * 2**20
+_CORES_OF_A_GROWING_CLUSTER = 200
 
 _START_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -40,6 +41,12 @@ def build_session(
     return spark
 
 
+def expected_cores(spark: SparkSession) -> int:
+    """The cores to plan for. With dynamic allocation most of them may be yet to come."""
+    grows = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return max(spark.sparkContext.defaultParallelism, _CORES_OF_A_GROWING_CLUSTER if grows else 1)
+
+
 def unless_set(spark: SparkSession, defaults: Mapping[str, object]) -> dict[str, object]:
     """Those of the defaults for which the session has no value of its own."""
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
@@ -67,7 +74,7 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     Left alone, Spark merges the writing of them all into one task, and lists each folder in a task
     of its own.
     """
-    listing_tasks = 2 * spark.sparkContext.defaultParallelism
+    listing_tasks = 2 * expected_cores(spark)
     defaults = {
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
@@ -75,12 +82,13 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     return settings(spark, unless_set(spark, defaults))
 
 
-def bounded_batches(spark: SparkSession, options: Mapping[str, object]) -> dict[str, object]:
-    """A file stream's options with a limit on the bytes per batch, unless they set a limit.
+def file_stream_options(spark: SparkSession, given: Mapping[str, object]) -> dict[str, object]:
+    """A file stream's options, on top of two defaults.
 
-    A large backlog is then worked off in steps, each of which is saved as progress.
+    A large backlog is worked off in batches of limited size, each saved as progress. And a file
+    that is moved in with an old modification time is read, where Spark would silently skip it.
     """
-    if any(name.lower().endswith("pertrigger") for name in options):
-        return dict(options)
-    limit = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return {**options, "maxBytesPerTrigger": limit}
+    defaults = {"maxFileAge": "36500d"}
+    if not any(name.lower().endswith("pertrigger") for name in given):
+        defaults["maxBytesPerTrigger"] = _BATCH_BYTES_PER_CORE * expected_cores(spark)
+    return {**defaults, **given}

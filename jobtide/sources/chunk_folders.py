@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.operators.frames import spread
-from jobtide.session import bounded_batches, many_small_files
+from jobtide.session import file_stream_options, many_small_files
 from jobtide.sources import storage
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -47,7 +47,7 @@ class ChunkFolder:
     def stream(self) -> DataFrame:
         """The present and future files. Each must be complete when it appears."""
         storage.make_folder(self.spark, self.path)
-        options = bounded_batches(self.spark, _OPTIONS)
+        options = file_stream_options(self.spark, _OPTIONS)
         files = self.spark.readStream.load(self.path, "binaryFile", _BINARY_FILE, **options)
         return _as_chunk_files(files)
 

@@ -9,7 +9,6 @@ module created. Spark refuses to create one over existing files, so no other dat
 
 import hashlib
 from collections.abc import Collection
-from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 from typing import NamedTuple
@@ -41,12 +40,13 @@ class Partition(NamedTuple):
         return f"{self.listing_date}/{self.load_id}" if self.listing_date else self.load_id
 
 
-@dataclass(frozen=True)
 class ServingTable:
     """A handle on the table. Loads may run at any time, but only one rewrite at once."""
 
-    spark: SparkSession
-    name: str
+    def __init__(self, spark: SparkSession, name: str = TABLE_NAME) -> None:
+        self.spark = spark
+        # Qualified, so that the temporary view for ad-hoc SQL cannot hide the table.
+        self.name = name if "." in name else f"{spark.catalog.currentDatabase()}.{name}"
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "ServingTable":

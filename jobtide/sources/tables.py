@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from jobtide import schemas
 from jobtide.operators.frames import spread
-from jobtide.session import bounded_batches
+from jobtide.session import file_stream_options
 from jobtide.sources import storage
 
 
@@ -35,7 +35,7 @@ class InputTable:
         batches needs that unless the files were written in the order of their rows.
         """
         path = self.path(data_dir)
-        options = {} if at_once else bounded_batches(spark, {})
+        options = file_stream_options(spark, {"maxFilesPerTrigger": 2**31 - 1} if at_once else {})
         reader = spark.readStream.schema(self.schema).options(**options)
         # Looking for partition folders fails on a single file; a recursive lookup skips that.
         return reader.parquet(path, recursiveFileLookup=storage.is_file(spark, path))

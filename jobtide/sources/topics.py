@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.schemas import MESSAGE
-from jobtide.session import bounded_batches
+from jobtide.session import file_stream_options
 from jobtide.sources import storage
 
 Start = Literal["earliest", "latest"]
@@ -51,8 +51,8 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession, progress: str, start: Start = "earliest") -> DataFrame:
         storage.make_folder(spark, self.path)
-        reader = spark.readStream.schema(MESSAGE).options(**bounded_batches(spark, self.options))
-        messages = reader.parquet(self.path, recursiveFileLookup=True)
+        reader = spark.readStream.options(**file_stream_options(spark, self.options))
+        messages = reader.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
         first_ms = {"earliest": 0, "latest": time.time_ns() // 1_000_000}[start]
         first_ms = int(storage.remember(spark, f"{progress}/first-position", str(first_ms)))
         if not first_ms:

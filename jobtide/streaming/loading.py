@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jobtide.operators.frames import cached, spread
 from jobtide.plans import chunks
 from jobtide.plans.cleanse import decode_cleansed
-from jobtide.plans.ingest import to_messages
+from jobtide.plans.ingest import csv_messages
 from jobtide.schemas import SERVING
 from jobtide.sources.batch_tables import AppendTable
 from jobtide.sources.serving_table import ServingTable
@@ -40,7 +40,7 @@ def start_ingesting(
 
     def publish(batch: DataFrame, name: str) -> None:
         with cached(chunks.parse_csv_files(spread(batch))) as parsed:
-            destination.publish(to_messages(chunks.csv_records(parsed), zone, now), name)
+            destination.publish(csv_messages(parsed, zone, now), name)
             outcomes.append(chunks.file_outcomes(parsed), name)
 
     csv_files = files.where(chunks.is_chunk_file("csv"))

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from jobtide.session import settings, unless_set
+from jobtide.session import expected_cores, settings, unless_set
 from jobtide.sources import storage
 
 BatchWriter = Callable[[DataFrame, str], None]
@@ -44,7 +44,7 @@ def start_stream(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     defaults = {
         # The first start fixes the number of state partitions, and Spark never merges them.
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        "spark.sql.shuffle.partitions": expected_cores(spark),
         # In update mode a batch without input has nothing to report.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         **(_STATE_ON_DISK if large_state else {}),

@@ -1,6 +1,7 @@
 """From chunk files to the raw topic. The broken files here are made up."""
 
 import json
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -11,6 +12,8 @@ from jobtide.streaming.loading import outcome_table, start_ingesting
 from jobtide.streaming.runner import await_all
 from tests.support import chunk_file, files_of, rows_of
 
+YEARS_AGO = datetime(2020, 1, 1).timestamp()
+
 
 def write_files(root: Path, files: dict[str, str]) -> str:
     for name, text in files.items():
@@ -49,6 +52,17 @@ def test_a_folder_is_published_by_column_name_despite_bad_files(spark, tmp_path)
     assert published(spark, topic) == [(None, nulls | unkeyed), (b"7", nulls | keyed)]
 
 
+def test_an_oversized_file_is_published_whole_by_several_tasks(spark, folder):
+    ids = [str(number) for number in range(9_001)]
+    files = [chunk_file(1, "jobs_1.csv", "\n".join(["list_id", *ids]))]
+    files += [chunk_file(1, "jobs_2.csv", "list_id\nsmall"), chunk_file(1, "jobs_3.csv", None)]
+    topic = FolderTopic(f"{folder}/topic")
+    ingest.ingest_files(files_of(spark, files), topic)
+    messages = topic.read(spark)
+    assert rows_of(messages, "msg_key") == sorted((key.encode(),) for key in [*ids, "small"])
+    assert messages.select("_metadata.file_path").distinct().count() > 3
+
+
 def test_no_matching_file_is_no_error(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     for folder in (write_files(tmp_path / "in", {"notes.txt": "x"}), str(tmp_path / "absent")):
@@ -92,12 +106,14 @@ def test_recovery_gives_what_the_csv_would_have_and_names_the_lost_chunks(spark,
     ]
 
 
-def test_watching_a_folder_publishes_each_file_once(spark, tmp_path):
+def test_watching_a_folder_publishes_each_file_once_however_old(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     outcomes = outcome_table(spark, str(tmp_path / "outcomes"))
     text = "list_id\n1\n"
     for arrivals in ({"a/jobs_1.csv": text}, {"b/jobs_1.csv": text, "b/jobs_2.csv": ""}, {}):
         files = ChunkFolder(spark, write_files(tmp_path / "in", arrivals))
+        for name in arrivals.keys() & {"b/jobs_1.csv"}:
+            os.utime(tmp_path / "in" / name, (YEARS_AGO, YEARS_AGO))
         await_all(start_ingesting(files.stream(), topic, outcomes, str(tmp_path / "progress")))
     assert rows_of(topic.read(spark), "msg_key") == [(b"1",), (b"1",)]
     reported = ingest.with_unread_files(outcomes.read(), files.listing())

@@ -1,5 +1,6 @@
 """The fitted models, against brute force or on held-out rows."""
 
+import json
 import math
 import random
 import statistics
@@ -148,7 +149,7 @@ def test_pay_is_predicted_even_from_one_listing_or_none(spark):
     assert rows_of(untrained.rows, "predicted_pay") == [(1e7,)] * 2
 
 
-def test_titles_tell_the_category_without_seeing_test_categories(postings):
+def test_titles_tell_the_category_without_seeing_test_categories(postings, tmp_path):
     model = classify_titles(postings, END_OF_TRAINING)
     rows = rows_of(model.rows)
     listings = plain_listings(postings.toArrow().to_pylist())
@@ -162,6 +163,9 @@ def test_titles_tell_the_category_without_seeing_test_categories(postings):
     baseline = statistics.fmean(actual == max(seen, key=seen.get) for actual, _ in tests)
     assert 1 - accuracy < 0.25 * (1 - baseline)
     assert (model.score, model.baseline_score) == pytest.approx((accuracy, baseline))
+    model.report(str(tmp_path))
+    reported = json.loads((tmp_path / "scores.json").read_text())
+    assert (reported["model"], reported["baseline"]) == (model.score, model.baseline_score)
 
     relabelled = with_other_test_labels(postings, category=F.concat("category", F.lit("x")))
     again = rows_of(classify_titles(relabelled, END_OF_TRAINING).rows)

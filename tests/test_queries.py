@@ -47,12 +47,14 @@ def outcomes(request, spark, data_dir, split_dir):
         result = QUERIES[name](spark.newSession(), folder)
         return plan_of(result), result.toArrow()
 
+    def one_file_per_batch(_, given: dict) -> dict:
+        return {"maxFilesPerTrigger": 1} | given
+
     selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
     folders = {"whole": data_dir, "split": split_dir}
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
-        one_file_per_batch = {"maxFilesPerTrigger": 1}
-        patch.setattr("jobtide.sources.tables.bounded_batches", lambda *_: one_file_per_batch)
+        patch.setattr("jobtide.sources.tables.file_stream_options", one_file_per_batch)
         yield {(name, tables): pool.submit(run, name, folders[tables]) for name, tables in cases}
         pool.shutdown(cancel_futures=True)
 
