@@ -1,7 +1,7 @@
 """Forecasting each region's daily postings.
 
 Most regions are too small to show a weekly rhythm of their own, so rhythm and trend are fitted to
-the whole market and then shared out by each region's recent part in it.
+the whole market and then shared out by each region's part in it on recent, ordinary days.
 """
 
 from datetime import date, timedelta
@@ -36,35 +36,37 @@ def forecast_postings(
     market = np.zeros(known_days)
     for day, total in series.where(step < known_days).groupBy(step).sum("postings").collect():
         market[day] = total
-    recency = 0.5 ** (np.arange(known_days)[::-1] / _HALF_LIFE_DAYS)
-    per_weighted_posting = _project(market, recency, days_ahead) / (market @ recency or 1)
+    projected, day_weights = _project(market, days_ahead)
+    day_weights *= market > 0
+    share_per_posting = day_weights / (day_weights.sum() or 1) / np.maximum(market, 1)
 
     region = Window.partitionBy("region")
-    weighted = F.sum(F.col("postings") * F.get(F.lit(recency), step)).over(region)
+    share = F.sum(F.col("postings") * F.get(F.lit(share_per_posting), step)).over(region)
     week_old = F.lag("postings", 7, 0).over(region.orderBy(step))
     return (
-        series.withColumns({"weighted": weighted, "naive_postings": week_old})
-        .where((step >= known_days) & (F.col("weighted") > 0))
+        series.withColumns({"share": share, "naive_postings": week_old})
+        .where((step >= known_days) & (F.col("share") > 0))
         .select(
             "region",
             F.col("listing_date").alias("forecast_date"),
             F.col("postings").alias("actual_postings"),
             "naive_postings",
-            (F.col("weighted") * F.lit(per_weighted_posting)[step - known_days]).alias(
-                "forecast_postings"
-            ),
+            (F.col("share") * F.lit(projected)[step - known_days]).alias("forecast_postings"),
         )
     )
 
 
-def _project(market: np.ndarray, recency: np.ndarray, days_ahead: int) -> np.ndarray:
-    """Continue daily totals by a robust fit of their logarithm to weekday and trend."""
+def _project(market: np.ndarray, days_ahead: int) -> tuple[np.ndarray, np.ndarray]:
+    """Continue daily totals by a robust fit of their logarithm to weekday and trend.
+
+    Also gives each past day's weight in that fit, which is low for old days and for surges.
+    """
     days = np.arange(-len(market), days_ahead)
     design = np.column_stack([np.eye(7)[days % 7], days / len(market)])
     past, future, observed = design[days < 0], design[days >= 0], np.log1p(market)
-    weights = recency
+    weights = recency = 2.0 ** (days[days < 0] / _HALF_LIFE_DAYS)
     for _ in range(_REWEIGHTINGS):
         root = np.sqrt(weights)
         fit = np.linalg.lstsq(past * root[:, None], observed * root, rcond=None)[0]
         weights = recency / np.maximum(np.abs(observed - past @ fit), _ROBUST_ABOVE)
-    return np.expm1(np.clip(future @ fit, 0, np.log1p(_MAX_GROWTH * market.max())))
+    return np.expm1(np.clip(future @ fit, 0, np.log1p(_MAX_GROWTH * market.max()))), weights

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.session import expected_cores
+from jobtide.session import expected_cores, settings
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -47,16 +47,18 @@ def fan_out(rows: DataFrame) -> DataFrame:
     Adaptive execution sizes tasks by their input, and would leave all that work to a few.
     """
     spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
     return rows.repartition(max(tasks, expected_cores(spark)))
 
 
 def split_long_arrays(rows: DataFrame, name: str, max_items: int = 2_000) -> DataFrame:
     """Turn a row with a long array into several with slices of it, dealt out to all tasks.
 
-    Other rows are not shuffled. ``rows`` is read twice, so it should be cached.
+    Other rows are not shuffled. ``rows`` is read more than once, so it should be cached.
     """
     size = F.zeroifnull(F.array_size(name))
+    if not rows.where(size > max_items).count():
+        return rows
     starts = F.sequence(F.lit(1), size, F.lit(max_items))
     slices = F.explode(F.transform(starts, lambda start: F.slice(name, start, max_items)))
     long = rows.where(size > max_items).withColumn(name, slices)
@@ -69,7 +71,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     They are computed at once, or two branches of one plan would race to fill the cache.
     """
-    rows.persist()
+    merge_small_partitions = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with settings(rows.sparkSession, merge_small_partitions):
+        rows.persist()
     try:
         rows.count()
         yield rows

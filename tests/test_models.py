@@ -191,6 +191,16 @@ def test_the_forecast_beats_last_week_without_seeing_this_week(spark, sample_dir
     assert [row[4] for row in blind] == pytest.approx([row[4] for row in rows])
 
 
+def test_a_flood_of_copies_on_one_day_barely_moves_the_forecast(spark, sample_postings):
+    flood = postings_of(spark, [posting(-1, region="9")] * (sample_postings.count() // 2))
+    usual, flooded = (
+        rows_of(forecast_postings(rows, FIRST_DAY, LAST_WEEK.date()))
+        for rows in (sample_postings, sample_postings.union(flood))
+    )
+    shift = sum(abs(before[4] - after[4]) for before, after in zip(usual, flooded, strict=True))
+    assert shift < 0.03 * sum(row[4] for row in usual)
+
+
 def test_job_families_recover_the_occupations_behind_the_filler(spark):
     occupations = {
         "tài xế xe tải": "1",
