@@ -8,7 +8,8 @@ used alike in all categories, while the words of an occupation are not. So:
 3. A run that many distinct titles share is a family. A title joins the strongest family that it
    contains, and a family is named by its commonest spelling.
 
-This needs no word lists and no preset number of families.
+This needs no word lists and no preset number of families, but it does need titles from several
+categories to compare.
 """
 
 import operator

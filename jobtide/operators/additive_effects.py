@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from jobtide.operators.frames import join_groups
 from jobtide.sources.storage import materialize
 
-MAX_DENSE_LEVELS = 512
+MAX_DENSE_LEVELS = 1_024
 
 _LEVEL = ["factor", "level"]
 _ZERO_EIGENVALUE = 1e-11
 _RELATIVE_RESIDUAL = 1e-11
+_MAX_STEPS = 2_000
 
 
 def fit_effects(
@@ -121,7 +122,9 @@ def _conjugate_gradients(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
         {"effect": F.lit(0.0), "direction": residual / weight}
     )
     error = first_error = total(state, residual**2 / weight)
-    while error > first_error * _RELATIVE_RESIDUAL**2:
+    for _ in range(_MAX_STEPS):
+        if error <= first_error * _RELATIVE_RESIDUAL**2:
+            return state.select(*_LEVEL, "effect")
         moved = with_fitted(cells, state.withColumn("effect", direction), factors)
         images = by_level(moved, F.sum(weight * F.col("fitted")).alias("image"))
         state = materialize(state.join(images, _LEVEL))
@@ -134,7 +137,7 @@ def _conjugate_gradients(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
         ).drop("image")
         last_error, error = error, total(state, residual**2 / weight)
         state = state.withColumn("direction", residual / weight + error / last_error * direction)
-    return state.select(*_LEVEL, "effect")
+    raise ArithmeticError(f"the effects did not settle within {_MAX_STEPS} steps")
 
 
 def _levels(factors: Sequence[str]) -> Column:
