@@ -50,7 +50,7 @@ def interpolated(value: str, fraction: float) -> Column:
     position = (F.col("total") - 1) * fraction
     lower, upper = value_at(value, F.floor(position)), value_at(value, F.ceil(position))
     weight = F.max(position - F.floor(position))
-    return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * weight)
+    return F.when(lower == upper, lower).otherwise(lower * (1 - weight) + upper * weight)
 
 
 def exact_quantiles(
