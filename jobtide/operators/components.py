@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.operators.frames import join_groups
-from jobtide.sources.storage import materialize
+from jobtide.sources.storage import materialize, scratch_tables
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,24 +19,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has the two ends of each link in ``one`` and ``other``. The label is some node of
     the component, the same one in every run.
     """
-    renamings = []
-    links = _stored(links)
-    while True:
-        names = _new_names(links, seed=len(renamings))
-        renamings.append(names)
-        links = _stored(_renamed(_renamed(links, "one", names), "other", names))
-        if links.isEmpty():
-            break
-
-    labels = renamings.pop()
-    for earlier in reversed(renamings):
-        labels = _renamed(earlier, "component", labels)
-    return labels
-
-
-def _stored(links: DataFrame) -> DataFrame:
+    with scratch_tables(links.sparkSession) as store:
+        renamings = []
+        links = store(_distinct(links))
+        while True:
+            names = _new_names(links, seed=len(renamings))
+            renamings.append(names)
+            links = store(_distinct(_renamed(_renamed(links, "one", names), "other", names)))
+            if links.isEmpty():
+                break
+
+        labels = renamings.pop()
+        for earlier in reversed(renamings):
+            labels = _renamed(earlier, "component", labels)
+        return materialize(labels)
+
+
+def _distinct(links: DataFrame) -> DataFrame:
     ordered = links.selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
-    return materialize(ordered.where("one < other").distinct())
+    return ordered.where("one < other").distinct()
 
 
 def _new_names(links: DataFrame, seed: int) -> DataFrame:

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.session import expected_cores, settings
+from jobtide.session import expected_cores, settings, wide_task_count
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -46,9 +46,7 @@ def fan_out(rows: DataFrame) -> DataFrame:
 
     Adaptive execution sizes tasks by their input, and would leave all that work to a few.
     """
-    spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    return rows.repartition(max(tasks, expected_cores(spark)))
+    return rows.repartition(wide_task_count(rows.sparkSession))
 
 
 def split_long_arrays(rows: DataFrame, name: str, max_items: int = 2_000) -> DataFrame:

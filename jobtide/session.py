@@ -47,6 +47,11 @@ def expected_cores(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, _CORES_OF_A_GROWING_CLUSTER if grows else 1)
 
 
+def wide_task_count(spark: SparkSession) -> int:
+    """The tasks for a step whose work is far greater than the bytes shuffled to it."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), expected_cores(spark))
+
+
 def unless_set(spark: SparkSession, defaults: Mapping[str, object]) -> dict[str, object]:
     """Those of the defaults for which the session has no value of its own."""
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

@@ -3,10 +3,16 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from jobtide.session import settings, unless_set
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -48,12 +54,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    stored = write_table(rows, folder)
+    stored = _write_step(rows, folder)
     files, path = _resolve(spark, folder)
     files.deleteOnExit(path)
     return stored
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A ``materialize`` for the inner steps of a job: its copies go when the block ends."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield lambda rows: _write_step(rows, f"{folder}/{unique_name()}")
+    finally:
+        files, path = _resolve(spark, folder)
+        files.delete(path, True)
+
+
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows as Parquet to a folder that must not exist yet, and read them back."""
     rows.write.parquet(folder)
@@ -149,6 +166,14 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _write_step(rows: DataFrame, folder: str) -> DataFrame:
+    # Nothing reads a step's shuffles once it is stored, so they need not wait for a collection.
+    spark = rows.sparkSession
+    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with settings(spark, unless_set(spark, cleanup)):
+        return write_table(rows, folder)
+
+
 def _resolve(spark: SparkSession, path: str):
     resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
