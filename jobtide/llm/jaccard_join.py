@@ -32,6 +32,7 @@ from jobtide.session import wide_task_count
 from jobtide.sources.storage import Store, materialize, scratch_tables
 
 _SKETCH_SCHEMA = f"{KEY_SCHEMA}, size long, digest binary, least array<long>, must_share long"
+_BLOCK_SETS = 512
 _TYPICAL_SET = 512
 _RARITY_SHIFT = 57
 
@@ -41,7 +42,7 @@ def similar_groups(
     shingle_words: int = 5,
     threshold: float = 0.8,
     count_links: bool = False,
-    block_sets: int = 512,
+    block_sets: int = _BLOCK_SETS,
 ) -> DataFrame:
     """Add ``n_shingles`` and ``component_id``, the least ``doc_id`` that links lead to.
 
@@ -54,61 +55,60 @@ def similar_groups(
     near copies with each other, in parallel, where otherwise most are compared with one block.
     A block holds about ``block_sets`` sets, and fewer if they are large.
     """
-    limit = Fraction(threshold).limit_denominator(10**6)
-    if shingle_words < 1 or not 0 < limit <= 1:
-        raise ValueError("shingle_words must be at least 1 and threshold lie in (0, 1]")
-    texts = keyed_texts(docs)
-    with scratch_tables(docs.sparkSession) as store:
-        sketch = partial(_sketches, shingle_words=shingle_words, limit=limit)
-        sketches = texts.mapInArrow(sketch, _SKETCH_SCHEMA)
-        sketches = store(sketches.withColumn("set_id", F.monotonically_increasing_id()))
-        sets = store(
-            sketches.where("size > 0")
-            .groupBy("digest")
-            .agg(
-                F.min("set_id").alias("set_id"),
-                F.min("doc_id").alias("least_doc_id"),
-                F.count("*").alias("copies"),
-            )
-        )
-        candidates = store(_sharing_enough(sketches).join(sets.select("set_id", "copies"), "set_id"))
-        ordered = _in_global_order(texts, candidates, shingle_words, limit, store)
-        join = _all_links if count_links else _spanning_links
-        found = _components(sets, join(ordered, limit, block_sets, store))
-        rows = sketches.select(*KEY, "size", "digest").distinct().join(found, "digest", "left")
-        own_id = F.when(F.col("size") == 0, F.col("doc_id"))
-        results = rows.select(
-            *KEY,
-            F.col("size").alias("n_shingles"),
-            F.coalesce("component_id", own_id).alias("component_id"),
-            *([F.zeroifnull("n_links").alias("n_links")] if count_links else []),
-        )
-        return with_results(docs, materialize(results))
+    groups = _groups(keyed_texts(docs), shingle_words, threshold, count_links, block_sets)
+    counts = ["n_links"] if count_links else []
+    return with_results(docs, groups.select(*KEY, "n_shingles", "component_id", *counts))
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep one row of each group of linked documents: that with the least ``doc_id``.
 
-    Rows that share an id count as one document, whose least text stays. A row without an id goes
-    if it is linked to one that has an id, and stays otherwise.
+    A null id comes last, and a tie is broken by the rows' content. Of repeated rows one stays.
     """
-    groups = similar_groups(docs.select("doc_id", "text"), shingle_words, threshold)
-    leaders = keyed_texts(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
-    one_per_id = F.when(F.col("doc_id").isNull(), F.col("text_hash")).alias("unnamed")
+    groups = _groups(keyed_texts(docs), shingle_words, threshold, False, _BLOCK_SETS)
     rows = spare_name(docs, "rows")
-    chosen = leaders.groupBy("doc_id", one_per_id).agg(
-        F.min("text_hash").alias("text_hash"), F.count("*").alias(rows)
-    )
-    chosen = materialize(chosen.drop("unnamed"))
-    single, tied = chosen.where(F.col(rows) == 1), chosen.where(F.col(rows) > 1)
+    leaders = groups.where("leads").select(*KEY, F.col("rows").alias(rows))
+    single, tied = leaders.where(F.col(rows) == 1), leaders.where(F.col(rows) > 1)
     kept = with_results(docs, single, how="inner").drop(rows)
     if tied.isEmpty():
         return kept
     row = F.struct("*")
-    ties = with_results(docs, tied, how="inner").drop(rows).groupBy("doc_id", F.xxhash64("text"))
+    ties = with_results(docs, tied, how="inner").drop(rows).groupBy(*key_columns().values())
     return kept.union(ties.agg(F.min_by(row, row.cast("string")).alias("row")).select("row.*"))
 
 
+def _groups(
+    texts: DataFrame, shingle_words: int, threshold: float, count_links: bool, block_sets: int
+) -> DataFrame:
+    """The results of each document key, how many ``rows`` have it, and whether it ``leads``."""
+    limit = Fraction(threshold).limit_denominator(10**6)
+    if shingle_words < 1 or not 0 < limit <= 1:
+        raise ValueError("shingle_words must be at least 1 and threshold lie in (0, 1]")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), *KEY)
+    with scratch_tables(texts.sparkSession) as store:
+        sketch = partial(_sketches, shingle_words=shingle_words, limit=limit)
+        sketches = texts.mapInArrow(sketch, _SKETCH_SCHEMA)
+        sketches = store(sketches.withColumn("set_id", F.monotonically_increasing_id()))
+        copies = F.min("set_id").alias("set_id"), F.count("*").alias("copies")
+        equal = sketches.where("size > 0").groupBy("digest")
+        sets = store(equal.agg(*copies, F.min(rank).alias("first")))
+        candidates = _sharing_enough(sketches).join(sets.select("set_id", "copies"), "set_id")
+        ordered = _in_global_order(texts, store(candidates), shingle_words, limit, store)
+        join = _all_links if count_links else _spanning_links
+        found = _components(sets, join(ordered, limit, block_sets, store))
+        keys = sketches.groupBy(*KEY, "size", "digest").agg(F.count("*").alias("rows"))
+        first = F.coalesce("first", rank)
+        results = keys.join(found, "digest", "left").select(
+            *KEY,
+            "rows",
+            F.col("size").alias("n_shingles"),
+            first["doc_id"].alias("component_id"),
+            F.zeroifnull("n_links").alias("n_links"),
+            (first == rank).alias("leads"),
+        )
+        return materialize(results)
+
+
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     """The distinct shingle hashes of each text, ascending."""
     words = Words(pc.ascii_lower(texts))
@@ -304,6 +304,7 @@ def _components(sets: DataFrame, links: DataFrame) -> DataFrame:
     totals = links.groupBy(F.col("one").alias("set_id")).agg(F.sum("links").alias("links"))
     labelled = sets.join(labels, "set_id", "left").join(totals, "set_id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "set_id"))
-    names = labelled.groupBy("component").agg(F.min("least_doc_id").alias("component_id"))
+    names = labelled.groupBy("component").agg(F.min("first").alias("first"))
     n_links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
-    return join_groups(labelled, names, ["component"]).select("digest", "component_id", n_links)
+    named = join_groups(labelled.drop("first"), names, ["component"])
+    return named.select("digest", "first", n_links)

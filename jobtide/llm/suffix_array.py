@@ -115,7 +115,7 @@ def _compare_neighbours(
             repeated[rows[is_later], back] = 1
 
             edge = rows[~is_later & np.isin(runs[rows], runs[[0, -1]])]
-            window = np.hstack([left.words[edge, :back], right.words[edge, :ahead]])
+            window = np.hstack([np.fliplr(left.words[edge, :back]), right.words[edge, :ahead]])
             unsettled = (window @ weights).view(np.int64)
             start, end = place[edge] - back, place[edge] + ahead
             yield beside_key(block, edge, start=start, end=end, unsettled=unsettled)
