@@ -108,7 +108,7 @@ def _counts(text: Column, all_words: Column, lines: Column, stop_words: Sequence
         "word_chars": F.length(F.array_join(all_words, "")),
         "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
         "n_stop_words": F.size(F.filter(all_words, lambda word: word.isin(spellings))),
-        "n_repeat_words": let(_windows(all_words), _words_in_repeats),
+        "n_repeat_words": F.when(_may_repeat(all_words), _words_in_repeats(all_words)).otherwise(0),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(_BULLET))),
@@ -125,15 +125,22 @@ def _with_ratios(counts: Column) -> Column:
     return F.struct(*[counts[name].alias(name) for name in COUNTS], *ratios)
 
 
-def _windows(all_words: Column) -> Column:
-    count = F.greatest(F.size(all_words) - (_REPEAT_WINDOW - 1), F.lit(0))
-    return F.transform(
-        F.slice(all_words, 1, count),
-        lambda _, i: F.array_join(F.slice(all_words, i + 1, _REPEAT_WINDOW), " "),
-    )
+def _may_repeat(all_words: Column) -> Column:
+    """Whether two runs of four words have the same hash. Few texts do, and only those are sorted."""
+
+    def doubled(items: Column, step: int) -> Column:
+        later = F.slice(items, step + 1, F.size(items))
+        return F.zip_with(items, later, lambda first, second: F.xxhash64(first, second))
+
+    fours = let(doubled(all_words, 1), lambda pairs: doubled(pairs, 2))
+    return F.size(F.array_distinct(fours)) < F.size(all_words)
 
 
-def _words_in_repeats(windows: Column) -> Column:
+def _words_in_repeats(all_words: Column) -> Column:
+    def window(_: Column, start: Column) -> Column:
+        spelled = F.array_join(F.slice(all_words, start + 1, _REPEAT_WINDOW), " ")
+        return F.struct(spelled.alias("words"), start.alias("start"))
+
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
             return entry["words"].isin(*(F.get(ordered, i + step)["words"] for step in (-1, 1)))
@@ -146,6 +153,6 @@ def _words_in_repeats(windows: Column) -> Column:
         )
         return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
 
-    numbered = F.transform(windows, lambda w, i: F.struct(w.alias("words"), i.alias("start")))
-    exact = let(let(F.sort_array(numbered), repeated_starts), covered)
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(exact)
+    count = F.greatest(F.size(all_words) - (_REPEAT_WINDOW - 1), F.lit(0))
+    windows = F.transform(F.slice(all_words, 1, count), window)
+    return let(let(F.sort_array(windows), repeated_starts), covered)
