@@ -13,6 +13,13 @@ from jobtide.session import settings, unless_set
 
 Store = Callable[[DataFrame], DataFrame]
 
+_STEP_DEFAULTS = {
+    # Nothing reads a step's shuffles once it is stored, so they need not wait for a collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Arrow batches lie outside the executors' heaps, once on either side of Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -101,6 +108,13 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType | str) ->
     return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
+def existing(spark: SparkSession, path: str) -> str:
+    """A path that a job is to read, after checking that it is not mistyped."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"there is nothing to read at {path}")
+    return path
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     files, resolved = _resolve(spark, path)
@@ -140,6 +154,14 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return files.getContentSummary(path).getLength()
 
 
+def set_modified(spark: SparkSession, path: str, epoch_ms: int) -> None:
+    """Change a file's modification time. Raises on storage that ignores this."""
+    files, resolved = _resolve(spark, path)
+    files.setTimes(resolved, epoch_ms, -1)
+    if files.getFileStatus(resolved).getModificationTime() != epoch_ms:
+        raise OSError(f"the storage of {path} does not let modification times be set")
+
+
 def remember(spark: SparkSession, path: str, note: str) -> str:
     """Store a short text unless the file exists, and return what the file holds."""
     files, target = _resolve(spark, path)
@@ -152,7 +174,7 @@ def remember(spark: SparkSession, path: str, note: str) -> str:
     finally:
         stream.close()
     if not files.rename(draft, target):
-        raise OSError(f"could not create {path}")
+        return read_note(spark, path)
     return note
 
 
@@ -167,10 +189,8 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 
 def _write_step(rows: DataFrame, folder: str) -> DataFrame:
-    # Nothing reads a step's shuffles once it is stored, so they need not wait for a collection.
     spark = rows.sparkSession
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with settings(spark, unless_set(spark, cleanup)):
+    with settings(spark, unless_set(spark, _STEP_DEFAULTS)):
         return write_table(rows, folder)
 
 
