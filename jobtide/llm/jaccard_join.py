@@ -23,7 +23,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.llm.documents import KEY, KEY_SCHEMA, keyed_texts, spare_name, with_results
+from jobtide.llm.documents import (
+    KEY,
+    KEY_SCHEMA,
+    key_columns,
+    keyed_texts,
+    spare_name,
+    with_results,
+)
 from jobtide.llm.prefix_tree import PrefixTree
 from jobtide.llm.word_arrays import Words, beside_key, opens_run, pieces, range_hasher, ranges
 from jobtide.operators.components import connected_components
