@@ -1,5 +1,7 @@
 """Strict JSON decoding against a fixed schema, and small encoding helpers."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +15,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": _REJECTED.name,
 }
 
+# A member name that no text can know.
+_SEAL = secrets.token_hex(8)
+
 
 def utf8_text(data: Column) -> Column:
     """Bytes as text, or null if they are not valid UTF-8."""
@@ -24,20 +29,22 @@ def parse_document(text: Column, schema: T.DataType) -> Column:
 
     A field of the wrong type becomes null and leaves the other fields intact.
 
-    ``from_json`` alone ignores whatever follows the first value, so the text is parsed as the
-    first item of a two-item list. It also reports wrong types and broken syntax alike, so the few
-    texts it complains about are read again without any schema, where only syntax can fail.
+    ``from_json`` alone ignores whatever follows the first value, so the text is parsed as the first
+    of two members of an object. That object and its last member have a secret name, so a text that
+    closes it early cannot make it look whole again. ``from_json`` also reports wrong types and
+    broken syntax alike, so the few texts it complains about are read again without any schema,
+    where only syntax can fail.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    envelope = T.StructType([T.StructField("items", T.ArrayType(schema)), _REJECTED])
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":{{"text":'), text, F.lit(f',"{_SEAL}":null}}}}'))
+    envelope = T.StructType([T.StructField(_SEAL, T.MapType(T.StringType(), schema)), _REJECTED])
     valid_syntax = F.from_json(wrapped, T.StructType([_REJECTED]), _STRICT)["rejected"].isNull()
 
-    def only_item(parsed: Column) -> Column:
-        items = parsed["items"]
-        alone = (F.array_size(items) == 2) & F.get(items, 1).isNull()
-        return F.when(alone, F.when(parsed["rejected"].isNull() | valid_syntax, F.get(items, 0)))
+    def only_value(parsed: Column) -> Column:
+        members = parsed[_SEAL]
+        alone = F.map_keys(members) == F.lit(["text", _SEAL])
+        return F.when(alone, F.when(parsed["rejected"].isNull() | valid_syntax, members["text"]))
 
-    return let(F.from_json(wrapped, envelope, _STRICT), only_item)
+    return let(F.from_json(wrapped, envelope, _STRICT), only_value)
 
 
 def quote(text: Column) -> Column:

@@ -23,6 +23,7 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _SCALAR = rf'(?s)"({_STRING_BODY})(?:"|\\?\z)|(?<!\d)({_NUMBER})(?!\s*+:)'
 _MARKED_SCALAR = rf'(")\:({_STRING_BODY}")|"([^":]*+):"'
+_QUOTED_SURROGATES = r"(\\{4})|\\(\\uD[89AB]\w\w)\\(\\uD[C-F]\w\w)"
 
 
 def parse_object(text: Column) -> Column:
@@ -160,6 +161,9 @@ def _literal(value: Column) -> Column:
 
 
 def _with_plain_emoji(nested: Column) -> Column:
-    """Spark escapes surrogate pairs when it copies a nested value, but not in a variant's JSON."""
-    rewritten = F.when(nested.contains("\\uD"), F.to_json(F.try_parse_json(nested)))
-    return F.coalesce(rewritten, nested)
+    """Spark escapes surrogate pairs when it copies a nested value.
+
+    So the value is quoted, which escapes those escapes, and read back with that undone for them.
+    """
+    literal = F.regexp_replace(F.to_json(F.array(nested)), _QUOTED_SURROGATES, "$1$2$3")
+    return F.when(nested.contains("\\uD"), F.get_json_object(literal, "$[0]")).otherwise(nested)

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobtide.functions import json_text, open_json
+from jobtide.plans import chunks, cleanse, pages
 from jobtide.schemas import POSTING
-from tests.support import evaluate
+from tests.support import chunk_file, evaluate, files_of, page, pages_of, rows_of
 
 SCALARS = [
     *["0", "-0", "12", "12.0", "1.50", "200000407.0", "1e3", "-2.5E-7", "9" * 25],
@@ -114,6 +115,27 @@ def test_objects_under_a_name_skip_all_other_items(spark, documents):
             assert_same_json(f"[{','.join(result)}]", [i for i in items if isinstance(i, dict)])
 
 
+def test_a_text_cannot_close_what_it_is_parsed_in(spark):
+    endings = [",null]}", ",null]} junk", ',null],"x":[1', ',null],"items":[{}', ',"text":{}']
+    endings += ["}}", '},"x":{"text":{}', ',"x":null}} junk']
+    endings += [',"x":null},"y":{"z":1', ',"x":{"y":1']
+    messages = ['{"list_id":"7"}' + ending for ending in endings]
+    assert set(evaluate(spark, cleanse.fault, messages)) == {"malformed"}
+    bodies = pages_of(spark, [page(1, 1, '{"ads":[]}' + ending) for ending in endings])
+    assert set(rows_of(pages.parse_pages(bodies), "ads")) == {(None,)}
+    files = files_of(spark, [chunk_file(1, "jobs_1.json", '[{"a":1}]' + end) for end in endings])
+    assert set(rows_of(chunks.parse_json_files(files), "objects")) == {(None,)}
+
+
+def test_a_nested_value_keeps_its_order_beside_an_emoji(spark):
+    nested = ['{"z":"🔥","a":1}', '{"z":"\\\\uD83D\\\\uDD25\\\\🔥\\"\\n","🌙":[1.50]}']
+
+    def as_written(text):
+        return open_json.as_text(open_json.member(open_json.parse_object(text), "v"))
+
+    assert evaluate(spark, as_written, ['{"v":%s}' % text for text in nested]) == nested
+
+
 def test_members_keep_their_kind_and_their_text(spark):
     cases = {
         "12": ("integer", "12", 12),
