@@ -71,6 +71,12 @@ def pay() -> Column:
     return F.when(is_priced(), _midpoint(*map(F.col, SALARY_FIELDS)))
 
 
+def finite_pay() -> Column:
+    """``pay`` for fitting: bounds whose 32-bit sum would overflow are added in 64 bits."""
+    exact = _midpoint(*(F.col(name).cast("double") for name in SALARY_FIELDS))
+    return F.when(~is_finite(pay()), exact).otherwise(pay())
+
+
 def salary_tier(average: Column, tiers: Tiers = DEFAULT_TIERS) -> Column:
     """The name of the tier that an average salary falls in. NaN counts as the highest."""
     return (

@@ -19,9 +19,6 @@ _REWEIGHTINGS = 30
 # Log errors above this count by their size instead of its square, so surges barely move the fit.
 _ROBUST_ABOVE = 0.05
 
-# No forecast exceeds the busiest day seen by more than this factor.
-_MAX_GROWTH = 2
-
 
 def forecast_postings(
     postings: DataFrame, first_day: date, last_known_day: date, days_ahead: int = 7
@@ -69,4 +66,4 @@ def _project(market: np.ndarray, days_ahead: int) -> tuple[np.ndarray, np.ndarra
         root = np.sqrt(weights)
         fit = np.linalg.lstsq(past * root[:, None], observed * root, rcond=None)[0]
         weights = recency / np.maximum(np.abs(observed - past @ fit), _ROBUST_ABOVE)
-    return np.expm1(np.clip(future @ fit, 0, np.log1p(_MAX_GROWTH * market.max()))), weights
+    return np.expm1(np.maximum(future @ fit, 0)), weights

@@ -19,29 +19,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.cells import strip_float_suffix
-from jobtide.functions.text import fold, ngrams
+from jobtide.functions.text import contains_phrase, fold, ngrams
 from jobtide.operators.frames import fan_out, join_groups
 from jobtide.operators.quantiles import exact_quantiles
-from jobtide.plans.listings import current_listings, priced_listings
+from jobtide.plans.listings import current_listings
 from jobtide.sources.storage import materialize
 
 NO_FAMILY = "(other)"
 
 # The Kullback-Leibler divergence, in nats, below which a word pair says nothing about category.
 _FILLER_DIVERGENCE = 0.3
-_MAX_FAMILY_WORDS = 6
+
+# Families are looked up by this many opening words, and a longer one is then compared whole.
+_OPENING_WORDS = 6
 _GAP = "|"
 _RUN = r"\w++(?: \w++)*+"
 
 
-def job_families(postings: DataFrame, min_titles: int = 5) -> DataFrame:
+def job_families(postings: DataFrame, *carried: str, min_titles: int = 5) -> DataFrame:
     """Each current listing with its ``job_family`` and the number of listings in that family.
 
-    ``min_titles`` is the number of distinct titles it takes to make a family or a filler pair.
+    ``carried`` names further columns of the listings to keep. ``min_titles`` is the number of
+    distinct titles it takes to make a family or a filler pair.
     """
-    title = fold(F.col("subject"))
+    title, columns = fold(F.col("subject")), ["list_id", "subject", "category", *carried]
     listings = materialize(
-        current_listings(postings, "subject", "category").withColumn("title", title)
+        current_listings(postings, "subject", "category", *carried).withColumn("title", title)
     )
     filed = listings.select("title", strip_float_suffix(F.col("category")).alias("category"))
     filler = _filler_pairs(filed.dropna().distinct(), min_titles)
@@ -52,7 +55,7 @@ def job_families(postings: DataFrame, min_titles: int = 5) -> DataFrame:
             _strongest_families(runs, min_titles),
             ["title_id"],
             "left",
-        ).select("list_id", "subject", "category", "family", _spelling().alias("spelling"))
+        ).select(*columns, "family", _spelling().alias("spelling"))
     )
     commonest = F.min_by("spelling", F.struct(-F.col("count"), "spelling"))
     families = (
@@ -63,16 +66,13 @@ def job_families(postings: DataFrame, min_titles: int = 5) -> DataFrame:
     )
     checked = F.when(fold(F.col("name")) == F.col("family"), F.col("name"))
     named = families.withColumn("job_family", F.coalesce(checked, "family", F.lit(NO_FAMILY)))
-    return join_groups(members, named, ["family"]).select(
-        "list_id", "subject", "category", "job_family", "family_listings"
-    )
+    return join_groups(members, named, ["family"]).select(*columns, "job_family", "family_listings")
 
 
 def family_pay(postings: DataFrame) -> DataFrame:
     """The exact quartiles of pay among the priced listings of each job family."""
-    priced = priced_listings(postings).join(job_families(postings), "list_id")
     fractions = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-    quartiles = exact_quantiles(priced, ["job_family"], "pay", fractions)
+    quartiles = exact_quantiles(job_families(postings, "pay"), ["job_family"], "pay", fractions)
     return quartiles.withColumnRenamed("total", "listings")
 
 
@@ -138,14 +138,20 @@ def _strongest_families(titles: DataFrame, min_titles: int) -> DataFrame:
         titles.select(F.explode("runs").alias("family"))
         .groupBy("family")
         .count()
-        .where((F.col("count") >= min_titles) & (words <= _MAX_FAMILY_WORDS))
+        .where(F.col("count") >= min_titles)
         .select("family", (F.col("count") * words * words).alias("strength"))
+        .withColumn("opening", F.substring_index("family", " ", _OPENING_WORDS))
     )
-    phrases = F.concat(*[ngrams(F.col("run"), n + 1) for n in range(_MAX_FAMILY_WORDS)])
+    phrases = F.concat(*[ngrams(F.col("run"), n + 1) for n in range(_OPENING_WORDS)])
     runs = titles.select("title_id", F.explode("wide_runs").alias("run"))
-    contained = runs.select("title_id", F.explode(phrases).alias("family"))
+    openings = runs.select("title_id", F.explode(F.array_distinct(phrases)).alias("opening"))
+    begun = materialize(join_groups(openings, families, ["opening"]))
+    is_whole = F.col("opening") == F.col("family")
+    goes_on = F.exists("wide_runs", lambda run: contains_phrase(run, F.col("family")))
+    completed = begun.where(~is_whole).join(titles, "title_id").where(goes_on)
     return (
-        join_groups(contained, families, ["family"])
+        begun.where(is_whole)
+        .union(completed.select(begun.columns))
         .groupBy("title_id")
         .agg(F.max_by("family", F.struct("strength", "family")).alias("family"))
     )

@@ -7,9 +7,9 @@ on the logarithm of pay, lets regions be compared net of their employers.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.functions.salary import is_finite
+from jobtide.functions.salary import finite_pay
 from jobtide.operators.additive_effects import fit_effects, with_fitted
-from jobtide.plans.listings import priced_listings
+from jobtide.plans.listings import current_listings
 from jobtide.sources.storage import materialize, write_table
 
 _FACTORS = ("company_name", "region", "category")
@@ -55,6 +55,7 @@ def region_index(postings: DataFrame) -> DataFrame:
 
 
 def _cells(postings: DataFrame) -> DataFrame:
-    listings = priced_listings(postings, *_FACTORS).dropna().where(is_finite(F.col("pay")))
-    measures = F.count("*").alias("weight"), F.avg(F.ln("pay")).alias("value")
+    priced = postings.withColumn("log_pay", F.ln(finite_pay()))
+    listings = current_listings(priced, *_FACTORS, "log_pay").dropna()
+    measures = F.count("*").alias("weight"), F.avg("log_pay").alias("value")
     return materialize(listings.groupBy(*_FACTORS).agg(*measures))

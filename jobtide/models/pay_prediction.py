@@ -2,9 +2,10 @@
 
 The model is a ridge regression of the logarithm of pay on hashed indicators of the title's terms,
 the employer, the region and the category. Hashing fixes its size however many employers there are.
+Every priced listing takes part, with a Cauchy weight: hourly rates and extra zeros lie far from the
+median, and so pull on the fit only a little.
 """
 
-import math
 from datetime import datetime
 
 from pyspark.ml.feature import HashingTF
@@ -13,40 +14,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.cells import strip_float_suffix
-from jobtide.functions.salary import DEFAULT_TIERS, is_finite
+from jobtide.functions.salary import DEFAULT_TIERS, finite_pay
 from jobtide.functions.text import fold
 from jobtide.models.holdout import Predictions, split, title_terms
 from jobtide.operators.quantiles import exact_quantiles
 from jobtide.plans.listings import current_listings
 from jobtide.sources.storage import materialize
 
-# Pay further than this factor from the median is taken for an hourly rate or for extra zeros.
-_PLAUSIBLE_FACTOR = 12
+# A listing's weight is halved at this many interquartile ranges of log pay from the median.
+_HALF_WEIGHT_RANGES = 2.0
 
 # The penalty weighs as much as this many listings, so rare employers are pulled to the market.
 _PRIOR_LISTINGS = 3.0
 
-# About one hashed feature per training listing, within these powers of two.
-_FEATURE_BITS = (14, 22)
-_MAX_ITERATIONS = 20
+# The fit ends only when a step improves the loss by less than this share.
+_TOLERANCE = 1e-3
+_NO_ITERATION_LIMIT = 2**31 - 1
 
+HASHED_FEATURES = 2**16
 
-def predict_pay(postings: DataFrame, train_before: datetime) -> Predictions:
+
+def predict_pay(
+    postings: DataFrame, train_before: datetime, features: int = HASHED_FEATURES
+) -> Predictions:
     """Learn from the priced listings received before a time, and predict pay for all others.
 
-    The score is the median absolute log error; the baseline always predicts the training median.
+    Terms are hashed to ``features`` weights, whatever the number of listings. The score is the
+    median absolute log error; the baseline always predicts the training median.
     """
     inputs = "subject", "company_name", "region", "category"
-    listings = current_listings(postings, "received_at", "pay", *inputs)
+    postings = postings.withColumn("finite_pay", finite_pay())
+    listings = current_listings(postings, "received_at", "pay", "finite_pay", *inputs)
     listings = materialize(listings.withColumn("terms", _terms()).drop(*inputs))
     training, others = split(listings, "pay", train_before)
-    training = training.where(is_finite(F.col("pay")))
 
+    fractions = {"low": 0.25, "median": 0.5, "high": 0.75}
+    quartiles = exact_quantiles(training, [], "finite_pay", fractions)
+    median, spread = quartiles.select("median", F.ln(F.col("high") / F.col("low"))).first()
     # With nothing to learn from, the start of the middle tier is the only estimate there is.
-    median = exact_quantiles(training, [], "pay", {"median": 0.5}).first()["median"]
     median = median or DEFAULT_TIERS.mid_level
+    label = F.ln(F.col("finite_pay") / median)
+    weight = 1 / (1 + (label / (_HALF_WEIGHT_RANGES * (spread or 1))) ** 2)
+    examples = training.withColumns({"label": label, "weight": weight})
     rows = materialize(
-        _with_log_ratio(others, training, median).select(
+        _with_log_ratio(others, examples, features).select(
             "list_id",
             "row_kind",
             F.col("pay").alias("actual_pay"),
@@ -68,23 +79,22 @@ def _terms() -> Column:
     return F.concat(title_terms(), F.array(*labelled))
 
 
-def _with_log_ratio(others: DataFrame, training: DataFrame, median: float) -> DataFrame:
+def _with_log_ratio(others: DataFrame, examples: DataFrame, features: int) -> DataFrame:
     """Add the predicted logarithm of pay over the median."""
-    limit = math.log(_PLAUSIBLE_FACTOR)
-    examples = training.withColumn("label", F.ln(F.col("pay") / median))
-    examples = examples.where(F.abs("label") <= limit)
-    count, deviation = examples.agg(F.count("*"), F.stddev("label")).first()
-    if not deviation:
+    weight, label = F.col("weight"), F.col("label")
+    sums = F.sum(weight), F.sum(weight * label**2), F.min(label) < F.max(label)
+    total, squares, varies = examples.agg(*sums).first()
+    if not varies:
         return others.withColumn("log_ratio", F.lit(0.0))
 
-    fewest, most = _FEATURE_BITS
-    features = 2 ** min(max(count.bit_length() - 1, fewest), most)
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True)
     model = LinearRegression(
-        regParam=_PRIOR_LISTINGS * deviation / count,
+        predictionCol="log_ratio",
+        weightCol="weight",
+        regParam=_PRIOR_LISTINGS * (squares / total) ** 0.5 / total,
         standardization=False,
         solver="l-bfgs",
-        maxIter=_MAX_ITERATIONS,
+        tol=_TOLERANCE,
+        maxIter=_NO_ITERATION_LIMIT,
     ).fit(hashing.transform(examples))
-    clipped = F.greatest(F.least("prediction", F.lit(limit)), F.lit(-limit))
-    return model.transform(hashing.transform(others)).withColumn("log_ratio", clipped)
+    return model.transform(hashing.transform(others))

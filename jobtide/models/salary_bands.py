@@ -5,75 +5,47 @@ Pay is counted and ranked once. A band is always a range of pay, so a category's
 the bands' medians among the ranked values, and then the points halfway between those.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from jobtide.functions.binding import let
 from jobtide.functions.salary import DEFAULT_TIERS, Tiers
 from jobtide.operators.frames import join_groups
 from jobtide.operators.quantiles import ranked_values
 from jobtide.plans.listings import priced_listings
-from jobtide.sources.storage import materialize
-
-MAX_GATHERED_VALUES = 20_000
+from jobtide.sources.storage import Store, materialize, scratch_tables
 
 _BANDS = range(3)
 
-# Gives the greatest result of a function over the ranked values of a category.
-Lookup = Callable[[Callable[[Column], Column]], Column]
-
 
-def fit_bands(
-    postings: DataFrame,
-    tiers: Tiers = DEFAULT_TIERS,
-    max_passes: int = 30,
-    max_gathered_values: int = MAX_GATHERED_VALUES,
-) -> DataFrame:
+def fit_bands(postings: DataFrame, tiers: Tiers = DEFAULT_TIERS, max_passes: int = 30) -> DataFrame:
     """Each category's non-empty bands, with their listings, centre and range of pay.
 
     A pass moves every listing to the band with the nearest median, the lower one on a tie.
-    Advertised pay repeats a lot, so a category's distinct values usually fit in one row, and all
-    passes in one job. If any category has over ``max_gathered_values``, each pass is a join.
     """
     pay, below = F.col("pay"), F.col("below")
     value = F.struct(pay, below, (below + F.col("occurrences")).alias("end"))
     tier = 1 + (pay >= tiers.mid_level).cast("int") + (pay >= tiers.senior).cast("int")
     ranked = ranked_values(priced_listings(postings, "category"), ["category"], "pay")
-    values = materialize(ranked.select("category", value.alias("value"), tier.alias("tier")))
-
     tier_ends = [F.max(F.when(F.col("tier") == band + 1, F.col("value.end"))) for band in _BANDS]
-    start = values.groupBy("category").agg(
-        F.sort_array(F.collect_set("tier")).alias("numbers"),
-        F.array_compact(F.array(*tier_ends)).alias("ends"),
-    )
-    too_wide = values.groupBy("category").count().where(F.col("count") > max_gathered_values)
-    settle = _settle_within_rows if too_wide.isEmpty() else _settle_by_joins
-    fitted = _per_category(values, settle(values, start, max_passes), _described_bands())
-    return fitted.select("category", F.inline("result")).dropna(subset="band")
-
-
-def _settle_within_rows(values: DataFrame, state: DataFrame, max_passes: int) -> DataFrame:
-    def lookup(result: Callable[[Column], Column]) -> Column:
-        return F.array_max(F.transform("result", result))
-
-    def one_pass(ends: Column, _: Column) -> Column:
-        return let(_centres(ends, lookup), lambda centres: _ends(centres, lookup))
-
-    gathered = _per_category(values, state, F.collect_list("value"))
-    settled = F.aggregate(F.array_repeat(F.lit(0), max_passes), "ends", one_pass)
-    return gathered.select("category", "numbers", settled.alias("ends"))
+    with scratch_tables(postings.sparkSession) as store:
+        values = store(ranked.select("category", value.alias("value"), tier.alias("tier")))
+        start = values.groupBy("category").agg(
+            F.sort_array(F.collect_set("tier")).alias("numbers"),
+            F.array_compact(F.array(*tier_ends)).alias("ends"),
+        )
+        settled = _settle(values, start, max_passes, store)
+        fitted = _per_category(values, settled, _described_bands())
+        return materialize(fitted.select("category", F.inline("result")).dropna(subset="band"))
 
 
-def _settle_by_joins(values: DataFrame, state: DataFrame, max_passes: int) -> DataFrame:
+def _settle(values: DataFrame, state: DataFrame, max_passes: int, store: Store) -> DataFrame:
     ends, result = F.col("ends"), F.col("result")
-    centres, new_ends = _centres(ends, _lookup_in_rows), _ends(result, _lookup_in_rows)
+    centres, new_ends = _centres(ends), _ends(result)
     for _ in range(max_passes):
         outcome = Observation()
         moved = _per_category(values, _per_category(values, state, centres), new_ends)
         moved = moved.observe(outcome, F.count_if(result != ends).alias("changed"))
-        state = materialize(moved.select("category", "numbers", result.alias("ends")))
+        state = store(moved.select("category", "numbers", result.alias("ends")))
         if not outcome.get["changed"]:
             break
     return state
@@ -84,31 +56,25 @@ def _per_category(values: DataFrame, state: DataFrame, result: Column) -> DataFr
     return joined.groupBy("category", "numbers", "ends").agg(result.alias("result"))
 
 
-def _lookup_in_rows(result: Callable[[Column], Column]) -> Column:
-    return F.max(result(F.col("value")))
-
-
 def _bounds(ends: Column, band: int) -> tuple[Column, Column]:
     """The first and last position of a band, counted from 0. The last is null if it is absent."""
     return F.zeroifnull(F.get(ends, band - 1)), F.get(ends, band) - 1
 
 
-def _pay_at(position: Column, lookup: Lookup) -> Column:
-    return lookup(lambda value: F.when(value["below"] <= position, value["pay"]))
+def _pay_at(position: Column) -> Column:
+    return F.max(F.when(F.col("value.below") <= position, F.col("value.pay")))
 
 
-def _centres(ends: Column, lookup: Lookup) -> Column:
-    middles = [F.shiftright(sum(_bounds(ends, band)), 1) for band in _BANDS]
-    return F.array(*[_pay_at(middle, lookup) for middle in middles])
+def _centres(ends: Column) -> Column:
+    return F.array(*[_pay_at(F.shiftright(sum(_bounds(ends, band)), 1)) for band in _BANDS])
 
 
-def _ends(centres: Column, lookup: Lookup) -> Column:
+def _ends(centres: Column) -> Column:
     def end(own: Column, above: Column) -> Column:
-        def stays(pay: Column) -> Column:
-            is_nearer = (pay < above) & (pay - own <= above - pay)
-            return F.when(above.isNull(), own.isNotNull()).otherwise(is_nearer)
-
-        return lookup(lambda value: F.when(stays(value["pay"]), value["end"]))
+        pay = F.col("value.pay")
+        is_nearer = (pay < above) & (pay - own <= above - pay)
+        stays = F.when(above.isNull(), own.isNotNull()).otherwise(is_nearer)
+        return F.max(F.when(stays, F.col("value.end")))
 
     return F.array_compact(F.array(*[end(centres[i], F.get(centres, i + 1)) for i in _BANDS]))
 
@@ -119,9 +85,9 @@ def _described_bands() -> Column:
         return F.struct(
             F.get("numbers", band).alias("band"),
             (last - first + 1).alias("listings"),
-            _pay_at(F.shiftright(first + last, 1), _lookup_in_rows).alias("centre"),
-            _pay_at(first, _lookup_in_rows).alias("lowest_pay"),
-            _pay_at(last, _lookup_in_rows).alias("highest_pay"),
+            _pay_at(F.shiftright(first + last, 1)).alias("centre"),
+            _pay_at(first).alias("lowest_pay"),
+            _pay_at(last).alias("highest_pay"),
         )
 
     return F.array(*map(describe, _BANDS))

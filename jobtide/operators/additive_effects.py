@@ -5,55 +5,67 @@ and its ``weight``. Effects come back as rows of ``factor``, ``level`` and ``eff
 unique, but their sum for each cell is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.operators.frames import join_groups
-from jobtide.sources.storage import materialize
-
-MAX_DENSE_LEVELS = 1_024
+from jobtide.sources.storage import materialize, scratch_tables
 
 _LEVEL = ["factor", "level"]
-_ZERO_EIGENVALUE = 1e-11
-_RELATIVE_RESIDUAL = 1e-11
-_MAX_STEPS = 2_000
+_LEVEL_SCHEMA = "factor STRING, level STRING"
+_RELATIVE_RESIDUAL = 1e-13
 
 
-def fit_effects(
-    cells: DataFrame, many: str, few: Sequence[str], max_dense_levels: int = MAX_DENSE_LEVELS
-) -> DataFrame:
+def fit_effects(cells: DataFrame, many: str, few: Sequence[str]) -> DataFrame:
     """Fit one factor with any number of levels, ``many``, together with some that have ``few``.
 
-    The large factor is eliminated by grouping (Frisch-Waugh-Lovell), which leaves one equation
-    per level of the others, solved exactly. If those have more than ``max_dense_levels`` levels
-    after all, the whole system is solved by conjugate gradients over distributed tables.
+    The large factor is eliminated by grouping (Frisch-Waugh-Lovell), which leaves one unknown per
+    level of the others. Conjugate gradients solve for those: each step is one aggregation, and only
+    vectors with one number per such level are held outside Spark.
     """
-    levels = cells.select(F.inline(_levels(few))).distinct().take(max_dense_levels + 1)
-    if not 0 < len(levels) <= max_dense_levels:
-        return _conjugate_gradients(cells, [many, *few])
-
-    # Levels are numbered by their place in one list, in which those of a factor stand together.
-    levels.sort()
-    factors, names = (list(column) for column in zip(*levels))
-    places = [
-        F.array_position(F.lit([name for of, name in levels if of == factor]), F.col(factor))
-        + (factors.index(factor) - 1)
-        for factor in few
-    ]
-    placed = cells.withColumn("places", F.array(*places).cast("array<int>"))
-    solution = F.lit(_solve_reduced_system(placed, many, len(few), len(levels)))
-
-    explained = sum(solution[F.col("places")[i]] for i in range(len(few)))
-    rest = F.sum(F.col("weight") * (F.col("value") - explained)) / F.sum("weight")
-    large = placed.groupBy(F.lit(many).alias("factor"), F.col(many).alias("level")).agg(rest)
-    solved = F.inline(F.arrays_zip(F.lit(factors), F.lit(names), solution))
-    small = cells.sparkSession.range(1, numPartitions=1).select(solved)
-    return large.union(small).toDF(*_LEVEL, "effect")
+    spark, weight, place = cells.sparkSession, F.col("weight"), F.col("_place")
+    uses = cells.select("*", F.inline(_levels(few)))
+    levels = uses.select(*_LEVEL).distinct().toArrow().sort_by([(n, "ascending") for n in _LEVEL])
+
+    def per_level(name: str, data_type: str, values: np.ndarray) -> DataFrame:
+        table = levels.append_column(name, pa.array(values))
+        return spark.createDataFrame(table, f"{_LEVEL_SCHEMA}, {name} {data_type}")
+
+    def vectors(rows: DataFrame, *values: Column) -> np.ndarray:
+        totals = np.zeros((len(levels), len(values)))
+        for at, *sums in rows.groupBy(place).agg(*map(F.sum, values)).collect():
+            totals[at] = sums
+        return totals.T
+
+    with scratch_tables(spark) as store:
+        uses = store(uses.join(per_level("_place", "BIGINT", np.arange(len(levels))), _LEVEL))
+        mean = (F.sum(weight * F.col("value")) / F.sum(weight)).alias("mean")
+        centred = join_groups(uses, uses.groupBy(many).agg(mean), [many])
+        sizes, scale, target = vectors(
+            centred, weight, weight * F.abs("value"), weight * (F.col("value") - F.col("mean"))
+        )
+        terms = store(_rank_one_terms(uses, many, few))
+
+        def times_matrix(vector: np.ndarray) -> np.ndarray:
+            values = F.split(F.lit(",".join(map(str, vector.tolist()))), ",").cast("array<double>")
+            product = F.aggregate(
+                "entries", F.lit(0.0), lambda total, e: total + e["entry"] * values[e["_place"]]
+            )
+            scaled = terms.select((F.col("scale") * product).alias("product"), "entries")
+            spread = scaled.select("product", F.inline("entries"))
+            return vectors(spread, F.col("product") * F.col("entry"))[0]
+
+        tolerance = _RELATIVE_RESIDUAL**2 * np.sum(scale**2 / sizes)
+        solution = _conjugate_gradients(times_matrix, target, sizes, tolerance)
+        small = per_level("effect", "DOUBLE", solution)
+        # A cell has one row for each small factor, with one part of its fitted value on each.
+        rest = F.sum(weight * (F.col("value") - len(few) * F.col("effect"))) / F.sum(weight)
+        large = uses.join(small, _LEVEL).groupBy(many).agg(rest.alias("effect"))
+        return materialize(small.union(large.select(F.lit(many), many, "effect")))
 
 
 def with_fitted(cells: DataFrame, effects: DataFrame, factors: Sequence[str]) -> DataFrame:
@@ -66,78 +78,39 @@ def with_fitted(cells: DataFrame, effects: DataFrame, factors: Sequence[str]) ->
     return fitted
 
 
-def _solve_reduced_system(placed: DataFrame, many: str, factors: int, size: int) -> np.ndarray:
-    """The normal equations of the ``size`` small levels, less what group means explain, solved."""
-    weight, place = F.col("weight"), F.col("place")
-    axis = F.sequence(F.lit(0), F.lit(size - 1))
-    uses = placed.withColumn("place", F.explode("places"))
-
-    # A profile holds a group's weight at each small level, so ``size`` bounds it.
-    profiles = (
-        uses.groupBy(many, place)
-        .agg(F.sum(weight).alias("weight"), F.sum(weight * F.col("value")).alias("total"))
-        .groupBy(many)
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct(place, weight))).alias("profile"),
-            (F.sum(weight) / factors).alias("group_weight"),
-            (F.sum("total") / F.sum(weight)).alias("mean"),
-        )
-    )
-    dense = F.transform(axis, lambda i: F.zeroifnull(F.col("profile")[i]) / F.col("group_weight"))
-    absorbed = (
-        profiles.withColumn("shares", array_to_vector(dense))
-        .select("shares", "mean", F.explode("profile").alias("place", "weight"))
-        .groupBy(place)
-        .agg(Summarizer.sum(F.col("shares"), weight.cast("double")), F.sum(weight * F.col("mean")))
-    )
-    combinations = placed.groupBy("places").agg(F.sum(weight), F.sum(weight * F.col("value")))
-
-    matrix, target = np.zeros((size, size)), np.zeros(size)
-    for places, combined_weight, total in combinations.collect():
-        matrix[np.ix_(places, places)] += combined_weight
-        target[places] += total
-    scale = matrix.diagonal() ** -0.5
-    for row, shares, total in absorbed.collect():
-        matrix[row] -= shares.toArray()
-        target[row] -= total
-
-    # The system is singular, since a constant can move from one factor to another.
-    eigenvalues, vectors = np.linalg.eigh(matrix * np.outer(scale, scale))
-    identified = eigenvalues > _ZERO_EIGENVALUE
-    basis = vectors[:, identified] * scale[:, None]
-    return basis @ (basis.T @ target / eigenvalues[identified])
-
-
-def _conjugate_gradients(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
-    weight, residual, direction = F.col("weight"), F.col("residual"), F.col("direction")
-
-    def by_level(rows: DataFrame, *totals: Column) -> DataFrame:
-        return rows.select("*", F.inline(_levels(factors))).groupBy(*_LEVEL).agg(*totals)
-
-    def total(rows: DataFrame, value: Column) -> float:
-        return rows.agg(F.sum(value)).first()[0] or 0.0
-
-    start = F.sum(weight).alias("weight"), F.sum(weight * F.col("value")).alias("residual")
-    state = by_level(cells, *start).withColumns(
-        {"effect": F.lit(0.0), "direction": residual / weight}
-    )
-    error = first_error = total(state, residual**2 / weight)
-    for _ in range(_MAX_STEPS):
-        if error <= first_error * _RELATIVE_RESIDUAL**2:
-            return state.select(*_LEVEL, "effect")
-        moved = with_fitted(cells, state.withColumn("effect", direction), factors)
-        images = by_level(moved, F.sum(weight * F.col("fitted")).alias("image"))
-        state = materialize(state.join(images, _LEVEL))
-        step = error / total(state, direction * F.col("image"))
-        state = state.withColumns(
-            {
-                "effect": F.col("effect") + step * direction,
-                "residual": residual - step * F.col("image"),
-            }
-        ).drop("image")
-        last_error, error = error, total(state, residual**2 / weight)
-        state = state.withColumn("direction", residual / weight + error / last_error * direction)
-    raise ArithmeticError(f"the effects did not settle within {_MAX_STEPS} steps")
+def _rank_one_terms(uses: DataFrame, many: str, few: Sequence[str]) -> DataFrame:
+    """The reduced matrix as a sum of ``scale`` times the outer square of sparse ``entries``.
+
+    Each combination of small levels adds its weights, and each level of the large factor takes away
+    what its own mean explains. The number of small levels bounds the entries of a term.
+    """
+
+    def terms(keys: Sequence[str], sign: int) -> DataFrame:
+        weights = uses.groupBy(*keys, "_place").agg(F.sum("weight").cast("double").alias("entry"))
+        entries = F.collect_list(F.struct("_place", "entry")).alias("entries")
+        scale = (sign * len(few) / F.sum("entry")).alias("scale")
+        return weights.groupBy(*keys).agg(scale, entries).drop(*keys)
+
+    return terms(few, 1).union(terms([many], -1))
+
+
+def _conjugate_gradients(
+    times_matrix: Callable[[np.ndarray], np.ndarray],
+    target: np.ndarray,
+    diagonal: np.ndarray,
+    tolerance: float,
+) -> np.ndarray:
+    solution, residual, direction = np.zeros_like(target), target, target / diagonal
+    error = residual @ direction
+    while error > tolerance:
+        image = times_matrix(direction)
+        if (curvature := direction @ image) <= 0:
+            raise ArithmeticError("rounding errors keep the effects from settling")
+        solution = solution + error / curvature * direction
+        residual = residual - error / curvature * image
+        last_error, error = error, residual @ (residual / diagonal)
+        direction = residual / diagonal + error / last_error * direction
+    return solution
 
 
 def _levels(factors: Sequence[str]) -> Column:

@@ -55,9 +55,8 @@ def plain_bands(pays: list[float], max_passes: int) -> list[tuple]:
     return [(band, len(m), statistics.median_low(m), min(m), max(m)) for band, m in bands.items()]
 
 
-@pytest.mark.parametrize("max_gathered_values", [1_000, 10])
 @pytest.mark.parametrize("max_passes", [1, 30])
-def test_salary_bands_match_moving_every_listing(spark, max_passes, max_gathered_values):
+def test_salary_bands_match_moving_every_listing(spark, max_passes):
     chance = random.Random(11)
     categories = {
         "skewed": [1e5 * int(chance.lognormvariate(4.5, 0.6)) for _ in range(300)],
@@ -67,9 +66,8 @@ def test_salary_bands_match_moving_every_listing(spark, max_passes, max_gathered
     }
     pairs = [(category, pay) for category, pays in categories.items() for pay in [*pays, None, 0.0]]
     rows = [posting(n, category=category, **paying(pay)) for n, (category, pay) in enumerate(pairs)]
-    limits = {"max_passes": max_passes, "max_gathered_values": max_gathered_values}
     assert_same_rows(
-        rows_of(fit_bands(postings_of(spark, rows + rows[:9]), **limits)),
+        rows_of(fit_bands(postings_of(spark, rows + rows[:9]), max_passes=max_passes)),
         [(c, *band) for c, pays in categories.items() for band in plain_bands(pays, max_passes)],
     )
 
@@ -149,6 +147,21 @@ def test_pay_is_predicted_even_from_one_listing_or_none(spark):
     assert rows_of(untrained.rows, "predicted_pay") == [(1e7,)] * 2
 
 
+def test_listings_far_from_the_median_are_learnt_from_too(spark):
+    jobs = [("thợ may", 8e6 + n * 1e5) for n in range(60)] + [("phi công", 1e9)] * 25
+    rows = [posting(n, subject=subject, **paying(pay)) for n, (subject, pay) in enumerate(jobs)]
+    rows.append(posting(-1, subject="phi công", min_salary=None))
+    ((predicted,),) = rows_of(predict_pay(postings_of(spark, rows), NOW).rows, "predicted_pay")
+    assert predicted == pytest.approx(1e9, rel=0.2)
+
+
+def test_listings_whose_bounds_overflow_32_bits_reach_the_fits(spark, folder):
+    rows = postings_of(spark, [posting(1, **paying(3e38)), posting(2, min_salary=None)])
+    (fit,) = rows_of(fit_pay_effects(rows, f"{folder}/effects"), "listings", "fitted_pay")
+    assert fit == pytest.approx((1, 3e38))
+    assert rows_of(predict_pay(rows, NOW).rows, "predicted_pay") == [pytest.approx((3e38,))]
+
+
 def test_titles_tell_the_category_without_seeing_test_categories(postings, tmp_path):
     model = classify_titles(postings, END_OF_TRAINING)
     rows = rows_of(model.rows)
@@ -201,6 +214,13 @@ def test_a_flood_of_copies_on_one_day_barely_moves_the_forecast(spark, sample_po
     assert shift < 0.03 * sum(row[4] for row in usual)
 
 
+def test_a_market_that_keeps_growing_is_forecast_to_go_on(spark):
+    days = [day for day in range(21) for _ in range(round(10 * 1.25**day))]
+    rows = [posting(1, timestamp_iso=times.epoch_ms(FIRST_DAY) + d * times.DAY_MS) for d in days]
+    forecast = forecast_postings(postings_of(spark, rows), FIRST_DAY, FIRST_DAY + timedelta(20))
+    assert rows_of(forecast)[-1][-1] == pytest.approx(10 * 1.25**27, rel=0.1)
+
+
 def test_job_families_recover_the_occupations_behind_the_filler(spark):
     occupations = {
         "tài xế xe tải": "1",
@@ -210,6 +230,7 @@ def test_job_families_recover_the_occupations_behind_the_filler(spark):
         "nhân viên kho": "3",
         "nhân viên bán hàng": "4",
         "barista": "4",
+        "kỹ sư vận hành nhà máy điện gió": "5",
     }
     chance, rows, expected = random.Random(12), [], []
     for number in range(1500):

@@ -131,17 +131,17 @@ def test_span_counts_over_more_steps_than_one_bit_set_holds(spark):
     assert_same_rows(rows_of(span_counts(table, "key", ["name"])), expected)
 
 
-@pytest.mark.parametrize(("firms", "max_dense_levels"), [(60, 512), (2, 0)])
-def test_additive_effects_reach_the_least_squares_fit(spark, firms, max_dense_levels):
+@pytest.mark.parametrize(("firms", "places"), [(60, 2), (2, 2), (3, 1_200)])
+def test_additive_effects_reach_the_least_squares_fit(spark, firms, places):
     chance, factors = random.Random(10), ["firm", "place", "trade"]
     cells = {
-        (f"f{chance.randrange(firms)}", chance.choice("ab"), chance.choice("abc"))
-        for _ in range(2 * firms + 12)
+        (f"f{chance.randrange(firms)}", f"p{n % places}", chance.choice("abc"))
+        for n in range(2 * firms + 2 * places + 8)
     }
     rows = [(*cell, chance.choice([1, 2, 500]), chance.gauss(16, 1)) for cell in sorted(cells)]
     rows.append(("alone", "far", "rare", 1, 3.0))
     table = frame(spark, rows, "firm STRING, place STRING, trade STRING, weight LONG, value DOUBLE")
-    effects = fit_effects(table, "firm", factors[1:], max_dense_levels)
+    effects = fit_effects(table, "firm", factors[1:])
 
     levels = sorted({(i, row[i]) for row in rows for i in range(3)})
     design = np.array([[row[i] == level for i, level in levels] for row in rows], dtype=float)
