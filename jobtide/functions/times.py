@@ -11,6 +11,9 @@ MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
+# Earlier listing times are taken for faults, such as zeros or times in seconds.
+FIRST_PLAUSIBLE_YEAR = 2000
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 # ISO 8601: a calendar date with optional time and fraction. A time may have an offset.
@@ -53,6 +56,11 @@ def within_years(ms: Column, first_year: int = 1970) -> Column:
     return within_days(ms, date(first_year, 1, 1), date.max)
 
 
+def is_plausible(ms: Column, now: datetime) -> Column:
+    """Whether a listing time is neither in the future nor a fault, such as a time in seconds."""
+    return ms.between(epoch_ms(date(FIRST_PLAUSIBLE_YEAR, 1, 1)), epoch_ms(now))
+
+
 def within_days(ms: Column, first_day: date, last_day: date) -> Column:
     """Whether a time falls on the given UTC days. Parquet scans can push this test down."""
     return (ms >= epoch_ms(first_day)) & (ms < epoch_ms(last_day) + DAY_MS)

@@ -12,15 +12,14 @@ from jobtide.functions.text import fold
 from jobtide.operators.frames import join_groups, with_computed
 from jobtide.operators.near_keys import with_typo_group
 from jobtide.operators.ranking import top_per_group
+from jobtide.operators.scans import scan, sum_after, sum_before
 from jobtide.plans.listings import current_listings, priced_listings
 from jobtide.schemas import TIME_FIELD
 from jobtide.sources.storage import materialize
 
 _EMPLOYER = "company_name"
 _MARKET = ("region", "category")
-
-# Earlier listing times are taken for faults, such as zeros or times in seconds.
-_FIRST_PLAUSIBLE_YEAR = 2000
+_BLOCKS_PER_MARKET = 1_024
 
 
 def top_by_region(postings: DataFrame, k: int = 10) -> DataFrame:
@@ -89,8 +88,10 @@ def concentration(postings: DataFrame) -> DataFrame:
 def cohort_retention(postings: DataFrame) -> DataFrame:
     """For the employers that first posted in each week, how many posted in each later week."""
     listed, week = F.col(TIME_FIELD), F.col("week")
-    plausible = F.col(_EMPLOYER).isNotNull() & times.within_years(listed, _FIRST_PLAUSIBLE_YEAR)
-    active = postings.where(plausible).select(_EMPLOYER, times.week_start(listed).alias("week"))
+    plausible = postings.where(times.within_years(listed, times.FIRST_PLAUSIBLE_YEAR))
+    active = plausible.dropna(subset=_EMPLOYER).select(
+        _EMPLOYER, times.week_start(listed).alias("week")
+    )
     weeks_since = (F.datediff(week, "cohort_week") / 7).cast("int")
     # After ``distinct`` an employer has at most one row per calendar week.
     cohorts = (
@@ -114,13 +115,19 @@ def pay_premium(postings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("own_listings"), F.sum("pay").alias("own_pay"))
     )
     own_listings, own_pay = F.col("own_listings"), F.col("own_pay")
-    markets = cells.groupBy(*_MARKET).agg(
-        F.sum(own_listings).alias("all_listings"), F.sum(own_pay).alias("all_pay")
-    )
-    other_listings = F.col("all_listings") - own_listings
-    market_pay = (F.col("all_pay") - own_pay) / other_listings
+    # The others are added up on both sides, since one huge salary would swallow them in a total.
+    sides = {
+        "listings_before": sum_before(own_listings),
+        "listings_after": sum_after(own_listings),
+        "pay_before": sum_before(own_pay),
+        "pay_after": sum_after(own_pay),
+    }
+    block = F.pmod(F.xxhash64(_EMPLOYER), _BLOCKS_PER_MARKET)
+    ordered = cells.withColumn("order", F.struct(block, _EMPLOYER))
+    other_listings = F.col("listings_before") + F.col("listings_after")
+    market_pay = (F.col("pay_before") + F.col("pay_after")) / other_listings
     return (
-        join_groups(cells, markets, _MARKET)
+        scan(ordered, _MARKET, "order", block, **sides)
         .where(other_listings > 0)
         .groupBy(_EMPLOYER)
         .agg(

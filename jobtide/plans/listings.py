@@ -4,16 +4,19 @@ A listing returns with every bump, edit and resend. Its current version is the r
 greatest listing time, then the greatest record number, so a late old version never wins.
 """
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtide.functions import salary
+from jobtide.functions import salary, times
 from jobtide.functions.text import fold
 from jobtide.operators import scans
 from jobtide.operators.components import connected_components
 from jobtide.operators.frames import join_groups, with_computed
 from jobtide.operators.ranking import last_per_key
 from jobtide.plans.cleanse import fill_salaries
+from jobtide.plans.maintenance import RETENTION_DAYS
 from jobtide.schemas import SALARY_FIELDS, TIME_FIELD
 from jobtide.sources.storage import materialize
 
@@ -35,6 +38,35 @@ def priced_listings(postings: DataFrame, *columns: str) -> DataFrame:
     return current_listings(postings, *columns, "pay").where(F.col("pay").isNotNull())
 
 
+def survival(postings: DataFrame, now: datetime, retention_days: int = RETENTION_DAYS) -> DataFrame:
+    """Per category and age in days, the Kaplan-Meier share of listings that stay live longer.
+
+    A listing lives from its first listing time until retention after its last. One that is still
+    open at ``now`` counts as at risk up to its present age.
+    """
+    listed, now_ms = F.col(TIME_FIELD), times.epoch_ms(now)
+    lives = (
+        postings.where(F.col("list_id").isNotNull() & times.is_plausible(listed, now))
+        .groupBy("list_id")
+        .agg(
+            F.max_by("category", F.struct(*VERSION_ORDER)).alias("category"),
+            F.min(listed).alias("start"),
+            (F.max(listed) + retention_days * times.DAY_MS).alias("lapse"),
+        )
+    )
+    has_ended = F.col("lapse") < now_ms
+    age = F.floor((F.least("lapse", F.lit(now_ms)) - F.col("start")) / times.DAY_MS).cast("int")
+    ages = lives.groupBy("category", age.alias("age_days")).agg(
+        F.count_if(has_ended).alias("ended_listings"), F.count_if(~has_ended).alias("open_listings")
+    )
+    category, ended = Window.partitionBy("category"), F.col("ended_listings")
+    at_risk = F.sum(ended + F.col("open_listings")).over(category.orderBy(F.desc("age_days")))
+    surviving = F.product(1 - ended / F.col("at_risk")).over(category.orderBy("age_days"))
+    return ages.withColumn("at_risk", at_risk).select(
+        "category", "age_days", "at_risk", ended, "open_listings", surviving.alias("survival")
+    )
+
+
 def version_history(postings: DataFrame, hot_rows: int = scans.HOT_KEY_ROWS) -> DataFrame:
     """Each listing's successive titles and salaries, with the period in which each held.
 

@@ -1,15 +1,17 @@
 """Pay benchmarks. Each listing counts once, in its current version, and only if that is priced."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtide.functions import salary
+from jobtide.functions import salary, times
 from jobtide.functions.salary import DEFAULT_TIERS, Tiers
 from jobtide.operators.frames import join_groups
 from jobtide.operators.quantiles import exact_quantiles
-from jobtide.operators.ranking import top_per_group
-from jobtide.plans.listings import priced_listings
-from jobtide.schemas import SALARY_FIELDS
+from jobtide.operators.ranking import last_per_key, top_per_group
+from jobtide.plans.listings import VERSION_ORDER, priced_listings
+from jobtide.schemas import SALARY_FIELDS, TIME_FIELD
 
 _MARKET = ("region", "category")
 
@@ -68,6 +70,39 @@ def range_coverage(postings: DataFrame, step: int = 1_000_000, steps: int = 100)
     )
 
 
+def weekly_growth(postings: DataFrame, now: datetime) -> DataFrame:
+    """A chained index of each category's pay, from 100, that compares like with like.
+
+    A week's ``pay_ratio`` is the geometric mean over the employers and regions that also advertised
+    the week before. A listing counts once in each week, in its last version of that week.
+    """
+    cell, listed = ["category", "company_name", "region"], F.col(TIME_FIELD)
+    priced = (
+        postings.dropna(subset=["list_id", *cell])
+        .withColumns({"pay": salary.pay(), "week_start": times.week_start(listed)})
+        .where(times.is_plausible(listed, now) & salary.is_finite(F.col("pay")))
+        .select("list_id", "week_start", *VERSION_ORDER, *cell, "pay")
+    )
+    cells = (
+        last_per_key(priced, ["list_id", "week_start"], VERSION_ORDER)
+        .groupBy(*cell, "week_start")
+        .agg(F.count("*").alias("listings"), F.avg("pay").alias("pay"))
+    )
+    # A cell, and then a category, has at most one row per calendar week.
+    week_before = Window.partitionBy(*cell).orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    weeks = (
+        cells.withColumn("growth", F.ln(F.col("pay") / F.max("pay").over(week_before)))
+        .groupBy("category", "week_start")
+        .agg(
+            F.sum("listings").alias("listings"),
+            F.count("growth").alias("matched_cells"),
+            F.exp(F.avg("growth")).alias("pay_ratio"),
+        )
+    )
+    chained = F.product("pay_ratio").over(Window.partitionBy("category").orderBy("week_start"))
+    return weeks.withColumn("pay_index", 100 * F.coalesce(chained, F.lit(1.0)))
+
+
 def tier_shift(postings: DataFrame, tiers: Tiers = DEFAULT_TIERS) -> DataFrame:
     """Each category's postings by stored tier and by the tier of their stated bounds alone.
 
