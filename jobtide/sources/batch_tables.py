@@ -4,19 +4,18 @@ A batch appears whole or not at all, and a second batch of the same name is igno
 lets a job be interrupted and run again. Each table is meant for one writer at a time.
 """
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.operators.frames import cached, join_groups
 from jobtide.operators.ranking import last_per_key
 from jobtide.sources import storage
+from jobtide.sources.commits import CommitLog, due_for_merging
 
-_VERSION = re.compile(r"v\d{12}-(?P<kind>changes|snapshot)-(?P<batch>[\w.-]+)")
-_VERSIONS_BETWEEN_SNAPSHOTS = 16
+_BUCKETS = 1_024
 
 
 @dataclass(frozen=True)
@@ -40,9 +39,10 @@ class AppendTable:
 class KeyedTable:
     """A table with one row per key. ``schema`` is a DDL column list.
 
-    A batch writes only the keys it touches, and reading takes the newest row of each. Once the
-    changes outweigh the last full snapshot, a new one is written and older folders are no longer
-    read, so the cost of writing follows the changes and not the size of the table.
+    A batch writes only the keys it touches, as a new part, and reading takes the newest row of
+    each. Small parts are merged as they pile up, and a note names the few that are live. Rows are
+    ordered by a bucket of their first key, so that a lookup skips the others. The cost of a batch
+    thus follows the batch, and not the table's size or history.
     """
 
     spark: SparkSession
@@ -52,68 +52,78 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        live = self._live_versions()
-        return self._newest(self._rows(live), live)
+        parts = self._state()["parts"]
+        return self._newest(self._rows(parts), parts)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``wanted``."""
-        live, keys = self._live_versions(), wanted.select(*self.keys).distinct()
-        return self._newest(join_groups(self._rows(live), keys, self.keys, "left_semi"), live)
+        """The current rows that match ``wanted`` in the first key, and in any others it has."""
+        parts = self._state()["parts"]
+        if not parts:
+            return self.read()
+        rows, keys = self._rows(parts), [key for key in self.keys if key in wanted.columns]
+        buckets = wanted.agg(F.collect_set(self._bucket())).first()[0]
+        if len(buckets) < _BUCKETS:
+            rows = rows.where(f"_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        found = join_groups(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+        return self._newest(found, parts)
 
     def has_batch(self, batch: str) -> bool:
         """Whether a batch of this name has been applied."""
-        return any(version["batch"] == batch for version in self._versions())
+        return self._log.has_batch(batch)
 
     def last_batch(self) -> str | None:
         """The name of the batch applied last."""
-        versions = self._versions()
-        return versions[-1]["batch"] if versions else None
+        return self._log.last_batch()
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Insert or replace rows. ``rows`` must hold each key at most once."""
-        names = {version["batch"]: version.string for version in self._versions()}
-        if batch in names or not self._snapshot_is_due():
-            name = names.get(batch, f"v{len(names):012}-changes-{batch}")
-            storage.write_once(rows, self.folder, name)
+        if self.has_batch(batch):
+            # A stateful stream commits its state only once the batch's rows have been computed.
+            rows.write.format("noop").mode("append").save()
             return
-        with cached(rows):
-            others = join_groups(self.read(), rows.select(*self.keys), self.keys, "left_anti")
-            name = f"v{len(names):012}-snapshot-{batch}"
-            storage.write_once(rows.unionByName(others), self.folder, name)
+        state = self._state()
+        version = state["version"] + 1
+        parts = [*state["parts"], self._write(rows, version)]
+        if small := due_for_merging(parts, self._size):
+            merged = self._newest(self._rows(small), small)
+            in_ranges = merged.repartitionByRange(self._bucket(), *self.keys)
+            parts[-len(small) :] = [self._write(in_ranges, version)]
+        self._log.commit(batch, lambda _: {"version": version, "parts": parts})
 
     def merge(self, rows: DataFrame, batch: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Fold rows into the table. ``combine`` reduces rows of the same key to one."""
-        if not self._versions():
+        if self.last_batch() is None:
             self.upsert(combine(rows), batch)
         elif not self.has_batch(batch):
             with cached(combine(rows)) as arrived:
                 self.upsert(combine(arrived.unionByName(self.lookup(arrived))), batch)
 
-    def _versions(self) -> list[re.Match]:
-        matches = map(_VERSION.fullmatch, storage.child_names(self.spark, self.folder))
-        return [version for version in matches if version]
-
-    def _live_versions(self) -> list[str]:
-        live = []
-        for version in self._versions():
-            if version["kind"] == "snapshot":
-                live.clear()
-            live.append(f"{self.folder}/{version.string}")
-        return live
-
-    def _snapshot_is_due(self) -> bool:
-        live = self._live_versions()
-        if not live or len(live) % _VERSIONS_BETWEEN_SNAPSHOTS:
-            return False
-        oldest, *changes = (storage.size_in_bytes(self.spark, folder) for folder in live)
-        return sum(changes) >= oldest
-
-    def _rows(self, live: Sequence[str]) -> DataFrame:
-        version = F.regexp_extract("_metadata.file_path", r"/v(\d+)-[^/]*/[^/]*$", 1).cast("long")
-        rows = self.spark.read.schema(self.schema).parquet(*live).withColumn("_version", version)
-        return rows if live else rows.limit(0)
-
-    def _newest(self, rows: DataFrame, live: Sequence[str]) -> DataFrame:
-        if len(live) > 1:
+    @property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.folder}/_commits")
+
+    def _state(self) -> dict:
+        return self._log.state() or {"version": 0, "parts": []}
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.keys[0]), _BUCKETS)
+
+    def _size(self, part: str) -> int:
+        return storage.size_in_bytes(self.spark, f"{self.folder}/{part}")
+
+    def _write(self, rows: DataFrame, version: int) -> str:
+        part = f"v{version:012}-{storage.unique_name()}"
+        marked = rows.withColumns({"_bucket": self._bucket(), "_version": F.lit(version)})
+        marked.sortWithinPartitions("_bucket").write.parquet(f"{self.folder}/{part}")
+        return part
+
+    def _rows(self, parts: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _bucket INT, _version INT")
+        rows = reader.parquet(*[f"{self.folder}/{part}" for part in parts])
+        return rows if parts else rows.limit(0)
+
+    def _newest(self, rows: DataFrame, parts: Sequence[str]) -> DataFrame:
+        rows = rows.drop("_bucket")
+        if len(parts) > 1:
             rows = last_per_key(rows, self.keys, ["_version"])
         return rows.drop("_version")

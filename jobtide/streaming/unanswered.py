@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jobtide.functions.json_text import utf8_text
 from jobtide.operators.frames import cached, join_groups
-from jobtide.sources.batch_tables import AppendTable, KeyedTable
+from jobtide.sources.batch_tables import KeyedTable
 from jobtide.streaming.runner import start_stream
 
 _SLOT = ["list_id", "slot_us"]
@@ -62,21 +62,19 @@ class ArrivalWatch:
     def unanswered(self) -> DataFrame:
         """The messages that no record has answered so far. A late record still clears them."""
         sent_at = F.timestamp_micros("time_us").alias("sent_at")
-        return self._waiting().select("msg_offset", "list_id", sent_at)
+        waiting = self._reported.read().where(~F.col("answered"))
+        return waiting.select("msg_offset", "list_id", sent_at)
 
     def _update(self, events: DataFrame, name: str) -> None:
         sent = events.where("is_message").drop("is_message")
         received = events.where(~F.col("is_message"))
-        new_arrivals = received.groupBy(*_SLOT).agg(
-            F.min("time_us").alias("first_us"), F.max("time_us").alias("last_us")
-        )
-        self._arrivals.append(new_arrivals, name)
+        times = dict.fromkeys(["first_us", "last_us"], F.col("time_us"))
+        new_arrivals = received.withColumns(times).select(*_SLOT, *times)
+        self._arrivals.merge(new_arrivals, name, _extremes)
 
-        # As a literal, this bound lets Parquet skip the arrivals of earlier batches.
-        first_slot = sent.agg(F.min("slot_us")).first()[0]
-        recent = self._arrivals.read().where(F.col("slot_us") >= F.lit(first_slot))
-        opened = self._checked(sent, recent)
-        cleared = self._checked(self._waiting(), new_arrivals)
+        opened = self._checked(sent, self._arrivals.lookup(sent.select("list_id")))
+        waiting = self._reported.lookup(received.select("list_id")).where(~F.col("answered"))
+        cleared = self._checked(waiting, new_arrivals)
         changes = opened.where(~F.col("answered")).unionByName(cleared.where("answered"))
         self._reported.upsert(changes, name)
 
@@ -94,18 +92,21 @@ class ArrivalWatch:
             "msg_offset", *_SLOT, time, answered.eqNullSafe(True).alias("answered")
         )
 
-    def _waiting(self) -> DataFrame:
-        return self._reported.read().where(~F.col("answered"))
-
     @property
     def _wait_us(self) -> int:
         return self.wait // timedelta(microseconds=1)
 
     @property
-    def _arrivals(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/arrivals", _ARRIVALS)
+    def _arrivals(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/arrivals", _ARRIVALS, _SLOT)
 
     @property
     def _reported(self) -> KeyedTable:
-        keys = ["msg_offset", "list_id", "time_us"]
+        keys = ["list_id", "msg_offset", "time_us"]
         return KeyedTable(self.spark, f"{self.folder}/reported", _REPORTED, keys)
+
+
+def _extremes(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy(*_SLOT).agg(
+        F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us")
+    )
