@@ -12,10 +12,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide import flow, schemas
+from jobtide.functions.times import epoch_ms
 from jobtide.operators.frames import spread
 from jobtide.plans import dashboard, maintenance, topic_audit
 from jobtide.plans.changed_ads import ChangedAds
-from jobtide.plans.ingest import ingest_folder, recover_from_json, with_unread_files
+from jobtide.plans.ingest import ingest_folder, recover_from_json
 from jobtide.plans.landing import Landing, land_pages
 from jobtide.queries import all_queries
 from jobtide.session import build_session
@@ -23,7 +24,7 @@ from jobtide.sources.chunk_folders import ChunkFolder
 from jobtide.sources.serving_table import TABLE_NAME, ServingTable
 from jobtide.sources.topics import open_topic
 from jobtide.streaming.cleansing import run_cleansing, start_validating
-from jobtide.streaming.loading import outcome_table, start_ingesting, start_serving
+from jobtide.streaming.loading import Retention, outcome_table, start_serving, watch_folder
 from jobtide.streaming.runner import await_all
 
 Args = argparse.Namespace
@@ -49,10 +50,9 @@ def watch(spark: SparkSession, args: Args) -> DataFrame:
     """Publish the CSV chunks under a folder as they appear, each only once."""
     outcomes = outcome_table(spark, f"{args.progress}/outcomes")
     files = ChunkFolder(spark, args.folder)
-    listing = files.listing()
     options = {"zone": args.zone, "now": args.now, "interval": args.interval}
-    await_all(start_ingesting(files.stream(), args.destination, outcomes, args.progress, **options))
-    return with_unread_files(outcomes.read(), listing)
+    await_all(watch_folder(files, args.destination, outcomes, args.progress, **options))
+    return outcomes.read()
 
 
 def recover(spark: SparkSession, args: Args) -> DataFrame:
@@ -63,7 +63,7 @@ def recover(spark: SparkSession, args: Args) -> DataFrame:
 
 def cleanse(spark: SparkSession, args: Args) -> None:
     """Cleanse the raw topic into the cleansed topic, and print throughput."""
-    options = {"start": args.start, "interval": args.interval}
+    options = {"start": args.start, "added": args.add, "interval": args.interval}
     run_cleansing(spark, args.source, args.destination, args.progress, **options)
 
 
@@ -80,8 +80,12 @@ def replay(spark: SparkSession, args: Args) -> DataFrame:
 
 
 def serve(spark: SparkSession, args: Args) -> None:
-    """Load the cleansed topic into the serving table."""
-    await_all(start_serving(args.source, _table(spark, args), interval=args.interval))
+    """Load the cleansed topic into the serving table, merging small files and expiring old rows."""
+    table = _table(spark, args)
+    table.create()
+    table.add_dimensions(args.add)
+    retention = None if args.keep_days is None else Retention(args.keep_days)
+    await_all(start_serving(args.source, table, retention=retention, interval=args.interval))
 
 
 def migrate(spark: SparkSession, args: Args) -> None:
@@ -106,14 +110,20 @@ def compact(spark: SparkSession, args: Args) -> DataFrame:
     return maintenance.date_sizes(table)
 
 
+def leftovers(spark: SparkSession, args: Args) -> DataFrame:
+    """List the folders that earlier commands wrote and the serving table no longer needs."""
+    return _table(spark, args).leftovers()
+
+
 def backfill(spark: SparkSession, args: Args) -> DataFrame:
     """Insert the raw topic's postings that the serving table lacks."""
     return maintenance.backfill(_table(spark, args), args.source.read(spark))
 
 
 def sql(spark: SparkSession, args: Args) -> DataFrame:
-    """Answer a SQL query over job_postings."""
-    return dashboard.run_sql(_table(spark, args).read(), args.statement)
+    """Answer a SQL query over job_postings, or over job_postings_by_date with listing_date."""
+    since_ms, until_ms = (moment and epoch_ms(moment) for moment in (args.since, args.until))
+    return dashboard.query_table(_table(spark, args), args.statement, since_ms, until_ms)
 
 
 def run(spark: SparkSession, args: Args) -> DataFrame:
@@ -154,6 +164,10 @@ _ARGUMENTS = {
     "--interval": {"help": "run until stopped, with a batch this often, such as '5 seconds'"},
     "--table": {"default": TABLE_NAME, "help": "the serving table's name, or its database's path"},
     "--days": {"type": int, "default": maintenance.RETENTION_DAYS, "help": "days of retention"},
+    "--keep-days": {"type": int, "help": "expire rows listed longer ago than this while loading"},
+    "--add": {"nargs": "+", "default": [], "help": "further ad fields to carry as text dimensions"},
+    "--since": {"type": datetime.fromisoformat, "help": "first listing time to read"},
+    "--until": {"type": datetime.fromisoformat, "help": "read only what was listed before this"},
     "--rows-per-file": {"type": int, "default": maintenance.ROWS_PER_FILE, "help": "most rows"},
     "--output": {"help": "write the whole result to this new folder instead of printing some"},
     "--show": {"type": int, "default": 50, "help": "rows of the result to print"},
@@ -167,16 +181,17 @@ _COMMANDS: dict[Command, str] = {
     ingest: f"folder destination --zone --now {_RESULT}",
     watch: f"folder destination --progress --interval --zone --now {_RESULT}",
     recover: f"folder destination --zone --now {_RESULT}",
-    cleanse: "source destination --progress --start --interval",
+    cleanse: "source destination --progress --start --add --interval",
     validate: "source destination quarantine --progress --start --interval",
     replay: f"source {_RESULT}",
-    serve: "source --table --interval",
+    serve: "source --table --keep-days --add --interval",
     migrate: "--table",
     drop: "--table",
     expire: "--table --days --now",
     compact: f"--table --rows-per-file {_RESULT}",
+    leftovers: f"--table {_RESULT}",
     backfill: f"source --table {_RESULT}",
-    sql: f"statement --table {_RESULT}",
+    sql: f"statement --table --since --until {_RESULT}",
     run: f"pages folder {_LANDING} {_RESULT}",
     query: f"name data_dir {_RESULT}",
 }

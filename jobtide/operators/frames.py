@@ -49,15 +49,17 @@ def fan_out(rows: DataFrame) -> DataFrame:
     return rows.repartition(wide_task_count(rows.sparkSession))
 
 
-def split_long_arrays(rows: DataFrame, name: str, max_items: int = 2_000) -> DataFrame:
+def split_long_arrays(
+    rows: DataFrame, name: str, size: Column, max_items: int = 2_000
+) -> DataFrame:
     """Turn a row with a long array into several with slices of it, dealt out to all tasks.
 
-    Other rows are not shuffled. ``rows`` is read more than once, so it should be cached.
+    Other rows are not shuffled. ``rows`` is read more than once, so it should be stored, with the
+    array's ``size`` in a column of its own.
     """
-    size = F.zeroifnull(F.array_size(name))
     if not rows.where(size > max_items).count():
         return rows
-    starts = F.sequence(F.lit(1), size, F.lit(max_items))
+    starts = F.sequence(F.lit(1), F.size(name), F.lit(max_items))
     slices = F.explode(F.transform(starts, lambda start: F.slice(name, start, max_items)))
     long = rows.where(size > max_items).withColumn(name, slices)
     return rows.where(size <= max_items).unionByName(fan_out(long))

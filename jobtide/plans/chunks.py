@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from jobtide.functions import csv_text, open_json
 from jobtide.functions.binding import let
 from jobtide.functions.json_text import utf8_text
-from jobtide.operators.frames import with_computed
+from jobtide.operators.frames import split_long_arrays, with_computed
+from jobtide.sources.storage import materialize
 
 OK = "ok"
 MISSING = "missing"
 EMPTY = "empty"
+UNREADABLE = "unreadable"
 
 _PREFIX = "jobs_"
 
@@ -38,7 +40,8 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
     """One row per CSV chunk, with ``content`` replaced by ``status``, ``header`` and ``rows``.
 
     ``status`` is missing, not_utf8, empty, malformed (cut off inside quotes, or a record longer
-    than the header) or ok. Only an ok file has rows; their cells are still quoted.
+    than the header) or ok. Only an ok file has rows, as many as ``records``; their cells are still
+    quoted.
     """
 
     def table(records: Column) -> Column:
@@ -61,14 +64,24 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
         with_computed(files.where(is_chunk_file("csv")), "table", parsed)
         .withColumn("status", status)
         .withColumns({"header": F.transform(F.get(lines, 0), csv_text.unquote), "rows": rows})
+        .withColumn("records", _count("rows"))
         .drop("content", "table")
     )
 
 
 def file_outcomes(parsed: DataFrame) -> DataFrame:
     """The ``status`` and number of ``records`` of each parsed CSV file."""
-    records = F.zeroifnull(F.array_size("rows")).cast("long")
-    return parsed.select("folder_id", "file_name", "status", records.alias("records"))
+    return parsed.select("folder_id", "file_name", "status", "records")
+
+
+def all_csv_records(files: DataFrame) -> DataFrame:
+    """The ``csv_records`` of chunk files. Those of an oversized file go on to many cores."""
+    return csv_records(in_slices(materialize(parse_csv_files(files)), "rows"))
+
+
+def in_slices(stored: DataFrame, items: str) -> DataFrame:
+    """Parsed and stored files, with the ``items`` of an oversized one dealt out over many rows."""
+    return split_long_arrays(stored, items, F.col("records"))
 
 
 def csv_records(parsed: DataFrame) -> DataFrame:
@@ -86,12 +99,13 @@ def csv_records(parsed: DataFrame) -> DataFrame:
 
 
 def parse_json_files(files: DataFrame) -> DataFrame:
-    """One row per JSON chunk, with ``content`` replaced by its ``objects``.
+    """One row per JSON chunk, with ``content`` replaced by its ``objects``, as many as ``records``.
 
     They are null unless the file is one complete UTF-8 array of objects.
     """
     objects = open_json.parse_object_array(utf8_text(F.col("content")))
-    return with_computed(files.where(is_chunk_file("json")), "objects", objects).drop("content")
+    parsed = with_computed(files.where(is_chunk_file("json")), "objects", objects)
+    return parsed.withColumn("records", _count("objects")).drop("content")
 
 
 def json_records(parsed: DataFrame) -> DataFrame:
@@ -100,3 +114,7 @@ def json_records(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("object", F.explode("objects")).select(
         "folder_id", "file_name", cells.alias("cells")
     )
+
+
+def _count(items: str) -> Column:
+    return F.zeroifnull(F.array_size(items)).cast("long")

@@ -3,6 +3,8 @@
 Every step works row by row, so it serves batches and streams alike.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,19 +13,19 @@ from jobtide.functions import salary
 from jobtide.functions.binding import let
 from jobtide.functions.json_text import parse_document, utf8_text
 from jobtide.functions.salary import DEFAULT_TIERS, Tiers
-from jobtide.schemas import CLEANSED_FIELDS, POSTING, SALARY_FIELDS, SERVING, TIME_FIELD
+from jobtide.schemas import CLEANSED_FIELDS, POSTING, SALARY_FIELDS, SERVING, TIME_FIELD, with_texts
 
 _NUMERIC_FIELDS = (*SALARY_FIELDS, TIME_FIELD)
 _AS_NUMBERS = T.StructType([POSTING[name] for name in _NUMERIC_FIELDS])
 _AS_TEXTS = T.StructType([T.StructField(name, T.StringType()) for name in _NUMERIC_FIELDS])
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Replace ``msg_value`` by the nine posting fields.
+def decode(messages: DataFrame, added: Sequence[str] = ()) -> DataFrame:
+    """Replace ``msg_value`` by the nine posting fields, and any ``added`` ones as text.
 
     No message is dropped: a mistyped field is null, and an unreadable message is null throughout.
     """
-    posting = parse_document(utf8_text(F.col("msg_value")), POSTING)
+    posting = parse_document(utf8_text(F.col("msg_value")), with_texts(POSTING, added))
     return messages.select("*", F.inline(F.array(posting))).drop("msg_value")
 
 
@@ -54,22 +56,24 @@ def status_counts() -> list[Column]:
     ]
 
 
-def cleansed_messages(messages: DataFrame, tiers: Tiers = DEFAULT_TIERS) -> DataFrame:
-    """For each raw message, an unkeyed one of the 13 cleansed fields, nulls omitted.
+def cleansed_messages(
+    messages: DataFrame, tiers: Tiers = DEFAULT_TIERS, added: Sequence[str] = ()
+) -> DataFrame:
+    """For each raw message, an unkeyed one of the 13 cleansed and any ``added`` fields.
 
-    It keeps the ``msg_offset`` of the message it came from.
+    Nulls are omitted. It keeps the ``msg_offset`` and ``sent_at`` of the message it came from.
     """
-    value = F.to_json(F.struct(*CLEANSED_FIELDS), {"ignoreNullFields": "true"})
-    cleansed = with_status_flags(cleanse(decode(messages), tiers))
-    return cleansed.select("msg_offset", value.alias("msg_value"))
+    value = F.to_json(F.struct(*CLEANSED_FIELDS, *added), {"ignoreNullFields": "true"})
+    cleansed = with_status_flags(cleanse(decode(messages, added), tiers))
+    return cleansed.select("msg_offset", "sent_at", value.alias("msg_value"))
 
 
-def decode_cleansed(messages: DataFrame) -> DataFrame:
-    """Replace the ``msg_value`` of cleansed messages by their 13 fields."""
-    schema = T.StructType(list(SERVING)).add("success", "integer").add("failure", "integer")
-    fields = F.from_json(F.col("msg_value").cast("string"), schema)
+def decode_cleansed(messages: DataFrame, added: Sequence[str] = ()) -> DataFrame:
+    """Replace the ``msg_value`` of cleansed messages by their 13 and any ``added`` fields."""
+    schema = with_texts(SERVING, added).add("success", "integer").add("failure", "integer")
+    fields = F.inline(F.array(F.from_json(F.col("msg_value").cast("string"), schema)))
     others = [name for name in messages.columns if name != "msg_value"]
-    return messages.select("*", F.inline(F.array(fields))).select(*others, *CLEANSED_FIELDS)
+    return messages.select("*", fields).select(*others, *CLEANSED_FIELDS, *added)
 
 
 def fault(payload: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions import salary, times
 from jobtide.schemas import INDEXED_DIMENSIONS, SERVING, TIME_FIELD
-from jobtide.sources.serving_table import TABLE_NAME
+from jobtide.sources.serving_table import TABLE_NAME, ServingTable
 
 TOP_SENIOR_EMPLOYERS = """
     WITH leaders AS (
@@ -39,6 +39,20 @@ def run_sql(cleansed: DataFrame, statement: str) -> DataFrame:
     return cleansed.sparkSession.sql(statement)
 
 
+def query_table(
+    table: ServingTable, statement: str, since_ms: int | None = None, until_ms: int | None = None
+) -> DataFrame:
+    """Answer a Spark SQL query over the stored table, opening only the dates of a time range.
+
+    ``job_postings`` has the declared columns. ``job_postings_by_date`` also has ``listing_date``,
+    by which the statement itself can leave dates unopened.
+    """
+    dated = table.read_dated(since_ms, until_ms)
+    dated.createOrReplaceTempView(f"{TABLE_NAME}_by_date")
+    dated.drop("listing_date").createOrReplaceTempView(TABLE_NAME)
+    return table.spark.sql(statement)
+
+
 def filter_dimensions(cleansed: DataFrame, allowed: Mapping[str, Collection[str]]) -> DataFrame:
     """The postings that have one of the allowed values, as exact text, in every given dimension."""
     for dimension, values in allowed.items():

@@ -8,6 +8,7 @@ from jobtide.functions.json_text import utf8_text
 from jobtide.operators.frames import with_computed
 from jobtide.plans import chunks
 from jobtide.schemas import POSTING_FIELDS, SALARY_FIELDS, TIME_FIELD
+from jobtide.sources.storage import materialize
 
 
 def ingest_losses(files: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def ingest_losses(files: DataFrame) -> DataFrame:
         .when((field == TIME_FIELD) & times.parse_iso(text).isNull(), "bad_time")
     )
     return (
-        chunks.csv_records(chunks.parse_csv_files(files))
+        chunks.all_csv_records(files)
         .withColumn("field", F.explode(F.lit(list(POSTING_FIELDS))))
         .withColumn("cell_text", F.coalesce(F.try_element_at("cells", field), F.lit("")))
         .withColumn("reason", reason)
@@ -61,8 +62,9 @@ def reconcile_twins(files: DataFrame) -> DataFrame:
     json_ids = F.transform("objects", lambda ad: open_json.as_text(open_json.member(ad, "ad_id")))
 
     def ids_of(parsed: DataFrame, ids: Column, size: str, sign: int) -> DataFrame:
-        listed = parsed.select("folder_id", chunks.chunk_of_file().alias("chunk"), ids.alias("ids"))
-        sized = listed.withColumn(size, F.array_size("ids").cast("long"))
+        listed = parsed.withColumns({"chunk": chunks.chunk_of_file(), "ids": ids})
+        counted = listed.withColumn(size, F.array_size("ids").cast("long"))
+        sized = chunks.in_slices(materialize(counted.select(*chunk, size, "records", "ids")), "ids")
         return sized.select(*chunk, size, F.posexplode_outer("ids").alias("position", "id")).select(
             *chunk,
             size,

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from jobtide.functions import cells, times
 from jobtide.functions.json_text import merge_objects
-from jobtide.operators.frames import cached, split_long_arrays
 from jobtide.plans import chunks
 from jobtide.schemas import CODE_FIELDS, POSTING_FIELDS, SALARY_FIELDS, TEXT_FIELDS, TIME_FIELD
-from jobtide.sources.chunk_folders import ChunkFolder
-from jobtide.sources.storage import materialize
+from jobtide.sources import storage
+from jobtide.sources.chunk_folders import ChunkFolder, named_files
+from jobtide.sources.storage import materialize, scratch_tables
 from jobtide.sources.topics import Topic
 
 _FILE = ["folder_id", "file_name"]
@@ -31,26 +31,33 @@ def ingest_folder(
     now: datetime | None = None,
 ) -> DataFrame:
     """Publish the CSV chunks anywhere under a folder, and return each file's outcome."""
-    files = ChunkFolder(spark, folder)
-    listing = materialize(files.listing())
-    return with_unread_files(ingest_files(files.read(), destination, zone, now), listing)
-
-
-def with_unread_files(outcomes: DataFrame, listing: DataFrame) -> DataFrame:
-    """Add the listed CSV chunks that gave no content: empty ones, and those missing since."""
-    unread = F.when(F.col("is_empty"), chunks.EMPTY).otherwise(chunks.MISSING)
-    return outcomes.join(listing.where(chunks.is_chunk_file("csv")), _FILE, "full").select(
-        *_FILE,
-        F.coalesce("status", unread).alias("status"),
-        F.zeroifnull("records").alias("records"),
-    )
+    files = ChunkFolder(spark, folder, skip_unreadable=True)
+    return with_unread_files(ingest_files(files.read(), destination, zone, now), files.uris())
+
+
+def with_unread_files(outcomes: DataFrame, uris: DataFrame) -> DataFrame:
+    """Add the listed CSV chunks that gave no content: empty, missing by now, or unreadable.
+
+    Only those few are looked at again, to tell which.
+    """
+    spark = outcomes.sparkSession
+
+    def status(path: str) -> str:
+        if not storage.exists(spark, path):
+            return chunks.MISSING
+        return chunks.UNREADABLE if storage.size_in_bytes(spark, path) else chunks.EMPTY
+
+    unread = named_files(uris).where(chunks.is_chunk_file("csv")).join(outcomes, _FILE, "left_anti")
+    rows = [(folder, name, status(path), 0) for folder, name, path in unread.collect()]
+    return outcomes.union(spark.createDataFrame(rows, outcomes.schema)) if rows else outcomes
 
 
 def ingest_files(
     files: DataFrame, destination: Topic, zone: str = "UTC", now: datetime | None = None
 ) -> DataFrame:
     """Publish every record of the sound CSV chunks, and return each file's outcome."""
-    with cached(chunks.parse_csv_files(files)) as parsed:
+    with scratch_tables(files.sparkSession) as store:
+        parsed = store(chunks.parse_csv_files(files))
         destination.publish(csv_messages(parsed, zone, now))
         return materialize(chunks.file_outcomes(parsed))
 
@@ -63,13 +70,13 @@ def recover_from_json(
     Returns the chunks that neither file can supply, with ``csv_status`` and ``json_status``.
     """
     files = files.withColumn("chunk", chunks.chunk_of_file())
-    csv = materialize(chunks.parse_csv_files(files).select(*_CHUNK, "status"))
     is_sound = F.col("status") == chunks.OK
-    needed = files.join(csv.where(is_sound), _CHUNK, "left_anti")
-    with cached(chunks.parse_json_files(needed)) as twins:
-        records = chunks.json_records(split_long_arrays(twins, "objects"))
+    with scratch_tables(files.sparkSession) as store:
+        csv = store(chunks.parse_csv_files(files).select(*_CHUNK, "status"))
+        twins = store(chunks.parse_json_files(files.join(csv.where(is_sound), _CHUNK, "left_anti")))
+        records = chunks.json_records(chunks.in_slices(twins, "objects"))
         destination.publish(to_messages(records, zone, now))
-        twin_status = F.when(F.col("objects").isNull(), "unreadable").otherwise(chunks.OK)
+        twin_status = F.when(F.col("objects").isNull(), chunks.UNREADABLE).otherwise(chunks.OK)
         both = twins.select(*_CHUNK, twin_status.alias("json_status")).join(
             csv.where(~is_sound).withColumnRenamed("status", "csv_status"), _CHUNK, "full"
         )
@@ -105,8 +112,8 @@ def to_messages(records: DataFrame, zone: str = "UTC", now: datetime | None = No
 
 
 def csv_messages(parsed: DataFrame, zone: str = "UTC", now: datetime | None = None) -> DataFrame:
-    """The messages of parsed and cached CSV files. An oversized file's are made on many cores."""
-    return to_messages(chunks.csv_records(split_long_arrays(parsed, "rows")), zone, now)
+    """The messages of parsed and stored CSV files. An oversized file's are made on many cores."""
+    return to_messages(chunks.csv_records(chunks.in_slices(parsed, "rows")), zone, now)
 
 
 def published_records(messages: DataFrame) -> DataFrame:

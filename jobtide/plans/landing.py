@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from jobtide.functions import csv_text, open_json, times
 from jobtide.functions.binding import let
-from jobtide.operators.frames import cached
+from jobtide.operators.frames import with_computed
 from jobtide.operators.scans import scan, sum_before
 from jobtide.plans import chunks
 from jobtide.plans.pages import JOB_CATEGORY, in_category, list_time_ms, parse_pages, skipped_pages
 from jobtide.schemas import TIME_FIELD
 from jobtide.sources.chunk_folders import ChunkFolder
-from jobtide.sources.storage import materialize, write_table
+from jobtide.sources.storage import materialize, scratch_tables, write_table
 
 log = logging.getLogger(__name__)
 
@@ -47,16 +47,25 @@ class LandingReport:
     ad_count: int
     skipped_pages: DataFrame
 
+    def read_back(self) -> DataFrame:
+        """The landed files with their content. Raises if any is gone, emptied or damaged."""
+        files = self.chunk_folder.read()
+        if (found := self.chunk_folder.count()) != self.file_count:
+            raise OSError(f"only {found} of {self.file_count} landed files could be read back")
+        return files
+
 
 def land_pages(pages: DataFrame, folder: str, landing: Landing = Landing()) -> LandingReport:
     """Write every crawl's chunks under ``folder/chunks``, and the two reports beside them."""
     chunk_folder = ChunkFolder(pages.sparkSession, f"{folder}/chunks")
-    with cached(wanted_ads(parse_pages(pages), landing.category)) as parsed:
-        layout = materialize(page_layout(parsed, landing.budget))
+    with scratch_tables(pages.sparkSession) as store:
+        parsed = store(wanted_ads(parse_pages(pages), landing.category))
+        layout = store(page_layout(parsed, landing.budget))
         ads = stamp_ads(number_ads(parsed, layout, landing.chunk_size), landing)
         chunk_folder.write(chunk_texts(ads))
-        skipped = write_table(skipped_pages(parsed), f"{folder}/skipped_pages")
-    files = write_table(file_sizes(layout, landing.chunk_size), f"{folder}/files")
+        failed = parsed.where(F.col("n_ads").isNull()).withColumn("ads", F.lit(None))
+        skipped = write_table(skipped_pages(failed), f"{folder}/skipped_pages")
+        files = write_table(file_sizes(layout, landing.chunk_size), f"{folder}/files")
     ads_in_csv = F.sum(F.when(chunks.is_chunk_file("csv"), F.col("n_rows")))
     file_count, ad_count = files.agg(F.count("*"), F.zeroifnull(ads_in_csv)).first()
     log.info("landed %d ads in %d files under %s", ad_count, file_count, chunk_folder.path)
@@ -115,15 +124,16 @@ def file_sizes(layout: DataFrame, chunk_size: int) -> DataFrame:
     )
 
 
-def number_ads(wanted: DataFrame, layout: DataFrame, chunk_size: int) -> DataFrame:
-    """One row per landed ``ad``, with its ``ad_no`` within the crawl and its ``chunk``."""
+def number_ads(wanted: DataFrame, layout: DataFrame, chunk_size: int, *carried: str) -> DataFrame:
+    """One row per landed ``ad``, with its ``ad_no``, its ``chunk`` and ``carried`` page columns."""
     taken = F.slice("ads", 1, F.col("taken").cast("int"))
     ads = wanted.join(layout, ["crawl_id", "page"]).select(
-        "crawl_id", "page", "ads_before", F.posexplode(taken).alias("position", "ad")
+        "crawl_id", "page", "ads_before", *carried, F.posexplode(taken).alias("position", "ad")
     )
     ad_no = F.col("ads_before") + F.col("position") + 1
     chunk = chunks.chunk_name(F.ceil(ad_no / chunk_size))
-    return ads.select("crawl_id", "page", ad_no.alias("ad_no"), chunk.alias("chunk"), "ad")
+    numbers = ad_no.alias("ad_no"), chunk.alias("chunk")
+    return ads.select("crawl_id", "page", *numbers, "ad", *carried)
 
 
 def stamp_ads(ads: DataFrame, landing: Landing) -> DataFrame:
@@ -146,15 +156,16 @@ def chunk_tables(stamped: DataFrame) -> DataFrame:
     names = F.flatten(F.transform("items", lambda item: F.map_keys(item["ad"])))
 
     def row(item: Column) -> Column:
-        time = open_json.marked(item[TIME_FIELD])
-        return F.transform(
-            "header", lambda name: F.when(name == time_name, time).otherwise(item["ad"][name])
-        )
+        def cell(name: Column, _: Column, value: Column) -> Column:
+            return F.when(name == time_name, open_json.marked(item[TIME_FIELD])).otherwise(value)
+
+        return F.map_values(F.map_zip_with("columns", item["ad"], cell))
 
     return (
         stamped.groupBy("crawl_id", "chunk")
         .agg(in_order.alias("items"))
         .withColumn("header", F.array_union(names, F.array(time_name)))
+        .transform(with_computed, "columns", F.map_from_arrays("header", "header"))
         .select("crawl_id", "chunk", "header", F.transform("items", row).alias("rows"))
     )
 
@@ -171,9 +182,9 @@ def chunk_texts(stamped: DataFrame) -> DataFrame:
     return chunk_tables(stamped).select("crawl_id", F.explode(texts).alias("file_name", "text"))
 
 
-def read_landed_ads(chunk_folder: ChunkFolder, chunk_size: int) -> DataFrame:
+def read_landed_ads(report: LandingReport, chunk_size: int) -> DataFrame:
     """The ads in landed JSON files, with the ``crawl_id``, ``ad_no`` and ``chunk`` they had."""
-    files = chunks.parse_json_files(chunk_folder.read())
+    files = chunks.parse_json_files(report.read_back())
     chunk_no = F.regexp_extract("file_name", r"\d+", 0).cast("long")
     numbered = files.select(
         landed_crawl_id(),
@@ -194,9 +205,15 @@ def landed_crawl_id() -> Column:
 def chunk_manifest(pages: DataFrame, landing: Landing = Landing()) -> DataFrame:
     """The chunks that landing would write, with their rows, pages and number of fields."""
     wanted = wanted_ads(parse_pages(pages), landing.category)
-    names = materialize(wanted.withColumn("ads", F.transform("ads", F.map_keys)))
-    ads = number_ads(names, page_layout(names, landing.budget), landing.chunk_size)
-    fields = F.transform(F.array_distinct(F.flatten(F.collect_set("ad"))), open_json.as_text)
+    shapes = F.transform("ads", F.map_keys)
+    # Ads with the same fields share one list of them, so a page stores and shuffles only a few.
+    compact = with_computed(wanted, "shapes", F.array_distinct(shapes)).withColumn(
+        "ads", F.transform(shapes, lambda shape: F.array_position("shapes", shape).cast("int"))
+    )
+    compact = materialize(compact)
+    ads = number_ads(compact, page_layout(compact, landing.budget), landing.chunk_size, "shapes")
+    names = F.flatten(F.collect_set(F.element_at("shapes", F.col("ad"))))
+    fields = F.transform(F.array_distinct(names), open_json.as_text)
     manifest = ads.groupBy("crawl_id", "chunk").agg(
         F.count("*").alias("n_rows"),
         F.min("page").alias("first_page"),

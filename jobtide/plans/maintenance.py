@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from jobtide.functions import times
 from jobtide.functions.cells import float_text_as_digits, repair_code
 from jobtide.functions.salary import DEFAULT_TIERS, Tiers
+from jobtide.operators.frames import join_groups
 from jobtide.operators.ranking import first_per_key
 from jobtide.plans.cleanse import cleanse, decode
 from jobtide.schemas import CODE_FIELDS, SERVING, TIME_FIELD
-from jobtide.session import many_small_files
+from jobtide.sources.commits import MAX_PARTS
 from jobtide.sources.serving_table import ServingTable
-from jobtide.sources.storage import materialize, write_table
+from jobtide.sources.storage import materialize, scratch_tables, write_table
 
 RETENTION_DAYS = 7
 ROWS_PER_FILE = 50_000
@@ -31,24 +32,38 @@ def retention_cutoff_ms(as_of: datetime, days: int = RETENTION_DAYS) -> int:
 
 
 def expire(table: ServingTable, as_of: datetime, days: int = RETENTION_DAYS) -> None:
-    """Remove the rows listed more than ``days`` before ``as_of``, and those without a time.
+    """Remove the rows listed more than ``days`` before ``as_of``, and those without a time."""
+    expire_before(table, retention_cutoff_ms(as_of, days))
+
+
+def expire_before(table: ServingTable, cutoff_ms: int) -> None:
+    """Remove the rows listed before a time, and those without one.
 
     Earlier dates are dropped unread. Only the cutoff's own date and the partitions without a date,
     which also hold times beyond the year 9999, can need rewriting.
     """
-    cutoff_ms = retention_cutoff_ms(as_of, days)
+    table.settle()
     stays = (F.col(TIME_FIELD) >= cutoff_ms).eqNullSafe(True)
     expired, mixed = [], []
-    for partition in table.settle():
+    for partition in table.partitions():
         day = partition.listing_date
         if day and times.epoch_ms(day) + times.DAY_MS <= cutoff_ms:
             expired.append(partition)
         elif not day or times.epoch_ms(day) < cutoff_ms:
             mixed.append(partition)
-    table.drop_partitions(expired)
     rows = table.read_partitions(mixed)
-    if not rows.where(~stays).isEmpty():
-        table.replace_partitions(mixed, rows.where(stays))
+    if mixed and not rows.where(~stays).isEmpty():
+        table.replace_partitions(expired + mixed, rows.where(stays))
+    elif expired:
+        table.replace_partitions(expired, None)
+
+
+def merge_small_loads(table: ServingTable, max_per_date: int = MAX_PARTS) -> None:
+    """Merge the small loads of each date that has more than ``max_per_date``, changing no row."""
+    if small := table.small_partitions(max_per_date):
+        table.settle()
+        rows = table.read_partitions(small).hint("rebalance", "listing_date")
+        table.replace_partitions(small, rows)
 
 
 def compact(table: ServingTable, rows_per_file: int = ROWS_PER_FILE) -> None:
@@ -58,33 +73,35 @@ def compact(table: ServingTable, rows_per_file: int = ROWS_PER_FILE) -> None:
     place in its file and the sizes of the files before it. So rows go straight to their new file
     in one shuffle, and a hot date is spread over as many tasks as it has files.
     """
-    partitions = table.settle()
-    with many_small_files(table.spark):
+    table.settle()
+    partitions = table.partitions()
+    with scratch_tables(table.spark) as store:
         by_file = table.read_partitions(partitions).groupBy("listing_date", _file())
-        files = materialize(by_file.agg(F.count("*").alias("postings")))
-    fewest = F.ceil(F.sum("postings") / rows_per_file)
-    tidy = (F.count("*") == fewest) & (F.max("postings") <= rows_per_file)
-    dates = files.groupBy("listing_date").agg(tidy.alias("tidy")).where(~F.col("tidy"))
-    untidy = {row.listing_date for row in dates.collect()}
-    if not untidy:
-        return
-
-    earlier_files = Window.partitionBy("listing_date").orderBy("file")
-    rows_before = F.sum("postings").over(earlier_files) - F.col("postings")
-    partitions = [partition for partition in partitions if partition.listing_date in untidy]
-    rows = (
-        table.read_partitions(partitions)
-        .select("*", _file(), "_metadata.row_index")
-        .join(files.select("file", rows_before.alias("rows_before")), "file")
-    )
-    new_file = F.floor((F.col("rows_before") + F.col("row_index")) / rows_per_file)
-    table.replace_partitions(partitions, rows.repartition("listing_date", new_file), rows_per_file)
+        files = store(by_file.agg(F.count("*").alias("postings")))
+        fewest = F.ceil(F.sum("postings") / rows_per_file)
+        tidy = (F.count("*") == fewest) & (F.max("postings") <= rows_per_file)
+        dates = files.groupBy("listing_date").agg(tidy.alias("tidy")).where(~F.col("tidy"))
+        untidy = {row.listing_date for row in dates.collect()}
+        if not untidy:
+            return
+
+        earlier_files = Window.partitionBy("listing_date").orderBy("file")
+        rows_before = F.sum("postings").over(earlier_files) - F.col("postings")
+        partitions = [partition for partition in partitions if partition.listing_date in untidy]
+        rows = (
+            table.read_partitions(partitions)
+            .select("*", _file(), "_metadata.row_index")
+            .join(files.select("file", rows_before.alias("rows_before")), "file")
+        )
+        new_file = F.floor((F.col("rows_before") + F.col("row_index")) / rows_per_file)
+        dealt = rows.repartition("listing_date", new_file)
+        table.replace_partitions(partitions, dealt, rows_per_file)
 
 
 def date_sizes(table: ServingTable) -> DataFrame:
     """The postings, salary sum and data files of each listing date."""
     return (
-        table.spark.table(table.name)
+        table.read_partitions(table.partitions())
         .groupBy("listing_date")
         .agg(
             F.count("*").alias("postings"),
@@ -97,12 +114,14 @@ def date_sizes(table: ServingTable) -> DataFrame:
 def backfill(table: ServingTable, messages: DataFrame, tiers: Tiers = DEFAULT_TIERS) -> DataFrame:
     """Insert the raw messages whose listing and time the table lacks, and return them.
 
-    Of several such messages with the same listing and time, the lowest offset is taken.
+    Of several such messages with the same listing and time, the lowest offset is taken. Where that
+    is null or tied, the earliest sent is, and then the least payload.
     """
     version = ["list_id", TIME_FIELD]
-    offered = decode(messages.select("msg_offset", "msg_value")).dropna(subset=version)
+    order = F.struct("msg_offset", "sent_at", "msg_value").alias("order")
+    offered = decode(messages.select("msg_offset", "msg_value", order)).dropna(subset=version)
     stored = table.read().select(*version).distinct()
-    missed = first_per_key(offered, version, ["msg_offset"]).join(stored, version, "left_anti")
+    missed = first_per_key(join_groups(offered, stored, version, "left_anti"), version, ["order"])
     inserted = materialize(cleanse(missed, tiers).select("msg_offset", *SERVING.names))
     table.append(inserted)
     return inserted

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions import open_json
 from jobtide.operators.frames import with_computed
-from jobtide.sources.storage import materialize
+from jobtide.schemas import SALARY_FIELDS, TEXT_FIELDS
 
 # The category code that the crawler asks the listing for.
 JOB_CATEGORY = "13010"
@@ -43,23 +43,13 @@ def all_ads(pages: DataFrame) -> DataFrame:
     return parse_pages(pages).select("crawl_id", "page", "fetched_at", ads)
 
 
-def tabulate(ads: DataFrame, max_columns: int = 200) -> DataFrame:
-    """Replace ``ad`` by a text column for each field that any ad has, null where it lacks one.
+def tabulate(ads: DataFrame) -> DataFrame:
+    """Replace ``ad`` by its posting fields as text, null where it lacks one, and ``fields``.
 
-    The commonest fields get the columns. Any beyond ``max_columns``, and any whose name differs
-    from a column's only by case, are kept in the map ``other_fields``.
+    That map holds every field of the ad, so the table has one shape however many there are.
     """
-    ad, ads = F.col("ad"), materialize(ads)
-    uses = ads.select(F.explode(open_json.names(ad)).alias("name")).groupBy("name").count()
-    commonest = uses.orderBy(F.desc("count"), "name").limit(max_columns)
-    kept = ads.drop("ad").columns
-    columns = {name.lower(): None for name in (*kept, "other_fields")}
-    for (field,) in commonest.select(open_json.as_text(F.col("name"))).collect():
-        columns.setdefault(field.lower(), field)
-    fields = sorted(field for field in columns.values() if field is not None)
-    others = F.map_filter(ad, lambda name, _: ~name.isin(fields)).alias("other_fields")
-    texts = ads.withColumn("ad", open_json.as_text_map(ad))
-    return texts.select(*kept, *[ad[field].alias(field) for field in fields], others)
+    named = [ad_text(name) for name in (*TEXT_FIELDS, *SALARY_FIELDS, "list_time")]
+    return ads.select("*", *named, open_json.as_text_map(F.col("ad")).alias("fields")).drop("ad")
 
 
 def ad_text(name: str) -> Column:

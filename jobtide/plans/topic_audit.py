@@ -66,7 +66,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 def trace_listings(files: DataFrame, messages: DataFrame, postings: DataFrame) -> DataFrame:
     """Each listing's records in the files, on the topic and in the log, and where it got lost."""
     stages = {
-        "file_records": ingest.normalise(chunks.csv_records(chunks.parse_csv_files(files))),
+        "file_records": ingest.normalise(chunks.all_csv_records(files)),
         "messages": messages.select(F.explode(F.array(_payload_list_id())).alias("list_id")),
         "stored_records": postings.select("record_no", "list_id").distinct(),
     }

@@ -41,7 +41,7 @@ def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_encode_cleansed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON text that each raw message becomes on the cleansed topic."""
-    return cleanse.cleansed_messages(MESSAGES.read(spark, data_dir))
+    return cleanse.cleansed_messages(MESSAGES.read(spark, data_dir)).drop("sent_at")
 
 
 def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:

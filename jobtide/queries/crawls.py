@@ -18,7 +18,7 @@ LANDING = landing.Landing(now=NOW)
 def land_crawled_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each crawl's ads to CSV and JSON chunks, and return the ads as read back."""
     report = landing.land_pages(PAGES.read(spark, data_dir), new_folder(spark, "landing"), LANDING)
-    ads = landing.read_landed_ads(report.chunk_folder, LANDING.chunk_size)
+    ads = landing.read_landed_ads(report, LANDING.chunk_size)
     fields = [ad_text(name) for name in POSTING_FIELDS if name != "category"]
     return ads.select("crawl_id", "ad_no", "chunk", *fields)
 

@@ -10,6 +10,7 @@ from jobtide.plans.cleanse import cleanse
 from jobtide.plans.pages import JOB_CATEGORY
 from jobtide.queries.period import FIRST_DAY, LAST_DAY, LOCAL_OFFSET
 from jobtide.schemas import INDEXED_DIMENSIONS, TIME_FIELD
+from jobtide.sources.replay import stream_in_order
 from jobtide.sources.storage import new_folder, write_table
 from jobtide.sources.tables import POSTINGS
 from jobtide.streaming import monitors
@@ -91,8 +92,9 @@ def volume_spike_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sliding_region_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rolling 24-hour count and mean salary per region, which late postings still update."""
-    demand = monitors.region_demand(POSTINGS.stream(spark, data_dir, at_once=True))
-    return monitors.run_totals(demand, ["window_start", "region"], new_folder(spark, "demand"))
+    folder = new_folder(spark, "demand")
+    arrivals = stream_in_order(POSTINGS.read(spark, data_dir), "received_at", f"{folder}/arrivals")
+    return monitors.run_totals(monitors.region_demand(arrivals), ["window_start", "region"], folder)
 
 
 def daily_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

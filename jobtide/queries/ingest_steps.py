@@ -53,4 +53,4 @@ def json_encode_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return chunks.csv_records(chunks.parse_csv_files(CHUNK_FILES.read(spark, data_dir)))
+    return chunks.all_csv_records(CHUNK_FILES.read(spark, data_dir))

@@ -30,9 +30,9 @@ def page_ads_explode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ads_schema_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ads as one table, with a column for every field that any of them has."""
+    """All ads as one table: the posting fields as columns, and every field of each ad as JSON."""
     table = pages.tabulate(pages.all_ads(PAGES.read(spark, data_dir)).select(*_PLACE, "ad"))
-    return table.withColumn("other_fields", F.to_json("other_fields"))
+    return table.withColumn("fields", F.to_json("fields"))
 
 
 def category_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,4 +96,4 @@ def _page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     report = landing.land_pages(PAGES.read(spark, data_dir), new_folder(spark, "landing"), LANDING)
-    return report.chunk_folder.read()
+    return report.read_back()

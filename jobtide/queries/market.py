@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.plans import employers, listings, salaries, titles
-from jobtide.queries.period import LAST_DAY
+from jobtide.queries.period import LAST_DAY, NOW
 from jobtide.schemas import POSTING
 from jobtide.sources.batch_tables import AppendTable
+from jobtide.sources.replay import stream_in_order
 from jobtide.sources.storage import new_folder, write_table
 from jobtide.sources.tables import POSTINGS
 from jobtide.streaming.bursts import BurstDetector
@@ -102,6 +103,16 @@ def repost_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.repost_chains(POSTINGS.read(spark, data_dir))
 
 
+def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each category's listings stay live, allowing for those that still are."""
+    return listings.survival(POSTINGS.read(spark, data_dir), NOW)
+
+
+def weekly_pay_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's pay from week to week, comparing only the same employers and regions."""
+    return salaries.weekly_growth(POSTINGS.read(spark, data_dir), NOW)
+
+
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct posting of the stream once, however far apart its copies arrive."""
     folder = new_folder(spark, "distinct-postings")
@@ -114,7 +125,8 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_salary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for every rise or fall of a listing's advertised pay."""
     detector = PayChangeDetector(spark, new_folder(spark, "pay-changes"))
-    await_all(detector.start(POSTINGS.stream(spark, data_dir, at_once=True)))
+    log = stream_in_order(POSTINGS.read(spark, data_dir), "record_no", f"{detector.folder}/log")
+    await_all(detector.start(log))
     return detector.changes()
 
 

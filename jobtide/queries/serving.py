@@ -1,20 +1,27 @@
 """Queries that load and maintain the serving table and the tables derived from it."""
 
+from datetime import timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions import times
+from jobtide.functions.salary import SENIOR
+from jobtide.operators.frames import join_groups
 from jobtide.plans import dashboard, maintenance
-from jobtide.plans.cleanse import cleanse
+from jobtide.plans.cleanse import cleanse, decode_cleansed
 from jobtide.plans.incremental import CurrentListings, DailyRollup
 from jobtide.queries.period import LAST_WEEK, MID_JANUARY, NEW_YEAR, NOW
 from jobtide.schemas import TIME_FIELD
+from jobtide.session import file_stream_options
+from jobtide.sources.replay import stream_in_order
 from jobtide.sources.serving_table import ServingTable
-from jobtide.sources.storage import new_folder
+from jobtide.sources.storage import materialize, new_folder, size_in_bytes
 from jobtide.sources.tables import MESSAGES, POSTINGS
 from jobtide.sources.topics import FolderTopic
 from jobtide.streaming.cleansing import start_cleansing
-from jobtide.streaming.loading import start_serving
+from jobtide.streaming.loading import Retention, start_serving
 from jobtide.streaming.runner import await_all
 
 
@@ -28,6 +35,54 @@ def load_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def serve_with_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the table while the loader expires and merges, and count what is live on each date."""
+    folder = new_folder(spark, "retention")
+    table = ServingTable.in_folder(spark, f"{folder}/serving")
+    cleansed = FolderTopic(f"{folder}/cleansed_topic")
+    raw = stream_in_order(MESSAGES.read(spark, data_dir), "sent_at", f"{folder}/raw_topic")
+    await_all(start_cleansing(raw, cleansed, f"{folder}/progress"))
+
+    a_third = size_in_bytes(spark, cleansed.path) // 3 + 1
+    paced = FolderTopic(cleansed.path, file_stream_options(spark, {}, at_most_bytes=a_third))
+    retention = Retention(clock=F.col("sent_at"), slack=timedelta(0))
+    await_all(start_serving(paced, table, retention=retention, max_loads_per_date=2))
+
+    day = times.listing_date(F.col(TIME_FIELD)).alias("listing_date")
+    offered = decode_cleansed(cleansed.read(spark)).groupBy(day).count()
+    stored = dashboard.summarise(spark.table(table.name), ["listing_date"])
+    live = F.zeroifnull("postings")
+    return join_groups(offered, stored, ["listing_date"], "left").select(
+        "listing_date",
+        live.alias("live_postings"),
+        F.zeroifnull("salary_sum").alias("live_salary_sum"),
+        (F.col("count") - live).alias("expired_postings"),
+    )
+
+
+def add_serving_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add two dimensions to a filled table in mid-January, load on, and summarise by them."""
+    folder = new_folder(spark, "dimensions")
+    raw, cleansed = FolderTopic(f"{folder}/raw_topic"), FolderTopic(f"{folder}/cleansed_topic")
+    table, progress = ServingTable.in_folder(spark, f"{folder}/serving"), f"{folder}/progress"
+    table.create()
+    is_early = F.col("sent_at") < times.instant(MID_JANUARY)
+    for arrived, added in ((is_early, []), (~is_early, ["contract_type", "verified"])):
+        table.add_dimensions(added)
+        raw.publish(MESSAGES.read(spark, data_dir).where(arrived))
+        await_all(start_cleansing(raw.stream(spark, progress), cleansed, progress, added=added))
+        await_all(start_serving(cleansed, table))
+    return (
+        table.read()
+        .groupBy(*table.added_dimensions(), "salary_tier")
+        .agg(
+            F.count("*").alias("postings"),
+            F.count_distinct("list_id").alias("listings"),
+            F.avg("average_salary").alias("mean_salary"),
+        )
+    )
+
+
 def recreate_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate and reload the table twice, the second time over the first, and summarise it."""
     table = ServingTable.in_folder(spark, new_folder(spark, "migrate"))
@@ -55,6 +110,38 @@ def compact_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.date_sizes(table)
 
 
+def maintain_earlier_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, expire, compact, migrate, load and drop a table, finding it by its folder each time."""
+
+    def load(table: ServingTable) -> None:
+        table.create()
+        table.append(cleanse(POSTINGS.read(spark, data_dir)))
+
+    commands = {
+        "load": load,
+        "expire": lambda table: maintenance.expire(table, as_of=NOW),
+        "compact": maintenance.compact,
+        "migrate": ServingTable.recreate,
+        "drop": ServingTable.drop,
+    }
+    folder, steps = new_folder(spark, "maintain"), []
+    for step_no, name in enumerate("load expire compact migrate load drop drop".split(), 1):
+        table = ServingTable.in_folder(spark, folder)
+        commands[name](table)
+        measured = table.read().agg(
+            F.lit(step_no).alias("step_no"),
+            F.lit(name).alias("command"),
+            F.lit(table.exists()).alias("table_exists"),
+            F.count("*").alias("postings"),
+            F.count_distinct("list_id").alias("listings"),
+            F.count_if(F.col("salary_tier") == SENIOR).alias("senior_postings"),
+            F.min(TIME_FIELD).alias("oldest_ms"),
+        )
+        steps.append(materialize(measured))
+        table.close()
+    return reduce(DataFrame.union, steps)
+
+
 def backfill_missed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the raw topic against the stored table, and return the postings it had to insert."""
     table = ServingTable.in_folder(spark, new_folder(spark, "backfill"))

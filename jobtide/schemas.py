@@ -1,5 +1,7 @@
 """The shapes a job posting takes on its way from a listing page to the serving table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import types as T
 
 # The field names of a posting, as the listing and the topics spell them.
@@ -16,6 +18,11 @@ POSTING_FIELDS = (*TEXT_FIELDS, *SALARY_FIELDS, TIME_FIELD)
 INDEXED_DIMENSIONS = ("region", "category", "salary_tier")
 
 
+def with_texts(schema: T.StructType, names: Sequence[str]) -> T.StructType:
+    """A schema with further text fields at its end."""
+    return T.StructType([*schema, *(T.StructField(name, T.StringType()) for name in names)])
+
+
 def _struct(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 

@@ -3,6 +3,7 @@
 Results do not depend on these settings, so any other session will do as well.
 """
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -87,13 +88,11 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     return settings(spark, unless_set(spark, defaults))
 
 
-def file_stream_options(spark: SparkSession, given: Mapping[str, object]) -> dict[str, object]:
-    """A file stream's options, on top of two defaults.
-
-    A large backlog is worked off in batches of limited size, each saved as progress. And a file
-    that is moved in with an old modification time is read, where Spark would silently skip it.
-    """
-    defaults = {"maxFileAge": "36500d"}
-    if not any(name.lower().endswith("pertrigger") for name in given):
-        defaults["maxBytesPerTrigger"] = _BATCH_BYTES_PER_CORE * expected_cores(spark)
-    return {**defaults, **given}
+def file_stream_options(
+    spark: SparkSession, given: Mapping[str, object], at_most_bytes: float = math.inf
+) -> dict[str, object]:
+    """A file stream's options. Unless they say otherwise, a backlog comes in bounded batches."""
+    if any(name.lower().endswith("pertrigger") for name in given):
+        return dict(given)
+    batch_bytes = min(_BATCH_BYTES_PER_CORE * expected_cores(spark), at_most_bytes)
+    return {"maxBytesPerTrigger": batch_bytes, **given}

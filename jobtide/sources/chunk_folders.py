@@ -8,7 +8,6 @@ own output files, so it writes each chunk as the only file of a folder such as
 from dataclasses import dataclass
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,20 +17,22 @@ from jobtide.sources import storage
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _FOLDER_AND_NAME = r"\A(.*?)/(?:file_name=([^/]+)/[^/]+|([^/]+))\z"
-_OPTIONS = {
-    "recursiveFileLookup": "true",
-    "pathGlobFilter": "{jobs_*,part-*}",
-    "ignoreMissingFiles": "true",
-    "ignoreCorruptFiles": "true",
-}
+_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "{jobs_*,part-*}"}
+_SKIP_UNREADABLE = {"ignoreMissingFiles": "true", "ignoreCorruptFiles": "true"}
+_FAIL_ON_UNREADABLE = dict.fromkeys(_SKIP_UNREADABLE, "false")
 
 
 @dataclass(frozen=True)
 class ChunkFolder:
-    """The chunk files anywhere under a path, as they were when it was first read."""
+    """The chunk files anywhere under a path, as they were when it was first read.
+
+    A file that cannot be read raises. ``skip_unreadable`` is for the jobs that compare what they
+    read with ``uris``, and report the difference.
+    """
 
     spark: SparkSession
     path: str
+    skip_unreadable: bool = False
 
     def write(self, files: DataFrame) -> None:
         """Write each row's ``text`` as one file under its ``crawl_id`` and ``file_name``."""
@@ -44,28 +45,44 @@ class ChunkFolder:
         # Spark packs the largest files into one task, which a single wave of tasks would wait for.
         return spread(_as_chunk_files(self._scan), tasks_per_core=1)
 
-    def stream(self) -> DataFrame:
-        """The present and future files. Each must be complete when it appears."""
-        storage.make_folder(self.spark, self.path)
-        options = file_stream_options(self.spark, _OPTIONS)
-        files = self.spark.readStream.load(self.path, "binaryFile", _BINARY_FILE, **options)
+    def count(self) -> int:
+        """The number of files that are not empty. None of them is opened."""
+        return self._scan.count()
+
+    def stream(self, max_file_age: str = "36500d") -> DataFrame:
+        """The present and future files that can be read. Each must be complete when it appears.
+
+        Spark remembers the name of every file within ``max_file_age`` of the newest, and ignores
+        older ones. Shorten it for an endless stream, if no file is moved in with an old time.
+        """
+        given = {**_OPTIONS, **_SKIP_UNREADABLE, "maxFileAge": max_file_age}
+        path = storage.existing(self.spark, self.path)
+        options = file_stream_options(self.spark, given)
+        files = self.spark.readStream.load(path, "binaryFile", _BINARY_FILE, **options)
         return _as_chunk_files(files)
 
-    def listing(self) -> DataFrame:
-        """The name of every file, from the index that Spark keeps anyway, and ``is_empty``."""
-        uris = pa.table({"uri": pa.array(self._scan.inputFiles(), pa.string())})
-        decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-        paths = self.spark.createDataFrame(uris).select(
-            F.replace(decoded, F.lit(":///"), F.lit(":/")).alias("path")
-        )
-        sized = paths.join(self._scan.select("path", "length"), "path", "left")
-        return sized.select(*_folder_and_name(), F.col("length").isNull().alias("is_empty"))
+    def uris(self) -> DataFrame:
+        """The ``uri`` of every file, empty ones too, dealt out from the index that Spark keeps."""
+        jvm, files = self.spark._jvm, self._scan._jdf.inputFiles()
+        names = jvm.scala.Predef.copyArrayToImmutableIndexedSeq(files)
+        uris = self.spark._jsc.parallelize(jvm.scala.jdk.javaapi.CollectionConverters.asJava(names))
+        text = jvm.org.apache.spark.sql.Encoders.STRING()
+        table = self.spark._jsparkSession.createDataset(uris.rdd(), text).toDF()
+        return DataFrame(table, self.spark).toDF("uri")
 
     @cached_property
     def _scan(self) -> DataFrame:
         paths = [self.path] if storage.exists(self.spark, self.path) else []
+        options = _OPTIONS | (_SKIP_UNREADABLE if self.skip_unreadable else _FAIL_ON_UNREADABLE)
         with many_small_files(self.spark):
-            return self.spark.read.load(paths, "binaryFile", _BINARY_FILE, **_OPTIONS)
+            return self.spark.read.load(paths, "binaryFile", _BINARY_FILE, **options)
+
+
+def named_files(uris: DataFrame) -> DataFrame:
+    """The ``folder_id``, ``file_name`` and ``path`` of each ``uri``."""
+    decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    paths = uris.select(F.replace(decoded, F.lit(":///"), F.lit(":/")).alias("path"))
+    return paths.select(*_folder_and_name(), "path")
 
 
 def _as_chunk_files(files: DataFrame) -> DataFrame:

@@ -1,224 +1,306 @@
-"""The serving table: cleansed postings in a managed Parquet table of Spark's catalog.
+"""The serving table: cleansed postings in a Parquet folder that Spark's catalog knows by name.
 
 It is partitioned by ``listing_date``, so that time filters and expiry touch few files, and within
-each date by ``load_id``, so that a load which is repeated replaces itself.
+each date by ``load_id``. A small note in the folder names the live loads of each date. Loads and
+rewrites take effect by changing it, so ``read`` sees every row exactly once at any moment, and any
+process can open the table from its folder alone. A folder without that note is only ever read.
 
-Rows leave storage only through Spark's table commands, and only from a managed table that this
-module created. Spark refuses to create one over existing files, so no other data can be reached.
+Replaced and expired partitions are deleted if this process wrote them. Those of earlier processes
+leave the table just the same, but stay on storage, where ``leftovers`` lists them.
 """
 
 import hashlib
-from collections.abc import Collection
+import re
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobtide.functions import times
-from jobtide.schemas import INDEXED_DIMENSIONS, SERVING, TIME_FIELD
+from jobtide.schemas import CLEANSED_FIELDS, INDEXED_DIMENSIONS, SERVING, TIME_FIELD, with_texts
 from jobtide.session import many_small_files, settings
 from jobtide.sources import storage
+from jobtide.sources.commits import MAX_PARTS, CommitLog, due_for_merging
 
 TABLE_NAME = "job_postings"
 
-_COMMENT = "jobtide serving table"
-_REWRITE = "rewrite-"
+_PARTITION_COLUMNS = "listing_date DATE, load_id STRING"
 _PART_OF_LOAD = "~"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 _PARTITIONS_PER_STATEMENT = 500
 
+# Each creation of the table is a generation of its own. A dropped table has none.
+_DROPPED = {"generation": None, "dimensions": [], "live": {}, "replaced": []}
+
 
 class Partition(NamedTuple):
-    """The rows of one listing date that one load wrote."""
+    """The rows of one listing date that one load wrote. ``day`` is as its folder spells it."""
 
-    listing_date: date | None
+    day: str
     load_id: str
 
-    def __str__(self) -> str:
-        return f"{self.listing_date}/{self.load_id}" if self.listing_date else self.load_id
+    @property
+    def listing_date(self) -> date | None:
+        """The date of the rows, or None for those that have none."""
+        return None if self.day == _NO_DATE else date.fromisoformat(self.day)
 
 
 class ServingTable:
-    """A handle on the table. Loads may run at any time, but only one rewrite at once."""
+    """A handle on the table. Loads may run at any time; of overlapping rewrites, one fails."""
 
     def __init__(self, spark: SparkSession, name: str = TABLE_NAME) -> None:
         self.spark = spark
         # Qualified, so that the temporary view for ad-hoc SQL cannot hide the table.
         self.name = name if "." in name else f"{spark.catalog.currentDatabase()}.{name}"
+        if not self.exists() and storage.exists(spark, self.location):
+            self._attach()
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "ServingTable":
-        """The serving table of a database whose files lie in ``folder``.
-
-        If an earlier session left files there that this session's catalog does not know, they
-        are attached as an external table, which can be queried and loaded but not cut down.
-        """
+        """The serving table of a database whose files lie in ``folder``, beside nothing else."""
         location = storage.qualified(spark, folder)
+        if set(storage.child_names(spark, location)) - {TABLE_NAME}:
+            raise ValueError(f"{folder} holds other data than a serving table")
         database = "jobtide_" + hashlib.sha256(location.encode()).hexdigest()[:16]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{path}}", path=location)
-        table = cls(spark, f"{database}.{TABLE_NAME}")
-        files = f"{location}/{TABLE_NAME}"
-        if storage.exists(spark, files) and not table.exists():
-            spark.sql(f"{table._definition()} LOCATION {{path}}", path=files)
-            spark.catalog.recoverPartitions(table.name)
-        return table
+        return cls(spark, f"{database}.{TABLE_NAME}")
 
     @cached_property
     def location(self) -> str:
         """The folder that holds the table's files."""
-        return self._details()["Location"]
+        if self.exists():
+            details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+            return {line.col_name: line.data_type for line in details}["Location"]
+        database, _, table = self.name.rpartition(".")
+        details = dict(self.spark.sql(f"DESCRIBE DATABASE {database}").collect())
+        return f"{details['Location']}/{table}"
 
     @property
     def progress_folder(self) -> str:
-        """Where the loading stream saves its progress: inside the table, so both go together."""
-        return f"{self.location}/_progress"
+        """Where the loading stream saves its progress. A migration starts a new one."""
+        return f"{self.location}/_progress/{self._own_state()['generation']}"
 
     def exists(self) -> bool:
-        """Whether the catalog knows the table."""
+        """Whether there is such a table."""
         return self.spark.catalog.tableExists(self.name)
 
     def create(self) -> None:
         """Create the empty table from the declared schema, unless it exists."""
-        self.spark.sql(self._definition())
+        if not self.exists():
+            generation = storage.own_name()
+            self._log.commit(generation, lambda _: _DROPPED | {"generation": generation})
+            self._attach()
 
     def drop(self) -> None:
         """Drop the table with its rows and its saved load progress, if it exists."""
         if self.exists():
-            self._require_own()
-            self.spark.sql(f"DROP TABLE {self.name}")
+            self.settle()
+            partitions, progress = self.partitions(), self.progress_folder
+            self._log.commit(storage.unique_name(), lambda _: _DROPPED)
+            self.close()
+            for folder in (*map(self._path, partitions), progress):
+                storage.remove_if_own(self.spark, folder)
 
     def recreate(self) -> None:
         """Replace the table by an empty one."""
         self.drop()
         self.create()
 
-    def read(self, since_ms: int | None = None) -> DataFrame:
-        """The declared columns, optionally only of rows listed at ``since_ms`` or later."""
-        rows = self.spark.table(self.name)
+    def close(self) -> None:
+        """Take the table's name out of the catalog. The table itself can be opened again."""
+        self._own_state()
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+
+    def added_dimensions(self) -> list[str]:
+        """The text columns beyond the eleven that every serving table has."""
+        return (self._log.state() or _DROPPED)["dimensions"]
+
+    def add_dimensions(self, names: Sequence[str]) -> None:
+        """Declare further text columns, null in the rows so far. Known ones stay as they are."""
+        reserved = (*CLEANSED_FIELDS, "listing_date", "load_id")
+        if not all(re.fullmatch("[a-z][a-z0-9_]*", n) and n not in reserved for n in names):
+            raise ValueError(f"{names} must be new names of lower-case letters, digits and _")
+        known = self._own_state()["dimensions"]
+        if new := [name for name in dict.fromkeys(names) if name not in known]:
+            self._commit(storage.unique_name(), dimensions=known + new)
+            columns = with_texts(StructType(), new).toDDL()
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({columns})")
+
+    def read(self, since_ms: int | None = None, until_ms: int | None = None) -> DataFrame:
+        """The declared columns, optionally only from ``since_ms`` on and before ``until_ms``."""
+        return self.read_dated(since_ms, until_ms).drop("listing_date")
+
+    def read_dated(self, since_ms: int | None = None, until_ms: int | None = None) -> DataFrame:
+        """``read`` with ``listing_date``, a filter on which leaves the other dates unopened.
+
+        The result stands for the files of this moment, and fails if a rewrite removes them.
+        """
+        rows, day = self.read_partitions(self.partitions()), F.col("listing_date")
+
+        def day_of(ms: int) -> Column:
+            return times.date_of_day(F.lit(ms // times.DAY_MS))
+
+        # Spark cannot derive the partitions to skip from a filter on the time itself.
         if since_ms is not None:
-            # Spark cannot derive the partitions to skip from a filter on the time itself.
-            day, first_day = F.col("listing_date"), F.lit(since_ms // times.DAY_MS)
-            rows = rows.where(day.isNull() | (day >= times.date_of_day(first_day)))
+            rows = rows.where(day.isNull() | (day >= day_of(since_ms)))
             rows = rows.where(F.col(TIME_FIELD) >= since_ms)
-        return rows.select(*SERVING.names)
+        if until_ms is not None:
+            rows = rows.where(day.isNull() | (day <= day_of(until_ms - 1)))
+            rows = rows.where(F.col(TIME_FIELD) < until_ms)
+        return rows.drop("load_id")
 
     def append(
-        self, postings: DataFrame, load_id: str | None = None, apart_by: Column | None = None
+        self, postings: DataFrame, batch: str | None = None, apart_by: Column | None = None
     ) -> None:
-        """Add cleansed postings. Repeating a load under the same ``load_id`` adds nothing.
+        """Add cleansed postings, all at once. Repeating the name of a ``batch`` adds nothing.
 
         ``apart_by`` is a whole number, such as a week of arrival, whose values are kept in
         separate partitions as if each had been loaded on its own.
         """
-        if load_id is None:
-            load_id = f"append-{storage.unique_name()}"
-            storage.remember(self.spark, self._load_note(load_id), "")
-        elif storage.exists(self.spark, self._load_note(load_id)):
-            return
-        parts = [] if apart_by is None else [apart_by.cast("long")]
-        rows = postings.withColumns(
-            {
-                "listing_date": times.listing_date(F.col(TIME_FIELD)),
-                "load_id": F.concat_ws(_PART_OF_LOAD, F.lit(load_id), *parts),
-            }
-        )
-        # Rebalancing gathers the rows of a small date in one file and splits up a hot date.
-        self._insert(rows.hint("rebalance", "listing_date"))
-        storage.remember(self.spark, self._load_note(load_id), "")
+        batch = f"{self._own_state()['generation']}-{batch or storage.unique_name()}"
+        if not self._log.has_batch(batch):
+            rows = postings.withColumn("listing_date", times.listing_date(F.col(TIME_FIELD)))
+            # Rebalancing gathers the rows of a small date in one file and splits up a hot date.
+            self._write(rows.hint("rebalance", "listing_date"), batch, apart_by)
 
     def partitions(self) -> list[Partition]:
-        """All partitions, from the catalog."""
-        found = []
-        for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
-            day, load_id = (part.partition("=")[2] for part in path.split("/"))
-            listed = None if day == _NULL_PARTITION else date.fromisoformat(day)
-            found.append(Partition(listed, load_id))
-        return found
-
-    def settle(self) -> list[Partition]:
-        """Finish any interrupted rewrite, and list the partitions that may be rewritten.
-
-        A named load that has not finished is left out: it may yet be repeated, and would then add
-        its rows a second time.
-        """
-        self._require_own()
-        present = set(self.partitions())
-        replaced = set()
-        for load_id in {part.load_id for part in present if part.load_id.startswith(_REWRITE)}:
-            sources = set(storage.read_note(self.spark, self._load_note(load_id)).split())
-            replaced.update(
-                part
-                for part in present
-                if str(part) in sources and Partition(part.listing_date, load_id) in present
-            )
-        self.drop_partitions(replaced)
-        finished = set(storage.child_names(self.spark, f"{self.location}/_loads"))
-        kept = sorted(present - replaced, key=str)
-        return [part for part in kept if part.load_id.partition(_PART_OF_LOAD)[0] in finished]
+        """The live partitions. The loader keeps them to a few for each date."""
+        state = self._log.state()
+        return _live_in(state) if state else self._in_catalog("", F.lit(True))
+
+    def small_partitions(self, max_per_date: int = MAX_PARTS) -> list[Partition]:
+        """The partitions to merge so that no date has more than ``max_per_date``."""
+
+        def due(day: str, loads: list[str]) -> list[Partition]:
+            def size_of(load_id: str) -> int:
+                return storage.size_in_bytes(self.spark, self._path(Partition(day, load_id)))
+
+            return [Partition(day, load) for load in due_for_merging(loads, size_of, max_per_date)]
+
+        return [part for dated in self._own_state()["live"].items() for part in due(*dated)]
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of some partitions, with the partition columns."""
-        labels = ", ".join(f"'{partition}'" for partition in partitions) or "NULL"
-        label = "concat_ws('/', CAST(listing_date AS STRING), load_id)"
-        return self.spark.table(self.name).where(f"{label} IN ({labels})")
+        reader = self.spark.read.schema(f"{self._schema().toDDL()}, {_PARTITION_COLUMNS}")
+        with many_small_files(self.spark):
+            return reader.option("basePath", self.location).parquet(*map(self._path, partitions))
+
+    def settle(self) -> None:
+        """Remove what an interrupted rewrite had replaced. Readers do not see that anyway."""
+        self._remove([Partition(*partition) for partition in self._own_state()["replaced"]])
 
     def replace_partitions(
-        self, partitions: Collection[Partition], rows: DataFrame, rows_per_file: int | None = None
+        self, partitions: Sequence[Partition], rows: DataFrame | None, rows_per_file: int = 0
     ) -> None:
-        """Put ``rows``, which have ``listing_date``, in the place of some settled partitions.
+        """Put ``rows``, which have ``listing_date``, in the place of partitions. Settle first."""
+        if rows is None:
+            self._commit(storage.unique_name(), replaced=partitions)
+        else:
+            with settings(self.spark, {"spark.sql.files.maxRecordsPerFile": rows_per_file}):
+                self._write(rows, storage.unique_name(), replaced=partitions)
+        self._remove(partitions)
+
+    def leftovers(self) -> DataFrame:
+        """Each ``folder`` of rows that is no part of the table. Ask while nothing is writing."""
+        live = [(self._path(partition),) for partition in _live_in(self._own_state())]
+        with many_small_files(self.spark):
+            files = self.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
+        folder = F.regexp_replace("path", "/[^/]*$", "").alias("folder")
+        sizes = files.groupBy(folder).agg(F.sum("length").alias("bytes"))
+        return sizes.join(self.spark.createDataFrame(live, "folder STRING"), "folder", "left_anti")
 
-        The old partitions are dropped last, so an interruption loses nothing. It can leave both
-        copies visible until ``settle`` runs, which learns from a note what was being replaced.
-        """
-        load_id = _REWRITE + storage.unique_name()
-        storage.remember(self.spark, self._load_note(load_id), "\n".join(map(str, partitions)))
-        file_limit = {"spark.sql.files.maxRecordsPerFile": rows_per_file} if rows_per_file else {}
-        with settings(self.spark, file_limit):
-            self._insert(rows.withColumn("load_id", F.lit(load_id)))
-        self.drop_partitions(partitions)
-
-    def drop_partitions(self, partitions: Collection[Partition]) -> None:
-        """Remove partitions from the catalog and from storage."""
-        clauses = [
-            f"PARTITION (listing_date = {repr(str(day)) if day else 'NULL'}, load_id = '{load_id}')"
-            for day, load_id in partitions
-        ]
-        for first in range(0, len(clauses), _PARTITIONS_PER_STATEMENT):
-            some = ", ".join(clauses[first : first + _PARTITIONS_PER_STATEMENT])
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {some}")
+    @property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.location}/_commits")
+
+    def _own_state(self) -> dict:
+        if (state := self._log.state()) is None:
+            raise ValueError(f"{self.name} is not a serving table")
+        return state
 
-    def _definition(self) -> str:
-        return f"""
-            CREATE TABLE IF NOT EXISTS {self.name}
-                ({SERVING.toDDL()}, listing_date DATE, load_id STRING)
+    def _attach(self) -> None:
+        state = self._log.state()
+        if state and not state["generation"]:
+            return
+        definition = f"""
+            CREATE TABLE {self.name} ({self._schema().toDDL()}, {_PARTITION_COLUMNS})
             USING parquet
             OPTIONS (partitionOverwriteMode 'dynamic')
             PARTITIONED BY (listing_date, load_id)
-            COMMENT '{_COMMENT}'
+            LOCATION {{path}}
         """
+        self.spark.sql(definition, path=self.location)
+        if state:
+            self._alter("ADD IF NOT EXISTS", " ", _live_in(state))
+        else:
+            self.spark.catalog.recoverPartitions(self.name)
+
+    def _write(
+        self, rows: DataFrame, batch: str, apart_by: Column | None = None, **changes: object
+    ) -> None:
+        load_id = storage.own_name()
+        parts = [] if apart_by is None else [apart_by.cast("long")]
+        clause = "" if parts else f"PARTITION (load_id = '{load_id}')"
+        self._insert(rows.withColumn("load_id", F.concat_ws(_PART_OF_LOAD, F.lit(load_id), *parts)))
+        written = self._in_catalog(clause, F.col("partition").contains(load_id))
+        try:
+            self._commit(batch, written, **changes)
+        except Exception:
+            if not self._log.has_batch(batch):
+                self._remove(written)
+            raise
 
     def _insert(self, rows: DataFrame) -> None:
-        load = rows.select(*SERVING.names, "listing_date", "load_id")
+        names = self._schema().names
+        absent = {name: F.lit(None) for name in names[len(SERVING) :] if name not in rows.columns}
+        load = rows.withColumns(absent).select(*names, "listing_date", "load_id")
         ordered = load.sortWithinPartitions("listing_date", "load_id", *INDEXED_DIMENSIONS)
+        # The partitions are new, but only an overwrite gives each writer a staging folder.
         with many_small_files(load.sparkSession):
             ordered.write.insertInto(self.name, overwrite=True)
         self.spark.catalog.refreshTable(self.name)
 
-    def _load_note(self, load_id: str) -> str:
-        return f"{self.location}/_loads/{storage.checked_name(load_id)}"
+    def _commit(self, batch: str, added: Sequence[Partition] = (), **changes: object) -> None:
+        def changed(state: dict) -> dict:
+            before, gone, live = _live_in(state), set(changes.get("replaced", ())), {}
+            if not gone <= set(before):
+                raise RuntimeError(f"another job has rewritten {self.name} meanwhile")
+            for partition in (*before, *added):
+                if partition not in gone:
+                    live.setdefault(partition.day, []).append(partition.load_id)
+            return state | changes | {"live": live}
 
-    def _details(self) -> dict[str, str]:
-        lines = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        return {line.col_name: line.data_type for line in lines}
+        self._log.commit(batch, changed)
 
-    def _require_own(self) -> None:
-        details = self._details()
-        if details.get("Comment") != _COMMENT:
-            raise ValueError(f"{self.name} is not a serving table")
-        if details["Type"] != "MANAGED":
-            raise ValueError(
-                f"{self.name} is not managed by this session's catalog, so Spark would keep its "
-                "files; use a persistent metastore to maintain a table across sessions"
-            )
+    def _remove(self, partitions: Sequence[Partition]) -> None:
+        self._alter("DROP IF EXISTS", ", ", partitions)
+        for partition in partitions:
+            storage.remove_if_own(self.spark, self._path(partition))
+
+    def _alter(self, action: str, separator: str, partitions: Sequence[Partition]) -> None:
+        clauses = [
+            f"PARTITION (listing_date = {'NULL' if day == _NO_DATE else repr(day)}, "
+            f"load_id = '{load_id}')"
+            for day, load_id in partitions
+        ]
+        for first in range(0, len(clauses), _PARTITIONS_PER_STATEMENT):
+            some = separator.join(clauses[first : first + _PARTITIONS_PER_STATEMENT])
+            self.spark.sql(f"ALTER TABLE {self.name} {action} {some}")
+
+    def _in_catalog(self, clause: str, wanted: Column) -> list[Partition]:
+        paths = self.spark.sql(f"SHOW PARTITIONS {self.name} {clause}").where(wanted).collect()
+        return [Partition(*re.findall("=([^/]*)", path)) for (path,) in paths]
+
+    def _path(self, partition: Partition) -> str:
+        return f"{self.location}/listing_date={partition.day}/load_id={partition.load_id}"
+
+    def _schema(self) -> StructType:
+        return with_texts(SERVING, self.added_dimensions())
+
+
+def _live_in(state: dict) -> list[Partition]:
+    return [Partition(day, load_id) for day, loads in state["live"].items() for load_id in loads]

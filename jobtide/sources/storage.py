@@ -13,6 +13,8 @@ from jobtide.session import settings, unless_set
 
 Store = Callable[[DataFrame], DataFrame]
 
+_THIS_PROCESS = uuid.uuid4().hex[:16]
+
 _STEP_DEFAULTS = {
     # Nothing reads a step's shuffles once it is stored, so they need not wait for a collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -41,6 +43,18 @@ def unique_name() -> str:
     return uuid.uuid4().hex
 
 
+def own_name() -> str:
+    """A unique name that marks a folder as made by this process."""
+    return f"{_THIS_PROCESS}-{unique_name()[:16]}"
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this process named by ``own_name``. Any other is left as it is."""
+    if _THIS_PROCESS in folder.rpartition("/")[2]:
+        files, path = _resolve(spark, folder)
+        files.delete(path, True)
+
+
 def checked_name(name: str) -> str:
     """The name of a batch or load, after checking that it is safe as part of a path."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", name):

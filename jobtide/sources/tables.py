@@ -28,15 +28,10 @@ class InputTable:
         rows = spark.read.schema(self.schema).parquet(self.path(data_dir))
         return spread(rows) if self.needs_parsing else rows
 
-    def stream(self, spark: SparkSession, data_dir: str, at_once: bool = False) -> DataFrame:
-        """The table's present and future files, oldest first.
-
-        ``at_once`` takes all waiting files in one batch. A job that relies on the order of its
-        batches needs that unless the files were written in the order of their rows.
-        """
+    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table's present and future files, oldest first, in batches of bounded size."""
         path = self.path(data_dir)
-        options = file_stream_options(spark, {"maxFilesPerTrigger": 2**31 - 1} if at_once else {})
-        reader = spark.readStream.schema(self.schema).options(**options)
+        reader = spark.readStream.schema(self.schema).options(**file_stream_options(spark, {}))
         # Looking for partition folders fails on a single file; a recursive lookup skips that.
         return reader.parquet(path, recursiveFileLookup=storage.is_file(spark, path))
 

@@ -25,6 +25,9 @@ _HEADER = "struct<key:string,value:binary>"
 class Topic(Protocol):
     """What the jobs need from a message log."""
 
+    def create(self, spark: SparkSession) -> None:
+        """Make the topic readable before its first message. Reading an unknown one raises."""
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message from the first on. No reader's saved progress is touched."""
 
@@ -40,19 +43,23 @@ class FolderTopic:
     """A topic in Parquet files. Publishing the same batch name again adds nothing.
 
     No broker numbers the messages, so ``msg_offset`` is null unless the publisher gives one.
-    ``options`` go to Spark's file stream source, for example ``maxBytesPerTrigger``.
+    ``options`` go to Spark's file stream source, for example ``maxBytesPerTrigger``, or a longer
+    ``maxFileAge`` if files are moved in that are over a week older than the newest.
     """
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def create(self, spark: SparkSession) -> None:
+        storage.make_folder(spark, self.path)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return storage.read_batches(spark, self.path, MESSAGE)
+        return storage.read_batches(spark, storage.existing(spark, self.path), MESSAGE)
 
     def stream(self, spark: SparkSession, progress: str, start: Start = "earliest") -> DataFrame:
-        storage.make_folder(spark, self.path)
+        path = storage.existing(spark, self.path)
         reader = spark.readStream.options(**file_stream_options(spark, self.options))
-        messages = reader.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
+        messages = reader.schema(MESSAGE).parquet(path, recursiveFileLookup=True)
         first_ms = {"earliest": 0, "latest": time.time_ns() // 1_000_000}[start]
         first_ms = int(storage.remember(spark, f"{progress}/first-position", str(first_ms)))
         if not first_ms:
@@ -76,6 +83,9 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def create(self, spark: SparkSession) -> None:
+        """Nothing to do: Kafka's topics are made by its brokers or their administrators."""
+
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka(spark.read.load(format="kafka", **self.read_options("earliest")))
 

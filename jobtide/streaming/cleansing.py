@@ -1,5 +1,7 @@
 """The streams that carry messages from the raw topic to the cleansed topic."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +22,7 @@ def run_cleansing(
     *,
     start: Start = "earliest",
     tiers: Tiers = DEFAULT_TIERS,
+    added: Sequence[str] = (),
     report: BatchWriter | None = None,
     interval: str | None = None,
 ) -> None:
@@ -29,7 +32,8 @@ def run_cleansing(
     both end and the error is raised.
     """
     messages = source.stream(spark, progress, start)
-    cleansing = start_cleansing(messages, destination, progress, tiers=tiers, interval=interval)
+    options = {"tiers": tiers, "added": added, "interval": interval}
+    cleansing = start_cleansing(messages, destination, progress, **options)
     try:
         counting = start_stream(throughput_counts(messages), report, f"{progress}/counts", interval)
         await_all(cleansing, counting)
@@ -43,19 +47,24 @@ def start_cleansing(
     progress: str,
     *,
     tiers: Tiers = DEFAULT_TIERS,
+    added: Sequence[str] = (),
     run: str | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Publish one cleansed message for each raw one, broken ones too.
 
-    ``run`` goes into a header of that name, to tell which start of the job wrote a message.
+    ``added`` names further fields to carry along as text. ``run`` goes into a header of that name,
+    to tell which start of the job wrote a message.
     """
     headers = {"headers": F.create_map(F.lit("run"), F.lit(run))} if run else {}
 
     def publish(batch: DataFrame, name: str) -> None:
-        destination.publish(cleansed_messages(spread(batch), tiers).withColumns(headers), name)
+        cleansed = cleansed_messages(spread(batch), tiers, added)
+        destination.publish(cleansed.withColumns(headers), name)
 
-    return start_stream(messages.select("msg_offset", "msg_value"), publish, progress, interval)
+    destination.create(messages.sparkSession)
+    needed = messages.select("msg_offset", "sent_at", "msg_value")
+    return start_stream(needed, publish, progress, interval)
 
 
 def start_validating(
@@ -80,4 +89,6 @@ def start_validating(
             quarantine.publish(rejected.withColumn("headers", headers), name)
             destination.publish(cleansed_messages(checked.where(reason.isNull()), tiers), name)
 
+    for topic in (destination, quarantine):
+        topic.create(messages.sparkSession)
     return start_stream(messages, route, progress, interval)

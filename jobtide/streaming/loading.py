@@ -1,20 +1,40 @@
 """The streams at both ends: chunk files to the raw topic, and cleansed messages to the table."""
 
-from datetime import datetime
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobtide.operators.frames import cached, spread
-from jobtide.plans import chunks
+from jobtide.functions import times
+from jobtide.operators.frames import spread
+from jobtide.plans import chunks, maintenance
 from jobtide.plans.cleanse import decode_cleansed
-from jobtide.plans.ingest import csv_messages
-from jobtide.schemas import SERVING
+from jobtide.plans.ingest import csv_messages, with_unread_files
+from jobtide.schemas import TIME_FIELD
 from jobtide.sources.batch_tables import AppendTable
+from jobtide.sources.chunk_folders import ChunkFolder
+from jobtide.sources.commits import MAX_PARTS, CommitLog
 from jobtide.sources.serving_table import ServingTable
+from jobtide.sources.storage import scratch_tables
 from jobtide.sources.topics import Topic
-from jobtide.streaming.runner import start_stream
+from jobtide.streaming.runner import files_of_batch, start_stream
+
+
+@dataclass(frozen=True)
+class Retention:
+    """How long the loader keeps postings, by their listing time.
+
+    The time is the greatest value of ``clock`` among the messages so far, by default the wall
+    clock. Stored rows may outlive the retention by ``slack``, which spares the oldest date from
+    being rewritten in every batch. An idle loader runs no batch, and so expires nothing.
+    """
+
+    days: int = maintenance.RETENTION_DAYS
+    clock: Column | None = None
+    slack: timedelta = timedelta(hours=1)
 
 
 def outcome_table(spark: SparkSession, folder: str) -> AppendTable:
@@ -32,26 +52,73 @@ def start_ingesting(
     zone: str = "UTC",
     now: datetime | None = None,
     interval: str | None = None,
+    complete: Callable[[DataFrame, str], DataFrame] = lambda outcomes, _: outcomes,
 ) -> StreamingQuery:
     """Publish the records of each CSV chunk in a stream of files, and record its outcome.
 
     The saved progress of the file source is what keeps a file from being read a second time.
+    ``complete`` may add to the outcomes of a batch, given its name.
     """
 
     def publish(batch: DataFrame, name: str) -> None:
-        with cached(chunks.parse_csv_files(spread(batch))) as parsed:
+        with scratch_tables(batch.sparkSession) as store:
+            parsed = store(chunks.parse_csv_files(spread(batch)))
             destination.publish(csv_messages(parsed, zone, now), name)
-            outcomes.append(chunks.file_outcomes(parsed), name)
+            outcomes.append(complete(chunks.file_outcomes(parsed), name), name)
 
+    destination.create(files.sparkSession)
     csv_files = files.where(chunks.is_chunk_file("csv"))
     named = csv_files.withColumn("folder_id", F.col("folder_id").cast("string"))
     return start_stream(named, publish, progress, interval)
 
 
+def watch_folder(
+    folder: ChunkFolder, destination: Topic, outcomes: AppendTable, progress: str, **options
+) -> StreamingQuery:
+    """``start_ingesting`` on a real folder, with an outcome also for files that give no content."""
+
+    def complete(read: DataFrame, batch: str) -> DataFrame:
+        return with_unread_files(read, files_of_batch(read.sparkSession, progress, batch))
+
+    files = folder.stream()
+    return start_ingesting(files, destination, outcomes, progress, complete=complete, **options)
+
+
 def start_serving(
-    source: Topic, table: ServingTable, *, interval: str | None = None
+    source: Topic,
+    table: ServingTable,
+    *,
+    retention: Retention | None = None,
+    max_loads_per_date: int = MAX_PARTS,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Append the cleansed topic, from its first message on, to the serving table."""
+    """Append the cleansed topic, from its first message on, to the serving table.
+
+    Between batches the loader merges the small loads of each date, and enforces any ``retention``.
+    """
     table.create()
-    postings = decode_cleansed(source.stream(table.spark, table.progress_folder))
-    return start_stream(postings.to(SERVING), table.append, table.progress_folder, interval)
+    added = table.added_dimensions()
+
+    def load(batch: DataFrame, name: str) -> None:
+        postings = decode_cleansed(batch, added)
+        if retention:
+            postings = postings.where(F.col(TIME_FIELD) >= _enforce(retention, table, batch, name))
+        table.append(postings, name)
+        maintenance.merge_small_loads(table, max_loads_per_date)
+
+    messages = source.stream(table.spark, table.progress_folder)
+    return start_stream(messages, load, table.progress_folder, interval)
+
+
+def _enforce(retention: Retention, table: ServingTable, batch: DataFrame, name: str) -> int:
+    """Move the saved clock on, expire what that calls for, and return the cutoff for new rows."""
+    log = CommitLog(table.spark, f"{table.progress_folder}/retention")
+    saved = log.state() or dict.fromkeys(["cutoff_ms", "enforced_ms"], -(2**62))
+    clock = F.current_timestamp() if retention.clock is None else retention.clock
+    reached = F.unix_millis(F.max(clock)) - retention.days * times.DAY_MS
+    cutoff_ms = batch.agg(F.greatest(reached, F.lit(saved["cutoff_ms"]))).first()[0]
+    if cutoff_ms - saved["enforced_ms"] > times.duration_ms(retention.slack):
+        maintenance.expire_before(table, cutoff_ms)
+        saved["enforced_ms"] = cutoff_ms
+    log.commit(name, lambda _: saved | {"cutoff_ms": cutoff_ms})
+    return cutoff_ms

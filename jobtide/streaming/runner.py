@@ -7,7 +7,7 @@ then ends.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from jobtide.session import expected_cores, settings, unless_set
@@ -64,6 +64,15 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def files_of_batch(spark: SparkSession, progress: str, batch: str) -> DataFrame:
+    """The ``uri`` of each file that a file stream put into a batch, whether or not it gave rows."""
+    number = int(batch.rpartition("-")[2])
+    log = f"{progress}/checkpoint/sources/0/{number}"
+    log = log if storage.exists(spark, log) else f"{log}.compact"
+    entries = spark.read.json(log, "path STRING, batchId BIGINT")
+    return entries.where(entries.batchId == number).select(entries.path.alias("uri"))
+
+
 def _sink(stream: DataFrame, write: BatchWriter | None, progress: str) -> DataStreamWriter:
     if write is None:
         return stream.writeStream.format("console").option("truncate", False)

@@ -1,12 +1,17 @@
 """The command line, stage by stage."""
 
 import shlex
+import subprocess
+import sys
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from jobtide.cli import main
-from tests.support import START_MS, ad, page, pages_of, rows_of
+from jobtide.sources.serving_table import ServingTable
+from jobtide.sources.topics import FolderTopic
+from tests.support import START_MS, ad, message, messages_of, page, pages_of, rows_of
 
 
 def run(script: str, folder: str) -> None:
@@ -52,6 +57,33 @@ def test_the_commands_for_arriving_and_broken_files(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/sizes")) == [(date(2024, 1, 31), 2, 0, 1)]
 
 
+def test_a_table_that_another_process_loaded_is_maintained_but_keeps_its_files(spark, folder):
+    times = [None, 0, START_MS]
+    messages = [message(0, {"timestamp_iso": time}) for time in times]
+    FolderTopic(f"{folder}/cleansed").publish(messages_of(spark, messages))
+    serve = ["-m", "jobtide", "serve", f"{folder}/cleansed", "--table", f"{folder}/serving"]
+    subprocess.run([sys.executable, *serve], cwd=Path(__file__).parents[1], check=True, timeout=300)
+    first_files = set(Path(folder, "serving").rglob("*.parquet"))
+
+    commands = {
+        "compact": times,
+        "expire --now 2024-01-12": [START_MS],
+        "migrate": [],
+        "serve @/cleansed": times,
+    }
+    for command, expected in commands.items():
+        run(f"{command} --table @/serving", folder)
+        ServingTable.in_folder(spark, f"{folder}/serving").close()
+        table = ServingTable.in_folder(spark, f"{folder}/serving")
+        for rows in (table.read(), spark.table(table.name)):
+            assert [time for (time,) in rows_of(rows, "timestamp_iso")] == expected
+    left = {path.removeprefix("file:") for (path,) in rows_of(table.leftovers(), "folder")}
+    assert left == {str(file.parent) for file in first_files}
+    run("drop --table @/serving", folder)
+    assert not ServingTable.in_folder(spark, f"{folder}/serving").exists()
+    assert set(Path(folder, "serving").rglob("*.parquet")) == first_files
+
+
 def test_queries_are_listed_and_run_by_name(spark, sample_dir, capsys):
     main(["queries"])
     assert "region_tier_summary" in capsys.readouterr().out

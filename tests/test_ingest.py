@@ -6,9 +6,10 @@ from datetime import datetime
 from pathlib import Path
 
 from jobtide.plans import ingest
+from jobtide.session import settings
 from jobtide.sources.chunk_folders import ChunkFolder
 from jobtide.sources.topics import FolderTopic
-from jobtide.streaming.loading import outcome_table, start_ingesting
+from jobtide.streaming.loading import outcome_table, watch_folder
 from jobtide.streaming.runner import await_all
 from tests.support import chunk_file, files_of, rows_of
 
@@ -106,15 +107,23 @@ def test_recovery_gives_what_the_csv_would_have_and_names_the_lost_chunks(spark,
     ]
 
 
-def test_watching_a_folder_publishes_each_file_once_however_old(spark, tmp_path):
+def test_watching_a_folder_publishes_each_file_once_and_records_every_outcome(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     outcomes = outcome_table(spark, str(tmp_path / "outcomes"))
-    text = "list_id\n1\n"
-    for arrivals in ({"a/jobs_1.csv": text}, {"b/jobs_1.csv": text, "b/jobs_2.csv": ""}, {}):
-        files = ChunkFolder(spark, write_files(tmp_path / "in", arrivals))
+    text, wrong_checksum = "list_id\n1\n", "crc\0\0\0\2\0made"
+    deliveries = [
+        {"a/jobs_1.csv": text},
+        {"b/jobs_1.csv": text, "b/jobs_2.csv": ""},
+        {"b/jobs_3.csv": ""},
+        {"b/jobs_4.csv": text, "b/.jobs_4.csv.crc": wrong_checksum},
+        {},
+    ]
+    for arrivals in deliveries:
+        files = ChunkFolder(spark, write_files(tmp_path / "in + out", arrivals))
         for name in arrivals.keys() & {"b/jobs_1.csv"}:
-            os.utime(tmp_path / "in" / name, (YEARS_AGO, YEARS_AGO))
-        await_all(start_ingesting(files.stream(), topic, outcomes, str(tmp_path / "progress")))
+            os.utime(Path(files.path, name), (YEARS_AGO, YEARS_AGO))
+        with settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": 2}):
+            await_all(watch_folder(files, topic, outcomes, str(tmp_path / "progress")))
     assert rows_of(topic.read(spark), "msg_key") == [(b"1",), (b"1",)]
-    reported = ingest.with_unread_files(outcomes.read(), files.listing())
-    assert rows_of(reported, "status") == [("empty",), ("ok",), ("ok",)]
+    statuses = [status for _, status in rows_of(outcomes.read(), "file_name", "status")]
+    assert statuses == ["ok", "ok", "empty", "empty", "unreadable"]

@@ -10,7 +10,7 @@ import pytest
 
 from jobtide.flow import pages_to_table
 from jobtide.plans.changed_ads import ChangedAds
-from jobtide.plans.landing import Landing, land_pages
+from jobtide.plans.landing import Landing, land_pages, read_landed_ads
 from jobtide.plans.pages import all_ads, tabulate
 from jobtide.sources.batch_tables import KeyedTable
 from jobtide.sources.chunk_folders import ChunkFolder
@@ -91,15 +91,25 @@ def test_sizes_must_be_positive():
         Landing(chunk_size=0)
 
 
-def test_fields_without_a_column_are_kept_in_a_map(spark):
-    ads = [{"a": 1, "A": 2, "page": 3}, {"a": 4, "page": 5, "z": 6}]
-    pages = pages_of(spark, [page(1, 1, ads)])
-    table = tabulate(all_ads(pages).select("page", "ad"), max_columns=3)
-    assert table.columns == ["page", "a", "other_fields"]
-    assert sorted(table.collect()) == [
-        (1, "1", {"A": "2", "page": "3"}),
-        (1, "4", {"page": "5", "z": "6"}),
-    ]
+def test_ads_have_one_shape_however_many_fields_they_carry(spark):
+    shapes = set()
+    for width in (10, 252):
+        wide = {f"field{n}": n for n in range(width)} | {"list_id": 7, "LIST_ID": 8, "page": 9}
+        table = tabulate(all_ads(pages_of(spark, [page(1, 1, [wide])])))
+        shapes.add(table.schema.toDDL())
+        texts = {name: str(value) for name, value in wide.items()}
+        assert table.select("page", "list_id", "subject", "fields").first() == (1, "7", None, texts)
+    assert len(shapes) == 1
+
+
+@pytest.mark.parametrize("damage", [b"made-up damage", b"", None])
+def test_reading_back_a_damaged_landing_raises(spark, folder, damage):
+    pages = pages_of(spark, [page(1, 1, [ad(1), ad(2)])])
+    report = land_pages(pages, f"{folder}/out", Landing(chunk_size=1))
+    (file,) = Path(report.chunk_folder.path).glob("*/file_name=jobs_002.json/part-*")
+    file.unlink() if damage is None else file.write_bytes(damage)
+    with pytest.raises(Exception, match="only 3 of 4|FAILED_READ_FILE"):
+        read_landed_ads(report, 1).collect()
 
 
 def test_changes_are_found_across_runs_overlaps_and_an_interruption(spark, folder, monkeypatch):

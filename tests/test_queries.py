@@ -101,7 +101,7 @@ def test_the_table_of_all_ads_keeps_every_value(spark, data_dir):
     table = landing_steps.ads_schema_union(spark, data_dir)
     ads = rows_of(stated(data_dir, "page_ads_explode"))
     for row, (*place, text) in zip(rows_of(table), ads, strict=True):
-        cells = dict(zip(table.columns[3:-1], row[3:-1])) | json.loads(row[-1])
+        cells = json.loads(row[-1]) | dict(zip(table.columns[3:-1], row[3:-1]))
         fields = {name: value for name, value in json.loads(text).items() if value is not None}
         read_back = {
             name: cell if isinstance(fields[name], str) else json.loads(cell)

@@ -1,11 +1,13 @@
 """Loading, migrating, expiring and compacting the serving table."""
 
+import re
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from jobtide.functions.times import DAY_MS, HOUR_MS
 from jobtide.plans import dashboard, maintenance
@@ -14,11 +16,12 @@ from jobtide.schemas import SERVING
 from jobtide.sources import storage
 from jobtide.sources.serving_table import ServingTable
 from jobtide.sources.topics import FolderTopic
-from jobtide.streaming.loading import start_serving
+from jobtide.streaming.loading import Retention, start_serving
 from jobtide.streaming.runner import await_all
 from tests.support import (
     START,
     START_MS,
+    finish_but_forget,
     message,
     messages_of,
     plan_of,
@@ -84,6 +87,50 @@ def test_sql_sees_the_declared_columns(spark, table):
     assert dashboard.run_sql(table.read(), "SELECT * FROM job_postings").schema == SERVING
 
 
+def test_sql_over_a_time_range_opens_only_its_dates(spark, table):
+    table.append(listed_at(spark, [START_MS - 1, START_MS, START_MS + DAY_MS, None]))
+    statement = "SELECT timestamp_iso FROM job_postings"
+    by_range = dashboard.query_table(table, statement, START_MS, START_MS + DAY_MS)
+    by_date = dashboard.query_table(table, f"{statement}_by_date WHERE listing_date = '2024-01-10'")
+    for answer in (by_range, by_date):
+        assert rows_of(answer) == [(START_MS,)]
+        assert re.search(r"PartitionFilters: \[[^]]*listing_date", plan_of(answer))
+
+
+def test_the_loader_expires_and_merges_across_restarts_and_replays(spark, folder, table):
+    topic = FolderTopic(f"{folder}/topic")
+    retention = Retention(days=2, clock=F.col("sent_at"), slack=timedelta(0))
+    later, noon = START_MS + 9 * DAY_MS, START_MS + 12 * HOUR_MS
+    batches = [
+        (0, [START_MS, noon, later, None, 0], [START_MS, noon, later]),
+        (2.5, [later, noon - 1], [noon, later, later]),
+        (1, [later, START_MS], [noon, later, later, later]),
+        (5, [later], [later] * 4),
+    ]
+    for days, listed, expected in batches:
+        sent_at = START + timedelta(days=days)
+        raw = [message(0, {"timestamp_iso": time}, sent_at=sent_at) for time in listed]
+        topic.publish(cleansed_messages(messages_of(spark, raw)))
+        loader = start_serving(topic, table, retention=retention, max_loads_per_date=2)
+        finish_but_forget(loader, folder)
+        assert stored_times(folder) == Counter(expected)
+        assert table.read().count() == spark.table(table.name).count() == len(expected)
+    assert len(stored_files(folder)) <= 2
+
+
+def test_added_dimensions_are_null_in_the_rows_before_them(spark, table):
+    table.append(listed_at(spark, [1]))
+    for _ in range(2):
+        table.add_dimensions(["shift"])
+    table.append(listed_at(spark, [2]).withColumn("shift", F.lit("night")))
+    table.append(listed_at(spark, [3]))
+    maintenance.compact(table)
+    for rows in (table.read(), spark.table(table.name)):
+        assert rows_of(rows, "timestamp_iso", "shift") == [(1, None), (2, "night"), (3, None)]
+    with pytest.raises(ValueError):
+        table.add_dimensions(["region"])
+
+
 def test_dropping_twice_is_no_error(table):
     table.drop()
     table.drop()
@@ -98,15 +145,17 @@ def test_a_table_of_other_origin_is_never_dropped(spark, table):
     assert spark.table(other).count() == 1
 
 
-def test_files_that_the_catalog_did_not_write_are_readable_but_never_removed(spark, folder):
+def test_files_of_other_origin_are_readable_but_never_changed(spark, folder):
     earlier = f"{folder}/job_postings/listing_date=2024-01-10/load_id=earlier"
     listed_at(spark, [START_MS]).to(SERVING).write.parquet(earlier)
     table = ServingTable.in_folder(spark, folder)
     assert table.read().count() == 1
     removals = ServingTable.recreate, maintenance.compact, lambda t: maintenance.expire(t, START)
     for removal in removals:
-        with pytest.raises(ValueError, match="not managed"):
+        with pytest.raises(ValueError, match="not a serving table"):
             removal(table)
+    with pytest.raises(ValueError, match="other data"):
+        ServingTable.in_folder(spark, earlier)
     assert stored_times(folder) == {START_MS: 1}
 
 
@@ -127,16 +176,16 @@ def test_expiry_removes_exactly_the_expired_rows_from_storage(spark, folder, tab
     assert table.read().count() == len(kept) + 1
 
 
-@pytest.mark.parametrize("interrupted_at", [None, "_insert", "drop_partitions"])
+@pytest.mark.parametrize("interrupted_at", [None, "_insert", "_commit", "_remove"])
 def test_compaction_makes_the_fewest_files(spark, folder, table, monkeypatch, interrupted_at):
     for size in (3, 12, 4, 4):
         table.append(listed_at(spark, [START_MS] * size + [None]))
     before = rows_of(table.read())
     if interrupted_at:
         with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-            patch.setattr(ServingTable, interrupted_at, lambda _, work: work == set() or fail())
+            patch.setattr(ServingTable, interrupted_at, lambda *work, **_: work[1] == [] or fail())
             maintenance.compact(table, rows_per_file=5)
-        assert set(rows_of(table.read())) == set(before)
+        assert rows_of(table.read()) == before
 
     maintenance.compact(table, rows_per_file=5)
     files = stored_files(folder)

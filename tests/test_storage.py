@@ -2,6 +2,7 @@
 
 import os
 import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 from jobtide.session import settings
 from jobtide.sources import storage
 from jobtide.sources.batch_tables import AppendTable, KeyedTable
+from jobtide.sources.commits import due_for_merging
+from jobtide.sources.replay import stream_in_order
 from jobtide.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
 from jobtide.streaming.runner import await_all, start_stream
-from tests.support import frame, message, messages_of, rows_of
+from tests.support import frame, message, messages_of, plan_of, rows_of
 
 PAIR = "key STRING, value INT"
 
@@ -24,6 +27,13 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with storage.scratch_tables(spark) as store:
+        (file, *_) = store(spark.range(3)).inputFiles()
+        assert storage.exists(spark, file)
+    assert not storage.exists(spark, file)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -77,6 +87,42 @@ def test_a_keyed_table_keeps_the_newest_rows_across_a_snapshot(spark, folder):
     assert rows_of(table.lookup(wanted)) == [(None, 15), ("own1", 1)]
 
 
+def test_an_upsert_after_a_day_of_batches_lists_nothing(spark, folder, monkeypatch):
+    table, probes, exists = KeyedTable(spark, folder, PAIR, ["key"]), [], storage.exists
+    table.upsert(frame(spark, [("a", 1), ("b", 2)], PAIR), "first")
+    (first_note,) = Path(folder, "_commits").glob("commit-*")
+    for number in range(1, 17_280):
+        first_note.with_name(f"commit-{number:012}").hardlink_to(first_note)
+    monkeypatch.delattr(storage, "child_names")
+    monkeypatch.setattr(storage, "exists", lambda *path: probes.append(path) or exists(*path))
+    table.upsert(frame(spark, [("a", 3)], PAIR), "next")
+    assert len(probes) < 100
+    assert first_note.with_name(f"commit-{17_280:012}").exists()
+    assert rows_of(table.read()) == [("a", 3), ("b", 2)]
+    assert "EqualTo(_bucket" in plan_of(table.lookup(frame(spark, [("a", 0)], PAIR)))
+
+
+def test_small_parts_are_merged_without_the_large_ones():
+    assert due_for_merging([900, 40, 3, 1, 1, 1], int, max_parts=5) == [3, 1, 1, 1]
+    assert due_for_merging([900, 40, 3], int, max_parts=2) == [40, 3]
+    assert due_for_merging([1, 1], int, max_parts=2) == []
+
+
+def test_a_missing_topic_raises_and_is_not_created(spark, folder):
+    topic = FolderTopic(f"{folder}/mistyped")
+    for use in (lambda: topic.read(spark), lambda: topic.stream(spark, f"{folder}/progress")):
+        with pytest.raises(FileNotFoundError):
+            use()
+    assert os.listdir(folder) == []
+
+
+def test_a_shuffled_table_is_streamed_in_ordered_batches(spark, folder):
+    rows, batches = spark.range(3_000).select((F.col("id") % 1_000).alias("n")).repartition(4), []
+    stream = stream_in_order(rows, "n", f"{folder}/staged")
+    await_all(start_stream(stream, lambda batch, _: batches.append(rows_of(batch)), f"{folder}/p"))
+    assert len(batches) >= 3 and sum(batches, []) == rows_of(rows)
+
+
 @pytest.mark.parametrize(("start", "expected"), [("earliest", [1, 2]), ("latest", [2])])
 def test_the_first_position_counts_only_at_the_first_start(spark, folder, start, expected):
     topic, progress = FolderTopic(f"{folder}/topic"), f"{folder}/progress"

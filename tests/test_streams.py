@@ -1,6 +1,6 @@
 """The streams across batch boundaries, restarts and replays. Broken messages here are made up."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -21,7 +21,16 @@ from jobtide.streaming.pay import PayChangeDetector
 from jobtide.streaming.resends import start_dropping_resends
 from jobtide.streaming.runner import await_all, start_stream
 from jobtide.streaming.unanswered import ArrivalWatch
-from tests.support import START, START_MS, arrow_table, message, paying, posting, rows_of
+from tests.support import (
+    START,
+    START_MS,
+    arrow_table,
+    finish_but_forget,
+    message,
+    paying,
+    posting,
+    rows_of,
+)
 
 
 @pytest.fixture
@@ -38,15 +47,6 @@ def deliver(spark, folder):
     return add
 
 
-def finish_but_forget(query, folder: str) -> None:
-    """Let a stream finish, then make it look as if it had died just before saving its progress."""
-    await_all(query)
-    for commits in Path(folder).rglob("checkpoint/commits"):
-        last = max((file.name for file in commits.glob("[0-9]*")), key=int)
-        for name in (last, f".{last}.crc"):
-            (commits / name).unlink(missing_ok=True)
-
-
 def test_cleansing_neither_loses_nor_repeats_across_replays(spark, folder, deliver):
     raw, cleansed = FolderTopic(MESSAGES.path(folder)), FolderTopic(f"{folder}/cleansed")
     counts = monitors.throughput_table(spark, f"{folder}/counts")
@@ -114,6 +114,14 @@ def test_throughput_reports_running_totals_of_changed_windows_only(folder, deliv
     assert reports == [[(0, 2)], [(5, 1), (900_000, 1)], [(0, 4)]]
 
 
+def test_throughput_windows_follow_the_time_of_processing(folder, deliver):
+    messages, before = deliver(MESSAGES, [message(1, None), message(2, None)]), datetime.now(UTC)
+    totals = monitors.run_totals(monitors.throughput_counts(messages), ["window_start"], folder)
+    ((start, end, processed),) = rows_of(totals, "window_start", "window_end", "processed_records")
+    assert before < end and start <= datetime.now(UTC)
+    assert (end - start, start.timestamp() % 5, processed) == (timedelta(seconds=5), 0, 2)
+
+
 def test_an_alert_is_lifted_when_failures_fall_to_a_tenth(folder, deliver):
     for values, expected in (([None, *[{}] * 8], (9, 1, True)), ([{}], (10, 1, False))):
         rates = monitors.failure_rates(deliver(MESSAGES, [message(0, value) for value in values]))
