@@ -6,12 +6,15 @@ beyond ``doc_id``, ``text`` and ``source`` pass through unchanged, whatever thei
 empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.llm import decontamination, jaccard_join, mixing, quality_rules, sharding
 from jobtide.llm.queries import SHARD_TREE, read_table
 from jobtide.operators.frames import spread
+from jobtide.session import build_session
 from jobtide.sources.storage import materialize, scratch_tables
 
 
@@ -64,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _packed(docs: DataFrame, *more: str) -> DataFrame:
     """What an operator reads, beside the whole ``row``, where its results cannot replace any."""
     return spread(docs).select("doc_id", "text", *more, F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args()
+    sharding.write_shards(run(build_session("corpus pipeline"), args.data_dir), args.output)
