@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from jobtide.llm.word_arrays import range_hasher, ranges
+from jobtide.llm.word_arrays import BASE, ranges
 
 CONTEXTS = ("two bytes", "four bytes", "word so far", "word so far and the one before")
 
@@ -14,38 +14,52 @@ _SPACE, _END = ord(" "), ord("\n")
 
 
 class ByteStream:
-    """Texts end to end as UTF-8: A to Z in lower case, one space between words, then an end mark.
+    """Texts end to end, each followed by an end mark.
 
     Text ``i`` has ``sizes[i]`` bytes from ``starts[i]`` on. ``pairs`` holds each byte together with
     the one before it, which for a text's first byte is the end mark.
     """
 
-    def __init__(self, texts: pa.Array):
-        words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
-        joined = pc.binary_join(words, pa.scalar(" ", texts.type)).cast(pa.large_binary())
-        self.bytes = np.frombuffer(b"\n".join([*joined.to_pylist(), b""]), np.uint8)
-        self.sizes = pc.binary_length(joined).to_numpy() + 1
+    def __init__(self, texts: list[bytes]):
+        self.bytes = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
+        self.sizes = np.array([len(text) + 1 for text in texts])
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.pairs = np.roll(self.bytes, 1).astype(np.intp) << 8 | self.bytes
+        self.pairs = np.roll(self.bytes, 1).astype(np.uint16) << 8 | self.bytes
+        word_ends = np.flatnonzero((self.bytes == _SPACE) | (self.bytes == _END)) + 1
+        self._word_sizes = np.diff(word_ends, prepend=0)
+        self._word_starts = word_ends - self._word_sizes
 
-    def contexts(self, bits: int) -> tuple[list[np.ndarray], np.ndarray]:
-        """For each byte, a hash of each of its ``CONTEXTS``, and how far into its word it is.
+    @classmethod
+    def of_words(cls, texts: pa.Array) -> "ByteStream":
+        """The words of texts as UTF-8, with A to Z in lower case and one space between them."""
+        words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
+        joined = pc.binary_join(words, pa.scalar(" ", texts.type))
+        return cls(joined.cast(pa.large_binary()).to_pylist())
 
-        No context reaches into the text before.
+    def contexts(self, bits: int) -> list[np.ndarray]:
+        """For each byte, twice a hash of each of its ``CONTEXTS`` within its own text.
+
+        A hash is the difference of two running sums of the bytes, moved to where it ends.
         """
-        places = np.arange(len(self.bytes))
-        text_start = np.repeat(self.starts, self.sizes)
-        word_ends = np.flatnonzero((self.bytes == _SPACE) | (self.bytes == _END)) + 1
-        word_sizes = np.diff(word_ends, prepend=0)
-        word_starts = word_ends - word_sizes
-        word_start = np.repeat(word_starts, word_sizes)
-        word_before = np.repeat(np.append(0, word_starts[:-1]), word_sizes)
-        hash_of = range_hasher(self.bytes + np.uint64(1))
-        hashes = [
-            (hash_of(np.maximum(start, text_start), slice(-1)) >> (64 - bits)).view(np.intp)
-            for start in (places - 2, places - 4, word_start, word_before)
-        ]
-        return hashes, places - word_start
+        powers, inverse_powers = (table[: len(self.bytes)] for table in _powers(len(self.bytes)))
+        terms = (self.bytes + np.uint32(1)) * inverse_powers
+        sums = np.cumsum(terms, dtype=np.uint32) - terms
+
+        def bytes_back(count: int) -> np.ndarray:
+            earlier, opening = np.roll(sums, count), np.minimum(self.sizes, count)
+            earlier[ranges(self.starts, opening)] = np.repeat(sums[self.starts], opening)
+            return earlier
+
+        at_word = sums[self._word_starts]
+        opens_text = self.bytes[self._word_starts - 1] == _END
+        at_word_before = np.where(opens_text, at_word, np.roll(at_word, 1))
+        by_word = [np.repeat(at, self._word_sizes) for at in (at_word, at_word_before)]
+        origins = [bytes_back(2), bytes_back(4), *by_word]
+        return [(sums - origin) * powers >> (32 - bits) << 1 for origin in origins]
+
+    def places_in_words(self) -> np.ndarray:
+        """How far into its word each byte is."""
+        return ranges(np.zeros_like(self._word_sizes), self._word_sizes)
 
 
 class BitCodes:
@@ -73,6 +87,17 @@ class BitCodes:
         return lengths, self.decisions.take(ranges(self._starts.take(pairs), lengths))
 
 
+def _powers(count: int) -> list[np.ndarray]:
+    """At least ``count`` 32-bit powers of the hash's base and of its inverse."""
+
+    def of(base: int) -> np.ndarray:
+        near = np.cumprod(np.full(1024, base, np.uint32), dtype=np.uint32)
+        far = np.cumprod(np.full(count // 1024 + 1, near[-1]), dtype=np.uint32)
+        return np.outer(far, near).ravel()
+
+    return [of(pow(BASE, sign, 2**32)) for sign in (1, -1)]
+
+
 def _huffman_paths(counts: tuple[int, ...]) -> list[np.ndarray]:
     paths = [[] for _ in counts]
     heap = sorted((count + 1, [byte]) for byte, count in enumerate(counts))

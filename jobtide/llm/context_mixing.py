@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.llm.bit_contexts import CONTEXTS, BitCodes, ByteStream
-from jobtide.llm.documents import text_or_empty, with_fields
+from jobtide.llm.documents import spare_name, text_or_empty, unpack
 from jobtide.llm.word_arrays import opens_run, piece_bounds, pieces, ranges
 from jobtide.session import wide_task_count
 
-_PIECE_BYTES = 2**19
+_COUNTED_BYTES, _SCORED_BYTES = 2**20, 2**18
 _STRIPES = 512
 _STRIPE_SCHEMA = "stripe int, data binary"
 _PRIOR = 0.4
@@ -89,19 +89,20 @@ def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         codes = BitCodes(*model.codes.value)
         bits, sizes = np.zeros(len(texts)), np.ones(len(texts))
-        for start, end in piece_bounds(texts, _PIECE_BYTES):
-            stream = ByteStream(texts[start:end])
+        for start, end in piece_bounds(texts, _SCORED_BYTES):
+            stream = ByteStream.of_words(texts[start:end])
             bits[start:end], sizes[start:end] = _code_lengths(stream, codes, model), stream.sizes
         columns = {"score": -bits * math.log10(2), "bits": bits, "bits_per_byte": bits / sizes}
         return pa.record_batch(columns).to_struct_array()
 
-    return with_fields(docs, score(text_or_empty()))
+    scores = spare_name(docs, "scores")
+    return unpack(docs.withColumn(scores, score(text_or_empty())), scores)
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(2**16, np.int64)
-    for piece in pieces(batches, piece_bytes=_PIECE_BYTES):
-        counts += np.bincount(ByteStream(piece["text"]).pairs, minlength=len(counts))
+    for piece in pieces(batches, piece_bytes=_COUNTED_BYTES):
+        counts += np.bincount(ByteStream.of_words(piece["text"]).pairs, minlength=len(counts))
     yield pa.record_batch({"pair": np.flatnonzero(counts), "n": counts[counts > 0]})
 
 
@@ -109,13 +110,14 @@ def _count_decisions(
     batches: Iterator[pa.RecordBatch], codes: BitCodes, table_bits: int
 ) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((len(CONTEXTS), 2 << table_bits), np.uint32)
-    for piece in pieces(batches, piece_bytes=_PIECE_BYTES):
-        stream = ByteStream(piece["text"])
-        for table, hashes in zip(counts, stream.contexts(table_bits)[0]):
-            events, times = np.unique(hashes << 16 | stream.pairs, return_counts=True)
+    for piece in pieces(batches, piece_bytes=_COUNTED_BYTES):
+        stream = ByteStream.of_words(piece["text"])
+        for table, hashes in zip(counts, stream.contexts(table_bits)):
+            events = hashes.astype(np.intp) << 16 | stream.pairs
+            events, times = np.unique(events, return_counts=True)
             lengths, decisions = codes.spell(events & 0xFFFF)
-            slots = np.repeat(events >> 16 << 1, lengths) ^ decisions
-            np.add.at(table, slots, np.repeat(times.astype(np.uint32), lengths))
+            decisions ^= np.repeat(events >> 16, lengths)
+            np.add.at(table, decisions, np.repeat(times.astype(np.uint32), lengths))
     for number, stripe in enumerate(counts.reshape(_STRIPES, -1)):
         if stripe.any():
             data = pa.compress(stripe, "zstd", asbytes=True)
@@ -136,9 +138,9 @@ def _stripe_log_odds(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[
 
 
 def _code_lengths(stream: ByteStream, codes: BitCodes, model: MixingModel) -> np.ndarray:
-    """The bits of each text. All texts advance together, in steps that grow, and learn after each."""
-    hashes, into_word = stream.contexts(model.table_bits)
-    gates = np.minimum(into_word >> 1, _GATES - 1).astype(np.uint8)
+    """The bits of each text. All advance together, in steps that grow, and learn after each."""
+    hashes = np.column_stack(stream.contexts(model.table_bits))
+    gates = np.minimum(stream.places_in_words(), 2 * _GATES - 1).astype(np.uint8) >> 1
     mixer = _Mixer(len(stream.sizes))
     done = 0
     while done < stream.sizes.max():
@@ -150,10 +152,10 @@ def _code_lengths(stream: ByteStream, codes: BitCodes, model: MixingModel) -> np
         places = places.take(by_gate)
 
         lengths, decisions = codes.spell(stream.pairs.take(places))
-        spelled = np.repeat(places, lengths)
+        contexts = np.repeat(hashes.take(places, axis=0), lengths, axis=0)
         inputs = [
-            table.take(context.take(spelled) << 1 ^ decisions) * np.float32(1 / _UNIT)
-            for table, context in zip(model.log_odds.value, hashes)
+            table.take(context ^ decisions) * np.float32(1 / _UNIT)
+            for table, context in zip(model.log_odds.value, contexts.T)
         ]
         weight_sets = texts * _GATES + gates.take(places)
         runs = np.flatnonzero(opens_run(weight_sets))
@@ -180,16 +182,16 @@ class _Mixer:
         """
         starts, texts = np.cumsum(runs) - runs, weight_sets // _GATES
         mixed = sum(np.repeat(w.take(weight_sets), runs) * x for w, x in zip(self._weights, inputs))
-        bands = np.minimum(2 * np.abs(mixed), _BANDS - 1).astype(np.intp)
-        bands += np.repeat(texts * _BANDS, runs)
-        odds_against = np.exp(-(mixed * self._scales.take(bands)).clip(-30, 30))
-        costs = np.add.reduceat(np.log1p(odds_against), starts)
-        self.nats += np.bincount(texts, costs, len(self.nats))
+        bands = np.repeat(texts * _BANDS, runs)
+        bands += np.minimum(2 * np.abs(mixed), _BANDS - 1).astype(np.int32)
+        one_in = 1 + np.exp(np.minimum(-mixed * self._scales.take(bands), 30))
+        self.nats += np.bincount(texts, np.add.reduceat(np.log(one_in), starts), len(self.nats))
 
-        errors = odds_against / (1 + odds_against)
+        errors = 1 - 1 / one_in
         self._weight_uses[weight_sets] += runs
         slopes = np.array([np.add.reduceat(errors * x, starts) for x in inputs])
-        moved = self._weights[:, weight_sets] + _MIXER_RATE * slopes / self._weight_uses[weight_sets]
+        rates = _MIXER_RATE / self._weight_uses[weight_sets]
+        moved = self._weights[:, weight_sets] + rates * slopes
         self._weights[:, weight_sets] = moved.clip(-_MAX_WEIGHT, _MAX_WEIGHT)
         self._scale_uses += np.bincount(bands, minlength=len(self._scales))
         slopes = np.bincount(bands, errors * mixed, len(self._scales))
