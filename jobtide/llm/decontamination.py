@@ -139,7 +139,8 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         F.explode(F.array(text, F.lower(text), F.upper(text), F.initcap(text))).alias("text"),
     )
     windows = _windows(spellings, window).withColumnRenamed("start", "item_start")
-    return windows.select(*_ITEM, "item_start", "template", _values().alias("item_values")).distinct()
+    values = _values().alias("item_values")
+    return windows.select(*_ITEM, "item_start", "template", values).distinct()
 
 
 def _values() -> Column:

@@ -180,7 +180,7 @@ def _marker_words(sample: DataFrame, label: str) -> tuple[str, ...]:
 
 
 def _fit_logistic(sample: DataFrame, features: Column, label: str) -> Logistic:
-    """Ridge regression on standardised features, by Newton steps that are halved until they help."""
+    """A ridge fit on standardised features, by Newton steps that are halved until they help."""
     table = sample.where(F.col(label).isNotNull()).select(features, label).toArrow()
     if not len(table):
         return Logistic((), 0.0, 0.5)

@@ -126,7 +126,7 @@ def _with_ratios(counts: Column) -> Column:
 
 
 def _may_repeat(all_words: Column) -> Column:
-    """Whether two runs of four words have the same hash. Few texts do, and only those are sorted."""
+    """Whether two runs of four words have the same hash. Few texts do; only those are sorted."""
 
     def doubled(items: Column, step: int) -> Column:
         later = F.slice(items, step + 1, F.size(items))

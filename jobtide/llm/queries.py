@@ -34,7 +34,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document keeps once passages of 50 words or more stay only where they come first."""
+    """What each document keeps without the passages of 50 words or more from earlier ones."""
     return _kept_words(suffix_array.remove_repeated_passages(_documents(spark, data_dir)))
 
 
@@ -113,7 +113,7 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's score by context mixing and by unigrams, both learnt without one fifth."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
-    docs = _documents(spark, data_dir).select("doc_id", "text", fold.eqNullSafe(1).alias("held_out"))
+    docs = _documents(spark, data_dir).withColumn("held_out", fold.eqNullSafe(1))
     training = docs.where(~F.col("held_out"))
     scored = context_mixing.score_texts(docs, context_mixing.train_model(training))
     return unigram.score_unigrams(scored, training).select(

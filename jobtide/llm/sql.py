@@ -9,7 +9,8 @@ WORDS_KEPT_WITHOUT_REPEATS = f"""
 WITH texts AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 placed AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts),
 windows AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 50 THEN string_agg(word, ' ') OVER ahead END AS passage
+    SELECT *,
+           CASE WHEN count(*) OVER ahead = 50 THEN string_agg(word, ' ') OVER ahead END AS passage
     FROM placed
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
 ),
@@ -19,18 +20,21 @@ judged AS (
     FROM windows
 ),
 covered AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed
+    SELECT *,
+           bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM texts LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
 
 JACCARD_COMPONENTS = f"""
 WITH RECURSIVE lowered AS (
-    SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    SELECT doc_id,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
     FROM documents
 ),
 texts AS (SELECT doc_id, {_WORDS} AS words FROM lowered),
@@ -62,7 +66,8 @@ FROM sets
 RULE_VERDICTS = rf"""
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS whole, {_WORDS} AS words,
-           [l FOR l IN string_split(whole, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
+           [l FOR l IN string_split(whole, chr(10))
+            IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ),
 windows AS (

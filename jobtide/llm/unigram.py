@@ -34,8 +34,8 @@ def score_unigrams(docs: DataFrame, training: DataFrame, max_frequent: int = 2**
     """
     spark = docs.sparkSession
     with scratch_tables(spark) as store:
-        partial_counts = keyed_texts(training).select("text").mapInArrow(_count, "word long, n long")
-        counts = store(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
+        by_piece = keyed_texts(training).select("text").mapInArrow(_count, "word long, n long")
+        counts = store(by_piece.groupBy("word").agg(F.sum("n").alias("n")))
         n_words, distinct = counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
         ends = training.count()
         total, vocabulary = n_words + ends, distinct + bool(ends)

@@ -134,7 +134,7 @@ class Archive:
 def coalesce_ranges(
     ranges: Iterable[tuple[int, int]], max_gap: int, max_bytes: int
 ) -> Iterator[list[tuple[int, int]]]:
-    """Group sorted ``(start, end)`` ranges into reads. Only a single range exceeds ``max_bytes``."""
+    """Group sorted ``(start, end)`` ranges into reads. Only a lone range exceeds ``max_bytes``."""
     read = []
     for start, end in ranges:
         if read and (start - read[-1][1] > max_gap or end - read[0][0] > max_bytes):
