@@ -66,7 +66,7 @@ def stated(data_dir: str, query: str):
 @pytest.mark.parametrize(
     ("name", "tables"),
     [(name, "whole") for name in QUERIES if has_duckdb_sql(name)]
-    + [(name, "split") for name in QUERIES if re.match("stream|quarantine|load", name)],
+    + [(name, "split") for name in QUERIES if re.match("stream|quarantine|load|serve", name)],
 )
 def test_query_matches_its_sql(outcomes, data_dir, name, tables):
     (plan, result), expected = outcomes[name, tables].result(), stated(data_dir, name)
@@ -76,6 +76,13 @@ def test_query_matches_its_sql(outcomes, data_dir, name, tables):
     assert_same_rows(rows_of(result), rows_of(expected))
 
 
+@pytest.mark.parametrize("name", ["stream_sliding_region_demand", "stream_salary_changes"])
+def test_ordered_streams_have_several_batches(spark, split_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(inspect.getmodule(QUERIES[name]), "new_folder", lambda *_: str(tmp_path))
+    QUERIES[name](spark, split_dir)
+    assert len(list(tmp_path.glob("progress/checkpoint/commits/[0-9]*"))) >= 3
+
+
 def test_every_query_takes_a_session_and_a_folder_and_says_what_it_does():
     for query in QUERIES.values():
         assert list(inspect.signature(query).parameters) == ["spark", "data_dir"]
