@@ -36,6 +36,11 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*key, text_or_empty().alias("text"))
 
 
+def corpus_sized(rows: DataFrame) -> DataFrame:
+    """One side of a join that holds a steady share of the corpus, so is shuffled at any size."""
+    return rows.hint("merge")
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     taken = {column.lower() for column in rows.columns}

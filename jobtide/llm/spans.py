@@ -4,27 +4,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.binding import let
-from jobtide.llm.documents import KEY, SPACE, WORD, text_or_empty, with_fields, with_results
+from jobtide.llm.documents import (
+    KEY,
+    SPACE,
+    WORD,
+    corpus_sized,
+    text_or_empty,
+    with_fields,
+    with_results,
+)
 
 
-def in_several_documents(rows: DataFrame, *content: str) -> DataFrame:
+def in_several_documents(rows: DataFrame, *content: str, how: str = "inner") -> DataFrame:
     """The rows whose ``content`` more than one ``doc_id`` has, with the least as ``first_doc_id``.
 
     Each task reduces a frequent content to one row, and adaptive execution can split the join.
+    A ``how`` of ``left`` keeps the other rows too.
     """
     owners = rows.groupBy(*content).agg(
         F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id")
     )
     shared = owners.where("first_doc_id < last_doc_id").drop("last_doc_id")
-    return with_results(rows, shared, {name: F.col(name) for name in content}, "inner")
+    return with_results(rows, shared, {name: F.col(name) for name in content}, how)
 
 
 def merged_spans(rows: DataFrame) -> DataFrame:
     """Each document's ``spans`` in order, after joining those that overlap or touch."""
-    gathered = rows.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    edges = gathered.select(
-        *KEY, F.sort_array("spans.start").alias("starts"), F.sort_array("spans.end").alias("ends")
-    )
+    # A set of numbers is gathered several times faster than one of structs.
+    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+
+    def in_order(shift: int) -> Column:
+        edges = F.transform("packed", lambda span: F.shiftright(span, shift).bitwiseAND(2**31 - 1))
+        return F.sort_array(edges.cast("array<int>"))
+
+    gathered = rows.groupBy(*KEY).agg(F.collect_set(packed).alias("packed"))
+    edges = gathered.select(*KEY, in_order(32).alias("starts"), in_order(0).alias("ends"))
     opens = F.filter("starts", lambda start, i: (i == 0) | (start > F.get("ends", i - 1)))
     closes = F.filter("ends", lambda end, i: F.nvl(F.get("starts", i + 1) > end, F.lit(True)))
     spans = F.zip_with(opens, closes, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
@@ -36,7 +50,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     A word goes together with the white space after it; the rest of the text stays as it is.
     """
-    marked = with_results(docs, spans.withColumnRenamed("spans", "removed_spans"))
+    marked = with_results(docs, corpus_sized(spans).withColumnRenamed("spans", "removed_spans"))
     marked = marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
     spaced_words = F.regexp_extract_all(text_or_empty(), F.lit(f"{WORD}[{SPACE}]*"), 0)
     return with_fields(marked, let(spaced_words, _without_removed_spans))

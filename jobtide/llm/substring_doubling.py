@@ -6,10 +6,12 @@ reads no more than the spans that survived the one before, and the search ends w
 
 Of the short windows inside a longer one, a level counts only the one with the least hash. Equal
 long windows agree on that witness, so no repeat is lost, and a seventh of the windows is shuffled.
+Where an earlier document has the whole span around a witness, all its full-length windows are
+settled at once. So the last level, which looks at every window, sees only the edges of repeats.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +19,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.llm.documents import KEY, KEY_SCHEMA, keyed_texts
+from jobtide.llm.documents import KEY, KEY_SCHEMA, corpus_sized, keyed_texts
 from jobtide.llm.spans import cut_spans, in_several_documents, merged_spans
-from jobtide.llm.word_arrays import OTHER_BASE, Words, beside_key, minimisers, pieces, ranges
+from jobtide.llm.word_arrays import (
+    OTHER_BASE,
+    Words,
+    beside_key,
+    minimisers,
+    pieces,
+    range_hasher,
+    ranges,
+)
 from jobtide.sources.storage import Store, materialize, scratch_tables
 
-_WINDOW_SCHEMA = f"{KEY_SCHEMA}, hash long, second_hash long, start int, end int"
+_WINDOW_SCHEMA = f"{KEY_SCHEMA}, hash long, span_hash long, start int, end int"
 
 
 def remove_repeated_windows(docs: DataFrame, window: int = 50, shortest: int = 8) -> DataFrame:
@@ -38,12 +48,14 @@ def remove_repeated_windows(docs: DataFrame, window: int = 50, shortest: int = 8
     lengths = level_lengths(window, shortest)
     live = keyed_texts(docs).where(F.col("doc_id").isNotNull())
     with scratch_tables(docs.sparkSession) as store:
+        removed = []
         for length, longer in zip(lengths, [*lengths[1:], window]):
-            spans = _surviving_spans(live, length, longer, window, store)
-            if length == window or spans.isEmpty():
+            settled, survivors = _level(live, length, longer, window, store)
+            removed.append(settled)
+            if survivors.isEmpty():
                 break
-            live = store(live.drop("spans").join(spans, list(KEY)))
-        return cut_spans(docs, materialize(spans))
+            live = store(live.drop("spans").join(corpus_sized(survivors), list(KEY)))
+        return cut_spans(docs, materialize(merged_spans(reduce(DataFrame.union, removed))))
 
 
 def level_lengths(window: int, shortest: int) -> list[int]:
@@ -54,22 +66,27 @@ def level_lengths(window: int, shortest: int) -> list[int]:
     return [*level_lengths(half, shortest), window] if half >= shortest else [window]
 
 
-def _surviving_spans(
+def _level(
     live: DataFrame, length: int, longer: int, window: int, store: Store
-) -> DataFrame:
-    find = partial(_witnesses, length=length, longer=longer)
+) -> tuple[DataFrame, DataFrame]:
+    """The spans that are certain to go, and each document's ``spans`` that are still in doubt."""
+    find = partial(_witnesses, length=length, longer=longer, settles=longer == window)
     with scratch_tables(live.sparkSession) as store_briefly:
-        windows = store_briefly(live.mapInArrow(find, _WINDOW_SCHEMA))
-        repeated = in_several_documents(windows, "hash", "second_hash")
-        if length == window:
-            repeated = repeated.where("doc_id > first_doc_id")
+        witnesses = store_briefly(live.mapInArrow(find, _WINDOW_SCHEMA))
+        settled = witnesses.select(*KEY, "start", "end").limit(0)
+        if longer == window:
+            dated = in_several_documents(witnesses, "hash", "span_hash", how="left")
+            is_later = (F.col("doc_id") > F.col("first_doc_id")).eqNullSafe(True)
+            dated = store_briefly(dated) if length < window else dated
+            settled = store(dated.where(is_later).select(settled.columns))
+            witnesses = dated.where(~is_later & F.lit(length < window))
         long_enough = F.filter("spans", lambda span: span["end"] - span["start"] >= window)
-        spans = merged_spans(repeated).withColumn("spans", long_enough)
-        return store(store_briefly(spans).where(F.size("spans") > 0))
+        spans = merged_spans(in_several_documents(witnesses, "hash"))
+        return settled, store(spans.withColumn("spans", long_enough)).where(F.size("spans") > 0)
 
 
 def _witnesses(
-    batches: Iterator[pa.RecordBatch], length: int, longer: int
+    batches: Iterator[pa.RecordBatch], length: int, longer: int, settles: bool
 ) -> Iterator[pa.RecordBatch]:
     """Each witness of ``length`` words, with the span of the longer windows that it stands for."""
     for piece in pieces(batches):
@@ -78,15 +95,15 @@ def _witnesses(
         starts, sizes = _live_spans(piece, words)
         windows = ranges(starts, sizes - longer + 1)
         places, first, last = minimisers(hashes, windows, longer - length + 1)
-        # A collision costs an earlier level some work, but the last one text: it takes 128 bits.
-        is_last = length == longer
-        second = words.window_hashes(length, OTHER_BASE) if is_last else np.zeros_like(hashes)
+        span_hashes = np.zeros(len(places), np.uint64)
+        if settles:
+            span_hashes = range_hasher(words.hashes, OTHER_BASE)(first, last + longer)
         rows = words.text_at(places)
         yield beside_key(
             piece,
             rows,
             hash=hashes[places].view(np.int64),
-            second_hash=second[places].view(np.int64),
+            span_hash=span_hashes.view(np.int64),
             start=(first - words.starts[rows]).astype(np.int32),
             end=(last + longer - words.starts[rows]).astype(np.int32),
         )
