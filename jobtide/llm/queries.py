@@ -65,7 +65,8 @@ def decontaminate(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the benchmark items that it gives away."""
     benchmark = read_table(spark, data_dir, "benchmark")
     flagged = decontamination.flag_contamination(_documents(spark, data_dir), benchmark)
-    return flagged.select("doc_id", "contaminated", "matched_words", "reparameterised", "item_ids")
+    items = F.array_join(F.col("item_ids").cast("array<string>"), ",").alias("items")
+    return flagged.select("doc_id", "contaminated", "matched_words", "reparameterised", items)
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.binding import let
-from jobtide.llm.documents import KEY, KEY_SCHEMA, keyed_texts, words
+from jobtide.llm.documents import KEY, KEY_SCHEMA, corpus_sized, keyed_texts, words
 from jobtide.llm.spans import cut_spans, in_several_documents, merged_spans
 from jobtide.llm.word_arrays import BASE, Words, beside_key, minimisers, pieces, ranges
 from jobtide.sources.storage import Store, materialize, scratch_tables
@@ -44,7 +44,7 @@ def remove_repeated_passages(
     texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
     with scratch_tables(docs.sparkSession) as store:
         seeds = _shared_seeds(texts, min_words, seed_words, store)
-        suffixes = _suffixes(store(texts.join(seeds, list(KEY))), min_words)
+        suffixes = _suffixes(store(texts.join(corpus_sized(seeds), list(KEY))), min_words)
         in_order = suffixes.repartitionByRange("suffix", "doc_id").sortWithinPartitions("suffix")
         compare = partial(_compare_neighbours, min_words=min_words)
         matches = store(in_order.mapInArrow(compare, _MATCH_SCHEMA))
@@ -66,7 +66,7 @@ def _shared_seeds(texts: DataFrame, min_words: int, seed_words: int, store: Stor
 def _minimiser_seeds(
     batches: Iterator[pa.RecordBatch], min_words: int, seed_words: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each minimiser's ``place``, and where the ``first`` and ``last`` window that chose it start."""
+    """Each minimiser's ``place``, and the starts of its ``first`` and ``last`` window."""
     for piece in pieces(batches):
         text = Words(piece["text"])
         seeds = text.window_hashes(seed_words)
