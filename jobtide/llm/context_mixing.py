@@ -83,6 +83,9 @@ def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
     What is scored is the words, with A to Z in lower case, and an end mark; a null or blank text is
     only that mark. Learning starts afresh with each text, so equal texts get equal scores wherever
     they lie, and ids play no part.
+
+    Long texts are read whole, other columns pass through unless a result has their name, and an
+    empty table gives no rows.
     """
 
     @F.arrow_udf("score double, bits double, bits_per_byte double")

@@ -63,6 +63,9 @@ def flag_contamination(
     Texts that are null or shorter than one window match nothing, on either side. Each row is
     judged by its own text, whether its id is null or repeated. An item without an id contaminates
     but is not listed.
+
+    Long texts are read whole, other columns pass through unless a result has their name, and an
+    empty table gives no rows.
     """
     if window < 1:
         raise ValueError("window must be at least 1")

@@ -57,6 +57,9 @@ def mix_sources(
 
     A null source is a source of its own. A document without tokens fills no budget and is left
     out. Repeated rows each count, and are taken together. Ids may be null.
+
+    Long texts are read whole, other columns pass through unless a result has their name, and an
+    empty table gives no rows.
     """
     tokens = F.zeroifnull(F.size(words()) if tokens is None else tokens).cast("long")
     key = {**key_columns(), "source": F.col(source)}

@@ -87,6 +87,9 @@ def classify(docs: DataFrame, model: TextClassifier, host: Column, path: Column)
 
     A null host or path is a site of its own, and a null text is judged as an empty one. Repeated
     rows count once for their site and get the same result. Ids may be null.
+
+    Long texts are read whole, other columns pass through unless a result has their name, and an
+    empty table gives no rows.
     """
     key = {**key_columns(), "host": host, "path": path}
     with scratch_tables(docs.sparkSession) as store:

@@ -78,6 +78,9 @@ def apply_rules(
 
     Each row is judged on its whole text alone, so ids play no part and repeated rows get the same
     verdict. All measures of a null or empty text are 0, which the default rules reject.
+
+    Long texts are read whole, other columns pass through unless a result has their name, and an
+    empty table gives no rows.
     """
 
     def verdict(measures: Column) -> Column:

@@ -79,6 +79,7 @@ def assign_shards(
     Slots count from 0 without gaps, in a shuffled order that follows from the rows' content. A
     shard is numbered in ``2 ** block_bits`` blocks, so neither it nor a frequent key needs one
     task. Rows with the same key, or with none, share a shard; repeated rows get a slot each.
+    Texts may be null or of any length. Other columns pass through, and no rows give no rows.
     """
     row = F.struct("*")
     placed = docs.select(

@@ -11,7 +11,7 @@ settled at once. So the last level, which looks at every window, sees only the e
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +30,10 @@ from jobtide.llm.word_arrays import (
     range_hasher,
     ranges,
 )
-from jobtide.sources.storage import Store, materialize, scratch_tables
+from jobtide.sources.storage import materialize, scratch_tables
 
-_WINDOW_SCHEMA = f"{KEY_SCHEMA}, hash long, span_hash long, start int, end int"
+_SPAN_SCHEMA = f"{KEY_SCHEMA}, start int, end int"
+_WITNESS_SCHEMA = f"{KEY_SCHEMA}, hash long, span_hash long, start int, end int"
 
 
 def remove_repeated_windows(docs: DataFrame, window: int = 50, shortest: int = 8) -> DataFrame:
@@ -44,18 +45,30 @@ def remove_repeated_windows(docs: DataFrame, window: int = 50, shortest: int = 8
 
     A null, empty or short text loses nothing. Rows with the same id do not count against each
     other, and a row without an id neither loses words nor makes another lose any.
+
+    Long texts are read whole, other columns pass through unless a result has their name, and an
+    empty table gives no rows.
     """
     lengths = level_lengths(window, shortest)
     live = keyed_texts(docs).where(F.col("doc_id").isNotNull())
     with scratch_tables(docs.sparkSession) as store:
-        removed = []
+        removed = docs.sparkSession.createDataFrame([], _SPAN_SCHEMA).limit(0)
         for length, longer in zip(lengths, [*lengths[1:], window]):
-            settled, survivors = _level(live, length, longer, window, store)
-            removed.append(settled)
+            find = partial(_witnesses, length=length, longer=longer, settles=longer == window)
+            with scratch_tables(docs.sparkSession) as store_for_level:
+                witnesses = store_for_level(live.mapInArrow(find, _WITNESS_SCHEMA))
+                if length == window:
+                    removed = removed.union(store(_later_spans(_with_is_later(witnesses))))
+                    break
+                if longer == window:
+                    judged = store_for_level(_with_is_later(witnesses))
+                    removed = removed.union(store(_later_spans(judged)))
+                    witnesses = judged.where("NOT is_later")
+                survivors = store(_shared_spans(witnesses, window)).where(F.size("spans") > 0)
             if survivors.isEmpty():
                 break
             live = store(live.drop("spans").join(corpus_sized(survivors), list(KEY)))
-        return cut_spans(docs, materialize(merged_spans(reduce(DataFrame.union, removed))))
+        return cut_spans(docs, materialize(merged_spans(removed)))
 
 
 def level_lengths(window: int, shortest: int) -> list[int]:
@@ -66,23 +79,19 @@ def level_lengths(window: int, shortest: int) -> list[int]:
     return [*level_lengths(half, shortest), window] if half >= shortest else [window]
 
 
-def _level(
-    live: DataFrame, length: int, longer: int, window: int, store: Store
-) -> tuple[DataFrame, DataFrame]:
-    """The spans that are certain to go, and each document's ``spans`` that are still in doubt."""
-    find = partial(_witnesses, length=length, longer=longer, settles=longer == window)
-    with scratch_tables(live.sparkSession) as store_briefly:
-        witnesses = store_briefly(live.mapInArrow(find, _WINDOW_SCHEMA))
-        settled = witnesses.select(*KEY, "start", "end").limit(0)
-        if longer == window:
-            dated = in_several_documents(witnesses, "hash", "span_hash", how="left")
-            is_later = (F.col("doc_id") > F.col("first_doc_id")).eqNullSafe(True)
-            dated = store_briefly(dated) if length < window else dated
-            settled = store(dated.where(is_later).select(settled.columns))
-            witnesses = dated.where(~is_later & F.lit(length < window))
-        long_enough = F.filter("spans", lambda span: span["end"] - span["start"] >= window)
-        spans = merged_spans(in_several_documents(witnesses, "hash"))
-        return settled, store(spans.withColumn("spans", long_enough)).where(F.size("spans") > 0)
+def _with_is_later(witnesses: DataFrame) -> DataFrame:
+    dated = in_several_documents(witnesses, "hash", "span_hash", how="left")
+    return dated.withColumn("is_later", (F.col("doc_id") > F.col("first_doc_id")).eqNullSafe(True))
+
+
+def _later_spans(judged: DataFrame) -> DataFrame:
+    return judged.where("is_later").select(*KEY, "start", "end")
+
+
+def _shared_spans(witnesses: DataFrame, window: int) -> DataFrame:
+    """Each document's ``spans`` around repeated witnesses that could hold a whole ``window``."""
+    long_enough = F.filter("spans", lambda span: span["end"] - span["start"] >= window)
+    return merged_spans(in_several_documents(witnesses, "hash")).withColumn("spans", long_enough)
 
 
 def _witnesses(

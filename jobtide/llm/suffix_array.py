@@ -38,6 +38,9 @@ def remove_repeated_passages(
 
     A null, empty or short text loses nothing. Rows with the same id do not count against each
     other, and a row without an id neither loses words nor makes another lose any.
+
+    Long texts are read whole, other columns pass through unless a result has their name, and an
+    empty table gives no rows.
     """
     if not 1 <= seed_words <= min_words:
         raise ValueError("seed_words must lie between 1 and min_words")

@@ -31,6 +31,9 @@ def score_unigrams(docs: DataFrame, training: DataFrame, max_frequent: int = 2**
 
     A null or blank text is only its end mark. Repeated rows are each learnt from, and scored
     alike. Without any training text every score is 0.
+
+    Long texts are read whole, other columns pass through unless a result has their name, and an
+    empty table gives no rows.
     """
     spark = docs.sparkSession
     with scratch_tables(spark) as store:

@@ -79,6 +79,7 @@ class Archive:
         response and the others revisit it. Rows that tie for that are all responses, and a null id
         is the smallest. Null HTML is an empty payload. In a record, a null URL is ``about:blank``
         and spaces and control characters are percent-encoded; the index keeps URLs as given.
+        A long page stays one record, other columns are ignored, and no pages give an empty index.
         """
         if storage.exists(self.spark, self.folder):
             raise FileExistsError(self.folder)

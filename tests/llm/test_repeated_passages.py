@@ -2,6 +2,7 @@
 
 import random
 from functools import partial
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -90,15 +91,10 @@ def test_an_empty_table_gives_no_rows(spark, remove):
 
 
 def test_doubling_stops_at_the_first_level_without_survivors(spark, monkeypatch):
-    levels, survivors = [], substring_doubling._level
-
-    def noting_the_level(live, length, *others):
-        levels.append(length)
-        return survivors(live, length, *others)
-
-    monkeypatch.setattr(substring_doubling, "_level", noting_the_level)
+    extend = Mock(wraps=substring_doubling._shared_spans)
+    monkeypatch.setattr(substring_doubling, "_shared_spans", extend)
     remove_repeated_windows(docs_of(spark, [(n, text_of(n, 200)) for n in range(5)]))
-    assert (level_lengths(50, 8), levels) == ([13, 25, 50], [13])
+    assert (level_lengths(50, 8), extend.call_count) == ([13, 25, 50], 1)
 
 
 @given(st.lists(st.integers(0, 5), max_size=40), st.integers(1, 9))
