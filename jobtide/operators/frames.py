@@ -66,16 +66,17 @@ def split_long_arrays(
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
     """Keep rows that several steps read. Their lineage stays, so lost blocks are recomputed.
 
-    They are computed at once, or two branches of one plan would race to fill the cache.
+    ``eager`` computes them at once, so that two branches of one plan do not race to do it.
     """
     merge_small_partitions = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
     with settings(rows.sparkSession, merge_small_partitions):
         rows.persist()
     try:
-        rows.count()
+        if eager:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

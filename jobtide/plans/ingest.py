@@ -9,6 +9,7 @@ from jobtide.functions import cells, times
 from jobtide.functions.json_text import merge_objects
 from jobtide.plans import chunks
 from jobtide.schemas import CODE_FIELDS, POSTING_FIELDS, SALARY_FIELDS, TEXT_FIELDS, TIME_FIELD
+from jobtide.session import side_by_side
 from jobtide.sources import storage
 from jobtide.sources.chunk_folders import ChunkFolder, named_files
 from jobtide.sources.storage import materialize, scratch_tables
@@ -58,8 +59,12 @@ def ingest_files(
     """Publish every record of the sound CSV chunks, and return each file's outcome."""
     with scratch_tables(files.sparkSession) as store:
         parsed = store(chunks.parse_csv_files(files))
-        destination.publish(csv_messages(parsed, zone, now))
-        return materialize(chunks.file_outcomes(parsed))
+        _, outcomes = side_by_side(
+            files.sparkSession,
+            lambda: destination.publish(csv_messages(parsed, zone, now)),
+            lambda: materialize(chunks.file_outcomes(parsed)),
+        )
+    return outcomes
 
 
 def recover_from_json(

@@ -14,6 +14,7 @@ from jobtide.operators.scans import scan, sum_before
 from jobtide.plans import chunks
 from jobtide.plans.pages import JOB_CATEGORY, in_category, list_time_ms, parse_pages, skipped_pages
 from jobtide.schemas import TIME_FIELD
+from jobtide.session import side_by_side
 from jobtide.sources.chunk_folders import ChunkFolder
 from jobtide.sources.storage import materialize, scratch_tables, write_table
 
@@ -61,15 +62,22 @@ def land_pages(pages: DataFrame, folder: str, landing: Landing = Landing()) -> L
     with scratch_tables(pages.sparkSession) as store:
         parsed = store(wanted_ads(parse_pages(pages), landing.category))
         layout = store(page_layout(parsed, landing.budget))
-        ads = stamp_ads(number_ads(parsed, layout, landing.chunk_size), landing)
-        chunk_folder.write(chunk_texts(ads))
-        failed = parsed.where(F.col("n_ads").isNull()).withColumn("ads", F.lit(None))
-        skipped = write_table(skipped_pages(failed), f"{folder}/skipped_pages")
-        files = write_table(file_sizes(layout, landing.chunk_size), f"{folder}/files")
-    ads_in_csv = F.sum(F.when(chunks.is_chunk_file("csv"), F.col("n_rows")))
-    file_count, ad_count = files.agg(F.count("*"), F.zeroifnull(ads_in_csv)).first()
-    log.info("landed %d ads in %d files under %s", ad_count, file_count, chunk_folder.path)
-    return LandingReport(chunk_folder, files, file_count, ad_count, skipped)
+
+        def write_chunks() -> None:
+            ads = stamp_ads(number_ads(parsed, layout, landing.chunk_size), landing)
+            chunk_folder.write(chunk_texts(ads))
+
+        def write_reports() -> LandingReport:
+            failed = parsed.where(F.col("n_ads").isNull()).withColumn("ads", F.lit(None))
+            skipped = write_table(skipped_pages(failed), f"{folder}/skipped_pages")
+            files = write_table(file_sizes(layout, landing.chunk_size), f"{folder}/files")
+            ads_in_csv = F.sum(F.when(chunks.is_chunk_file("csv"), F.col("n_rows")))
+            file_count, ad_count = files.agg(F.count("*"), F.zeroifnull(ads_in_csv)).first()
+            return LandingReport(chunk_folder, files, file_count, ad_count, skipped)
+
+        _, report = side_by_side(pages.sparkSession, write_chunks, write_reports)
+    log.info("landed %d ads in %d files under %s", report.ad_count, report.file_count, folder)
+    return report
 
 
 def wanted_ads(parsed: DataFrame, category: str) -> DataFrame:

@@ -4,9 +4,11 @@ Results do not depend on these settings, so any other session will do as well.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _BATCH_BYTES_PER_CORE = 512 * 2**20
@@ -74,6 +76,16 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run independent jobs at once, so that short ones fill the cores that a long one leaves idle.
+
+    They share the session, so at most one of them may change its ``settings``.
+    """
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]
+
+
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for work whose cost follows the number of files rather than their bytes.
 

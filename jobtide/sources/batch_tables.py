@@ -53,7 +53,10 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current row of every key."""
         parts = self._state()["parts"]
-        return self._newest(self._rows(parts), parts)
+        oldest, changes = (self._newest(self._rows(some), some) for some in (parts[:1], parts[1:]))
+        # The oldest part is the largest, and is not shuffled while the changes are few.
+        changed_keys = self._rows(parts[1:]).select(*self.keys)
+        return join_groups(oldest, changed_keys, self.keys, "left_anti").union(changes)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match ``wanted`` in the first key, and in any others it has."""
@@ -95,7 +98,7 @@ class KeyedTable:
         if self.last_batch() is None:
             self.upsert(combine(rows), batch)
         elif not self.has_batch(batch):
-            with cached(combine(rows)) as arrived:
+            with cached(combine(rows), eager=False) as arrived:
                 self.upsert(combine(arrived.unionByName(self.lookup(arrived))), batch)
 
     @property
