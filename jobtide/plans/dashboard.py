@@ -47,6 +47,8 @@ def query_table(
     ``job_postings`` has the declared columns. ``job_postings_by_date`` also has ``listing_date``,
     by which the statement itself can leave dates unopened.
     """
+    if not table.exists():
+        raise ValueError(f"there is no table {table.name}")
     dated = table.read_dated(since_ms, until_ms)
     dated.createOrReplaceTempView(f"{TABLE_NAME}_by_date")
     dated.drop("listing_date").createOrReplaceTempView(TABLE_NAME)

@@ -135,6 +135,8 @@ def test_dropping_twice_is_no_error(table):
     table.drop()
     table.drop()
     assert not table.exists()
+    with pytest.raises(ValueError, match="no table"):
+        dashboard.query_table(table, "SELECT * FROM job_postings")
 
 
 def test_a_table_of_other_origin_is_never_dropped(spark, table):
