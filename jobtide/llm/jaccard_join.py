@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from jobtide.llm.documents import (
     KEY,
     KEY_SCHEMA,
+    corpus_sized,
     key_columns,
     keyed_texts,
     spare_name,
@@ -176,7 +177,8 @@ def _in_global_order(
             sets = pa.array(_shingle_sets(piece["text"], shingle_words), pa.list_(pa.int64()))
             yield pa.record_batch({"set_id": piece["set_id"], "shingles": sets})
 
-    chosen = join_groups(texts, candidates, KEY).select("set_id", "text").dropDuplicates(["set_id"])
+    chosen = join_groups(texts, corpus_sized(candidates), KEY)
+    chosen = chosen.select("set_id", "text").dropDuplicates(["set_id"])
     with scratch_tables(texts.sparkSession) as store_briefly:
         whole = store_briefly(chosen.mapInArrow(with_shingles, "set_id long, shingles array<long>"))
         shingles = whole.select("set_id", F.explode("shingles").alias("shingle"))
