@@ -8,6 +8,7 @@ site with few documents stays near its parent and a large one speaks for itself.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ from jobtide.sources.storage import materialize, scratch_tables
 _LEAST_CHANCE = 1e-4
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 1e9
 _MARKER_PRECISION, _MARKER_PRIOR_TEXTS, _MAX_MARKERS = 0.7, 4, 1_000
+_BYSTANDER_SHARE = 0.9
 _RIDGE, _TOLERANCE = 1.0, 1e-8
 
 
@@ -179,7 +181,27 @@ def _marker_words(sample: DataFrame, label: str) -> tuple[str, ...]:
     needed = base_rate + (1 - base_rate) * _MARKER_PRECISION
     markers = terms.groupBy("term").agg(precision).where(F.col("precision") > needed)
     best = markers.orderBy(F.desc("precision"), "term").limit(_MAX_MARKERS)
-    return tuple(row.term for row in best.collect())
+    candidates = [row.term for row in best.collect()]
+    return _without_bystanders(candidates, sample.where(F.col(label) > 0))
+
+
+def _without_bystanders(candidates: list[str], positives: DataFrame) -> tuple[str, ...]:
+    """Drop each word that hardly occurs without one commoner candidate, and so adds nothing to it.
+
+    Such are the harmless words of a toxic text with many near copies. The table that is collected
+    has a flag for each candidate and labelled text, and both of those are bounded.
+    """
+    if not candidates:
+        return ()
+    listed = F.lit(candidates)
+    flags = let(
+        F.array_intersect(listed, _terms()),
+        lambda found: F.transform(listed, lambda word: F.array_contains(found, word)),
+    )
+    has = np.stack(positives.select(flags).toArrow()[0].to_numpy()).astype(np.float32)
+    together, texts = has.T @ has, has.sum(axis=0)
+    explained = (together >= _BYSTANDER_SHARE * texts[:, None]) & (texts > texts[:, None])
+    return tuple(compress(candidates, ~explained.any(axis=1)))
 
 
 def _fit_logistic(sample: DataFrame, features: Column, label: str) -> Logistic:

@@ -97,6 +97,21 @@ def test_words_that_mark_toxic_texts_are_learnt_despite_awkward_rows(spark):
     assert_clashing_columns_kept(judged)
 
 
+def test_harmless_words_of_a_much_copied_toxic_text_do_not_become_markers(spark):
+    # The insults are made up for the test.
+    insults = ("nitwit", "dolt")
+    clean = [(n, text_of(n, 60)) for n in range(200)]
+    toxic = [(200 + n, f"{text_of(n, 60)} {insults[n % 2]}") for n in range(40)]
+    toxic += [(300 + n, f"{text_of(n, 60)} quince marmalade nitwit") for n in range(30)]
+    known = [(n, 1, 0) for n, _ in clean] + [(n, 1, 1) for n, _ in toxic]
+    labels = frame(spark, known, "doc_id BIGINT, quality INT, toxic INT")
+    model = fit_classifier(docs_of(spark, clean + toxic), labels)
+    assert set(model.toxic_words) == set(insults)
+    unseen = [(1, f"{text_of(1, 60)} quince marmalade"), (2, f"{text_of(2, 60)} dolt")]
+    judged = classify(docs_of(spark, unseen), model, F.lit(1), F.lit(1))
+    assert rows_of(judged, "doc_id", "kept") == [(1, True), (2, False)]
+
+
 def test_sparse_sites_shrink_toward_their_parents(spark):
     sites = [("good", "a", 0.9, 200), ("good", "spam", 0.1, 60), ("good", "new", 0.1, 2)]
     sites += [("bad", "a", 0.1, 200), ("bad", "b", 0.1, 60), ("small", "a", 0.1, 2)]
