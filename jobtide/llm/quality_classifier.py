@@ -6,24 +6,24 @@ the corpus. How hard each level shrinks is estimated from how much its sites rea
 site with few documents stays near its parent and a large one speaks for itself.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import compress
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.binding import let
-from jobtide.llm.documents import key_columns, keyed_texts, text_or_empty, with_results
+from jobtide.llm.documents import KEY, key_columns, keyed_texts, text_or_empty, with_results
 from jobtide.llm.quality_rules import RATIOS, measure
+from jobtide.llm.sparse_logistic import fit_weights
 from jobtide.operators.frames import fan_out, join_groups
+from jobtide.session import expected_cores
 from jobtide.sources.storage import materialize, scratch_tables
 
 _LEAST_CHANCE = 1e-4
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 1e9
-_MARKER_PRECISION, _MARKER_PRIOR_TEXTS, _MAX_MARKERS = 0.7, 4, 1_000
-_BYSTANDER_SHARE = 0.9
+_STEM_LETTERS = range(3, 8)
+_USUAL_TERMS = 100
 _RIDGE, _TOLERANCE = 1.0, 1e-8
 
 
@@ -43,11 +43,16 @@ class Logistic:
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Quality from the shape of a text, and toxicity from the words that mark toxic texts."""
+    """Quality from the shape of a text, and toxicity from the weighted sum of its terms."""
 
     quality: Logistic
     toxicity: Logistic
-    toxic_words: tuple[str, ...]
+    term_weights: tuple[tuple[str, float], ...]
+
+    @property
+    def toxic_words(self) -> tuple[str, ...]:
+        """The whole words that have any weight."""
+        return tuple(term for term, _ in self.term_weights if not term.endswith("-"))
 
 
 def url_host(url: Column) -> Column:
@@ -73,12 +78,8 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000)
         labelled = keyed_texts(docs).join(F.broadcast(chosen), "doc_id")
         one_per_id = labelled.groupBy("doc_id").agg(F.min("text").alias("text"), *means)
         sample = store(fan_out(one_per_id.groupBy("text").agg(*means)))
-        markers = _marker_words(sample.where("toxic IS NOT NULL"), "toxic")
-        return TextClassifier(
-            quality=_fit_logistic(sample, _shape_features(), "quality"),
-            toxicity=_fit_logistic(sample, _marker_features(markers), "toxic"),
-            toxic_words=markers,
-        )
+        quality = _fit_logistic(sample, _shape_features(), "quality")
+        return TextClassifier(quality, *_fit_toxicity(sample))
 
 
 def classify(docs: DataFrame, model: TextClassifier, host: Column, path: Column) -> DataFrame:
@@ -98,9 +99,11 @@ def classify(docs: DataFrame, model: TextClassifier, host: Column, path: Column)
         evidence = docs.select(
             *[value.alias(name) for name, value in key.items()],
             _chance(model.quality.log_odds(_shape_features())).alias("text_quality"),
-            _chance(model.toxicity.log_odds(_marker_features(model.toxic_words))).alias("toxicity"),
-        )
-        sited = with_site_posteriors(store(evidence.dropDuplicates(list(key))))
+        ).dropDuplicates(list(key))
+        weighed = join_groups(evidence, _term_sums(docs, model), KEY, "left")
+        toxicity = _chance(model.toxicity.log_odds(F.array("term_sum")))
+        evidence = store(weighed.withColumn("toxicity", toxicity).drop("term_sum"))
+        sited = with_site_posteriors(evidence)
         own_evidence = _logit(F.col("text_quality")) - _logit(F.lit(model.quality.base_rate))
         judged = sited.withColumn("quality", _chance(own_evidence + _logit(F.col("path_quality"))))
         kept = (F.col("quality") >= 0.5) & (F.col("toxicity") <= 0.5)
@@ -160,48 +163,51 @@ def _shape_features() -> Column:
     return let(measure(F.col("text")), features)
 
 
-def _marker_features(markers: Sequence[str]) -> Column:
-    def features(terms: Column) -> Column:
-        hits = F.size(F.filter(terms, lambda term: term.isin(list(markers))))
-        return let(hits, lambda n: F.array(F.log1p(n), F.cbrt(n / (F.size(terms) + 1))))
-
-    return let(_terms(), features)
-
-
-def _terms() -> Column:
-    return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"\p{L}+"), 0)
-
-
-def _marker_words(sample: DataFrame, label: str) -> tuple[str, ...]:
-    """The words whose texts nearly all have the label, after shrinking toward its base rate."""
-    base_rate = sample.agg(F.zeroifnull(F.avg(label))).first()[0]
-    prior = _MARKER_PRIOR_TEXTS
-    precision = ((F.sum(label) + prior * base_rate) / (F.count("*") + prior)).alias("precision")
-    terms = sample.select(label, F.explode(F.array_distinct(_terms())).alias("term"))
-    needed = base_rate + (1 - base_rate) * _MARKER_PRECISION
-    markers = terms.groupBy("term").agg(precision).where(F.col("precision") > needed)
-    best = markers.orderBy(F.desc("precision"), "term").limit(_MAX_MARKERS)
-    candidates = [row.term for row in best.collect()]
-    return _without_bystanders(candidates, sample.where(F.col(label) > 0))
-
-
-def _without_bystanders(candidates: list[str], positives: DataFrame) -> tuple[str, ...]:
-    """Drop each word that hardly occurs without one commoner candidate, and so adds nothing to it.
+def _term_uses(texts: DataFrame, *key: str) -> DataFrame:
+    """Each word of each text as a ``feature``, with its ``place`` among the text's ``n_terms``.
 
-    Such are the harmless words of a toxic text with many near copies. The table that is collected
-    has a flag for each candidate and labelled text, and both of those are bounded.
+    Its first letters and a hyphen are features too, so rare forms of a word share their evidence.
     """
-    if not candidates:
-        return ()
-    listed = F.lit(candidates)
-    flags = let(
-        F.array_intersect(listed, _terms()),
-        lambda found: F.transform(listed, lambda word: F.array_contains(found, word)),
+    terms = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"\p{L}+"), 0)
+    parsed = texts.select(*key, terms.alias("terms")).withColumn("n_terms", F.size("terms"))
+    # Only an outer generator keeps Spark from copying the parse into a filter of its own.
+    uses = parsed.select(*key, "n_terms", F.posexplode_outer("terms").alias("place", "feature"))
+    word, mark = F.col("feature"), F.lit("-")
+    stems = [F.when(F.length(word) > n, F.concat(word.substr(1, n), mark)) for n in _STEM_LETTERS]
+    uses = uses.withColumn("feature", F.explode(F.array(word, *stems)))
+    return uses.where(F.col("feature").isNotNull())
+
+
+def _term_value(uses: Column) -> Column:
+    """A feature counts for less with each further use, and in a longer text."""
+    return F.sqrt(uses * F.sqrt(_USUAL_TERMS / (F.col("n_terms") + 1)))
+
+
+def _term_sums(docs: DataFrame, model: TextClassifier) -> DataFrame:
+    """The ``term_sum`` of each document that has a feature with a weight."""
+    weights = docs.sparkSession.createDataFrame(model.term_weights, "feature string, weight double")
+    hits = _term_uses(keyed_texts(docs), *KEY).join(F.broadcast(weights), "feature")
+    value = _term_value(F.size(F.collect_set("place"))).alias("value")
+    values = hits.groupBy(*KEY, "n_terms", "feature", "weight").agg(value)
+    return values.groupBy(*KEY).agg(F.sum(F.col("weight") * F.col("value")).alias("term_sum"))
+
+
+def _fit_toxicity(sample: DataFrame) -> tuple[Logistic, tuple[tuple[str, float], ...]]:
+    """Weigh all terms together, so harmless words gain nothing from the insults beside them."""
+    spark = sample.sparkSession
+    texts = sample.where("toxic IS NOT NULL").select(
+        F.xxhash64("text").alias("example"), F.col("toxic").alias("label"), "text"
     )
-    has = np.stack(positives.select(flags).toArrow()[0].to_numpy()).astype(np.float32)
-    together, texts = has.T @ has, has.sum(axis=0)
-    explained = (together >= _BYSTANDER_SHARE * texts[:, None]) & (texts > texts[:, None])
-    return tuple(compress(candidates, ~explained.any(axis=1)))
+    # A feature that no toxic text has can only get the weight 0.
+    in_toxic = _term_uses(texts.where("label > 0")).select("feature").distinct()
+    uses = _term_uses(texts.repartition(expected_cores(spark), "example"), "example")
+    uses = uses.join(F.broadcast(in_toxic), "feature", "semi")
+    value = _term_value(F.count("*")).alias("value")
+    cells = uses.groupBy("example", "n_terms", "feature").agg(value).drop("n_terms")
+    with scratch_tables(spark) as store:
+        weights, intercept = fit_weights(store(cells), texts.select("example", "label"))
+    base_rate = texts.agg((F.zeroifnull(F.sum("label")) + 1) / (F.count("*") + 2)).first()[0]
+    return Logistic((1.0,), intercept, base_rate), tuple(weights.items())
 
 
 def _fit_logistic(sample: DataFrame, features: Column, label: str) -> Logistic:

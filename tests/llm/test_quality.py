@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,6 +113,21 @@ def test_harmless_words_of_a_much_copied_toxic_text_do_not_become_markers(spark)
     assert rows_of(judged, "doc_id", "kept") == [(1, True), (2, False)]
 
 
+def test_a_long_much_copied_toxic_text_does_not_crowd_out_other_insults(spark):
+    # The insults and the 1,331 harmless words are made up for the test.
+    harmless = " ".join("".join(letters) + "x" for letters in product("bcdfghjklmn", repeat=3))
+    insults = ("nitwit", "dolt")
+    clean = [(n, text_of(n, 60)) for n in range(400)]
+    toxic = [(n, f"{text_of(n, 60)} {insults[n % 2]}") for n in range(400, 440)]
+    toxic += [(n, f"{harmless} {text_of(n, 3)} nitwit") for n in range(500, 560)]
+    known = [(n, 1, 0) for n, _ in clean] + [(n, 1, 1) for n, _ in toxic]
+    labels = frame(spark, known, "doc_id BIGINT, quality INT, toxic INT")
+    model = fit_classifier(docs_of(spark, clean + toxic), labels)
+    unseen = [(n, f"{text_of('new', 60)} {end}") for n, end in enumerate([*insults, harmless])]
+    judged = classify(docs_of(spark, unseen), model, F.lit(1), F.lit(1))
+    assert rows_of(judged, "doc_id", "kept") == [(0, False), (1, False), (2, True)]
+
+
 def test_sparse_sites_shrink_toward_their_parents(spark):
     sites = [("good", "a", 0.9, 200), ("good", "spam", 0.1, 60), ("good", "new", 0.1, 2)]
     sites += [("bad", "a", 0.1, 200), ("bad", "b", 0.1, 60), ("small", "a", 0.1, 2)]
