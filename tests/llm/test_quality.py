@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import product
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -128,6 +129,38 @@ def test_a_long_much_copied_toxic_text_does_not_crowd_out_other_insults(spark):
     assert rows_of(judged, "doc_id", "kept") == [(0, False), (1, False), (2, True)]
 
 
+def toxic_outcomes(spark, data_dir: str, folds) -> Counter:
+    """Held-out texts by language, label and verdict, in the given thirds of the labels."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    outcomes = Counter()
+    for fold in folds:
+        model = fit_classifier(docs, labels.where(f"doc_id % 3 != {fold}"))
+        unseen = docs.join(labels.where(f"doc_id % 3 = {fold}").drop("quality"), "doc_id")
+        judged = classify(unseen, model, F.col("source"), F.col("lang"))
+        outcomes.update((row.lang, row.toxic, row.toxicity > 0.5) for row in judged.collect())
+    return outcomes
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, sample_dir):
+    return toxic_outcomes(spark, sample_dir, range(3))
+
+
+@pytest.mark.parametrize("lang", ["en", "de", "es", "fr"])
+def test_unseen_toxic_texts_are_caught_from_few_labels(outcomes, lang):
+    caught, missed = outcomes[lang, 1, True], outcomes[lang, 1, False]
+    assert caught >= max(1, (caught + missed) / 3), outcomes
+    assert outcomes[lang, 0, True] <= 0.03 * outcomes[lang, 0, False], outcomes
+
+
+def test_most_unseen_toxic_texts_are_caught_in_every_language(spark, sample_dir):
+    outcomes = toxic_outcomes(spark, str(Path(sample_dir).with_name("sf0.1")), [0])
+    for lang in ("en", "de", "es", "fr"):
+        caught, missed = outcomes[lang, 1, True], outcomes[lang, 1, False]
+        assert caught > 0.85 * (caught + missed), outcomes
+        assert outcomes[lang, 0, True] <= 0.01 * outcomes[lang, 0, False], outcomes
+
+
 def test_sparse_sites_shrink_toward_their_parents(spark):
     sites = [("good", "a", 0.9, 200), ("good", "spam", 0.1, 60), ("good", "new", 0.1, 2)]
     sites += [("bad", "a", 0.1, 200), ("bad", "b", 0.1, 60), ("small", "a", 0.1, 2)]
