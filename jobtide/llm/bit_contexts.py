@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from jobtide.llm.word_arrays import BASE, ranges
+from jobtide.llm.word_arrays import BASE, OTHER_BASE, ranges
 
 CONTEXTS = ("two bytes", "four bytes", "word so far", "word so far and the one before")
 
@@ -36,14 +36,15 @@ class ByteStream:
         joined = pc.binary_join(words, pa.scalar(" ", texts.type))
         return cls(joined.cast(pa.large_binary()).to_pylist())
 
-    def contexts(self, bits: int) -> list[np.ndarray]:
-        """For each byte, twice a hash of each of its ``CONTEXTS`` within its own text.
+    def events(self) -> np.ndarray:
+        """For each of the ``CONTEXTS`` and each byte, a 48-bit hash of it above the byte's pair.
 
-        A hash is the difference of two running sums of the bytes, moved to where it ends.
+        A context stays within its own text. Its hash is the difference of two running sums of the
+        bytes, moved to where it ends.
         """
         powers, inverse_powers = (table[: len(self.bytes)] for table in _powers(len(self.bytes)))
-        terms = (self.bytes + np.uint32(1)) * inverse_powers
-        sums = np.cumsum(terms, dtype=np.uint32) - terms
+        terms = (self.bytes + np.uint64(1)) * inverse_powers
+        sums = np.cumsum(terms) - terms
 
         def bytes_back(count: int) -> np.ndarray:
             earlier, opening = np.roll(sums, count), np.minimum(self.sizes, count)
@@ -55,7 +56,11 @@ class ByteStream:
         at_word_before = np.where(opens_text, at_word, np.roll(at_word, 1))
         by_word = [np.repeat(at, self._word_sizes) for at in (at_word, at_word_before)]
         origins = [bytes_back(2), bytes_back(4), *by_word]
-        return [(sums - origin) * powers >> (32 - bits) << 1 for origin in origins]
+        events = np.empty((len(CONTEXTS), len(self.bytes)), np.uint64)
+        for kind, origin in enumerate(origins):
+            hashes = (sums - origin) * powers + np.uint64(kind * OTHER_BASE % 2**64)
+            events[kind] = hashes >> 16 << 16 | self.pairs
+        return events
 
     def places_in_words(self) -> np.ndarray:
         """How far into its word each byte is."""
@@ -88,14 +93,14 @@ class BitCodes:
 
 
 def _powers(count: int) -> list[np.ndarray]:
-    """At least ``count`` 32-bit powers of the hash's base and of its inverse."""
+    """At least ``count`` 64-bit powers of the hash's base and of its inverse."""
 
     def of(base: int) -> np.ndarray:
-        near = np.cumprod(np.full(1024, base, np.uint32), dtype=np.uint32)
-        far = np.cumprod(np.full(count // 1024 + 1, near[-1]), dtype=np.uint32)
+        near = np.cumprod(np.full(1024, base, np.uint64))
+        far = np.cumprod(np.full(count // 1024 + 1, near[-1]))
         return np.outer(far, near).ravel()
 
-    return [of(pow(BASE, sign, 2**32)) for sign in (1, -1)]
+    return [of(pow(BASE, sign, 2**64)) for sign in (1, -1)]
 
 
 def _huffman_paths(counts: tuple[int, ...]) -> list[np.ndarray]:

@@ -1,30 +1,36 @@
 """Scoring texts by online logistic context mixing.
 
 Each byte is a few binary decisions. Four predictors estimate every decision from how it fell in
-the training texts under one hashed context. A mixer adds up their log-odds with weights that are
+the training texts under one context. A mixer adds up their log-odds with weights that are
 gated by the place in the word, and a last stage refines the sum by its size. Both learn from their
 errors as a text goes on. The cost of all decisions is the text's length in bits. See Mahoney,
 "Adaptive weighing of context models for lossless data compression" (2005).
+
+Every context has counts of its own, in a table that is spread over stripes by the context's hash.
+An event is a byte in a context. Each piece of the texts asks the stripes once about each of its
+events, so a common context burdens its stripe no more than any other that all pieces have.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from jobtide.llm.bit_contexts import CONTEXTS, BitCodes, ByteStream
-from jobtide.llm.documents import spare_name, text_or_empty, unpack
-from jobtide.llm.word_arrays import opens_run, piece_bounds, pieces, ranges
-from jobtide.session import wide_task_count
+from jobtide.llm.documents import text_or_empty, with_results
+from jobtide.llm.word_arrays import opens_run, pieces, ranges
+from jobtide.session import expected_cores
+from jobtide.sources.storage import materialize, scratch_tables
 
-_COUNTED_BYTES, _SCORED_BYTES = 2**20, 2**18
-_STRIPES = 512
-_STRIPE_SCHEMA = "stripe int, data binary"
+# The bytes of text in one piece, and those whose counts make up one stripe.
+_PIECE_BYTES, _STRIPE_BYTES = 2**20, 2**19
 _PRIOR = 0.4
 
 # Predictors are stored as log-odds in sixteenths, which fit one byte.
@@ -38,21 +44,19 @@ _MIXER_RATE, _REFINER_RATE, _INERTIA, _MAX_WEIGHT = 2.5, 2.0, 100, 2.0
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The codes and the trained predictors, whose size is fixed by ``table_bits``."""
+    """The codes, and the ``counts`` of events in each training piece, by stripe."""
 
-    table_bits: int
     codes: Broadcast
-    log_odds: Broadcast
+    counts: DataFrame
+    stripes: int
 
 
-def train_model(docs: DataFrame, table_bits: int = 21) -> MixingModel:
-    """Count every decision of every text, in a table of ``2 ** table_bits`` nodes per predictor.
+def train_model(docs: DataFrame) -> MixingModel:
+    """Count every byte of every text in each of its contexts, in more stripes for more text.
 
-    A task needs 32 bytes for each node, and the model 8. Tasks count on their own, and their tables
-    are added up in stripes. Without any text, the predictors know nothing.
+    The counts are lazy, so each scoring reads ``docs`` again. Without any text, the predictors
+    know nothing.
     """
-    if not 10 <= table_bits <= 24:
-        raise ValueError("table_bits must lie between 10 and 24")
     spark = docs.sparkSession
     texts = docs.select(text_or_empty().alias("text"))
 
@@ -62,19 +66,11 @@ def train_model(docs: DataFrame, table_bits: int = 21) -> MixingModel:
     fitted = BitCodes.fit(pair_counts)
     codes = spark.sparkContext.broadcast((fitted.lengths, fitted.decisions))
 
+    stripes = max(expected_cores(spark), math.ceil(pair_counts.sum() / _STRIPE_BYTES))
     counts = texts.mapInArrow(
-        lambda batches: _count_decisions(batches, BitCodes(*codes.value), table_bits),
-        _STRIPE_SCHEMA,
-    )
-    log_odds = np.zeros((len(CONTEXTS), 2 << table_bits), np.int8)
-    stripes = log_odds.reshape(_STRIPES, -1)
-    width = stripes.shape[1]
-    summed = counts.repartition(wide_task_count(spark), "stripe").mapInArrow(
-        lambda batches: _stripe_log_odds(batches, width), _STRIPE_SCHEMA
+        lambda batches: _count_events(batches, stripes), "stripe long, events binary, times binary"
     )
-    for stripe, data in summed.collect():
-        stripes[stripe] = np.frombuffer(data, np.int8)
-    return MixingModel(table_bits, codes, spark.sparkContext.broadcast(log_odds))
+    return MixingModel(codes, counts, stripes)
 
 
 def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
@@ -82,67 +78,163 @@ def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
 
     What is scored is the words, with A to Z in lower case, and an end mark; a null or blank text is
     only that mark. Learning starts afresh with each text, so equal texts get equal scores wherever
-    they lie, and ids play no part.
+    they lie, whatever their ids.
 
     Long texts are read whole, other columns pass through unless a result has their name, and an
     empty table gives no rows.
     """
-
-    @F.arrow_udf("score double, bits double, bits_per_byte double")
-    def score(texts: pa.Array) -> pa.Array:
-        codes = BitCodes(*model.codes.value)
-        bits, sizes = np.zeros(len(texts)), np.ones(len(texts))
-        for start, end in piece_bounds(texts, _SCORED_BYTES):
-            stream = ByteStream.of_words(texts[start:end])
-            bits[start:end], sizes[start:end] = _code_lengths(stream, codes, model), stream.sizes
-        columns = {"score": -bits * math.log10(2), "bits": bits, "bits_per_byte": bits / sizes}
-        return pa.record_batch(columns).to_struct_array()
-
-    scores = spare_name(docs, "scores")
-    return unpack(docs.withColumn(scores, score(text_or_empty())), scores)
+    codes, stripes = model.codes, model.stripes
+    key = {"text_hash": F.unhex(F.md5(text_or_empty()))}
+    texts = docs.select(key["text_hash"].alias("text_hash"), text_or_empty().alias("text"))
+    with scratch_tables(docs.sparkSession) as store:
+        texts = store(texts.distinct())
+        size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + 1))).first()[0]
+        count = max(expected_cores(docs.sparkSession), math.ceil(size / _PIECE_BYTES))
+        texts = texts.withColumn("piece", F.pmod(F.xxhash64("text_hash"), F.lit(count)))
+
+        asked = _grouped(texts, "piece", count).applyInArrow(
+            lambda piece: _ask(piece, stripes), "stripe long, events binary, piece long"
+        )
+        both = model.counts.unionByName(asked, allowMissingColumns=True)
+        in_order = _dealt(both, "stripe", stripes).sortWithinPartitions("stripe", "piece")
+        answers = in_order.mapInArrow(
+            lambda batches: _answer(batches, BitCodes(*codes.value)),
+            "piece long, stripe long, log_odds binary",
+        )
+        scores = _grouped(texts, "piece", count).cogroup(_grouped(answers, "piece", count))
+        scores = scores.applyInArrow(
+            lambda piece, found: _score(piece, found, BitCodes(*codes.value)),
+            "text_hash binary, score double, bits double, bits_per_byte double",
+        )
+        return with_results(docs, materialize(scores), key)
+
+
+def _dealt(rows: DataFrame, key: str, groups: int) -> DataFrame:
+    """A few groups for each task; adaptive execution would go by their bytes, not their work."""
+    return rows.repartition(max(expected_cores(rows.sparkSession), groups // 4), key)
+
+
+def _grouped(rows: DataFrame, key: str, groups: int) -> GroupedData:
+    return _dealt(rows, key, groups).groupBy(key)
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(2**16, np.int64)
-    for piece in pieces(batches, piece_bytes=_COUNTED_BYTES):
+    for piece in pieces(batches, piece_bytes=_PIECE_BYTES):
         counts += np.bincount(ByteStream.of_words(piece["text"]).pairs, minlength=len(counts))
     yield pa.record_batch({"pair": np.flatnonzero(counts), "n": counts[counts > 0]})
 
 
-def _count_decisions(
-    batches: Iterator[pa.RecordBatch], codes: BitCodes, table_bits: int
-) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((len(CONTEXTS), 2 << table_bits), np.uint32)
-    for piece in pieces(batches, piece_bytes=_COUNTED_BYTES):
-        stream = ByteStream.of_words(piece["text"])
-        for table, hashes in zip(counts, stream.contexts(table_bits)):
-            events = hashes.astype(np.intp) << 16 | stream.pairs
-            events, times = np.unique(events, return_counts=True)
-            lengths, decisions = codes.spell(events & 0xFFFF)
-            decisions ^= np.repeat(events >> 16, lengths)
-            np.add.at(table, decisions, np.repeat(times.astype(np.uint32), lengths))
-    for number, stripe in enumerate(counts.reshape(_STRIPES, -1)):
-        if stripe.any():
-            data = pa.compress(stripe, "zstd", asbytes=True)
-            yield pa.record_batch({"stripe": pa.array([number], pa.int32()), "data": [data]})
-
-
-def _stripe_log_odds(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    totals = {}
+def _count_events(batches: Iterator[pa.RecordBatch], stripes: int) -> Iterator[pa.RecordBatch]:
+    for piece in pieces(batches, piece_bytes=_PIECE_BYTES):
+        yield _by_stripe(ByteStream.of_words(piece["text"]), stripes)
+
+
+def _by_stripe(stream: ByteStream, stripes: int) -> pa.RecordBatch:
+    """A stream's distinct events in ascending order and their counts, in a row for each stripe."""
+    events, times = np.unique(stream.events(), return_counts=True)
+    stripe = ((events >> 32) * np.uint64(stripes) >> 32).astype(np.int64)
+    bounds = np.append(np.flatnonzero(opens_run(stripe)), len(events))
+    packed = {"events": _pack(events, bounds), "times": _pack(times.astype(np.uint32), bounds)}
+    return pa.record_batch({"stripe": stripe[bounds[:-1]], **packed})
+
+
+def _ask(piece: pa.Table, stripes: int) -> pa.Table:
+    rows = _by_stripe(ByteStream.of_words(piece["text"].combine_chunks()), stripes)
+    asker = pa.repeat(piece["piece"][0], len(rows))
+    return pa.table({"stripe": rows["stripe"], "events": rows["events"], "piece": asker})
+
+
+def _answer(batches: Iterator[pa.RecordBatch], codes: BitCodes) -> Iterator[pa.RecordBatch]:
+    """Answer the questions to each stripe as they come, after its counts, which have no piece."""
+    for _, parts in groupby(_stripe_parts(batches), lambda part: part["stripe"][0].as_py()):
+        counted, predictors = [], None
+        for part in parts:
+            if part["piece"].null_count:
+                counted.append(part)
+                continue
+            predictors = predictors or _Predictors(counted, codes)
+            for asked in pieces([part], "events"):
+                log_odds, lengths = predictors.log_odds(_unpack([asked["events"]], np.uint64))
+                ends = np.cumsum(pc.binary_length(asked["events"]).to_numpy() // 8)
+                packed = _pack(log_odds, np.append(0, np.cumsum(lengths)[ends - 1]))
+                yield asked.select(["piece", "stripe"]).append_column("log_odds", packed)
+
+
+def _stripe_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for number, data in zip(batch["stripe"].to_pylist(), batch["data"]):
-            counts = np.frombuffer(pa.decompress(data.as_buffer(), 4 * width, "zstd"), np.uint32)
-            totals[number] = totals.get(number, _PRIOR) + counts
-    for number, total in totals.items():
-        branches = total.reshape(-1, 2)
+        is_count = batch["piece"].is_null().to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(opens_run(batch["stripe"].to_numpy()) | opens_run(is_count))
+        yield from (batch[start:end] for start, end in pairwise([*starts.tolist(), len(batch)]))
+
+
+class _Predictors:
+    """How every decision fell in the contexts of some rows of counts."""
+
+    def __init__(self, counts: list[pa.RecordBatch], codes: BitCodes):
+        self._codes = codes
+        events = _unpack([rows["events"] for rows in counts], np.uint64)
+        events, places = np.unique(events, return_inverse=True)
+        times = np.bincount(places, _unpack([rows["times"] for rows in counts], np.uint32))
+        opens = opens_run(events >> 8)
+        lengths, decisions = codes.spell(events.astype(np.uint16))
+        decisions |= np.repeat(np.cumsum(opens) - 1 << 9, lengths)
+        order = np.argsort(decisions, kind="stable")
+        decisions, times = decisions.take(order), np.repeat(times, lengths).take(order)
+        is_new = opens_run(decisions >> 1)
+        # Each sorted list ends above all its values, so a search always lands on an entry.
+        self._contexts = np.append(events[opens] >> 8, np.uint64(2**63))
+        self._nodes = np.append(decisions[is_new] >> 1, 2**62)
+        slots = np.cumsum(is_new) - 1 << 1 | decisions & 1
+        branches = _PRIOR + np.bincount(slots, times, 2 * len(self._nodes)).reshape(-1, 2)
         log_odds = np.rint(_UNIT * np.log(branches / branches[:, ::-1])).clip(-127, 127)
-        data = log_odds.astype(np.int8).tobytes()
-        yield pa.record_batch({"stripe": pa.array([number], pa.int32()), "data": [data]})
+        self._log_odds = log_odds.astype(np.int8).ravel()
+
+    def log_odds(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log-odds of the events' decisions in a row, 0 if unseen, and how many each has."""
+        events, asked = np.unique(events, return_inverse=True)
+        contexts = np.searchsorted(self._contexts, events >> 8)
+        seen, pairs = self._contexts.take(contexts) == events >> 8, events.astype(np.uint16)
+        lengths, decisions = self._codes.spell(pairs[seen])
+        wanted = np.repeat(contexts[seen] << 8, lengths) | decisions >> 1
+        nodes = np.searchsorted(self._nodes, wanted)
+        found = self._log_odds.take(nodes << 1 | decisions & 1)
+
+        lengths = self._codes.lengths.take(pairs)
+        log_odds = np.zeros(lengths.sum(), np.int8)
+        log_odds[np.repeat(seen, lengths)] = found * (self._nodes.take(nodes) == wanted)
+        starts, lengths = (np.cumsum(lengths) - lengths).take(asked), lengths.take(asked)
+        return log_odds.take(ranges(starts, lengths)), lengths
+
+
+def _score(piece: pa.Table, answers: pa.Table, codes: BitCodes) -> pa.Table:
+    stream = ByteStream.of_words(piece["text"].combine_chunks())
+    bits = _code_lengths(stream, codes, _unpack([answers.sort_by("stripe")["log_odds"]], np.int8))
+    columns = {"score": -bits * math.log10(2), "bits": bits, "bits_per_byte": bits / stream.sizes}
+    return pa.table({"text_hash": piece["text_hash"], **columns})
+
 
+def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The values between each two bounds as one binary cell, which Spark moves in one copy."""
+    buffers = [None, *map(pa.py_buffer, ((bounds * values.itemsize).astype(np.int32), values))]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
-def _code_lengths(stream: ByteStream, codes: BitCodes, model: MixingModel) -> np.ndarray:
-    """The bits of each text. All advance together, in steps that grow, and learn after each."""
-    hashes = np.column_stack(stream.contexts(model.table_bits))
+
+def _unpack(columns: list[pa.Array], dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(cell for cells in columns for cell in cells.to_pylist()), dtype)
+
+
+def _code_lengths(stream: ByteStream, codes: BitCodes, log_odds: np.ndarray) -> np.ndarray:
+    """The bits of each text, given the log-odds for the stream's distinct events in rising order.
+
+    All texts advance together, in steps that grow, and learn after each.
+    """
+    coded = pc.dictionary_encode(stream.events().ravel())
+    events = coded.dictionary.to_numpy()
+    order = np.argsort(events)
+    sizes, offsets = codes.lengths.take(events.astype(np.uint16).take(order)), np.empty_like(order)
+    offsets[order] = np.cumsum(sizes) - sizes
+    offsets = offsets.take(coded.indices.to_numpy()).reshape(len(CONTEXTS), -1)
     gates = np.minimum(stream.places_in_words(), 2 * _GATES - 1).astype(np.uint8) >> 1
     mixer = _Mixer(len(stream.sizes))
     done = 0
@@ -154,11 +246,11 @@ def _code_lengths(stream: ByteStream, codes: BitCodes, model: MixingModel) -> np
         texts = np.repeat(np.arange(len(counts)), counts).take(by_gate)
         places = places.take(by_gate)
 
-        lengths, decisions = codes.spell(stream.pairs.take(places))
-        contexts = np.repeat(hashes.take(places, axis=0), lengths, axis=0)
+        lengths = codes.lengths.take(stream.pairs.take(places))
+        depths = ranges(np.zeros_like(lengths), lengths)
         inputs = [
-            table.take(context ^ decisions) * np.float32(1 / _UNIT)
-            for table, context in zip(model.log_odds.value, contexts.T)
+            log_odds.take(np.repeat(starts.take(places), lengths) + depths) * np.float32(1 / _UNIT)
+            for starts in offsets
         ]
         weight_sets = texts * _GATES + gates.take(places)
         runs = np.flatnonzero(opens_run(weight_sets))

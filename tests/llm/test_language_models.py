@@ -41,9 +41,28 @@ def plain_unigrams(rows, training) -> list[tuple]:
     ]
 
 
+def code_lengths(stream: ByteStream, model) -> np.ndarray:
+    codes = BitCodes(*model.codes.value)
+    predictors = context_mixing._Predictors(model.counts.toArrow().to_batches(), codes)
+    log_odds, _ = predictors.log_odds(np.unique(stream.events()))
+    return context_mixing._code_lengths(stream, codes, log_odds)
+
+
+def plain_decisions(text: str, codes: BitCodes):
+    """For each kind of context and each byte: the context spelt out, and the byte's decisions."""
+    data = text.encode() + b"\n"
+    for kind in range(4):
+        for place, byte in enumerate(data):
+            before = data[:place]
+            words = before.rsplit(b" ", 2)
+            context = (before[-2:], before[-4:], words[-1], b" ".join(words[-2:]))[kind]
+            _, decisions = codes.spell(np.array([data[place - 1] << 8 | byte]))
+            yield (kind, context, data[place - 1]), decisions.tolist()
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_model(docs_of(spark, TRAINING), table_bits=18)
+    return train_model(docs_of(spark, TRAINING))
 
 
 @pytest.mark.parametrize(("trained", "max_frequent"), [(30, 2**22), (30, 50), (0, 50)])
@@ -69,9 +88,9 @@ def test_unseen_prose_costs_near_its_entropy_and_less_than_noise(spark, model):
 def test_the_chances_of_all_next_bytes_add_up_to_one(model):
     def bits_before_the_end(texts: list[bytes]) -> np.ndarray:
         stream = ByteStream(texts)
-        ahead, stream.sizes = stream.contexts(model.table_bits), stream.sizes - 1
-        stream.contexts = lambda _: ahead
-        return context_mixing._code_lengths(stream, BitCodes(*model.codes.value), model)
+        ahead, stream.sizes = stream.events(), stream.sizes - 1
+        stream.events = lambda: ahead
+        return code_lengths(stream, model)
 
     for length in (3, 64, 150):
         start = text_of("start", 40).encode()[:length]
@@ -86,7 +105,7 @@ def test_the_mixer_and_the_refiner_each_learn_while_they_read(model, monkeypatch
         with monkeypatch.context() as patch:
             for rate in frozen:
                 patch.setattr(context_mixing, rate, 0)
-            return context_mixing._code_lengths(foreign, BitCodes(*model.codes.value), model)[0]
+            return code_lengths(foreign, model)[0]
 
     unlearnt = bits("_MIXER_RATE", "_REFINER_RATE")
     assert max(bits(), bits("_MIXER_RATE"), bits("_REFINER_RATE")) < 0.95 * unlearnt
@@ -104,13 +123,43 @@ def test_a_score_depends_only_on_the_words(spark, model):
 
 
 def test_training_does_not_depend_on_the_partitioning(spark, model):
-    again = train_model(docs_of(spark, TRAINING[::-1]).repartition(5), table_bits=18)
-    assert np.array_equal(again.log_odds.value, model.log_odds.value)
+    again = train_model(docs_of(spark, TRAINING[::-1]).repartition(5))
+    docs = docs_of(spark, [*TRAINING, (-1, text_of("unseen", 400))])
+    first, second = (rows_of(score_texts(docs, m), "doc_id", "bits") for m in (model, again))
+    assert first == second
+
+
+def test_scores_are_those_of_separate_counts_for_every_context(spark, model):
+    codes, texts = BitCodes(*model.codes.value), [text_of("unseen", 400), TRAINING[0][1]]
+    spelt = (event for _, text in TRAINING for event in plain_decisions(text, codes))
+    counts = Counter((context, decision) for context, path in spelt for decision in path)
+
+    def bits(text: str) -> float:
+        stream = ByteStream([text.encode()])
+        events = dict(zip(stream.events().ravel().tolist(), plain_decisions(text, codes)))
+        odds = [
+            (counts[context, decision] + 0.4) / (counts[context, decision ^ 1] + 0.4)
+            for _, (context, path) in sorted(events.items())
+            for decision in path
+        ]
+        log_odds = np.rint(16 * np.log(odds)).clip(-127, 127).astype(np.int8)
+        return context_mixing._code_lengths(stream, codes, log_odds)[0]
+
+    scored = rows_of(score_texts(docs_of(spark, enumerate(texts)), model), "doc_id", "bits")
+    assert [row[1] for row in scored] == pytest.approx([bits(text) for text in texts])
+
+
+def test_more_text_gets_more_stripes_and_the_same_scores(spark, model, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_STRIPE_BYTES", 1_000)
+    docs = docs_of(spark, TRAINING)
+    striped = train_model(docs)
+    assert striped.stripes == math.ceil(sum(len(t.encode()) + 1 for _, t in TRAINING) / 1_000)
+    assert rows_of(score_texts(docs, striped), "bits") == rows_of(score_texts(docs, model), "bits")
 
 
 def test_an_untrained_model_pays_eight_bits_a_byte(spark):
     nothing = docs_of(spark, [])
-    untrained = train_model(nothing, table_bits=10)
+    untrained = train_model(nothing)
     scored = score_texts(docs_of(spark, [(1, "some words"), (2, None)]), untrained)
     assert [rate for (rate,) in rows_of(scored, "bits_per_byte")] == pytest.approx([8, 8])
     assert rows_of(score_texts(nothing, untrained)) == []
