@@ -60,9 +60,10 @@ def flag_contamination(
     found, and ``reparameterised`` says that one of them has other values in its slots. A benchmark
     of over ``max_broadcast_windows`` windows is joined by shuffles, with the same result.
 
-    Texts that are null or shorter than one window match nothing, on either side. Each row is
-    judged by its own text, whether its id is null or repeated. An item without an id contaminates
-    but is not listed.
+    An item shorter than one window is found where all its words stand in a row, with the same
+    values in its slots. Texts that are null or have no word match nothing, on either side. Each row
+    is judged by its own text, whether its id is null or repeated. An item without an id
+    contaminates but is not listed.
 
     Long texts are read whole, other columns pass through unless a result has their name, and an
     empty table gives no rows.
@@ -70,16 +71,22 @@ def flag_contamination(
     if window < 1:
         raise ValueError("window must be at least 1")
     texts = keyed_texts(docs)
+    sizes = benchmark.select(_item_words()).where(F.col("item_words").between(1, window - 1))
+    short_sizes = sorted(size for (size,) in sizes.distinct().collect())
     with scratch_tables(docs.sparkSession) as store:
-        items = store(_item_windows(benchmark, window))
-        if items.count() <= max_broadcast_windows:
-            items = F.broadcast(items)
-        else:
-            hits = _windows(texts, window).join(items, "template", "semi")
-            texts = join_groups(texts, store(hits.select(*KEY).distinct()), KEY, "semi")
-        matches = _windows(texts, window).join(items, "template")
+
+        def coverage(size: int, whole: bool) -> DataFrame:
+            items, suspects = store(_item_windows(benchmark, size, whole)), texts
+            if items.count() <= max_broadcast_windows:
+                items = F.broadcast(items)
+            else:
+                hits = _windows(texts, size, whole).join(items, "template", "semi")
+                suspects = join_groups(texts, store(hits.select(*KEY).distinct()), KEY, "semi")
+            return _coverage(_windows(suspects, size, whole).join(items, "template"), size)
+
+        covered = [coverage(window, False), *(coverage(size, True) for size in short_sizes)]
         needed = F.least(F.lit(min_words), min_share * F.col("item_words"))
-        leaks = _coverage(matches, window).where(F.col("matched_words") >= needed)
+        leaks = reduce(DataFrame.unionByName, covered).where(F.col("matched_words") >= needed)
         found = leaks.groupBy(*KEY).agg(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
             F.max("matched_words").alias("matched_words"),
@@ -111,7 +118,7 @@ def _code(token: Column, word: Column) -> Column:
     )
 
 
-def _windows(texts: DataFrame, window: int) -> DataFrame:
+def _windows(texts: DataFrame, window: int, verbatim: bool) -> DataFrame:
     """Replace ``text`` by its windows: ``start``, ``template`` hash, ``codes`` and ``words``."""
     others = [name for name in texts.columns if name != "text"]
     coded = (
@@ -127,21 +134,31 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
     # A window that is mostly slots, like a row of numbers, says nothing unless it is verbatim.
     fixed_words = reduce(operator.add, [code.bitwiseAND(1) for code in codes])
     template = F.when(3 * fixed_words > window, F.xxhash64(*codes)).otherwise(F.xxhash64(*spelling))
+    template = F.xxhash64(*spelling) if verbatim else template
     windows = coded.withColumn("start", start).where(F.col("start").isNotNull())
     parts = [F.slice(name, F.col("start") + 1, window).alias(name) for name in ("codes", "words")]
     return windows.select(*others, "start", template.alias("template"), *parts)
 
 
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The windows of each item in rows of a fixed size, also with the capitals a copy may have."""
+def _item_words() -> Column:
+    return F.regexp_count(text_or_empty(), F.lit(_TOKEN)).alias("item_words")
+
+
+def _item_windows(benchmark: DataFrame, window: int, whole: bool) -> DataFrame:
+    """The windows of each item in rows of a fixed size, also with the capitals a copy may have.
+
+    ``whole`` takes only the items that are just one window long, and hashes their spelling.
+    """
     text = text_or_empty()
+    if whole:
+        benchmark = benchmark.where(_item_words() == window)
     spellings = benchmark.select(
         F.col("item_id").cast("long"),
         F.xxhash64(text).alias("item_hash"),
-        F.regexp_count(text, F.lit(_TOKEN)).alias("item_words"),
+        _item_words(),
         F.explode(F.array(text, F.lower(text), F.upper(text), F.initcap(text))).alias("text"),
     )
-    windows = _windows(spellings, window).withColumnRenamed("start", "item_start")
+    windows = _windows(spellings, window, whole).withColumnRenamed("start", "item_start")
     values = _values().alias("item_values")
     return windows.select(*_ITEM, "item_start", "template", values).distinct()
 

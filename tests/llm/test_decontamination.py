@@ -45,13 +45,13 @@ def test_copies_with_new_parameters_are_caught_and_lookalikes_are_not(spark, max
         (question("Ann", "Ann"), None, False),
         (question("Ann", "Bo", "km", other_unit="hours"), None, False),
         (question().replace("walks", "drives"), [1], False),
-        ("Tom drives 3 miles to see Mira, and later Tom runs 4 miles home. Why?", None, False),
+        ("Tom drives 3 miles to see Mira, and later Tom runs 4 miles home. Why?", [5], False),
         (f"{passage} {question()}", [1, 2], False),
         (" ".join(passage.split()[5:18]), [2], False),
         (" ".join(passage.split()[5:17]), None, False),
         (NUMBERS, [3], False),
         (NUMBERS[::-1], None, False),
-        ("Why?", None, False),
+        ("Why?", [5], False),
         (text_of("no id", 20), [], False),
     ]
     rows = [(n, f"{text_of(n, 30)} zz {case[0]} zz") for n, case in enumerate(cases)]
@@ -66,6 +66,26 @@ def test_copies_with_new_parameters_are_caught_and_lookalikes_are_not(spark, max
     assert_clashing_columns_kept(flagged)
 
 
+@pytest.mark.parametrize("max_broadcast_windows", [10_000, 0])
+def test_items_shorter_than_a_window_are_found_by_all_their_words(spark, max_broadcast_windows):
+    items = [(1, "How far did Tom walk on Monday?"), (2, "Add 3 miles"), (3, "?!"), (4, NUMBERS)]
+    cases = [
+        ("How far did Tom walk on Monday?", [1], 7),
+        (f"{text_of(1, 30)} HOW FAR, did tom\nwalk on monday {text_of(2, 30)}", [1], 7),
+        ("How far did Tom walk on", [], 0),
+        ("add 3 miles", [2], 3),
+        ("Add 4 miles", [], 0),
+        (f"{NUMBERS} Add 3 miles", [2, 4], 20),
+        ("?!", [], 0),
+    ]
+    docs = docs_of(spark, [(n, case[0]) for n, case in enumerate(cases)])
+    flagged = flag_contamination(
+        docs, benchmark_of(spark, items), max_broadcast_windows=max_broadcast_windows
+    )
+    found = rows_of(flagged, "doc_id", "item_ids", "matched_words", "reparameterised")
+    assert_same_rows(found, [(n, ids, words, False) for n, (_, ids, words) in enumerate(cases)])
+
+
 def test_the_sample_is_flagged_where_it_holds_an_item(spark, sample_dir):
     docs, items = (read_table(spark, sample_dir, name) for name in ("documents", "benchmark"))
     known = [(item_id, text.upper()) for item_id, text in rows_of(items)]
