@@ -1,6 +1,7 @@
 """Texts as the binary decisions that spell them, and the contexts that predict each decision."""
 
 import heapq
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,9 @@ CONTEXTS = ("two bytes", "four bytes", "word so far", "word so far and the one b
 
 _SPACE, _END = ord(" "), ord("\n")
 
+# Shorter contexts of one word and of two are too common for all that follows to share their stripe.
+_WORD_HEAD_BYTES, _TWO_WORD_HEAD_BYTES = 3, 5
+
 
 class ByteStream:
     """Texts end to end, each followed by an end mark.
@@ -25,9 +29,11 @@ class ByteStream:
         self.sizes = np.array([len(text) + 1 for text in texts])
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.pairs = np.roll(self.bytes, 1).astype(np.uint16) << 8 | self.bytes
-        word_ends = np.flatnonzero((self.bytes == _SPACE) | (self.bytes == _END)) + 1
+        word_ends = np.flatnonzero(ends_word(self.bytes)) + 1
         self._word_sizes = np.diff(word_ends, prepend=0)
         self._word_starts = word_ends - self._word_sizes
+        opens_text = self.bytes[self._word_starts - 1] == _END
+        self._words_before = np.where(opens_text, self._word_starts, np.roll(self._word_starts, 1))
 
     @classmethod
     def of_words(cls, texts: pa.Array) -> "ByteStream":
@@ -42,26 +48,30 @@ class ByteStream:
         A context stays within its own text. Its hash is the difference of two running sums of the
         bytes, moved to where it ends.
         """
-        powers, inverse_powers = (table[: len(self.bytes)] for table in _powers(len(self.bytes)))
-        terms = (self.bytes + np.uint64(1)) * inverse_powers
-        sums = np.cumsum(terms) - terms
-
-        def bytes_back(count: int) -> np.ndarray:
-            earlier, opening = np.roll(sums, count), np.minimum(self.sizes, count)
-            earlier[ranges(self.starts, opening)] = np.repeat(sums[self.starts], opening)
-            return earlier
-
-        at_word = sums[self._word_starts]
-        opens_text = self.bytes[self._word_starts - 1] == _END
-        at_word_before = np.where(opens_text, at_word, np.roll(at_word, 1))
-        by_word = [np.repeat(at, self._word_sizes) for at in (at_word, at_word_before)]
-        origins = [bytes_back(2), bytes_back(4), *by_word]
+        sums, powers, inverse_powers = _running_sums(self.bytes)
+        seeds = [np.uint64((kind * OTHER_BASE << 16) % 2**64) for kind in range(len(CONTEXTS))]
         events = np.empty((len(CONTEXTS), len(self.bytes)), np.uint64)
-        for kind, origin in enumerate(origins):
-            hashes = (sums - origin) * powers + np.uint64(kind * OTHER_BASE % 2**64)
-            events[kind] = hashes >> 16 << 16 | self.pairs
+        for kind, count in enumerate((2, 4)):
+            np.subtract(sums[count:], sums[:-count], out=events[kind, count:])
+            opening = np.minimum(self.sizes, count)
+            early = ranges(self.starts, opening)
+            events[kind, early] = sums[early] - np.repeat(sums[self.starts], opening)
+            events[kind] *= powers
+            events[kind] += seeds[kind]
+        for kind, starts in enumerate((self._word_starts, self._words_before), 2):
+            origins = sums.take(starts) - seeds[kind] * inverse_powers.take(starts)
+            np.subtract(sums, np.repeat(origins, self._word_sizes), out=events[kind])
+            events[kind] *= powers
+        events |= self.pairs
         return events
 
+    def run_starts(self) -> list[np.ndarray]:
+        """For each of the ``CONTEXTS``, the bytes whose event is not derived from the last one."""
+        every_byte, before = np.arange(len(self.bytes)), self._word_starts - self._words_before
+        heads = _WORD_HEAD_BYTES, np.maximum(_TWO_WORD_HEAD_BYTES - before, 0)
+        by_word = [ranges(self._word_starts, np.minimum(self._word_sizes, n + 1)) for n in heads]
+        return [every_byte, every_byte, *by_word]
+
     def places_in_words(self) -> np.ndarray:
         """How far into its word each byte is."""
         return ranges(np.zeros_like(self._word_sizes), self._word_sizes)
@@ -92,12 +102,37 @@ class BitCodes:
         return lengths, self.decisions.take(ranges(self._starts.take(pairs), lengths))
 
 
-def _powers(count: int) -> list[np.ndarray]:
-    """At least ``count`` 64-bit powers of the hash's base and of its inverse."""
+def ends_word(spelt: np.ndarray) -> np.ndarray:
+    """Which bytes are the space or end mark after a word."""
+    return (spelt == _SPACE) | (spelt == _END)
+
+
+def continued_events(heads: np.ndarray, spelt: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The events of runs of ``sizes`` bytes, where each byte lengthens the context of its head."""
+    sums, powers, inverse_powers = _running_sums(spelt)
+    starts = np.cumsum(sizes) - sizes
+    sums -= np.repeat(sums.take(starts) - (heads >> 16 << 16) * inverse_powers.take(starts), sizes)
+    sums *= powers
+    sums |= np.roll(spelt, 1).astype(np.uint16) << 8 | spelt
+    sums[starts] = heads
+    return sums
+
+
+def _running_sums(spelt: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The weighted sum of all bytes before each, in the upper 48 bits, and the ``_powers``."""
+    powers, inverse_powers = (table[: len(spelt)] for table in _powers((len(spelt) >> 21) + 1))
+    sums = np.zeros(len(spelt) + 1, np.uint64)
+    np.multiply(spelt + np.uint32(1) << 16, inverse_powers, out=sums[1:])
+    return np.cumsum(sums, out=sums)[:-1], powers, inverse_powers
+
+
+@lru_cache(maxsize=1)
+def _powers(blocks: int) -> list[np.ndarray]:
+    """So many blocks of 2^21 64-bit powers of the hash's base and of its inverse."""
 
     def of(base: int) -> np.ndarray:
         near = np.cumprod(np.full(1024, base, np.uint64))
-        far = np.cumprod(np.full(count // 1024 + 1, near[-1]))
+        far = np.cumprod(np.full(2048 * blocks, near[-1]))
         return np.outer(far, near).ravel()
 
     return [of(pow(BASE, sign, 2**64)) for sign in (1, -1)]

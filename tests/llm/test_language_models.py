@@ -9,10 +9,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from jobtide.llm import context_mixing
+from jobtide.llm import context_mixing, event_runs
 from jobtide.llm.bit_contexts import BitCodes, ByteStream
 from jobtide.llm.context_mixing import score_texts, train_model
 from jobtide.llm.unigram import score_unigrams
+from jobtide.session import expected_cores
 from tests.llm.corpora import (
     assert_clashing_columns_kept,
     awkward_rows,
@@ -164,3 +165,31 @@ def test_an_untrained_model_pays_eight_bits_a_byte(spark):
     assert [rate for (rate,) in rows_of(scored, "bits_per_byte")] == pytest.approx([8, 8])
     assert rows_of(score_texts(nothing, untrained)) == []
     assert rows_of(score_unigrams(nothing, nothing)) == []
+
+
+def test_packed_runs_give_back_every_event_and_its_count():
+    stream = ByteStream([b"", b"a", "đêm 🌙 a b".encode(), b"x" * 300, TRAINING[0][1].encode()])
+    packed = event_runs.by_stripe(event_runs.DistinctRuns(stream, stream.run_starts()).counted(), 7)
+    counts, stripes = Counter(), {}
+    for row, stripe in enumerate(packed["stripe"].to_pylist()):
+        runs = event_runs.runs_in([packed[row : row + 1]])
+        events, sizes = event_runs.events_of(runs)
+        for event, times in zip(events.tolist(), np.repeat(runs["times"].to_numpy(), sizes)):
+            counts[event] += times
+            assert stripes.setdefault(event >> 8, stripe) == stripe
+    assert counts == Counter(stream.events().ravel().tolist())
+
+
+def test_many_pieces_are_shuffled_in_turns_and_get_the_same_scores(spark, model, monkeypatch):
+    docs, score_pieces, turns = docs_of(spark, TRAINING), context_mixing._score_pieces, []
+    at_once = rows_of(score_texts(docs, model), "doc_id", "bits")
+
+    def watched(texts, *others):
+        turns.append(texts.count())
+        return score_pieces(texts, *others)
+
+    monkeypatch.setattr(context_mixing, "_score_pieces", watched)
+    size = sum(len(text) for _, text in TRAINING)
+    monkeypatch.setattr(context_mixing, "_PIECE_BYTES", size // (4 * expected_cores(spark)))
+    assert rows_of(score_texts(docs, model), "doc_id", "bits") == at_once
+    assert sum(turns) == len(TRAINING) > 2 * max(turns)
