@@ -6,6 +6,7 @@ the corpus. How hard each level shrinks is estimated from how much its sites rea
 site with few documents stays near its parent and a large one speaks for itself.
 """
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -184,12 +185,17 @@ def _term_value(uses: Column) -> Column:
 
 
 def _term_sums(docs: DataFrame, model: TextClassifier) -> DataFrame:
-    """The ``term_sum`` of each document that has a feature with a weight."""
-    weights = docs.sparkSession.createDataFrame(model.term_weights, "feature string, weight double")
-    hits = _term_uses(keyed_texts(docs), *KEY).join(F.broadcast(weights), "feature")
+    """The ``term_sum`` of each document that has a feature with a weight.
+
+    A text's uses of a feature are counted first, so its weight is fetched once however often the
+    text repeats it.
+    """
+    weights = dict(model.term_weights)
+    hits = _term_uses(keyed_texts(docs), *KEY).where(F.col("feature").isin(list(weights)))
     value = _term_value(F.size(F.collect_set("place"))).alias("value")
-    values = hits.groupBy(*KEY, "n_terms", "feature", "weight").agg(value)
-    return values.groupBy(*KEY).agg(F.sum(F.col("weight") * F.col("value")).alias("term_sum"))
+    values = hits.groupBy(*KEY, "n_terms", "feature").agg(value)
+    weight = F.from_json(F.lit(json.dumps(weights)), "map<string, double>")[F.col("feature")]
+    return values.groupBy(*KEY).agg(F.sum(weight * F.col("value")).alias("term_sum"))
 
 
 def _fit_toxicity(sample: DataFrame) -> tuple[Logistic, tuple[tuple[str, float], ...]]:

@@ -200,3 +200,12 @@ def test_empty_tables_give_no_rows_and_no_labels_give_even_odds(spark):
     assert rows_of(classify(nothing, model, F.lit(1), F.lit(1))) == []
     judged = classify(docs_of(spark, [(1, "any text")]), model, F.lit(1), F.lit(1))
     assert rows_of(judged, "quality", "toxicity", "kept") == [(0.5, 0.5, True)]
+
+
+def test_a_much_repeated_word_is_counted_before_it_is_weighed(spark):
+    even = Logistic((), 0.0, 0.5)
+    model = TextClassifier(even, even, (("grub", 0.5), ("gru-", 0.25), ("absent", 9.0)))
+    rows = [(1, "grub " * 99), (1, "grub " * 99), (2, "grubby " + "fine " * 98), (3, None)]
+    sums = quality_classifier._term_sums(docs_of(spark, rows), model)
+    assert_same_rows(rows_of(sums, "doc_id", "term_sum"), [(1, 0.75 * 99**0.5), (2, 0.25)])
+    assert "Join" not in plan_of(sums)
