@@ -86,6 +86,33 @@ def test_the_whole_chain_stops_if_a_landed_file_cannot_be_read_back(spark, folde
         pages_to_table(pages_of(spark, [page(1, 1, [ad(1), ad(2)])]), folder, Landing(chunk_size=1))
 
 
+def test_awkward_names_and_values_are_written_exactly(spark, folder):
+    nested = r'{"\\":["\\uD83D\\🔥\"",-0,1e3," "]}'
+    members = rf'"category":13010,"\"\n":"\u001F\t\\\" ","":{nested},"n":{"9" * 30}'
+    pages = pages_of(spark, [page(1, 1, f'{{"ads":[{{{members},"n":2}}]}}')])
+    report = land_pages(pages, f"{folder}/a b%20", Landing(now=datetime(2024, 1, 31)))
+    path, stamp = report.chunk_folder.path, "2024-01-31T00:00:00"
+    written = landed_bytes(path, 1, "jobs_001.json").decode()
+    assert written == f'[{{{members},"timestamp_iso":"{stamp}"}}]\n'
+    text = landed_bytes(path, 1, "jobs_001.csv").decode("utf-8-sig")
+    assert list(csv.reader(io.StringIO(text, newline=""))) == [
+        ["category", '"\n', "", "n", "timestamp_iso"],
+        ["13010", '\x1f\t\\" ', nested, "9" * 30, stamp],
+    ]
+
+
+def test_chunks_appear_together_or_not_at_all(spark, folder):
+    text = "if(id < 3, 'a', raise_error('made-up failure')) AS text"
+    files = spark.range(4).selectExpr("id AS crawl_id", "'jobs_001.csv' AS file_name", text)
+    with pytest.raises(Exception, match="made-up failure"):
+        ChunkFolder(spark, f"{folder}/chunks").write(files)
+    assert not Path(folder, "chunks").exists()
+    ChunkFolder(spark, f"{folder}/chunks").write(files.where("crawl_id < 3"))
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        ChunkFolder(spark, f"{folder}/chunks").write(files)
+    assert rows_of(ChunkFolder(spark, f"{folder}/chunks").read(), "content") == [(b"a\n",)] * 3
+
+
 def test_sizes_must_be_positive():
     with pytest.raises(ValueError):
         Landing(chunk_size=0)
