@@ -4,6 +4,7 @@ Every row counts, resent ones too. Missing bounds were filled with 0, which lowe
 ``jobtide.plans.salaries`` reports on stated pay alone.
 """
 
+import math
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,8 +12,11 @@ from pyspark.sql import functions as F
 
 from jobtide.functions import salary, times
 from jobtide.schemas import INDEXED_DIMENSIONS, SERVING, TIME_FIELD
+from jobtide.session import expected_cores
 from jobtide.sources.serving_table import TABLE_NAME, ServingTable
 
+_CUBE_CELLS_PER_TASK = 500_000
+
 TOP_SENIOR_EMPLOYERS = """
     WITH leaders AS (
         SELECT company_name,
@@ -101,8 +105,12 @@ def cube(cleansed: DataFrame, dimensions: Sequence[str] = INDEXED_DIMENSIONS) ->
     summed over. It tells a total from a real null.
 
     Spark's own ``cube`` would shuffle every listing once per subset to count them. Here the few
-    cells of a listing are brought together first, and are then counted where they lie.
+    cells of a listing are brought together first, and are then counted where they lie. Adaptive
+    execution would size those tasks before the subsets multiply their rows, so the postings are
+    counted first, and more of them get more tasks.
     """
+    cells = cleansed.count() * 2 ** len(dimensions)
+    tasks = max(expected_cores(cleansed.sparkSession), math.ceil(cells / _CUBE_CELLS_PER_TASK))
     rolled_up = F.col("rolled_up")
     totals = [
         F.sum("postings").alias("postings"),
@@ -120,7 +128,7 @@ def cube(cleansed: DataFrame, dimensions: Sequence[str] = INDEXED_DIMENSIONS) ->
         cleansed.withColumns({"postings": F.lit(1), **salaries})
         .groupBy("list_id", *dimensions)
         .agg(*totals)
-        .repartition("list_id")
+        .repartition(tasks, "list_id")
         .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(dimensions))))))
         .withColumns(in_subset)
         .groupBy("list_id", rolled_up, *dimensions)

@@ -5,8 +5,8 @@ import re
 from pyspark.sql import functions as F
 
 from jobtide.operators.frames import join_groups
-from jobtide.plans import listings
-from jobtide.plans.cleanse import cleansed_messages, decode
+from jobtide.plans import dashboard, listings
+from jobtide.plans.cleanse import cleanse, cleansed_messages, decode
 from jobtide.plans.chunks import csv_records, parse_csv_files
 from jobtide.plans.ingest import to_messages
 from jobtide.queries import dashboards, market
@@ -16,7 +16,7 @@ from jobtide.sources.tables import CHUNK_FILES, MESSAGES
 from jobtide.sources.topics import FolderTopic
 from jobtide.streaming.loading import start_serving
 from jobtide.streaming.runner import await_all
-from tests.support import plan_of, rows_of
+from tests.support import assert_same_rows, plan_of, posting, postings_of, rows_of
 
 WHOLE_PLAN = {"spark.sql.maxMetadataStringLength": 10_000}
 
@@ -84,3 +84,14 @@ def test_history_is_the_same_whether_or_not_listings_are_split(sample_postings):
     whole = listings.version_history(sample_postings)
     assert "Join" not in plan_of(whole)
     assert rows_of(listings.version_history(sample_postings, hot_rows=4)) == rows_of(whole)
+
+
+def test_more_postings_give_the_cube_more_tasks_and_the_same_totals(spark, monkeypatch):
+    rows = [posting(n, list_id=str(n % 30), region=str(n % 4)) for n in range(100)]
+    cleansed = cleanse(postings_of(spark, rows))
+    expected = rows_of(dashboard.cube(cleansed))
+    monkeypatch.setattr(dashboard, "_CUBE_CELLS_PER_TASK", 8)
+    cube = dashboard.cube(cleansed)
+    assert re.search(r"hashpartitioning\(list_id#\d+, 100\), REPARTITION_BY_NUM", plan_of(cube))
+    assert_same_rows(rows_of(cube), expected)
+    assert rows_of(cube.where("rolled_up = 7"), "postings", "listings") == [(100, 30)]
