@@ -12,7 +12,7 @@ from jobtide.sources.tables import POSTINGS
 from jobtide.streaming.bursts import BurstDetector
 from jobtide.streaming.pay import PayChangeDetector
 from jobtide.streaming.resends import start_dropping_resends
-from jobtide.streaming.runner import await_all
+from jobtide.streaming.runner import await_all, small_reads
 
 SEARCH_PHRASES = ("tai xe", "ke toan", "lap trinh vien", "ca dem")
 
@@ -117,8 +117,10 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct posting of the stream once, however far apart its copies arrive."""
     folder = new_folder(spark, "distinct-postings")
     output = AppendTable(spark, f"{folder}/postings", POSTING.toDDL())
-    postings = POSTINGS.stream(spark, data_dir)
-    await_all(start_dropping_resends(postings, output.append, f"{folder}/progress"))
+    postings, progress = POSTINGS.stream(spark, data_dir), f"{folder}/progress"
+    size = POSTINGS.size_in_bytes(spark, data_dir)
+    with small_reads(spark):
+        await_all(start_dropping_resends(postings, output.append, progress, expected_bytes=size))
     return output.read()
 
 
@@ -133,5 +135,7 @@ def stream_salary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_employer_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of three or more postings by one employer, each within half an hour of the last."""
     detector = BurstDetector(spark, new_folder(spark, "bursts"))
-    await_all(detector.start(POSTINGS.stream(spark, data_dir)))
+    size = POSTINGS.size_in_bytes(spark, data_dir)
+    with small_reads(spark):
+        await_all(detector.start(POSTINGS.stream(spark, data_dir), expected_bytes=size))
     return detector.bursts()

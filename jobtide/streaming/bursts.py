@@ -29,8 +29,10 @@ class BurstDetector:
     folder: str
     max_gap: timedelta = timedelta(minutes=30)
 
-    def start(self, postings: DataFrame, *, interval: str | None = None) -> StreamingQuery:
-        """Keep the slots up to date from a stream of postings."""
+    def start(
+        self, postings: DataFrame, *, interval: str | None = None, expected_bytes: int = 0
+    ) -> StreamingQuery:
+        """Keep the slots up to date from a stream of postings, of ``expected_bytes`` as stored."""
         listed = F.col(TIME_FIELD)
         slot = F.floor(listed / times.duration_ms(self.max_gap))
         slots = (
@@ -43,7 +45,8 @@ class BurstDetector:
             )
         )
         progress = f"{self.folder}/progress"
-        return start_stream(slots, self._slots.upsert, progress, interval, large_state=True)
+        state = {"large_state": True, "expected_bytes": expected_bytes}
+        return start_stream(slots, self._slots.upsert, progress, interval, **state)
 
     def bursts(self, min_postings: int = 3) -> DataFrame:
         """The bursts so far, open ones too, with their first and last listing time."""

@@ -10,15 +10,23 @@ from jobtide.streaming.runner import BatchWriter, start_stream
 
 
 def start_dropping_resends(
-    postings: DataFrame, write: BatchWriter, progress: str, *, interval: str | None = None
+    postings: DataFrame,
+    write: BatchWriter,
+    progress: str,
+    *,
+    interval: str | None = None,
+    expected_bytes: int = 0,
 ) -> StreamingQuery:
     """Write each distinct posting, with its salaries filled, in the batch where it first appears.
 
     ``dropDuplicates`` would shuffle every copy of a posting to one task. An aggregation merges
     copies before the shuffle, and a posting is new while its first and last batch are the same.
+    The first start spreads the state over enough tasks for ``expected_bytes`` of stored postings.
     """
     sightings = fill_salaries(postings).withColumn("batch_time", F.current_timestamp())
     is_new = F.min("batch_time") == F.max("batch_time")
     seen = sightings.groupBy(*POSTING_FIELDS).agg(is_new.alias("is_new"))
     first_seen = seen.where("is_new").drop("is_new")
-    return start_stream(first_seen, write, progress, interval, large_state=True)
+    return start_stream(
+        first_seen, write, progress, interval, large_state=True, expected_bytes=expected_bytes
+    )

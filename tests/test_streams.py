@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from jobtide.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
 from jobtide.plans.cleanse import decode_cleansed
 from jobtide.schemas import POSTING
+from jobtide.session import expected_cores
 from jobtide.sources.batch_tables import AppendTable
 from jobtide.sources.storage import unique_name
 from jobtide.sources.tables import MESSAGES, POSTINGS
@@ -160,6 +161,16 @@ def test_resends_are_recognised_after_restarts(spark, folder, deliver):
         assert rows_of(output.read(), "min_salary") == expected
 
 
+def test_a_large_backlog_gets_more_state_partitions_that_outlive_restarts(spark, folder, deliver):
+    output = AppendTable(spark, f"{folder}/distinct", POSTING.toDDL())
+    tasks, progress = expected_cores(spark) + 9, f"{folder}/state"
+    for list_ids, size in ((["1", "1"], tasks * 2**23), (["1", "2"], 2 * tasks * 2**23)):
+        postings = deliver(POSTINGS, [posting(1, list_id=list_id) for list_id in list_ids])
+        await_all(start_dropping_resends(postings, output.append, progress, expected_bytes=size))
+        assert len(list(Path(progress).glob("checkpoint/state/0/[0-9]*"))) == tasks
+    assert rows_of(output.read(), "list_id") == [("1",), ("2",)]
+
+
 def test_a_late_posting_joins_two_bursts(spark, folder, deliver):
     detector = BurstDetector(spark, f"{folder}/bursts")
     for minutes, expected in (([0, 0, 30, 90, 151], [(0, 30, 3)]), ([60, 120], [(0, 120, 6)])):
