@@ -50,7 +50,8 @@ def outcomes(request, spark, data_dir, split_dir):
     def one_file_per_batch(_, given: dict) -> dict:
         return {"maxFilesPerTrigger": 1} | given
 
-    selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    here = [item for item in request.session.items if item.module is request.module]
+    selected = [item for item in here if "outcomes" in item.fixturenames]
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
     folders = {"whole": data_dir, "split": split_dir}
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
