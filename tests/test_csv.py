@@ -6,6 +6,7 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from jobtide.functions import csv_text
 from jobtide.plans import chunks
@@ -70,3 +71,11 @@ def test_a_cell_of_megabytes_is_read_whole(spark):
 def test_written_records_read_back_unchanged(spark, records):
     lines = evaluate(spark, csv_text.format_record, records, "array<string>")
     assert plain_records("\n".join(lines)) == [[cell or "" for cell in row] for row in records]
+
+
+def test_cells_with_few_or_no_quotes_are_read_like_all_others(spark):
+    def cells(record):
+        return F.transform(csv_text.split_cells(record), csv_text.unquote)
+
+    records = [",", "a,,", ",đêm 🌙, b", '"",a"b"', '"a,b"c,"""",""""""', '"a""b","a"b"c"']
+    assert evaluate(spark, cells, records) == list(csv.reader(records))
