@@ -1,5 +1,7 @@
 """The whole chain in one call: pages, chunk files, raw topic, cleansed topic, serving table."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ def pages_to_table(
     table = ServingTable.in_folder(spark, f"{folder}/serving")
 
     landed = land_pages(pages, f"{folder}/landing", landing)
-    outcomes = ingest_files(landed.chunk_folder.read(), raw, landing.zone, landing.now)
+    files = replace(landed.chunk_folder, extension="csv").read()
+    outcomes = ingest_files(files, raw, landing.zone, landing.now)
     # Ingestion passes over bad files, but those just written must all be sound.
     ingested = outcomes.agg(F.zeroifnull(F.sum("records"))).first()[0]
     if ingested != landed.ad_count:

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions import cells, times
@@ -58,7 +58,7 @@ def ingest_files(
 ) -> DataFrame:
     """Publish every record of the sound CSV chunks, and return each file's outcome."""
     with scratch_tables(files.sparkSession) as store:
-        parsed = store(chunks.parse_csv_files(files))
+        parsed = store(chunks.split_csv_files(files))
         _, outcomes = side_by_side(
             files.sparkSession,
             lambda: destination.publish(csv_messages(parsed, zone, now)),
@@ -96,29 +96,19 @@ def normalise(records: DataFrame, zone: str = "UTC", now: datetime | None = None
     """
     texts = {name: cells.missing_to_null(F.col("cells")[name]) for name in POSTING_FIELDS}
     others = F.map_filter("cells", lambda name, _: ~name.isin(*POSTING_FIELDS))
-    values = {
-        **{name: cells.strip_float_suffix(F.col(name)) for name in CODE_FIELDS},
-        **{name: cells.parse_number(F.col(name)) for name in SALARY_FIELDS},
-        TIME_FIELD: times.iso_to_epoch_ms(F.col(TIME_FIELD), zone, now),
-        "others": F.transform_values(others, lambda _, cell: cells.missing_to_null(cell)),
-    }
-    return records.withColumns(texts).withColumns(values).drop("cells")
+    others = F.transform_values(others, lambda _, cell: cells.missing_to_null(cell))
+    return _typed(records.withColumns({**texts, "others": others}).drop("cells"), zone, now)
 
 
 def to_messages(records: DataFrame, zone: str = "UTC", now: datetime | None = None) -> DataFrame:
     """One message per record: keyed by listing, with explicit nulls, and headed by its file."""
-    fields = F.to_json(F.struct(*POSTING_FIELDS), {"ignoreNullFields": "false"})
-    origin = F.map_from_arrays(F.lit(_FILE), F.array(*[F.col(c).cast("string") for c in _FILE]))
-    return normalise(records, zone, now).select(
-        F.col("list_id").cast("binary").alias("msg_key"),
-        merge_objects(fields, F.to_json("others")).cast("binary").alias("msg_value"),
-        origin.alias("headers"),
-    )
+    return _encoded(normalise(records, zone, now), F.to_json("others"))
 
 
 def csv_messages(parsed: DataFrame, zone: str = "UTC", now: datetime | None = None) -> DataFrame:
-    """The messages of parsed and stored CSV files. An oversized file's are made on many cores."""
-    return to_messages(chunks.csv_records(chunks.in_slices(parsed, "rows")), zone, now)
+    """The messages of split and stored CSV files. An oversized file's are made on many cores."""
+    texts = chunks.csv_fields(chunks.in_slices(parsed, "rows"), POSTING_FIELDS)
+    return _encoded(_typed(texts, zone, now), F.col("others"))
 
 
 def published_records(messages: DataFrame) -> DataFrame:
@@ -140,3 +130,22 @@ def folder_totals(outcomes: DataFrame, messages: DataFrame) -> DataFrame:
         F.count("*").alias("messages"), F.count_distinct("msg_key").alias("listings")
     )
     return files.join(published, "folder_id", "left").fillna(0, ["messages", "listings"])
+
+
+def _typed(texts: DataFrame, zone: str, now: datetime | None) -> DataFrame:
+    values = {
+        **{name: cells.strip_float_suffix(F.col(name)) for name in CODE_FIELDS},
+        **{name: cells.parse_number(F.col(name)) for name in SALARY_FIELDS},
+        TIME_FIELD: times.iso_to_epoch_ms(F.col(TIME_FIELD), zone, now),
+    }
+    return texts.withColumns(values)
+
+
+def _encoded(postings: DataFrame, others: Column) -> DataFrame:
+    fields = F.to_json(F.struct(*POSTING_FIELDS), {"ignoreNullFields": "false"})
+    origin = F.map_from_arrays(F.lit(_FILE), F.array(*[F.col(c).cast("string") for c in _FILE]))
+    return postings.withColumns({"fields": fields, "others": others}).select(
+        F.col("list_id").cast("binary").alias("msg_key"),
+        merge_objects(F.col("fields"), F.col("others")).cast("binary").alias("msg_value"),
+        origin.alias("headers"),
+    )

@@ -62,7 +62,7 @@ def start_ingesting(
 
     def publish(batch: DataFrame, name: str) -> None:
         with scratch_tables(batch.sparkSession) as store:
-            parsed = store(chunks.parse_csv_files(spread(batch)))
+            parsed = store(chunks.split_csv_files(spread(batch)))
             destination.publish(csv_messages(parsed, zone, now), name)
             outcomes.append(complete(chunks.file_outcomes(parsed), name), name)
 

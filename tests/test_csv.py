@@ -3,13 +3,14 @@
 import csv
 import io
 import random
+from datetime import datetime
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from jobtide.functions import csv_text
-from jobtide.plans import chunks
+from jobtide.plans import chunks, ingest
 from tests.support import chunk_file, evaluate, files_of, rows_of
 
 
@@ -79,3 +80,24 @@ def test_cells_with_few_or_no_quotes_are_read_like_all_others(spark):
 
     records = [",", "a,,", ",đêm 🌙, b", '"",a"b"', '"a,b"c,"""",""""""', '"a""b","a"b"c"']
     assert evaluate(spark, cells, records) == list(csv.reader(records))
+
+
+def test_files_split_in_batches_give_the_same_outcomes_and_message_bytes(spark):
+    chance, now = random.Random(3), datetime(2024, 1, 31)
+    pieces = ["a", "ầ🌙", *",,,", '"', '""', "\n", "\r", "\\", "\x1f", "}"]
+    pieces += ["NA", "7.0", "2024-01-15"]
+    headers = ["", "\ufeff", "list_id,x,min_salary\n"]
+    headers += ['\ufeff"x""",timestamp_iso,,"x""",region\r\n']
+    contents = [None, b"\xff", b"a\n\xed\xa0\x80", 'a\n"' + 'x"",\n' * 100_000 + '"'] + [
+        chance.choice(headers) + "".join(chance.choices(pieces, k=chance.randrange(14)))
+        for _ in range(2000)
+    ]
+    files = files_of(spark, [chunk_file(n, "jobs_1.csv", text) for n, text in enumerate(contents)])
+    split, parsed = chunks.split_csv_files(files), chunks.parse_csv_files(files)
+    assert rows_of(chunks.file_outcomes(split)) == rows_of(chunks.file_outcomes(parsed))
+
+    def spelt(messages):
+        return rows_of(messages, "headers.folder_id", "msg_key", "msg_value")
+
+    by_record = spelt(ingest.to_messages(chunks.csv_records(parsed), now=now))
+    assert spelt(ingest.csv_messages(split, now=now)) == by_record != []

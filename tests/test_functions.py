@@ -144,3 +144,10 @@ def test_folding_agrees_with_unicode_decomposition(spark):
 def test_ngrams_are_runs_of_whole_words(spark):
     cases = {"ab c ab c": ["ab c", "c ab", "ab c"], "abc": [], "": [], None: None}
     assert_maps(spark, lambda folded: text.ngrams(folded, 2), cases | {"x" * 500_000: []})
+
+
+def test_whole_seconds_in_utc_are_read_like_any_other_time(spark):
+    days = ["0000-01-01", "0001-01-01", "1582-10-10", "1969-12-31", "2023-02-29", "9999-12-31"]
+    texts = [f"{day}T{time}" for day in days for time in ("00:00:00", "23:59:59", "24:00:60")]
+    general = evaluate(spark, lambda iso: times.parse_iso(iso, "+00:00"), texts)
+    assert evaluate(spark, times.parse_iso, texts) == general

@@ -127,3 +127,11 @@ def test_watching_a_folder_publishes_each_file_once_and_records_every_outcome(sp
     assert rows_of(topic.read(spark), "msg_key") == [(b"1",), (b"1",)]
     statuses = [status for _, status in rows_of(outcomes.read(), "file_name", "status")]
     assert statuses == ["ok", "ok", "empty", "empty", "unreadable"]
+
+
+def test_files_of_another_extension_are_not_opened(spark, tmp_path):
+    files = {"jobs_1.csv": "list_id\n1", "jobs_1.json": "[]"}
+    files[".jobs_1.json.crc"] = "crc\0\0\0\2\0made"
+    folder = ChunkFolder(spark, write_files(tmp_path / "in", files), extension="csv")
+    assert rows_of(folder.read(), "file_name", "content") == [("jobs_1.csv", b"list_id\n1")]
+    assert rows_of(ChunkFolder(spark, str(tmp_path / "absent"), extension="csv").read()) == []

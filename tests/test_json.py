@@ -174,3 +174,14 @@ def test_merging_objects_copes_with_an_empty_one(spark):
     first = F.lit('{"a":"}"}')
     merged = evaluate(spark, lambda other: json_text.merge_objects(first, other), ["{}", '{"{":1}'])
     assert merged == ['{"a":"}"}', '{"a":"}","{":1}']
+
+
+def test_pages_marked_in_batches_give_the_same_ads(spark, documents):
+    values = [*SCALARS, "01", "-", "1.", "-01", "1e", "9" * 18, "9" * 19, *documents]
+    bodies = [None, "", *documents, *(f'{{"ads":[{{"a":{value}}}]}}' for value in values)]
+    fetched = pages_of(spark, [page(1, number, body) for number, body in enumerate(bodies)])
+    by_row, by_batch = (
+        rows_of(pages.parse_pages(fetched, with_arrow).select("page", F.to_json("ads")))
+        for with_arrow in (False, True)
+    )
+    assert by_batch == by_row
