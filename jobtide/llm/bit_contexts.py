@@ -1,7 +1,7 @@
 """Texts as the binary decisions that spell them, and the contexts that predict each decision."""
 
 import heapq
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +96,12 @@ class BitCodes:
         paths = [path for row in rows for path in trees[row]]
         return cls(np.array([len(path) for path in paths]), np.concatenate(paths))
 
+    @cached_property
+    def bits(self) -> np.ndarray:
+        """The branches of each pair's code, from the highest of 64 bits down."""
+        depths = ranges(np.zeros_like(self.lengths), self.lengths).view(np.uint64)
+        return np.add.reduceat(self.decisions.astype(np.uint64) << 63 >> depths, self._starts)
+
     def spell(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How many decisions each pair's second byte takes, and all those decisions in a row."""
         lengths = self.lengths.take(pairs)

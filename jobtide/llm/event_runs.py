@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from jobtide.llm.bit_contexts import ByteStream, continued_events, ends_word
+from jobtide.llm.bit_contexts import BitCodes, ByteStream, continued_events, ends_word
 from jobtide.llm.word_arrays import OTHER_BASE, opens_run, ranges
 
 PACKED = "stripe long, heads binary, tails binary"
@@ -21,48 +21,80 @@ PACKED = "stripe long, heads binary, tails binary"
 _NO_TAIL = ord("\t")
 # Parquet is read thousands of rows at a time, so rows have to be small.
 _RUNS_IN_A_ROW = 256
+_SLOT_BITS = 19
 
 
 class DistinctRuns:
     """The distinct runs of a stream by rising head, given where runs start in each kind of context.
 
-    Run ``i`` comes ``times[i]`` times, first at the bytes from ``starts[i]`` up to ``ends[i]``.
+    Run ``i`` starts with the event ``heads[i]``. Its tail is the ``sizes[i]`` bytes before
+    ``ends[i]``.
     """
 
     def __init__(self, stream: ByteStream, run_starts: Sequence[np.ndarray]):
-        self._bytes, self._groups, found = stream.bytes, [], []
-        for events, starts in zip(stream.events(), run_starts):
-            bounds = np.append(starts, len(events))
-            # A run's last event spells all of it.
-            lasts = events if len(starts) == len(events) else events.take(bounds[1:] - 1)
-            order = _rough_order(lasts * np.uint64(OTHER_BASE))
-            firsts = np.flatnonzero(opens_run(lasts.take(order)))
-            examples, times = order.take(firsts), np.diff(firsts, append=len(order))
-            starts = starts.take(examples)
-            found.append((events.take(starts), starts, bounds.take(examples + 1), times))
-            self._groups.append((order, times))
+        shortest, *longer = stream.events()
+        self._bytes, self._numbers, found = stream.bytes, [], []
+        for events, starts in zip(longer, run_starts[1:]):
+            if len(starts) == len(events):
+                starts, numbers = _numbered(events)
+                lasts = starts
+            else:
+                # A run's last event spells all of it.
+                lasts = np.append(starts[1:], len(events)) - 1
+                examples, numbers = _numbered(events[lasts])
+                starts, lasts = starts[examples], lasts[examples]
+            if not found:
+                # Four bytes decide two, so those are numbered for each distinct four only.
+                examples, of_fours = _numbered(shortest[starts])
+                places = starts[examples]
+                found.append((shortest[places], places + 1, np.zeros_like(places)))
+                self._numbers.append(of_fours)
+            found.append((events[starts], lasts + 1, lasts - starts))
+            self._numbers.append(numbers)
+        self._kinds = np.cumsum([len(heads) for heads, _, _ in found])[:-1]
         columns = list(map(np.concatenate, zip(*found)))
         self._order = _stable_order(columns[0])
-        self.heads, self.starts, self.ends, self.times = (c.take(self._order) for c in columns)
-
-    def along_stream(self, values: np.ndarray) -> Iterator[np.ndarray]:
-        """For each kind of context, a value of each distinct run wherever the stream has it."""
-        values = _put_back(values, self._order)
-        for order, times in self._groups:
-            own, values = np.split(values, [len(times)])
-            yield _put_back(np.repeat(own, times), order)
+        self.heads, self.ends, self.sizes = (column[self._order] for column in columns)
+
+    def along_stream(self, cells: pa.Array) -> np.ndarray:
+        """The bytes of each run's cell wherever the stream has it, in a column for each kind."""
+        places = np.split(_put_back(np.arange(len(cells)), self._order), self._kinds)
+        twos, fours, words, word_pairs = (cells.take(own) for own in places)
+        both = _interleaved(twos.take(self._numbers[0]), fours)
+        by_bytes = pack(both, bounds_of(pc.binary_length(fours).to_numpy())).take(self._numbers[1])
+        by_words = _interleaved(words.take(self._numbers[2]), word_pairs.take(self._numbers[3]))
+        whole = np.stack([unpack(by_bytes, np.uint16), by_words], axis=1)
+        return whole.view(np.int8)
 
     def table(self) -> pa.Table:
         """The ``head`` and ``tail`` of each run."""
-        lone = self.ends - self.starts == 1
-        sizes = self.ends - self.starts - 1 + lone
-        tails, bounds = self._bytes.take(ranges(self.ends - sizes, sizes)), bounds_of(sizes)
-        tails[bounds[:-1][lone]] = _NO_TAIL
+        sizes = np.maximum(self.sizes, 1)
+        tails, bounds = self._bytes[ranges(self.ends - sizes, sizes)], bounds_of(sizes)
+        tails[bounds[np.flatnonzero(self.sizes == 0)]] = _NO_TAIL
         return pa.table({"head": self.heads, "tail": pack(tails, bounds)})
 
     def counted(self) -> pa.Table:
         """The ``table``, with how many ``times`` the stream has each run."""
-        return self.table().append_column("times", pa.array(self.times))
+        times = [np.bincount(numbers) for numbers in self._numbers[1:]]
+        times = np.concatenate([np.bincount(self._numbers[0], times[0]).astype(np.int64), *times])
+        return self.table().append_column("times", pa.array(times[self._order]))
+
+
+def codes_of(runs: pa.Table, codes: BitCodes) -> tuple[np.ndarray, np.ndarray]:
+    """The first 64 bits of each run's code, from the highest down, and the code's whole length."""
+    heads, tails = runs["head"].to_numpy().view(np.intp) & 0xFFFF, unpack(runs["tail"], np.uint8)
+    sizes = pc.binary_length(runs["tail"]).to_numpy()
+    bounds = bounds_of(sizes)
+    before = np.roll(tails, 1).astype(np.uint16)
+    before[bounds[:-1]] = heads
+    pairs = (before << 8 | tails).astype(np.intp)
+    first, depths = codes.lengths[heads], bounds_of(codes.lengths[pairs])
+    edges, has_tail = depths[bounds], tails[bounds[:-1]] != _NO_TAIL
+    depths[:-1] -= np.repeat(edges[:-1] - first, sizes)
+    bits = codes.bits[pairs]
+    bits >>= depths[:-1].view(np.uint64)
+    later = np.diff(bounds_of(bits.view(np.intp))[bounds]) * has_tail
+    return codes.bits[heads] | later.view(np.uint64), first + np.diff(edges) * has_tail
 
 
 def events_of(runs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -79,8 +111,16 @@ def events_of(runs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def added_up(runs: pa.Table) -> pa.Table:
     """Each run once, with the sum of its ``times``, by rising head."""
-    sums = runs.group_by(["head", "tail"], use_threads=False).aggregate([("times", "sum")])
-    return sums.rename_columns({"times_sum": "times"}).take(_stable_order(sums["head"].to_numpy()))
+    heads, tails = runs["head"].to_numpy(), runs["tail"].combine_chunks().dictionary_encode()
+    numbers = tails.indices.to_numpy()
+    # Runs of one head are told apart by their tails. They stay in that order through both sorts.
+    order = _stable_order(numbers.astype(np.uint64))
+    order = order[_stable_order(heads[order])]
+    heads, numbers = heads[order], numbers[order]
+    firsts = np.flatnonzero(opens_run(heads) | opens_run(numbers))
+    sums = bounds_of(runs["times"].to_numpy()[order])[np.append(firsts, len(order))]
+    tails = tails.dictionary.take(numbers[firsts])
+    return pa.table({"head": heads[firsts], "tail": tails, "times": np.diff(sums)})
 
 
 def by_stripe(runs: pa.Table, stripes: int) -> pa.RecordBatch:
@@ -128,14 +168,15 @@ def gathered(parts: Iterable[pa.Table | pa.RecordBatch], size: int) -> Iterator[
 def distinct_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in rising order, and the place of each given value among them."""
     order = _stable_order(values)
-    rising = values.take(order)
+    rising = values[order]
     is_new = opens_run(rising)
     return rising.compress(is_new), _put_back(np.cumsum(is_new) - 1, order)
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where parts of the given sizes start when laid end to end, and where the last one ends."""
-    bounds = np.zeros(len(sizes) + 1, np.intp)
+    bounds = np.empty(len(sizes) + 1, np.intp)
+    bounds[0] = 0
     np.cumsum(sizes, out=bounds[1:])
     return bounds
 
@@ -146,21 +187,54 @@ def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
-def unpack(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+def unpack(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     """The values of all binary cells in a row."""
-    cells = column.cast(pa.large_binary()).combine_chunks()
-    _, offsets, values = cells.buffers()
-    start, end = np.frombuffer(offsets, np.int64)[[cells.offset, cells.offset + len(cells)]]
+    if isinstance(column, pa.ChunkedArray):
+        parts = [unpack(part, dtype) for part in column.chunks]
+        return parts[0] if len(parts) == 1 else np.concatenate([np.empty(0, dtype), *parts])
+    if not len(column):
+        return np.empty(0, dtype)
+    _, offsets, values = column.buffers()
+    offsets = np.frombuffer(offsets, np.int32 if column.type == pa.binary() else np.int64)
+    start, end = offsets[[column.offset, column.offset + len(column)]]
     return np.frombuffer(values[start:end] if end > start else b"", dtype)
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct value, and for each given value its number among them.
+
+    Most values win a slot of their own by their hash. Only the others have to be sorted.
+    """
+    bits = min(len(values).bit_length() + 1, _SLOT_BITS)
+    slots = values * np.uint64(OTHER_BASE)
+    slots >>= 64 - bits
+    owners = np.full(2**bits, -1, np.int32)
+    owners[slots.view(np.intp)] = np.arange(len(values), dtype=np.int32)
+    used = np.flatnonzero(owners >= 0)
+    winners = owners[used].astype(np.intp)
+    owners[used] = np.arange(len(used), dtype=np.int32)
+    numbers = owners[slots.view(np.intp)].astype(np.intp)
+
+    others = np.flatnonzero(values[winners][numbers] != values)
+    distinct, places = distinct_values(values[others])
+    examples = np.empty(len(distinct), np.intp)
+    examples[places] = others
+    numbers[others] = len(winners) + places
+    return np.append(winners, examples), numbers
+
+
+def _interleaved(first: pa.Array, second: pa.Array) -> np.ndarray:
+    both = np.stack([unpack(first, np.uint8), unpack(second, np.uint8)], axis=1)
+    return both.view(np.uint16).ravel()
+
+
 def _stable_order(values: np.ndarray) -> np.ndarray:
     """A stable ``argsort``, which has little left to do after a quick sort by the upper bits."""
     spare = 64 - int(values.max(initial=1)).bit_length()
     rough = _rough_order(values << spare)
     if spare >= len(values).bit_length():
         return rough
-    return rough.take(np.argsort(values.take(rough), kind="stable"))
+    return rough[np.argsort(values[rough], kind="stable")]
 
 
 def _rough_order(values: np.ndarray) -> np.ndarray:

@@ -193,3 +193,26 @@ def test_many_pieces_are_shuffled_in_turns_and_get_the_same_scores(spark, model,
     monkeypatch.setattr(context_mixing, "_PIECE_BYTES", size // (4 * expected_cores(spark)))
     assert rows_of(score_texts(docs, model), "doc_id", "bits") == at_once
     assert sum(turns) == len(TRAINING) > 2 * max(turns)
+
+
+def test_whole_runs_get_the_odds_of_their_events_and_only_long_ones_are_spelt_out(monkeypatch):
+    # Made-up words that part only far into their codes.
+    long = [f"the {'qz' * size}{end}" for size in range(1, 30) for end in ("", "a", "🌙")]
+    known = ByteStream([text.encode() for text in (*long[::2], *(t for _, t in TRAINING))])
+    asked = ByteStream([text.encode() for text in ("", *long, text_of("unseen", 20_000))])
+    codes = BitCodes.fit(np.bincount(known.pairs, minlength=2**16))
+    counts = [event_runs.by_stripe(event_runs.DistinctRuns(known, known.run_starts()).counted(), 1)]
+    runs = event_runs.DistinctRuns(asked, asked.run_starts()).table()
+    events, sizes = event_runs.events_of(runs)
+    expected, lengths = context_mixing._Predictors(counts, codes).log_odds(events)
+    log_odds, spelt_out = context_mixing._Predictors.log_odds, []
+
+    def watched(predictors, some):
+        spelt_out.append(len(some))
+        return log_odds(predictors, some)
+
+    monkeypatch.setattr(context_mixing._Predictors, "log_odds", watched)
+    found, decisions = context_mixing._along_runs(counts, codes, runs)
+    assert np.array_equal(found, expected)
+    assert np.array_equal(decisions, np.add.reduceat(lengths, np.cumsum(sizes) - sizes))
+    assert 0 < sum(spelt_out) < len(events) / 5
