@@ -7,11 +7,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from jobtide.llm.flat_arrays import Cells, blocks, bounds_of, cell_hashes, numbered
 from jobtide.llm.word_arrays import BASE, OTHER_BASE, ranges
 
 CONTEXTS = ("two bytes", "four bytes", "word so far", "word so far and the one before")
 
 _SPACE, _END = ord(" "), ord("\n")
+_FOLDED = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
+# A bit that neither a space nor an end mark has.
+_OPENS_TEXT = 0x80
+_HASHED_WORDS = 2**12
+_SEEDS = np.arange(len(CONTEXTS), dtype=np.uint64) * np.uint64(OTHER_BASE) << 16
 
 # Shorter contexts of one word and of two are too common for all that follows to share their stripe.
 _WORD_HEAD_BYTES, _TWO_WORD_HEAD_BYTES = 3, 5
@@ -20,61 +26,118 @@ _WORD_HEAD_BYTES, _TWO_WORD_HEAD_BYTES = 3, 5
 class ByteStream:
     """Texts end to end, each followed by an end mark.
 
-    Text ``i`` has ``sizes[i]`` bytes from ``starts[i]`` on. ``pairs`` holds each byte together with
-    the one before it, which for a text's first byte is the end mark.
+    Text ``i`` has ``sizes[i]`` bytes from ``starts[i]`` on.
     """
 
     def __init__(self, texts: list[bytes]):
         self.bytes = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
         self.sizes = np.array([len(text) + 1 for text in texts])
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.pairs = np.roll(self.bytes, 1).astype(np.uint16) << 8 | self.bytes
-        word_ends = np.flatnonzero(ends_word(self.bytes)) + 1
-        self._word_sizes = np.diff(word_ends, prepend=0)
-        self._word_starts = word_ends - self._word_sizes
-        opens_text = self.bytes[self._word_starts - 1] == _END
-        self._words_before = np.where(opens_text, self._word_starts, np.roll(self._word_starts, 1))
 
     @classmethod
     def of_words(cls, texts: pa.Array) -> "ByteStream":
         """The words of texts as UTF-8, with A to Z in lower case and one space between them."""
-        words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
-        joined = pc.binary_join(words, pa.scalar(" ", texts.type))
-        return cls(joined.cast(pa.large_binary()).to_pylist())
+        texts = pc.ascii_trim_whitespace(texts).cast(pa.large_binary()).to_pylist()
+        stream = cls([text.translate(_FOLDED) for text in texts])
+        spaces = stream.bytes == _SPACE
+        spare = np.flatnonzero(spaces[1:] & spaces[:-1])
+        stream.bytes = np.delete(stream.bytes, spare)
+        stream.starts -= np.searchsorted(spare, stream.starts)
+        stream.sizes = np.diff(stream.starts, append=len(stream.bytes))
+        return stream
+
+    @property
+    def pairs(self) -> np.ndarray:
+        """Each byte below the one before it, which for a text's first byte is the end mark."""
+        return byte_pairs(self.bytes)
+
+    @cached_property
+    def words(self) -> "Vocabulary":
+        """The distinct words, and where the stream has them."""
+        return Vocabulary(self.bytes)
+
+    def windows(self) -> np.ndarray:
+        """Each byte above the four before it, and above that how many of those its text lacks."""
+        padded = np.append(np.zeros(7, np.uint8), self.bytes)
+        windows = np.ndarray(len(self.bytes), "<u8", padded, strides=1) >> 24
+        opening = np.minimum(np.diff(self.starts, append=len(self.bytes)), 4)
+        early = ranges(self.starts, opening)
+        lacking = (np.repeat(self.starts + 4, opening) - early).view(np.uint64)
+        windows[early] = windows[early] >> 8 * lacking << 8 * lacking | lacking << 40
+        windows[self.starts] |= _END << 24
+        return windows
 
     def events(self) -> np.ndarray:
         """For each of the ``CONTEXTS`` and each byte, a 48-bit hash of it above the byte's pair.
 
-        A context stays within its own text. Its hash is the difference of two running sums of the
-        bytes, moved to where it ends.
+        A context stays within its own text.
         """
-        sums, powers, inverse_powers = _running_sums(self.bytes)
-        seeds = [np.uint64((kind * OTHER_BASE << 16) % 2**64) for kind in range(len(CONTEXTS))]
-        events = np.empty((len(CONTEXTS), len(self.bytes)), np.uint64)
-        for kind, count in enumerate((2, 4)):
-            np.subtract(sums[count:], sums[:-count], out=events[kind, count:])
-            opening = np.minimum(self.sizes, count)
-            early = ranges(self.starts, opening)
-            events[kind, early] = sums[early] - np.repeat(sums[self.starts], opening)
-            events[kind] *= powers
-            events[kind] += seeds[kind]
-        for kind, starts in enumerate((self._word_starts, self._words_before), 2):
-            origins = sums.take(starts) - seeds[kind] * inverse_powers.take(starts)
-            np.subtract(sums, np.repeat(origins, self._word_sizes), out=events[kind])
-            events[kind] *= powers
-        events |= self.pairs
-        return events
+        words, sizes = self.words, np.diff(self.words.bounds)
+        numbers, before = np.repeat(words.numbers, sizes), np.repeat(words.before, sizes)
+        places = ranges(np.zeros_like(sizes), sizes)
+        by_word = words.events(numbers, places), words.events(numbers, places, before)
+        return np.stack([*window_events(self.windows()), *by_word])
+
+    def run_starts(self) -> tuple[int, int]:
+        """The bytes in a context of one word, and in one of two, where a run of events starts."""
+        return _WORD_HEAD_BYTES, _TWO_WORD_HEAD_BYTES
+
+
+class Vocabulary:
+    """The distinct words of a stream, each with the space or end mark after it.
+
+    Word ``i`` has ``sizes[i]`` of the ``bytes`` from ``starts[i]`` on. At the start of a text it
+    counts as another word. Between the stream's ``bounds`` lie the words with these ``numbers``,
+    each after the one in ``before``. A last word without bytes stands before each text.
+    """
 
-    def run_starts(self) -> list[np.ndarray]:
-        """For each of the ``CONTEXTS``, the bytes whose event is not derived from the last one."""
-        every_byte, before = np.arange(len(self.bytes)), self._word_starts - self._words_before
-        heads = _WORD_HEAD_BYTES, np.maximum(_TWO_WORD_HEAD_BYTES - before, 0)
-        by_word = [ranges(self._word_starts, np.minimum(self._word_sizes, n + 1)) for n in heads]
-        return [every_byte, every_byte, *by_word]
+    def __init__(self, stream: np.ndarray):
+        self.bounds = np.flatnonzero(np.append(True, ends_word(stream)))
+        openers = np.searchsorted(self.bounds, np.flatnonzero(np.roll(stream, 1) == _END))
+        marked = stream.copy()
+        marked[self.bounds[openers + 1] - 1] |= _OPENS_TEXT
+        examples, self.numbers = numbered(cell_hashes(marked, self.bounds))
+        self.count, self.before = len(examples), np.roll(self.numbers, 1)
+        self.before[openers] = self.count
+
+        firsts = self.bounds[examples]
+        sizes = self.bounds[examples + 1] - firsts
+        self.bytes, self.starts = Cells(stream, 16).take(firsts, sizes)
+        self.sizes = np.append(sizes, 0)
+        heads = _SEEDS[2] | stream[firsts - 1].astype(np.uint64) << 8 | stream[firsts]
+        self._events = np.empty(len(self.bytes), np.uint64)
+        closing = np.empty(self.count, np.uint64)
+        for some in blocks(self.count, _HASHED_WORDS):
+            spelt = slice(self.starts[some.start], self.starts[some.stop])
+            self._events[spelt] = continued_events(heads[some], self.bytes[spelt], sizes[some])
+            closing[some] = self._events[self.starts[1:][some] - 1]
+
+        # A hash is linear in its seed, so a word before another only shifts the hashes of that one.
+        self._powers = np.full(self.sizes.max() + 1, BASE, np.uint64)
+        self._powers[0] = 1
+        np.cumprod(self._powers, out=self._powers)
+        whole = np.full(self.count + 1, _SEEDS[2])
+        whole[:-1] = ((closing >> 16) + (closing & 0xFF) + 1 << 16) * np.uint64(BASE)
+        self._shifts = whole + np.diff(_SEEDS[2:]) * self._powers[self.sizes] - _SEEDS[2]
+
+    def events(
+        self, words: np.ndarray, places: np.ndarray, before: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The events so far into these words, in the context of the word, or also of one before."""
+        events = self._events[self.starts[words] + places]
+        if before is not None:
+            events += self._shifts[before] * self._powers[places]
+        return events
 
-    def places_in_words(self) -> np.ndarray:
-        """How far into its word each byte is."""
-        return ranges(np.zeros_like(self._word_sizes), self._word_sizes)
+    def codes(self, codes: "BitCodes") -> tuple[np.ndarray, np.ndarray]:
+        """The first 64 bits of each word's code, and the decisions left in it from each byte on."""
+        bits, left = np.empty(self.count, np.uint64), np.empty(len(self.bytes), np.int32)
+        for some in blocks(self.count, _HASHED_WORDS):
+            bounds = self.starts[some.start : some.stop + 1]
+            spelt, bounds = slice(bounds[0], bounds[-1]), bounds - bounds[0]
+            pairs = self._events[spelt].view(np.intp) & 0xFFFF
+            bits[some], left[spelt] = codes.joined(pairs, bounds)
+        return bits, left
 
 
 class BitCodes:
@@ -102,6 +165,15 @@ class BitCodes:
         depths = ranges(np.zeros_like(self.lengths), self.lengths).view(np.uint64)
         return np.add.reduceat(self.decisions.astype(np.uint64) << 63 >> depths, self._starts)
 
+    def joined(self, pairs: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first 64 ``bits`` between each two bounds, and the decisions left at each pair."""
+        depths = bounds_of(self.lengths.take(pairs, mode="clip"))
+        edges = depths[bounds]
+        starts, ends = np.stack([edges[:-1], edges[1:]], axis=1).repeat(np.diff(bounds), axis=0).T
+        bits = self.bits.take(pairs, mode="clip")
+        bits >>= (depths[:-1] - starts).view(np.uint64)
+        return np.diff(bounds_of(bits.view(np.intp))[bounds]).view(np.uint64), ends - depths[:-1]
+
     def spell(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How many decisions each pair's second byte takes, and all those decisions in a row."""
         lengths = self.lengths.take(pairs)
@@ -113,17 +185,32 @@ def ends_word(spelt: np.ndarray) -> np.ndarray:
     return (spelt == _SPACE) | (spelt == _END)
 
 
+def window_events(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The events of ``ByteStream.windows`` in the contexts of two bytes and of four."""
+    events, found = (windows >> 16 & 0xFF00) | (windows >> 32 & 0xFF), []
+    for back in range(1, 5):
+        terms = ((windows >> 32 - 8 * back & 0xFF) + 1) * (windows >> 40 <= 4 - back)
+        events = events + terms * np.uint64((BASE**back << 16) % 2**64)
+        found.append(events)
+    return found[1] + _SEEDS[0], found[3] + _SEEDS[1]
+
+
 def continued_events(heads: np.ndarray, spelt: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The events of runs of ``sizes`` bytes, where each byte lengthens the context of its head."""
     sums, powers, inverse_powers = _running_sums(spelt)
     starts = np.cumsum(sizes) - sizes
     sums -= np.repeat(sums.take(starts) - (heads >> 16 << 16) * inverse_powers.take(starts), sizes)
     sums *= powers
-    sums |= np.roll(spelt, 1).astype(np.uint16) << 8 | spelt
+    sums |= byte_pairs(spelt)
     sums[starts] = heads
     return sums
 
 
+def byte_pairs(spelt: np.ndarray) -> np.ndarray:
+    """Each byte below the one before it; the last byte counts as before the first."""
+    return np.roll(spelt, 1).astype(np.uint16) << 8 | spelt
+
+
 def _running_sums(spelt: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The weighted sum of all bytes before each, in the upper 48 bits, and the ``_powers``."""
     powers, inverse_powers = (table[: len(spelt)] for table in _powers((len(spelt) >> 21) + 1))

@@ -5,15 +5,19 @@ all runs that pass through a node are neighbours, so its count is the difference
 sums. Only the nodes where runs part are visited, which are far fewer than their decisions.
 """
 
+from itertools import pairwise
+
 import numpy as np
-import pyarrow as pa
 
-from jobtide.llm.event_runs import bounds_of, pack
+from jobtide.llm.flat_arrays import bounds_of
+from jobtide.llm.word_arrays import opens_run
 
 _PRIOR = 0.4
 
 # Predictors are stored as log-odds in sixteenths, which fit one byte.
 UNIT = 16
+# The bytes in a row of log-odds, and the keys whose rows are made at once.
+ROW, _KEYS = 56, 2**13
 
 
 def to_log_odds(taken: np.ndarray, others: np.ndarray | int) -> np.ndarray:
@@ -22,9 +26,13 @@ def to_log_odds(taken: np.ndarray, others: np.ndarray | int) -> np.ndarray:
     return np.rint(UNIT * np.log(odds)).clip(-127, 127).astype(np.int8)
 
 
+# The log-odds of a branch whose other one was never taken. The last holds for any greater count.
+_SURE = to_log_odds(np.arange(2**11), 0)
+
+
 def key_depth(contexts: int) -> int:
     """How many bits of a code fit in a key beside so many contexts, and exactly in a double."""
-    return min(64 - contexts.bit_length(), 48)
+    return min(64 - contexts.bit_length(), 52)
 
 
 def keys_of(contexts: np.ndarray, bits: np.ndarray, depth: int) -> np.ndarray:
@@ -32,41 +40,69 @@ def keys_of(contexts: np.ndarray, bits: np.ndarray, depth: int) -> np.ndarray:
     return contexts.view(np.uint64) << depth | bits >> 64 - depth
 
 
-def odds_along(keys: np.ndarray, times: np.ndarray, wanted: np.ndarray, depth: int) -> pa.Array:
-    """The log-odds of the first ``wanted`` decisions of each key, for the keys that want any.
+def odds_along(keys: np.ndarray, counted: np.ndarray, wanted: np.ndarray, depth: int) -> list:
+    """For each ``wanted`` key, a ``ROW`` that starts with the log-odds of its decisions, in parts.
 
-    The keys are distinct and rising, and the training texts have each ``times`` times.
+    The keys are distinct and rising. ``counted`` has the bounds of their uses in training.
     """
-    counted, asked = bounds_of(times), bounds_of(wanted > 0)
-    filled = np.repeat(np.arange(128, dtype=np.int8), depth).reshape(-1, depth)
-    onward = -np.triu(np.ones((depth, depth), np.int8))
-    found = np.empty((asked[-1], depth), np.int8)
-
-    edges = np.searchsorted(keys, np.arange((keys[-1] >> depth) + 2, dtype=np.uint64) << depth)
-    lows, highs = edges[:-1], edges[1:]
-    rows = filled.take(to_log_odds(np.diff(counted[edges]), 0), axis=0)
-    while len(lows):
-        is_leaf = highs - lows == 1
-        leaves, forks = np.flatnonzero(is_leaf), np.flatnonzero(~is_leaf)
-        found[asked[lows[leaves]]] = rows.take(leaves, axis=0)
-
-        lows, highs = lows[forks], highs[forks]
-        lasts = keys[highs - 1]
-        below = np.frexp((keys[lows] ^ lasts).view(np.int64))[1].astype(np.uint8) - 1
-        middles = np.searchsorted(keys, lasts >> below << below)
-        lows, highs = np.stack([lows, middles], 1).ravel(), np.stack([middles, highs], 1).ravel()
-        branches = counted[highs] - counted[lows]
-        kept = np.flatnonzero(asked[highs] > asked[lows])
-        lows, highs, taken = lows[kept], highs[kept], branches[kept]
-
-        # Up to the next fork, all runs of a branch decide alike.
-        rows, places = rows.take(forks[kept >> 1], axis=0), depth - 1 - below[kept >> 1]
-        changes = filled.take(to_log_odds(taken, 0), axis=0)
-        changes ^= rows
-        changes &= onward.take(places, axis=0)
-        rows ^= changes
-        rows.put(np.arange(0, rows.size, depth) + places, to_log_odds(taken, branches[kept ^ 1]))
-
-    starts = np.arange(0, found.size, depth)
-    padded = pack(found, np.stack([starts, starts + wanted[wanted > 0]], 1).ravel())
-    return padded.take(np.arange(0, len(padded), 2))
+    contexts = np.flatnonzero(opens_run(keys >> depth))
+    cuts = pairwise([*contexts[opens_run(contexts // _KEYS)].tolist(), len(keys)])
+    return [_rows(keys[a:b], counted[a : b + 1], wanted[a:b], depth) for a, b in cuts]
+
+
+def _rows(keys: np.ndarray, counted: np.ndarray, wanted: np.ndarray, depth: int) -> np.ndarray:
+    """A branch changes the odds of a range of keys from one place on; its corners are marked."""
+    places = np.full(len(keys) + 1, -1)
+    differences = np.minimum(keys[1:] ^ keys[:-1], 2**depth)
+    places[1:-1] = depth - np.frexp(differences.view(np.int64))[1]
+    rows = 8 * bounds_of(wanted)
+    lanes = np.zeros((ROW // 8, rows[-1] // 8 + 1), np.uint64)
+    marks, columns = lanes.view(np.int8).ravel(), np.arange(ROW)
+    columns = columns // 8 * lanes[0].nbytes + columns % 8
+
+    def mark(firsts: np.ndarray, ends: np.ndarray, at: np.ndarray, *changes: np.ndarray) -> None:
+        kept = np.flatnonzero(firsts < ends)
+        firsts, ends, at = firsts[kept], ends[kept], at[kept]
+        for onward, change in enumerate(changes):
+            column, change = columns[onward:][at], change[kept]
+            marks[firsts + column] ^= change
+            marks[ends + column] ^= change
+
+    edges = np.flatnonzero(places < 0)
+    mark(rows[edges[:-1]], rows[edges[1:]], np.zeros_like(edges), _sure(np.diff(counted[edges])))
+    lows, forks, highs = _forks(keys, places, depth)
+    below, middles, places = counted[forks], rows[forks], places[forks]
+    lefts, rights = below - counted[lows], counted[highs] - below
+    odds, above = to_log_odds(lefts, rights), _sure(lefts + rights)
+    # Up to the next fork, all runs of a branch decide alike.
+    mark(rows[lows], middles, places, above ^ odds, odds ^ _sure(lefts))
+    mark(middles, rows[highs], places, above ^ -odds, -odds ^ _sure(rights))
+    return _swept(lanes[:, :-1])
+
+
+def _forks(keys: np.ndarray, places: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
+    """Where the keys under each fork start, part and end, given where each parts from the last."""
+    forks = np.flatnonzero(places >= 0)
+    own = places[forks]
+    under = (1 << depth - own).view(np.uint64) - 1
+    lows, highs, lasts = forks - 1, forks + 1, keys[forks] | under
+    wide = np.flatnonzero(places[lows] > own)
+    lows[wide] = np.searchsorted(keys, (lasts ^ under)[wide])
+    wide = np.flatnonzero(places[highs] > own)
+    highs[wide] = np.searchsorted(keys, lasts[wide], side="right")
+    return lows, forks, highs
+
+
+def _swept(lanes: np.ndarray) -> np.ndarray:
+    """Rows whose bytes are the XOR of all marks above and before them, taken eight at a time."""
+    lanes, carried = np.bitwise_xor.accumulate(lanes, axis=1), 0
+    for lane in lanes:
+        lane ^= carried
+        for shift in (8, 16, 32):
+            lane ^= lane << shift
+        carried = lane >> 56
+    return lanes.T.ravel().view(np.int8)
+
+
+def _sure(times: np.ndarray) -> np.ndarray:
+    return _SURE.take(times, mode="clip")

@@ -4,97 +4,263 @@ Along a word, each context is the one before it and one more byte. So a run of e
 its first event, the ``head``, and the rest of its word, the ``tail``: one byte for each further
 event instead of eight. A context always has the same context at the head of its run, so all its
 events meet in the stripe of that one.
+
+Where only its decisions matter, a run also has a ``code``: its first 56 decisions above their whole
+number, or 0 if that is left to be worked out. A short run then goes without its tail.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from jobtide.llm.bit_contexts import BitCodes, ByteStream, continued_events, ends_word
-from jobtide.llm.word_arrays import OTHER_BASE, opens_run, ranges
-
-PACKED = "stripe long, heads binary, tails binary"
+from jobtide.llm.bit_contexts import (
+    BitCodes,
+    ByteStream,
+    Vocabulary,
+    byte_pairs,
+    continued_events,
+    ends_word,
+    window_events,
+)
+from jobtide.llm.flat_arrays import (
+    Cells,
+    Sorted,
+    blocks,
+    bounds_of,
+    cell_hashes,
+    in_blocks,
+    numbered,
+    pack,
+    put_back,
+    scrambled,
+    stably_sorted,
+    tally,
+    unpack,
+)
+from jobtide.llm.word_arrays import opens_run, ranges
+
+PACKED = "stripe long, marks binary, heads binary, tails binary"
+# A run of more decisions than this keeps its tail beside its code.
+SHORT_RUN = 46
 
 # The tail of a lone event. Any other ends with its word, and no word holds white space.
 _NO_TAIL = ord("\t")
 # Parquet is read thousands of rows at a time, so rows have to be small.
 _RUNS_IN_A_ROW = 256
-_SLOT_BITS = 19
+_CODED_RUNS = 2**11
+# A run's mark says if it has the head of the run before, and its times unless they are too many.
+_SAME_HEAD, _MANY = 0x80, 0x7F
 
 
 class DistinctRuns:
-    """The distinct runs of a stream by rising head, given where runs start in each kind of context.
+    """The runs of a stream by rising head, given the lengths of the contexts where they start.
 
-    Run ``i`` starts with the event ``heads[i]``. Its tail is the ``sizes[i]`` bytes before
-    ``ends[i]``.
+    They are derived from the stream's distinct windows, words and pairs of words, so no context is
+    hashed for each of its uses. Only ``located`` runs can be laid along the stream again.
     """
 
-    def __init__(self, stream: ByteStream, run_starts: Sequence[np.ndarray]):
-        shortest, *longer = stream.events()
-        self._bytes, self._numbers, found = stream.bytes, [], []
-        for events, starts in zip(longer, run_starts[1:]):
-            if len(starts) == len(events):
-                starts, numbers = _numbered(events)
-                lasts = starts
-            else:
-                # A run's last event spells all of it.
-                lasts = np.append(starts[1:], len(events)) - 1
-                examples, numbers = _numbered(events[lasts])
-                starts, lasts = starts[examples], lasts[examples]
-            if not found:
-                # Four bytes decide two, so those are numbered for each distinct four only.
-                examples, of_fours = _numbered(shortest[starts])
-                places = starts[examples]
-                found.append((shortest[places], places + 1, np.zeros_like(places)))
-                self._numbers.append(of_fours)
-            found.append((events[starts], lasts + 1, lasts - starts))
-            self._numbers.append(numbers)
-        self._kinds = np.cumsum([len(heads) for heads, _, _ in found])[:-1]
-        columns = list(map(np.concatenate, zip(*found)))
-        self._order = _stable_order(columns[0])
-        self.heads, self.ends, self.sizes = (column[self._order] for column in columns)
-
-    def along_stream(self, cells: pa.Array) -> np.ndarray:
-        """The bytes of each run's cell wherever the stream has it, in a column for each kind."""
-        places = np.split(_put_back(np.arange(len(cells)), self._order), self._kinds)
-        twos, fours, words, word_pairs = (cells.take(own) for own in places)
-        both = _interleaved(twos.take(self._numbers[0]), fours)
-        by_bytes = pack(both, bounds_of(pc.binary_length(fours).to_numpy())).take(self._numbers[1])
-        by_words = _interleaved(words.take(self._numbers[2]), word_pairs.take(self._numbers[3]))
-        whole = np.stack([unpack(by_bytes, np.uint16), by_words], axis=1)
-        return whole.view(np.int8)
+    def __init__(self, stream: ByteStream, run_starts: Sequence[int], located: bool = False):
+        self._words = words = stream.words
+        windows = stream.windows()
+        if located:
+            examples, self._windows = numbered(windows)
+            windows = windows[examples]
+        else:
+            windows, self._window_times = tally(windows)
+        twos, fours = in_blocks(window_events, windows)
+        # Four bytes decide two, so those are numbered for each distinct four only.
+        examples, self._twos_of_fours = numbered(twos)
+
+        bits = words.count.bit_length()
+        self._pairs = Sorted((words.before.astype(np.intp) << bits | words.numbers).view(np.uint64))
+        pairs = self._pairs.distinct.view(np.intp)
+        self._by_word = (
+            _WordRuns(words, run_starts[0], np.arange(words.count)),
+            _WordRuns(words, run_starts[1], pairs & 2**bits - 1, pairs >> bits),
+        )
+        heads = [twos[examples], fours, *(own.heads for own in self._by_word)]
+        self._kinds = np.cumsum([len(own) for own in heads])[:-1]
+        self._heads, self._order = stably_sorted(np.concatenate(heads))
+
+    def along_stream(
+        self, log_odds: np.ndarray, codes: BitCodes, cuts: Sequence[int]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Lay the log-odds of the runs' decisions along the stream, between cuts at words' starts.
+
+        Each part has one number for each decision, with a byte for each kind of context, and comes
+        with the bounds of its bytes' decisions.
+        """
+        twos, fours, *by_word = self._answer_spans(codes)
+        log_odds = log_odds.view(np.uint8)
+        answers = Cells(log_odds, 48)
+        twos, _ = answers.take(*twos.take(self._twos_of_fours, axis=0).T)
+        fours, bounds = answers.take(*fours.T)
+        by_window = Cells(_side_by_side(twos, fours), 16).lookup(bounds)
+        words, (singles, pairs) = self._words, self._by_word
+        found, spans = singles.in_halves(log_odds, answers, by_word[0])
+        found, bounds = found.take(*spans.reshape(-1, 2).T)
+        by_single = Cells(found, 64).lookup(bounds[::2])
+        answers, spans = pairs.in_halves(log_odds, answers, by_word[1])
+        pair_numbers, word_cuts = self._pairs.places(), np.searchsorted(words.bounds, cuts)
+        for (start, end), (first, last) in zip(pairwise(cuts), pairwise(word_cuts)):
+            own = spans.take(pair_numbers[first:last], axis=0, mode="clip").reshape(-1, 2)
+            of_pairs, _ = answers.take(*own.compress(own[:, 1] > 0, axis=0).T)
+            of_words = _side_by_side(by_single(words.numbers[first:last])[0], of_pairs)
+            of_bytes, decided = by_window(self._windows[start:end])
+            yield _side_by_side(of_bytes, of_words), decided
 
     def table(self) -> pa.Table:
         """The ``head`` and ``tail`` of each run."""
-        sizes = np.maximum(self.sizes, 1)
-        tails, bounds = self._bytes[ranges(self.ends - sizes, sizes)], bounds_of(sizes)
-        tails[bounds[np.flatnonzero(self.sizes == 0)]] = _NO_TAIL
-        return pa.table({"head": self.heads, "tail": pack(tails, bounds)})
+        spans = self._ordered([own.tails for own in self._by_word])
+        return pa.table({"head": self._heads, "tail": _tails(self._words.bytes, *spans.T)})
+
+    def coded(self, codes: BitCodes) -> pa.Table:
+        """The ``table``, with the ``code`` of each run in place of short tails."""
+        bits, left = self._words.codes(codes)
+        whole = left[self._words.starts[:-1]]
+
+        def code(words: np.ndarray, tails: np.ndarray) -> list[np.ndarray]:
+            lengths, in_words = left[tails[:, 0] - np.intp(1)], whole[words]
+            ahead = (in_words - lengths).astype(np.uint64)
+            return [_code(bits[words] << ahead, lengths) * (in_words <= 64)]
+
+        # No run with a tail has only one decision, so 1 can stand for a lone event.
+        found = [in_blocks(code, own.words, own.tails)[0] for own in self._by_word]
+        found = self._ordered(found, 1)
+        lone = np.flatnonzero(found == 1)
+        pairs = self._heads[lone].view(np.intp) & 0xFFFF
+        long = np.flatnonzero(_is_long(found))
+        found[lone] = _code(codes.bits[pairs], codes.lengths[pairs])
+        spans = self._ordered([own.tails for own in self._by_word], 0, long)
+        tails = _some_tails(len(found), long, self._words.bytes, *spans.T)
+        return pa.table({"head": self._heads, "tail": tails, "code": found})
 
     def counted(self) -> pa.Table:
         """The ``table``, with how many ``times`` the stream has each run."""
-        times = [np.bincount(numbers) for numbers in self._numbers[1:]]
-        times = np.concatenate([np.bincount(self._numbers[0], times[0]).astype(np.int64), *times])
-        return self.table().append_column("times", pa.array(times[self._order]))
+        fours, (singles, pairs) = self._window_times, self._by_word
+        times = [
+            np.bincount(self._twos_of_fours, fours).astype(np.int64),
+            fours,
+            singles.times(np.bincount(self._words.numbers)),
+            pairs.times(self._pairs.times()),
+        ]
+        return self.table().append_column("times", pa.array(np.concatenate(times)[self._order]))
+
+    def _answer_spans(self, codes: BitCodes) -> list[np.ndarray]:
+        """For each kind of context, where its runs' decisions lie among those of all runs."""
+        _, left = self._words.codes(codes)
+        lengths = codes.lengths[self._heads.view(np.intp) & 0xFFFF]
+        lengths += self._ordered([left.take(own.tails[:, 0], mode="clip") for own in self._by_word])
+        spans = _as_one(_spans(bounds_of(lengths)[:-1], lengths))
+        return np.split(put_back(spans, self._order).view(np.int32).reshape(-1, 2), self._kinds)
+
+    def _ordered(
+        self, by_word: list[np.ndarray], lone: int = 0, places: np.ndarray | slice = slice(None)
+    ) -> np.ndarray:
+        """Values of the runs with tails in the order of all runs, with ``lone`` for the others."""
+        values = np.full((len(self._heads), *by_word[0].shape[1:]), lone, by_word[0].dtype)
+        for own, first in zip(by_word, self._kinds[1:]):
+            values[first : first + len(own)] = own
+        return values.take(self._order[places], axis=0, mode="clip")
+
+
+class _WordRuns:
+    """The ``heads`` of the runs that spell some words: those with ``tails``, then the lone events.
+
+    The context is the word so far, with the word ``before`` it if those are given. A word's lone
+    events are its opening, which many words share.
+    """
+
+    def __init__(
+        self,
+        vocabulary: Vocabulary,
+        run_start: int,
+        words: np.ndarray,
+        before: np.ndarray | None = None,
+    ):
+        def events(owners: np.ndarray, places: np.ndarray) -> np.ndarray:
+            ahead = None if before is None else before[owners]
+            return vocabulary.events(words[owners], places, ahead)
+
+        def split(some: slice) -> tuple[np.ndarray, ...]:
+            starts = vocabulary.starts[words[some]]
+            sizes = vocabulary.starts[1:][words[some]] - starts
+            ahead = 0 if before is None else vocabulary.sizes[before[some]]
+            lone = np.clip(run_start - ahead, 0, sizes)
+            lone += lone == sizes - 1
+            tailed, opened = np.flatnonzero(lone < sizes), np.flatnonzero(lone > 0)
+            tails = _spans(starts + lone + 1, sizes - lone - 1).take(tailed, axis=0, mode="clip")
+            places, counts = lone[tailed], lone[opened]
+            tailed, opened = some.start + tailed, some.start + opened
+            # An opening's last event spells all of it, and its first tells if it opens a text.
+            keys = events(opened, counts - 1) + scrambled(events(opened, np.zeros_like(counts)))
+            return events(tailed, places), tails, tailed, keys, counts, opened
+
+        found = map(np.concatenate, zip(*map(split, blocks(len(words)))))
+        heads, self.tails, self._tailed, keys, counts, self._opened = found
+        examples, self._openings = numbered(keys)
+        self._counts = counts[examples]
+        lone = events(self._opened[examples].repeat(self._counts), ranges(0, self._counts))
+        examples, self._lone = numbered(lone)
+        self.heads, self.words = np.append(heads, lone[examples]), words[self._tailed]
+
+    def times(self, of_words: np.ndarray) -> np.ndarray:
+        """How often each run occurs, given how often each of the words does."""
+        openings = np.bincount(self._openings, of_words[self._opened])
+        lone = np.bincount(self._lone, openings.repeat(self._counts))
+        return np.append(of_words[self._tailed], lone.astype(np.int64))
+
+    def in_halves(
+        self, log_odds: np.ndarray, answers: Cells, spans: np.ndarray
+    ) -> tuple[Cells, np.ndarray]:
+        """The answers, and the spans of each word's opening and rest, given those of the runs."""
+        tailed, lone = np.split(spans, [len(self.tails)])
+        openings, bounds = answers.take(*lone[self._lone].T)
+        bounds = len(log_odds) + bounds[bounds_of(self._counts)]
+        count = max(self._tailed.max(initial=0), self._opened.max(initial=0)) + 1
+        halves = np.zeros((count, 2), np.int64)
+        halves[:, 0][self._opened] = _as_one(_spans(bounds[:-1], np.diff(bounds)))[self._openings]
+        halves[:, 1][self._tailed] = _as_one(tailed)
+        return Cells(np.append(log_odds, openings), 48), halves.view(np.int32)
 
 
 def codes_of(runs: pa.Table, codes: BitCodes) -> tuple[np.ndarray, np.ndarray]:
-    """The first 64 bits of each run's code, from the highest down, and the code's whole length."""
+    """The first 56 bits of each run's code, from the highest down, and the code's whole length."""
+    if "code" in runs.column_names:
+        bits = runs["code"].to_numpy().copy()
+        lengths, missing = bits.view(np.intp) & 0xFF, np.flatnonzero(bits == 0)
+        if len(missing):
+            bits[missing], lengths[missing] = codes_of(runs.drop("code").take(missing), codes)
+        return bits, lengths
     heads, tails = runs["head"].to_numpy().view(np.intp) & 0xFFFF, unpack(runs["tail"], np.uint8)
-    sizes = pc.binary_length(runs["tail"]).to_numpy()
-    bounds = bounds_of(sizes)
-    before = np.roll(tails, 1).astype(np.uint16)
-    before[bounds[:-1]] = heads
-    pairs = (before << 8 | tails).astype(np.intp)
-    first, depths = codes.lengths[heads], bounds_of(codes.lengths[pairs])
-    edges, has_tail = depths[bounds], tails[bounds[:-1]] != _NO_TAIL
-    depths[:-1] -= np.repeat(edges[:-1] - first, sizes)
-    bits = codes.bits[pairs]
-    bits >>= depths[:-1].view(np.uint64)
-    later = np.diff(bounds_of(bits.view(np.intp))[bounds]) * has_tail
-    return codes.bits[heads] | later.view(np.uint64), first + np.diff(edges) * has_tail
+    bounds = bounds_of(pc.binary_length(runs["tail"]).to_numpy())
+    bits, lengths = codes.bits[heads], codes.lengths[heads]
+    for some in blocks(len(heads), _CODED_RUNS):
+        own = bounds[some.start : some.stop + 1]
+        spelt, own = tails[own[0] : own[-1]], own - own[0]
+        pairs, firsts = byte_pairs(spelt).astype(np.intp), spelt[own[:-1]]
+        pairs[own[:-1]] = (heads[some] & 0xFF) << 8 | firsts
+        later, left = codes.joined(pairs, own)
+        bits[some] |= (later >> lengths[some].view(np.uint64)) * (firsts != _NO_TAIL)
+        lengths[some] += left[own[:-1]] * (firsts != _NO_TAIL)
+    return bits, lengths
+
+
+def with_codes(runs: pa.Table, codes: BitCodes) -> pa.Table:
+    """Counted runs with a ``code`` in place of short tails. Each context's are in that order."""
+    (bits, lengths), heads = codes_of(runs, codes), runs["head"].to_numpy()
+    contexts = np.cumsum(opens_run(heads >> 8)).view(np.uint64)
+    spare = int(contexts[-1]).bit_length()
+    _, order = stably_sorted(contexts << 64 - spare | bits >> spare)
+    found, sizes = _code(bits, lengths)[order], pc.binary_length(runs["tail"]).to_numpy()
+    long = np.flatnonzero(_is_long(found))
+    spans = bounds_of(sizes)[order[long]], sizes[order[long]]
+    tails = _some_tails(len(found), long, unpack(runs["tail"], np.uint8), *spans)
+    times = runs["times"].to_numpy()[order]
+    return pa.table({"head": heads[order], "tail": tails, "times": times, "code": found})
 
 
 def events_of(runs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -111,16 +277,17 @@ def events_of(runs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def added_up(runs: pa.Table) -> pa.Table:
     """Each run once, with the sum of its ``times``, by rising head."""
-    heads, tails = runs["head"].to_numpy(), runs["tail"].combine_chunks().dictionary_encode()
-    numbers = tails.indices.to_numpy()
-    # Runs of one head are told apart by their tails. They stay in that order through both sorts.
-    order = _stable_order(numbers.astype(np.uint64))
-    order = order[_stable_order(heads[order])]
-    heads, numbers = heads[order], numbers[order]
-    firsts = np.flatnonzero(opens_run(heads) | opens_run(numbers))
-    sums = bounds_of(runs["times"].to_numpy()[order])[np.append(firsts, len(order))]
-    tails = tails.dictionary.take(numbers[firsts])
-    return pa.table({"head": heads[firsts], "tail": tails, "times": np.diff(sums)})
+    heads, tails = runs["head"].to_numpy(), unpack(runs["tail"], np.uint8)
+    bounds = bounds_of(pc.binary_length(runs["tail"]).to_numpy())
+    hashes = cell_hashes(tails, bounds)
+    for some in blocks(len(heads)):
+        hashes[some] += scrambled(~heads[some])
+    examples, numbers = numbered(hashes)
+    times = np.bincount(numbers, runs["times"].to_numpy()).astype(np.int64)
+    spans = _spans(bounds[examples], bounds[examples + 1] - bounds[examples])
+    heads, order = stably_sorted(heads[examples])
+    tails = _tails(tails, *spans.take(order, axis=0, mode="clip").T)
+    return pa.table({"head": heads, "tail": tails, "times": times[order]})
 
 
 def by_stripe(runs: pa.Table, stripes: int) -> pa.RecordBatch:
@@ -134,120 +301,83 @@ def by_stripe(runs: pa.Table, stripes: int) -> pa.RecordBatch:
     opens[::_RUNS_IN_A_ROW] |= "times" in runs.column_names
     bounds = np.append(np.flatnonzero(opens), len(heads))
     tail_bounds = bounds_of(pc.binary_length(runs["tail"]).to_numpy()).take(bounds)
-    tails = pack(unpack(runs["tail"], np.uint8), tail_bounds)
-    rows = {"stripe": stripe[bounds[:-1]], "heads": pack(heads, bounds), "tails": tails}
+    opens |= opens_run(heads)
+    marks, columns = ~opens * np.uint8(_SAME_HEAD), {}
     if "times" in runs.column_names:
-        rows["times"] = pack(runs["times"].to_numpy(), bounds)
+        times = runs["times"].to_numpy()
+        marks |= np.minimum(times, _MANY).astype(np.uint8)
+        columns["times"] = _pack_some(times, times >= _MANY, bounds)
+    if "code" in runs.column_names:
+        columns["codes"] = pack(runs["code"].to_numpy(), bounds)
+    rows = {
+        "stripe": stripe[bounds[:-1]],
+        "marks": pack(marks, bounds),
+        "heads": _pack_some(heads, opens, bounds),
+        "tails": pack(unpack(runs["tail"], np.uint8), tail_bounds),
+        **columns,
+    }
     return pa.record_batch(rows)
 
 
 def runs_in(rows: list[pa.RecordBatch]) -> pa.Table:
     """The runs that ``by_stripe`` packed into some rows."""
     packed = pa.Table.from_batches(rows)
-    tails = unpack(packed["tails"], np.uint8)
-    bounds = np.append(0, np.flatnonzero(ends_word(tails) | (tails == _NO_TAIL)) + 1)
-    runs = {"head": unpack(packed["heads"], np.uint64), "tail": pack(tails, bounds)}
+    marks, tails = unpack(packed["marks"], np.uint8), unpack(packed["tails"], np.uint8)
+    bounds = np.flatnonzero(np.append(True, ends_word(tails) | (tails == _NO_TAIL)))
+    heads = unpack(packed["heads"], np.uint64)[np.cumsum(marks < _SAME_HEAD) - 1]
+    runs = {"head": heads, "tail": pack(tails, bounds)}
     if not packed["times"].null_count:
-        runs["times"] = unpack(packed["times"], np.int64)
+        runs["times"] = (marks & _MANY).astype(np.int64)
+        runs["times"][marks & _MANY == _MANY] = unpack(packed["times"], np.int64)
+    if "codes" in packed.column_names:
+        runs["code"] = unpack(packed["codes"], np.uint64)
     return pa.table(runs)
 
 
-def gathered(parts: Iterable[pa.Table | pa.RecordBatch], size: int) -> Iterator[list]:
-    """Consecutive parts in lists of about ``size`` bytes."""
-    held, held_bytes = [], 0
-    for part in parts:
-        held.append(part)
-        held_bytes += part.nbytes
-        if held_bytes >= size:
-            yield held
-            held, held_bytes = [], 0
-    if held:
-        yield held
+def _code(bits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return (bits >> 8 << 8 | lengths.astype(np.uint8)) * (lengths <= 0xFF)
 
 
-def distinct_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in rising order, and the place of each given value among them."""
-    order = _stable_order(values)
-    rising = values[order]
-    is_new = opens_run(rising)
-    return rising.compress(is_new), _put_back(np.cumsum(is_new) - 1, order)
+def _is_long(found: np.ndarray) -> np.ndarray:
+    return (found & 0xFF > SHORT_RUN) | (found == 0)
 
 
-def bounds_of(sizes: np.ndarray) -> np.ndarray:
-    """Where parts of the given sizes start when laid end to end, and where the last one ends."""
-    bounds = np.empty(len(sizes) + 1, np.intp)
-    bounds[0] = 0
-    np.cumsum(sizes, out=bounds[1:])
-    return bounds
+def _tails(spelt: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    tails, bounds = Cells(spelt, 16).take(starts, np.maximum(sizes, 1))
+    tails[bounds[np.flatnonzero(sizes == 0)]] = _NO_TAIL
+    return pack(tails, bounds)
 
 
-def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The values between each two bounds as one binary cell, which Spark moves in one copy."""
-    buffers = [None, *map(pa.py_buffer, ((bounds * values.itemsize).astype(np.int32), values))]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+def _some_tails(
+    count: int, places: np.ndarray, spelt: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> pa.Array:
+    """The tails of so many runs, of which only those at the given places have one."""
+    every_size = np.ones(count, np.intp)
+    every_size[places] = sizes
+    bounds = bounds_of(every_size)
+    tails = np.full(bounds[-1], _NO_TAIL, np.uint8)
+    tails[ranges(bounds[places], sizes)], _ = Cells(spelt, 16).take(starts, sizes)
+    return pack(tails, bounds)
 
 
-def unpack(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
-    """The values of all binary cells in a row."""
-    if isinstance(column, pa.ChunkedArray):
-        parts = [unpack(part, dtype) for part in column.chunks]
-        return parts[0] if len(parts) == 1 else np.concatenate([np.empty(0, dtype), *parts])
-    if not len(column):
-        return np.empty(0, dtype)
-    _, offsets, values = column.buffers()
-    offsets = np.frombuffer(offsets, np.int32 if column.type == pa.binary() else np.int64)
-    start, end = offsets[[column.offset, column.offset + len(column)]]
-    return np.frombuffer(values[start:end] if end > start else b"", dtype)
+def _pack_some(values: np.ndarray, kept: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    kept = np.flatnonzero(kept)
+    return pack(values[kept], np.searchsorted(kept, bounds))
 
 
-def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A place of each distinct value, and for each given value its number among them.
+def _spans(starts: Sequence[int], sizes: np.ndarray | int) -> np.ndarray:
+    """Starts beside their sizes, so that both are fetched in one access to memory."""
+    spans = np.empty((len(starts), 2), np.int32)
+    spans[:, 0], spans[:, 1] = starts, sizes
+    return spans
 
-    Most values win a slot of their own by their hash. Only the others have to be sorted.
-    """
-    bits = min(len(values).bit_length() + 1, _SLOT_BITS)
-    slots = values * np.uint64(OTHER_BASE)
-    slots >>= 64 - bits
-    owners = np.full(2**bits, -1, np.int32)
-    owners[slots.view(np.intp)] = np.arange(len(values), dtype=np.int32)
-    used = np.flatnonzero(owners >= 0)
-    winners = owners[used].astype(np.intp)
-    owners[used] = np.arange(len(used), dtype=np.int32)
-    numbers = owners[slots.view(np.intp)].astype(np.intp)
-
-    others = np.flatnonzero(values[winners][numbers] != values)
-    distinct, places = distinct_values(values[others])
-    examples = np.empty(len(distinct), np.intp)
-    examples[places] = others
-    numbers[others] = len(winners) + places
-    return np.append(winners, examples), numbers
-
-
-def _interleaved(first: pa.Array, second: pa.Array) -> np.ndarray:
-    both = np.stack([unpack(first, np.uint8), unpack(second, np.uint8)], axis=1)
-    return both.view(np.uint16).ravel()
-
-
-def _stable_order(values: np.ndarray) -> np.ndarray:
-    """A stable ``argsort``, which has little left to do after a quick sort by the upper bits."""
-    spare = 64 - int(values.max(initial=1)).bit_length()
-    rough = _rough_order(values << spare)
-    if spare >= len(values).bit_length():
-        return rough
-    return rough[np.argsort(values[rough], kind="stable")]
-
-
-def _rough_order(values: np.ndarray) -> np.ndarray:
-    """Sort values with their places in their lowest bits, which is much quicker than argsort."""
-    low = np.uint64(2 ** len(values).bit_length() - 1)
-    placed = values & ~low
-    placed |= np.arange(len(values), dtype=np.uint64)
-    placed.sort()
-    placed &= low
-    return placed.view(np.intp)
-
-
-def _put_back(values: np.ndarray, order: np.ndarray) -> np.ndarray:
-    placed = np.empty_like(values)
-    placed[order] = values
-    return placed
+
+def _as_one(spans: np.ndarray) -> np.ndarray:
+    return spans.view(np.int64).ravel()
+
+
+def _side_by_side(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    both = high.astype(f"u{2 * high.itemsize}")
+    both *= 256**high.itemsize
+    both |= low
+    return both

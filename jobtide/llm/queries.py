@@ -21,7 +21,7 @@ from jobtide.llm import (
     unigram,
     warc,
 )
-from jobtide.llm.documents import text_or_empty, words
+from jobtide.llm.documents import KEY, key_columns, text_or_empty, words
 from jobtide.operators.frames import join_groups, spread
 from jobtide.sources.storage import materialize, new_folder
 
@@ -116,8 +116,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
     docs = _documents(spark, data_dir).withColumn("held_out", fold.eqNullSafe(1))
     training = docs.where(~F.col("held_out"))
-    scored = context_mixing.score_texts(docs, context_mixing.train_model(training))
-    return unigram.score_unigrams(scored, training).select(
+    # Each model scores the documents on its own, so that no join has to carry their texts.
+    docs = docs.withColumn("text_hash", key_columns()["text_hash"])
+    mixed = context_mixing.score_texts(docs, context_mixing.train_model(training))
+    mixed = mixed.select(*KEY, "score", "bits_per_byte").dropDuplicates(list(KEY))
+    counted = unigram.score_unigrams(docs, training).drop("score", "bits_per_byte")
+    return join_groups(counted, mixed, KEY, "left").select(
         "doc_id",
         "held_out",
         "n_tokens",

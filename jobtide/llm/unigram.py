@@ -9,17 +9,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.llm.bit_contexts import ByteStream, ends_word
 from jobtide.llm.documents import KEY, KEY_SCHEMA, keyed_texts, with_results
-from jobtide.llm.word_arrays import Words, beside_key, pieces
+from jobtide.llm.flat_arrays import (
+    bounds_of,
+    cell_hashes,
+    found_in,
+    gathered,
+    numbered,
+    stably_sorted,
+    tally,
+)
+from jobtide.llm.word_arrays import beside_key, pieces
 from jobtide.operators.frames import join_groups
 from jobtide.sources.storage import materialize, scratch_tables
 
 _PRIOR = 0.5
 _PIECE_BYTES = 4 * 2**20
+# The bytes of hashes that a task counts at once.
+_TALLIED_BYTES = 2**25
 
 
 def score_unigrams(docs: DataFrame, training: DataFrame, max_frequent: int = 2**22) -> DataFrame:
@@ -44,7 +55,7 @@ def score_unigrams(docs: DataFrame, training: DataFrame, max_frequent: int = 2**
         total, vocabulary = n_words + ends, distinct + bool(ends)
 
         is_frequent = F.col("n") > total / max_frequent
-        table = counts.where(is_frequent).toArrow()
+        table = counts.where(is_frequent).toArrow().sort_by("word")
         frequent = spark.sparkContext.broadcast((table["word"].to_numpy(), table["n"].to_numpy()))
         parts = keyed_texts(docs).mapInArrow(
             lambda batches: _look_up(batches, *frequent.value),
@@ -72,27 +83,42 @@ def score_unigrams(docs: DataFrame, training: DataFrame, max_frequent: int = 2**
         return with_results(docs, materialize(scores))
 
 
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words in a row, and how many each text has."""
+    stream = ByteStream.of_words(texts)
+    stream.bytes[stream.starts + stream.sizes - 1] = ord(" ")
+    bounds = np.flatnonzero(np.append(True, ends_word(stream.bytes)))
+    firsts, is_blank = np.searchsorted(bounds, stream.starts), stream.sizes == 1
+    hashes = np.delete(cell_hashes(stream.bytes, bounds), firsts[is_blank])
+    return hashes, np.diff(firsts, append=len(bounds) - 1) - is_blank
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches, piece_bytes=_PIECE_BYTES):
-        word, n = np.unique(Words(pc.ascii_lower(piece["text"])).hashes, return_counts=True)
+    hashes = (_words(piece["text"])[0] for piece in pieces(batches, piece_bytes=_PIECE_BYTES))
+    for some in gathered(hashes, _TALLIED_BYTES):
+        word, n = tally(np.concatenate(some))
         yield pa.record_batch({"word": word.view(np.int64), "n": n})
 
 
 def _look_up(
     batches: Iterator[pa.RecordBatch], frequent: np.ndarray, counts: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """What each text's frequent words gain over unseen ones, and its other words."""
-    gains = np.append(np.log10(1 + counts / _PRIOR), 0)
+    """What each text's words among the rising ``frequent`` gain over unseen ones, and the rest."""
+    gains = np.log10(1 + counts / _PRIOR)
     for piece in pieces(batches, piece_bytes=_PIECE_BYTES):
-        words = Words(pc.ascii_lower(piece["text"]))
-        hashes = words.hashes.view(np.int64)
-        places = pc.index_in(hashes, pa.array(frequent)).fill_null(len(frequent)).to_numpy()
-        missed = np.flatnonzero(places == len(frequent))
-        bounds = np.append(np.searchsorted(missed, words.starts), len(missed))
-        rows = np.repeat(np.arange(len(piece)), words.counts)
+        hashes, sizes = _words(piece["text"])
+        examples, numbers = numbered(hashes)
+        words, order = stably_sorted(hashes[examples])
+        found, places = found_in(frequent, words.view(np.int64))
+        gained = np.zeros(len(words))
+        gained[order[found]] = gains[places]
+        gained = gained.take(numbers)
+        missed = np.flatnonzero(gained == 0)
+        bounds = np.searchsorted(missed, bounds_of(sizes))
+        rows = np.repeat(np.arange(len(piece)), sizes)
         yield beside_key(
             piece,
-            n_tokens=words.counts + 1,
-            gain=np.bincount(rows, gains[places], len(piece)).astype(np.float64),
-            others=pa.ListArray.from_arrays(bounds, hashes[missed]),
+            n_tokens=sizes + 1,
+            gain=np.bincount(rows, gained, len(piece)).astype(np.float64),
+            others=pa.ListArray.from_arrays(bounds, hashes[missed].view(np.int64)),
         )

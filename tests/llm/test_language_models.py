@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from jobtide.llm import context_mixing, event_runs
+from jobtide.llm import bit_contexts, context_mixing, event_runs
 from jobtide.llm.bit_contexts import BitCodes, ByteStream
 from jobtide.llm.context_mixing import score_texts, train_model
 from jobtide.llm.unigram import score_unigrams
@@ -216,3 +216,50 @@ def test_whole_runs_get_the_odds_of_their_events_and_only_long_ones_are_spelt_ou
     assert np.array_equal(found, expected)
     assert np.array_equal(decisions, np.add.reduceat(lengths, np.cumsum(sizes) - sizes))
     assert 0 < sum(spelt_out) < len(events) / 5
+
+
+def test_a_word_is_hashed_once_however_often_it_is_used(monkeypatch):
+    running_sums, hashed = bit_contexts._running_sums, []
+
+    def watched(spelt):
+        hashed.append(len(spelt))
+        return running_sums(spelt)
+
+    monkeypatch.setattr(bit_contexts, "_running_sums", watched)
+    words = random.Random(3).choices(TRAINING[0][1].encode().split(), k=20_000)
+    stream = ByteStream([b" ".join(words)])
+    event_runs.DistinctRuns(stream, stream.run_starts()).counted()
+    assert 0 < sum(hashed) < len(stream.bytes) / 20
+
+
+def test_shuffled_codes_stand_in_for_short_tails_and_get_the_same_odds():
+    # Made-up words whose codes end before, at and after the bits that are sent.
+    long = [f"a {'qz' * size}{end} b" for size in range(1, 150) for end in ("", "a", "🌙")]
+    known = ByteStream([text.encode() for text in (*long[::2], *(t for _, t in TRAINING))])
+    asked = ByteStream([text.encode() for text in ("", *long, text_of("unseen", 20_000))])
+    codes = BitCodes.fit(np.bincount(known.pairs, minlength=2**16))
+    counts = [event_runs.by_stripe(event_runs.DistinctRuns(known, known.run_starts()).counted(), 1)]
+    runs = event_runs.DistinctRuns(asked, asked.run_starts())
+    events, _ = event_runs.events_of(runs.table())
+    expected, _ = context_mixing._Predictors(counts * 2, codes).log_odds(events)
+
+    stored = list(context_mixing._add_counts(iter(counts * 2), codes, 1))
+    sent = event_runs.by_stripe(runs.coded(codes), 1).append_column("times", [None])
+    found, _ = context_mixing._along_runs(stored, codes, event_runs.runs_in([sent]))
+    assert np.array_equal(found, expected)
+    assert sent["tails"].nbytes < event_runs.by_stripe(runs.table(), 1)["tails"].nbytes
+
+
+def test_texts_mixed_together_cost_what_each_costs_alone():
+    texts = [text_of(size, size).encode() for size in (0, 1, 9, 70, 3_000, 120_000, 5, 800)]
+    known = ByteStream([text.encode() for _, text in TRAINING])
+    codes = BitCodes.fit(np.bincount(known.pairs, minlength=2**16))
+    counts = [event_runs.by_stripe(event_runs.DistinctRuns(known, known.run_starts()).counted(), 1)]
+
+    def bits(some: list[bytes]) -> list[float]:
+        stream = ByteStream(some)
+        runs = event_runs.DistinctRuns(stream, stream.run_starts()).table()
+        log_odds, _ = context_mixing._along_runs(counts, codes, runs)
+        return context_mixing._code_lengths(stream, codes, log_odds, stream.run_starts()).tolist()
+
+    assert bits(texts) == [bits([text])[0] for text in texts]
