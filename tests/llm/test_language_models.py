@@ -7,13 +7,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from jobtide.llm import bit_contexts, context_mixing, event_runs
 from jobtide.llm.bit_contexts import BitCodes, ByteStream
 from jobtide.llm.context_mixing import score_texts, train_model
 from jobtide.llm.unigram import score_unigrams
-from jobtide.session import expected_cores
+from jobtide.session import expected_cores, settings
 from tests.llm.corpora import (
     assert_clashing_columns_kept,
     awkward_rows,
@@ -23,7 +24,7 @@ from tests.llm.corpora import (
     text_of,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 TRAINING = [(n, text_of(n, 400)) for n in range(100)]
 UNIGRAM = ("doc_id", "n_tokens", "n_known", "train_tokens", "unigram_score")
@@ -195,6 +196,42 @@ def test_many_pieces_are_shuffled_in_turns_and_get_the_same_scores(spark, model,
     assert sum(turns) == len(TRAINING) > 2 * max(turns)
 
 
+def test_a_turn_shuffles_only_its_questions_and_answers(spark, model, monkeypatch):
+    score_pieces, shuffles = context_mixing._score_pieces, []
+
+    def watched(*given):
+        scores = score_pieces(*given)
+        shuffles.append(plan_of(scores).count("Exchange"))
+        return scores
+
+    monkeypatch.setattr(context_mixing, "_score_pieces", watched)
+    score_texts(docs_of(spark, TRAINING), model)
+    assert shuffles == [2]
+
+
+def test_odd_rows_score_as_they_do_alone_with_and_without_buckets(spark, model):
+    rows = awkward_rows()
+    alone = code_lengths(ByteStream.of_words(pa.array([text or "" for _, text in rows])), model)
+    expected = [(doc_id, bits) for (doc_id, _), bits in zip(rows, alone.tolist())]
+    for enabled in ("true", "false"):
+        with settings(spark, {"spark.sql.sources.bucketing.enabled": enabled}):
+            scored = score_texts(docs_of(spark, rows), model)
+        assert_same_rows(rows_of(scored, "doc_id", "bits"), expected, tolerance=0)
+
+
+@pytest.mark.parametrize("count", [3, 50])
+def test_pieces_are_even_and_each_task_has_few_of_them(spark, count):
+    texts = spark.range(20_000).selectExpr("string(id % 10000) AS text")
+    texts = texts.selectExpr("unhex(md5(text)) AS text_hash", "text")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = context_mixing._in_pieces(texts, count)
+        placed = rows_of(placed.selectExpr("piece", "spark_partition_id()"))
+    sizes = Counter(piece for piece, _ in placed)
+    assert sizes.total() == 10_000 and sorted(sizes) == list(range(count))
+    assert max(sizes.values()) < 1.3 * 10_000 / count
+    assert len(set(placed)) < count + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_whole_runs_get_the_odds_of_their_events_and_only_long_ones_are_spelt_out(monkeypatch):
     # Made-up words that part only far into their codes.
     long = [f"the {'qz' * size}{end}" for size in range(1, 30) for end in ("", "a", "🌙")]

@@ -167,3 +167,15 @@ def test_messages_survive_the_shape_of_kafka_records(spark):
     headers = {"source_offset": "4", "run": "é", "none": None}
     assert from_kafka(delivered).drop("sent_at").collect() == [(9, b"k", b"\xff", headers)]
     assert to_kafka(sent.select("msg_value")).collect() == [(None, b"\xff", [])]
+
+
+def test_a_bucketed_table_groups_without_a_shuffle_and_goes_with_its_block(spark):
+    listed = spark.catalog.listTables()
+    rows = spark.range(9).selectExpr("nullif(id % 3, 0) AS key", "id % 2 AS half")
+    with pytest.raises(ZeroDivisionError), storage.bucketed_table(rows, "key", 4, "half") as stored:
+        sizes, files = stored.groupBy("key").count(), stored.inputFiles()
+        assert "Exchange" not in plan_of(sizes)
+        assert rows_of(sizes) == [(None, 3), (1, 3), (2, 3)]
+        raise ZeroDivisionError
+    assert files and not any(storage.exists(spark, file) for file in files)
+    assert spark.catalog.listTables() == listed
