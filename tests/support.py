@@ -4,6 +4,7 @@ import json
 import math
 import re
 import unicodedata
+import uuid
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -135,6 +136,18 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def with_job_count(spark: SparkSession, action) -> tuple:
+    """What a function returns, and how many Spark jobs it started."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return result, len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def plain_fold(text: str) -> str:
     letters = [c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c)[0] != "M"]
     return " ".join(re.findall("[a-z0-9]+", "".join(letters).lower().replace("đ", "d")))

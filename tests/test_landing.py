@@ -10,11 +10,12 @@ import pytest
 
 from jobtide.flow import pages_to_table
 from jobtide.plans.changed_ads import ChangedAds
-from jobtide.plans.landing import Landing, land_pages, read_landed_ads
+from jobtide.plans.landing import Landing, land_pages, page_layout, read_landed_ads
 from jobtide.plans.pages import all_ads, tabulate
 from jobtide.sources.batch_tables import KeyedTable
 from jobtide.sources.chunk_folders import ChunkFolder
-from tests.support import ad, page, pages_of, rows_of
+from jobtide.sources.storage import materialize
+from tests.support import ad, frame, page, pages_of, plan_of, rows_of, with_job_count
 
 
 def landed_bytes(chunk_folder: str, crawl_id: int, name: str) -> bytes:
@@ -86,6 +87,11 @@ def test_the_whole_chain_stops_if_a_landed_file_cannot_be_read_back(spark, folde
         pages_to_table(pages_of(spark, [page(1, 1, [ad(1), ad(2)])]), folder, Landing(chunk_size=1))
 
 
+def test_the_whole_chain_gives_an_empty_table_if_no_page_has_ads(spark, folder):
+    pages = pages_of(spark, [page(1, 1, None), page(1, 2, [])])
+    assert rows_of(pages_to_table(pages, folder).read()) == []
+
+
 def test_awkward_names_and_values_are_written_exactly(spark, folder):
     nested = r'{"\\":["\\uD83D\\🔥\"",-0,1e3," "]}'
     members = rf'"category":13010,"\"\n":"\u001F\t\\\" ","":{nested},"n":{"9" * 30}'
@@ -139,6 +145,44 @@ def test_reading_back_a_damaged_landing_raises(spark, folder, damage):
         read_landed_ads(report, 1).collect()
 
 
+def test_reading_ads_back_opens_no_csv_file_but_misses_a_lost_one(spark, folder):
+    report = land_pages(pages_of(spark, [page(1, 1, [ad(1), ad(2)])]), f"{folder}/out")
+    (file,) = Path(report.chunk_folder.path).glob("*/file_name=jobs_001.csv/part-*")
+    # Damage made up for the test: opening this file would fail on its checksum.
+    file.write_bytes(b"made-up damage")
+    assert rows_of(read_landed_ads(report, 1_000), "ad_no") == [(1,), (2,)]
+    assert with_job_count(spark, report.chunk_folder.count) == (2, 0)
+    file.write_bytes(b"")
+    with pytest.raises(OSError, match="only 1 of 2"):
+        read_landed_ads(report, 1_000)
+
+
+def test_the_layout_reads_the_pages_once(spark):
+    counts = [(1, -1, 2, False), (1, 5, 1, False), (1, 5, 1, False), (1, 300, 4, False)]
+    counts += [(1, 6, None, None), (1, None, 9, False), (None, 1, 9, False), (2, 1, 0, True)]
+    wanted = frame(spark, counts, "crawl_id INT, page INT, n_ads INT, ends_crawl BOOLEAN")
+    layout = page_layout(materialize(wanted), budget=5)
+    assert sorted(layout.collect()) == [(1, -1, 0, 2), (1, 5, 2, 1), (1, 5, 3, 1), (1, 300, 4, 1)]
+    assert plan_of(layout).partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
+@pytest.mark.parametrize(
+    ("pages", "ads", "skipped"),
+    [
+        ([], 0, 0),
+        ([page(1, 1, None), page(1, 2, [ad(1)], status=None)], 0, 2),
+        ([page(1, 1, [])], 0, 0),
+        ([page(1, 1, [ad(1), ad(2)]), page(1, 2, None)] * 2, 8, 2),
+    ],
+)
+def test_totals_match_the_report_for_odd_pages(spark, folder, pages, ads, skipped):
+    report = land_pages(pages_of(spark, pages), f"{folder}/out")
+    assert report.file_count == report.files.count() == 2 * bool(ads)
+    assert 2 * report.ad_count == sum(size for (size,) in rows_of(report.files, "n_rows"))
+    assert read_landed_ads(report, 1_000).count() == ads
+    assert report.skipped_pages.count() == skipped
+
+
 def test_changes_are_found_across_runs_overlaps_and_an_interruption(spark, folder, monkeypatch):
     crawls = [
         page(1, 1, [ad(1, subject="a"), ad(1, subject="later on the page"), ad(2), {"ad_id": 3}]),

@@ -179,3 +179,11 @@ def test_a_bucketed_table_groups_without_a_shuffle_and_goes_with_its_block(spark
         raise ZeroDivisionError
     assert files and not any(storage.exists(spark, file) for file in files)
     assert spark.catalog.listTables() == listed
+
+
+def test_split_tables_share_no_file_and_go_with_their_block(spark):
+    rows = frame(spark, [("a", 1), ("b", 2), ("c", None)], PAIR).coalesce(1)
+    with storage.split_tables(rows, F.col("value") > 1) as sides:
+        assert [rows_of(side) for side in sides] == [[("b", 2)], [("a", 1), ("c", None)]]
+        files = {file for side in sides for (file,) in rows_of(side.select(F.input_file_name()))}
+    assert len(files) == 2 and not any(storage.exists(spark, file) for file in files)
