@@ -26,7 +26,7 @@ def pages_to_table(
 
     landed = land_pages(pages, f"{folder}/landing", landing)
     files = replace(landed.chunk_folder, extension="csv").read()
-    outcomes = ingest_files(files, raw, landing.zone, landing.now)
+    outcomes = ingest_files(files, raw, landing.zone, landing.now, longest=landing.chunk_size)
     # Ingestion passes over bad files, but those just written must all be sound.
     ingested = outcomes.agg(F.zeroifnull(F.sum("records"))).first()[0]
     if ingested != landed.ad_count:

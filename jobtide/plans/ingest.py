@@ -54,14 +54,22 @@ def with_unread_files(outcomes: DataFrame, uris: DataFrame) -> DataFrame:
 
 
 def ingest_files(
-    files: DataFrame, destination: Topic, zone: str = "UTC", now: datetime | None = None
+    files: DataFrame,
+    destination: Topic,
+    zone: str = "UTC",
+    now: datetime | None = None,
+    longest: int | None = None,
 ) -> DataFrame:
-    """Publish every record of the sound CSV chunks, and return each file's outcome."""
+    """Publish every record of the sound CSV chunks, and return each file's outcome.
+
+    Knowing that no file has more than ``longest`` records spares the search for oversized ones.
+    The messages are the same whatever is given.
+    """
     with scratch_tables(files.sparkSession) as store:
         parsed = store(chunks.split_csv_files(files))
         _, outcomes = side_by_side(
             files.sparkSession,
-            lambda: destination.publish(csv_messages(parsed, zone, now)),
+            lambda: destination.publish(csv_messages(parsed, zone, now, longest)),
             lambda: materialize(chunks.file_outcomes(parsed)),
         )
     return outcomes
@@ -105,9 +113,14 @@ def to_messages(records: DataFrame, zone: str = "UTC", now: datetime | None = No
     return _encoded(normalise(records, zone, now), F.to_json("others"))
 
 
-def csv_messages(parsed: DataFrame, zone: str = "UTC", now: datetime | None = None) -> DataFrame:
-    """The messages of split and stored CSV files. An oversized file's are made on many cores."""
-    texts = chunks.csv_fields(chunks.in_slices(parsed, "rows"), POSTING_FIELDS)
+def csv_messages(
+    parsed: DataFrame, zone: str = "UTC", now: datetime | None = None, longest: int | None = None
+) -> DataFrame:
+    """The messages of split and stored CSV files. An oversized file's are made on many cores.
+
+    ``longest`` is the most records that a file can have, if that is known.
+    """
+    texts = chunks.csv_fields(chunks.in_slices(parsed, "rows", longest), POSTING_FIELDS)
     return _encoded(_typed(texts, zone, now), F.col("others"))
 
 

@@ -5,13 +5,16 @@ import os
 from datetime import datetime
 from pathlib import Path
 
-from jobtide.plans import ingest
+import pytest
+
+from jobtide.flow import pages_to_table
+from jobtide.plans import chunks, ingest
 from jobtide.session import settings
 from jobtide.sources.chunk_folders import ChunkFolder
 from jobtide.sources.topics import FolderTopic
 from jobtide.streaming.loading import outcome_table, watch_folder
 from jobtide.streaming.runner import await_all
-from tests.support import chunk_file, files_of, rows_of
+from tests.support import ad, chunk_file, files_of, page, pages_of, rows_of, with_job_count
 
 YEARS_AGO = datetime(2020, 1, 1).timestamp()
 
@@ -64,6 +67,27 @@ def test_an_oversized_file_is_published_whole_by_several_tasks(spark, folder):
     assert messages.select("_metadata.file_path").distinct().count() > 3
 
 
+def test_the_whole_chain_does_not_search_its_chunks_for_oversized_ones(spark, folder, monkeypatch):
+    in_slices, searches = chunks.in_slices, []
+
+    def watched(*given):
+        sliced, jobs = with_job_count(spark, lambda: in_slices(*given))
+        searches.append(jobs)
+        return sliced
+
+    monkeypatch.setattr(chunks, "in_slices", watched)
+    table = pages_to_table(pages_of(spark, [page(1, 1, [ad(1), ad(1), ad(None)])]), folder)
+    assert (rows_of(table.read(), "list_id"), searches) == ([(None,), ("1",), ("1",)], [0])
+
+
+@pytest.mark.parametrize("longest", [None, 1, 10_000])
+def test_the_expected_file_length_changes_no_message(spark, folder, longest):
+    contents = [None, "", 'list_id\n"1', "list_id\n1\n1", "list_id\n1\n1", "list_id\nNA"]
+    files = files_of(spark, [chunk_file(None, "jobs_1.csv", content) for content in contents])
+    ingest.ingest_files(files, FolderTopic(folder), longest=longest)
+    assert rows_of(FolderTopic(folder).read(spark), "msg_key") == [(None,), *[(b"1",)] * 4]
+
+
 def test_no_matching_file_is_no_error(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     for folder in (write_files(tmp_path / "in", {"notes.txt": "x"}), str(tmp_path / "absent")):
